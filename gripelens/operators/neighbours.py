@@ -1,0 +1,303 @@
+"""Nearest neighbours within a class, without ever producing the pairs of a class as rows.
+
+Copies of a vector are searched once. Spark then groups the distinct vectors into tiles of bounded
+size, each tile yields the few nearest members of its queries, and those candidates are merged.
+
+A class of at most ``small_class`` rows is the member set of its tiles, which is exact. A larger
+class is first sorted so that similar vectors land on one page. That finds near neighbours, and
+with them a radius for each vector. The exact search goes on to visit only the pages of an index
+that can still hold something within that radius.
+"""
+
+import math
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from gripelens.functions.literals import lookup
+from gripelens.operators import tiles
+from gripelens.operators.relational import join_lookup, numbered, top_per_group
+from gripelens.session import shuffle_width
+from gripelens.sources.frames import union_all
+from gripelens.sources.scratch import pin
+
+N_NEIGHBOURS = 5
+
+_TILE = ["label", "page", "part"]
+_CANDIDATES = "content string, neighbour_id bigint, sq_distance double"
+# Bounds are loosened by this much, so that rounding never hides a tie.
+_SLACK = 1e-8
+
+
+@dataclass(frozen=True)
+class NeighbourSearch:
+    """Finds each vector's ``k`` nearest other vectors of the same label.
+
+    The methods take rows of (example_id, label, vector) and the sizes of the labels to search.
+    They return (example_id, label, nearest), where nearest is an array of (sq_distance,
+    neighbour_id) in ascending order. The sizes below shape the work, and never an exact result.
+    """
+
+    k: int = N_NEIGHBOURS
+    small_class: int = 8192
+    page_size: int = 512
+    queries_per_tile: int = 1024
+
+    def __post_init__(self):
+        if self.page_size <= self.k:
+            raise ValueError("a page must hold a vector and all of its neighbours")
+
+    def exact(self, vectors: DataFrame, sizes: Mapping) -> DataFrame:
+        """The true neighbours of sparse vectors of length 1 or 0, given as maps."""
+
+        def search_large(distinct: DataFrame) -> DataFrame:
+            strangers = self._strangers(distinct)
+            near = self._by_min_hash(distinct, sizes).unionByName(strangers.where("sq_distance < 2"))
+            near = pin(self._closest(near))
+            return union_all([near, strangers, self._by_shared_terms(distinct, near)])
+
+        return self._search(_sparse(vectors), sizes, tiles.sparse_distances, search_large)
+
+    def approximate(
+        self, vectors: DataFrame, sizes: Mapping, n_orders: int | None = None
+    ) -> DataFrame:
+        """Near neighbours of such vectors, with their true distances, in time n log n.
+
+        A large class is sorted in ``n_orders`` ways; by default in more ways the larger it is.
+        """
+
+        def search_large(distinct: DataFrame) -> DataFrame:
+            zero_vectors = self._strangers(distinct).where("sq_distance < 2")
+            return self._by_min_hash(distinct, sizes, n_orders).unionByName(zero_vectors)
+
+        return self._search(_sparse(vectors), sizes, tiles.sparse_distances, search_large)
+
+    def dense(self, vectors: DataFrame, sizes: Mapping, wanted: DataFrame) -> DataFrame:
+        """The true neighbours of dense vectors, for the distinct example_id values ``wanted``."""
+        rows = vectors.selectExpr(
+            "example_id",
+            "label",
+            "vector AS values",
+            "concat_ws(':', xxhash64(label, vector), xxhash64(vector, label)) AS content",
+        )
+        return self._search(rows, sizes, tiles.dense_distances, self._by_pivot_distance, wanted)
+
+    def _search(
+        self,
+        rows: DataFrame,
+        sizes: Mapping,
+        measure: Callable,
+        search_large: Callable[[DataFrame], DataFrame],
+        wanted: DataFrame | None = None,
+    ) -> DataFrame:
+        rows = rows.where(F.col("label").isin(list(sizes)))
+        asking = rows.select("example_id", "label", "content")
+        # Of many copies only the first k + 1 can be anyone's neighbour, and one asks for all.
+        distinct = top_per_group(rows, ["content"], ["example_id"], self.k + 1, "copy_no")
+        distinct = distinct.withColumn("asks", F.col("copy_no") == 1).drop("copy_no")
+        if wanted is not None:
+            asking = asking.join(wanted, "example_id", "left_semi")
+            asked = asking.selectExpr("content", "true AS is_wanted").distinct()
+            distinct = distinct.join(asked, "content", "left")
+            distinct = distinct.withColumn("asks", F.expr("asks AND is_wanted IS NOT NULL"))
+        distinct = pin(distinct.drop("is_wanted"))
+
+        large = [label for label, size in sizes.items() if size > self.small_class]
+        is_large = F.col("label").isin(large)
+        candidates = self._compare(self._whole_classes(distinct.where(~is_large), sizes), measure)
+        if large:
+            candidates = candidates.unionByName(search_large(distinct.where(is_large)))
+
+        nearest = F.expr("sort_array(collect_list(struct(sq_distance, neighbour_id))) AS nearest")
+        found = self._closest(candidates).groupBy("content").agg(nearest)
+        others = "filter(nearest, found -> found.neighbour_id != example_id)"
+        return join_lookup(asking, found, ["content"], "inner").selectExpr(
+            "example_id", "label", f"slice({others}, 1, {self.k}) AS nearest"
+        )
+
+    def _whole_classes(self, distinct: DataFrame, sizes: Mapping) -> DataFrame:
+        """Tiles that hold all of a small class, and divide its queries among them."""
+        parts = {label: math.ceil(size / self.queries_per_tile) for label, size in sizes.items()}
+        return (
+            distinct.withColumn("n_parts", lookup(parts, "label", "int"))
+            .selectExpr("*", "0 AS page", "explode(sequence(0, n_parts - 1)) AS part")
+            .selectExpr(
+                "*",
+                "true AS is_member",
+                "asks AND pmod(xxhash64(example_id), n_parts) = part AS is_query",
+            )
+        )
+
+    def _by_min_hash(
+        self, distinct: DataFrame, sizes: Mapping, n_orders: int | None = None
+    ) -> DataFrame:
+        """Compare within pages of vectors sorted by min-hashes of their terms (an LSH forest)."""
+        orders = {
+            label: n_orders or 2 + 2 * math.ceil(math.log2(max(size / self.page_size, 2)))
+            for label, size in sizes.items()
+        }
+        hashes = {
+            f"hash_{depth}": F.expr(
+                f"array_min(transform(terms, term -> xxhash64(order_no, {depth}, term)))"
+            )
+            for depth in range(3)
+        }
+        keyed = (
+            distinct.withColumn("n_orders", lookup(orders, "label", "int"))
+            .selectExpr("*", "explode(sequence(0, n_orders - 1)) AS order_no")
+            .withColumns(hashes)
+            .select("label", "example_id", "order_no", *hashes)
+        )
+        ordered = numbered(pin(keyed), ["order_no", *hashes, "example_id"], "label")
+        counts = {label: total // orders[label] for label, total in ordered.sizes.items()}
+        return self._compare_pages(self._paged(ordered.rows, counts), distinct, tiles.sparse_distances)
+
+    def _by_shared_terms(self, distinct: DataFrame, near: DataFrame) -> DataFrame:
+        """Find every vector that shares a term with a query and lies within its radius.
+
+        Order a vector's terms from rare to common, and call its length from a term onward its
+        reach there. Two vectors whose rarest shared term is t have a dot product of at most the
+        product of their reaches at t. With each term's postings paged by falling reach, a query
+        skips most pages of the common terms.
+        """
+        entries = distinct.selectExpr(
+            "label", "example_id", "explode(map_from_arrays(terms, values)) AS (term, value)"
+        )
+        shared = entries.groupBy("label", "term").agg(F.count("*").alias("df")).where("df > 1")
+        onward = Window.partitionBy("example_id").orderBy(F.desc("df"), F.desc("term"))
+        postings = join_lookup(entries, shared, ["label", "term"], "inner").select(
+            "label",
+            "term",
+            "example_id",
+            F.sqrt(F.sum(F.expr("value * value")).over(onward)).alias("reach"),
+        )
+        ordered = numbered(pin(postings), ["term", F.desc("reach"), "example_id"], "label")
+        postings = ordered.rows.withColumn("page", F.expr(f"position div {self.page_size}"))
+        pages = postings.groupBy("label", "term", "page").agg(F.max("reach").alias("page_reach"))
+        visits = (
+            postings.drop("page")
+            .join(_radii(near, distinct), "example_id")
+            .where(f"reach >= 1 - radius / 2 - {_SLACK}")
+            .join(pages, ["label", "term"])
+            .where(f"reach * page_reach >= 1 - radius / 2 - {_SLACK}")
+        )
+        return self._compare_visits(visits, postings, distinct, tiles.sparse_distances)
+
+    def _by_pivot_distance(self, distinct: DataFrame) -> DataFrame:
+        """Page dense vectors by their distance to one pivot per class.
+
+        By the triangle inequality, two vectors are at least as far apart as these distances are.
+        """
+        pivots = distinct.groupBy("label").agg(F.min_by("values", "example_id").alias("pivot"))
+        squares = "zip_with(values, pivot, (a, b) -> (a - b) * (a - b))"
+        measured = distinct.join(F.broadcast(pivots), "label").selectExpr(
+            "label", "example_id", f"sqrt(aggregate({squares}, 0D, (a, b) -> a + b)) AS ring"
+        )
+        ordered = numbered(measured, ["ring", "example_id"], "label")
+        paged = self._paged(*ordered)
+        near = pin(self._compare_pages(paged, distinct, tiles.dense_distances))
+        pages = paged.groupBy("label", "page").agg(
+            F.min("ring").alias("inner_ring"), F.max("ring").alias("outer_ring")
+        )
+        reach = f"(sqrt(radius) + {_SLACK} * (ring + outer_ring))"
+        visits = (
+            paged.withColumnRenamed("page", "own_page")
+            .join(_radii(near, distinct), "example_id")
+            .join(pages, "label")
+            .where(f"page != own_page AND ring BETWEEN inner_ring - {reach} AND outer_ring + {reach}")
+        )
+        return near.unionByName(self._compare_visits(visits, paged, distinct, tiles.dense_distances))
+
+    def _strangers(self, distinct: DataFrame) -> DataFrame:
+        """The only candidates that need not share a term: a class's first zero and unit vectors.
+
+        Their distance is given as if nothing were shared, which is certain when it is below 2.
+        """
+        lengths = distinct.withColumn("length", F.expr("sign(size(terms))"))
+        first = top_per_group(lengths, ["label", "length"], ["example_id"], self.k + 1)
+        first = first.selectExpr("label", "example_id AS neighbour_id", "length AS other_length")
+        return (
+            lengths.where("asks")
+            .join(F.broadcast(first), "label")
+            .selectExpr("content", "neighbour_id", "length + other_length AS sq_distance")
+        )
+
+    def _paged(self, ordered: DataFrame, counts: Mapping) -> DataFrame:
+        """Cut each run of ``counts[label]`` positions into pages. The last page takes the rest."""
+        return ordered.withColumn("n", lookup(counts, "label", "bigint")).selectExpr(
+            "* EXCEPT (n, position)",
+            f"""position - position % n + least(
+                position % n div {self.page_size}, greatest(n div {self.page_size} - 1, 0)
+            ) AS page""",
+        )
+
+    def _compare_pages(self, paged: DataFrame, distinct: DataFrame, measure: Callable) -> DataFrame:
+        """Compare the vectors of each page with each other."""
+        seats = paged.select("example_id", "page").join(distinct, "example_id")
+        return self._compare(
+            seats.selectExpr("*", "0 AS part", "true AS is_member", "asks AS is_query"), measure
+        )
+
+    def _compare_visits(
+        self, visits: DataFrame, paged: DataFrame, distinct: DataFrame, measure: Callable
+    ) -> DataFrame:
+        """Compare visitors with the vectors of a page. A much visited page makes several tiles."""
+        page = ["label", "page"]
+        visits = pin(visits.select(*page, "example_id").distinct())
+        parts = visits.groupBy(*page).agg(
+            F.ceil(F.count("*") / self.queries_per_tile).alias("n_parts")
+        )
+        queries = join_lookup(visits, parts, page, "inner").selectExpr(
+            "example_id", "page", "pmod(xxhash64(example_id), n_parts) AS part", "true AS is_query"
+        )
+        members = paged.join(parts, page).selectExpr(
+            "example_id", "page", "explode(sequence(0, n_parts - 1)) AS part", "false AS is_query"
+        )
+        seats = (
+            queries.unionByName(members)
+            .groupBy("example_id", "page", "part")
+            .agg(F.expr("bool_or(is_query) AS is_query"), F.expr("bool_or(!is_query) AS is_member"))
+        )
+        return self._compare(seats.join(distinct, "example_id"), measure)
+
+    def _compare(self, seats: DataFrame, measure: Callable) -> DataFrame:
+        """The candidates of all tiles. A query's own vector is among them, hence k + 1."""
+        wanted = self.k + 1
+        return (
+            seats.repartition(shuffle_width(seats.sparkSession), *_TILE)
+            .groupBy(*_TILE)
+            .applyInArrow(lambda tile: tiles.nearest_members(tile, wanted, measure), _CANDIDATES)
+        )
+
+    def _closest(self, candidates: DataFrame) -> DataFrame:
+        merged = (
+            candidates.repartition("content")
+            .groupBy("content", "neighbour_id")
+            .agg(F.min("sq_distance").alias("sq_distance"))
+        )
+        order = ["sq_distance", "neighbour_id"]
+        return top_per_group(merged, ["content"], order, self.k + 1).drop("position")
+
+
+def neighbour_pairs(neighbours: DataFrame) -> DataFrame:
+    """A search result as rows of (example_id, position, label, neighbour_id, sq_distance)."""
+    return neighbours.selectExpr("*", "posexplode(nearest) AS (place, found)").selectExpr(
+        "example_id", "place + 1 AS position", "label", "found.neighbour_id", "found.sq_distance"
+    )
+
+
+def _sparse(vectors: DataFrame) -> DataFrame:
+    """Maps as parallel arrays. content is a 128-bit digest that copies within a label share."""
+    arrays = vectors.selectExpr(
+        "example_id", "label", "map_keys(vector) AS terms", "map_values(vector) AS values"
+    )
+    digests = "xxhash64(label, terms, values), xxhash64(values, terms, label)"
+    return arrays.withColumn("content", F.expr(f"concat_ws(':', {digests})"))
+
+
+def _radii(near: DataFrame, distinct: DataFrame) -> DataFrame:
+    """For each query's example_id, a squared distance that its true neighbours cannot exceed."""
+    radii = near.groupBy("content").agg(F.max("sq_distance").alias("radius"))
+    return distinct.where("asks").join(radii, "content").select("example_id", "radius")

@@ -1,0 +1,109 @@
+"""The arithmetic of the neighbour search inside one tile.
+
+A tile is a bounded set of vectors that Spark has brought together (see ``neighbours``). Some are
+queries, some are members, and each query leaves the task with its ``k`` nearest members only.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+
+DISTANCE_DECIMALS = 9
+
+_CELLS_AT_ONCE = 2**18
+# A term in more than one member in this many is multiplied densely rather than by its postings.
+_COMMON_TERM = 24
+
+# Squared distances from the given rows of a tile to all of its members.
+Distances = Callable[[np.ndarray], np.ndarray]
+
+
+def nearest_members(
+    tile: pa.Table, k: int, measure: Callable[[pa.Table, np.ndarray, int], Distances]
+) -> pa.Table:
+    """Rows of (content, neighbour_id, sq_distance). Ties go to the smaller id."""
+    tile = tile.sort_by("example_id")
+    members = np.flatnonzero(tile["is_member"].to_numpy())
+    queries = np.flatnonzero(tile["is_query"].to_numpy())
+    k = min(k, len(members))
+    distances_from = measure(tile, members, k)
+    nearest = np.empty((len(queries), k), np.int64)
+    distance = np.empty((len(queries), k))
+    step = max(1, _CELLS_AT_ONCE // len(members))
+    for start in range(0, len(queries), step):
+        part = slice(start, start + step)
+        distances = distances_from(queries[part])
+        rows = np.arange(len(distances))
+        for rank in range(k):
+            nearest[part, rank] = closest = distances.argmin(axis=1)
+            distance[part, rank] = distances[rows, closest]
+            distances[rows, closest] = np.inf
+    return pa.table(
+        {
+            "content": tile["content"].take(np.repeat(queries, k)),
+            "neighbour_id": tile["example_id"].take(members[nearest.ravel()]),
+            "sq_distance": distance.ravel(),
+        }
+    )
+
+
+def sparse_distances(tile: pa.Table, members: np.ndarray, k: int) -> Distances:
+    """Distances between vectors given as parallel lists of terms and values."""
+    terms = tile["terms"].combine_chunks()
+    encoded = terms.flatten().dictionary_encode()
+    offsets = terms.offsets.to_numpy()
+    owner = terms.value_parent_indices().to_numpy()
+    term = encoded.indices.to_numpy()
+    value = tile["values"].combine_chunks().flatten().to_numpy()
+    squares = np.bincount(owner, value * value, len(tile))
+
+    listed, member = _ranges(offsets[members], np.diff(offsets)[members])
+    frequency = np.bincount(term[listed], minlength=len(encoded.dictionary))
+    common = frequency > max(len(members) // _COMMON_TERM, 1)
+    dense = np.zeros((len(tile), common.sum()))
+    entry = common[term]
+    dense[owner[entry], (np.cumsum(common) - 1)[term[entry]]] = value[entry]
+    dense_members = -2 * dense[members].T
+
+    by_term = np.argsort(term[listed], kind="stable")
+    posted_member, posted_value = member[by_term], -2 * value[listed[by_term]]
+    first_posting = np.cumsum(frequency) - frequency
+    n_postings = np.where(common, 0, frequency)
+
+    def distances_from(rows: np.ndarray) -> np.ndarray:
+        own, row = _ranges(offsets[rows], offsets[rows + 1] - offsets[rows])
+        posting, source = _ranges(first_posting[term[own]], n_postings[term[own]])
+        distances = dense[rows] @ dense_members
+        cell = row[source] * len(members) + posted_member[posting]
+        np.add.at(distances.reshape(-1), cell, value[own][source] * posted_value[posting])
+        distances += squares[members]
+        distances += squares[rows, None]
+        return np.abs(distances, out=distances).round(DISTANCE_DECIMALS, out=distances)
+
+    return distances_from
+
+
+def dense_distances(tile: pa.Table, members: np.ndarray, k: int) -> Distances:
+    """Distances between vectors given as equally long lists of values."""
+    points = tile["values"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+    centred = points - np.median(points[members], axis=0)
+    squares = np.einsum("ij,ij->i", centred, centred)
+    others = centred[members].T
+
+    def distances_from(rows: np.ndarray) -> np.ndarray:
+        # A matrix product is fast but loses digits, so the pairs that may win are measured again.
+        scale = squares[rows, None] + squares[members]
+        rough = scale - 2 * (centred[rows] @ others)
+        limit = np.partition(rough + 1e-12 * scale, k - 1, axis=1)[:, [k - 1]]
+        row, member = np.nonzero(rough - 1e-12 * scale <= limit)
+        rough[row, member] = ((points[rows[row]] - points[members[member]]) ** 2).sum(axis=1)
+        return rough
+
+    return distances_from
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All indices of the given ranges, and for each the number of the range it belongs to."""
+    source = np.repeat(np.arange(len(starts)), lengths)
+    return np.arange(len(source)) + (starts - (np.cumsum(lengths) - lengths))[source], source

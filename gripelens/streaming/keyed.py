@@ -1,0 +1,52 @@
+"""A table with one current row per key, which a stream can update cheaply."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gripelens.operators.relational import greatest_row
+from gripelens.sources.tables import Table
+
+
+class KeyedTable:
+    """The current row of a key is its greatest by the column ``by``, whenever it arrived.
+
+    An update only appends, so its cost follows the micro-batch and not the table. Readers settle
+    the versions of a key, and every ``compact_after`` updates the table is rewritten without the
+    outdated ones.
+    """
+
+    def __init__(self, table: Table, key: str, by: str, compact_after: int = 32):
+        self._table, self._key, self._by = table, key, by
+        self._compact_after = compact_after
+
+    def current(self, rows: DataFrame) -> DataFrame:
+        """Reduce ``rows`` to one per key."""
+        return greatest_row(rows, [self._key], self._by)
+
+    def upsert(self, rows: DataFrame, load_id: str) -> None:
+        """Insert or update ``rows``, of which there is one per key."""
+        version = self._table.version()
+        if len(version.folders) < self._compact_after:
+            self._table.append(rows, load_id)
+        else:
+            merged = self.current(self._table.read(version).unionByName(rows))
+            self._table.replace(merged, load_id, after=version)
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        version = self._table.version()
+        return self._settled(self._table.read(version), version.folders)
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``keys``. Files outside their range are skipped."""
+        version = self._table.version()
+        stored = self._table.read(version)
+        if version.folders:
+            lowest, highest = keys.agg(F.min(self._key), F.max(self._key)).first()
+            stored = stored.where(F.col(self._key).between(lowest, highest))
+        return self._settled(stored.join(keys, self._key, "left_semi"), version.folders)
+
+    def _settled(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+        return self.current(rows) if len(folders) > 1 else rows
