@@ -38,7 +38,7 @@ class Model:
         """Build a model from rows of (route, y, label, intercept) and its terms."""
         by_route = defaultdict(list)
         for row in collect_small(classes, "model classes"):
-            if None in row or not math.isfinite(row.intercept):
+            if None in tuple(row) or not math.isfinite(row.intercept):
                 raise InvalidModelError(f"incomplete class: {row}")
             by_route[row.route].append((row.y, row.label, row.intercept))
         checked = {}
