@@ -52,7 +52,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _etl(workspace: Workspace, options: Options) -> DataFrame:
     """Store the training dataset (ETL_DATA) or the day's batch (BATCH_DATA) of a site's route."""
     run_date = options.run_time.date()
-    return etl.run_etl(workspace, options.step, options.site, run_date, options.from_day_store)
+    source = None
+    if options.from_day_store:
+        source = workspace.responses_by_day().read_day(run_date - EXTRACTION_LAG)
+    return etl.run_etl(workspace, options.step, options.site, run_date, source)
 
 
 def _train(workspace: Workspace, options: Options) -> DataFrame:

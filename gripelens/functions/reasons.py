@@ -1,9 +1,9 @@
-"""From class margins to probabilities, and the business rules on top of the model."""
+"""From class margins to probabilities, and the business rules on top of the model.
 
-from typing import NamedTuple
+The formulas are Spark SQL text, so that they can stand inside SQL lambda functions.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from typing import NamedTuple
 
 OUTLIER = "Outlier"
 LATE_DELIVERY = "Demoras en la entrega"
@@ -34,36 +34,35 @@ EXCHANGES = (
     Exchange(LATE_DELIVERY, "Problemas en el retiro en sucursal", 0.45),
 )
 
+IS_STOCK_PHRASE = f"(normal_text IN {STOCK_PHRASES!r})"
 
-def is_stock_phrase(normal_text: Column) -> Column:
-    """Whether the whole normalised comment is one of ``STOCK_PHRASES``."""
-    return normal_text.isin(*STOCK_PHRASES)
-
-
-def exchange_limit(first: Column, second: Column) -> Column:
-    """The greatest gap at which these two reasons are exchanged; null if they never are."""
-    return F.coalesce(
-        *(F.when((first == rule.first) & (second == rule.second), rule.max_gap) for rule in EXCHANGES)
+# The greatest gap at which first_reason and second_reason are exchanged; null if they never are.
+EXCHANGE_LIMIT = "CASE {} END".format(
+    " ".join(
+        f"WHEN first_reason = {first!r} AND second_reason = {second!r} THEN {max_gap}D"
+        for first, second, max_gap in EXCHANGES
     )
+)
 
 
-def huber_probability(margin: Column) -> Column:
+def huber_probability(margin: str) -> str:
     """The probability that a margin trained with the modified Huber loss stands for."""
-    return (F.greatest(F.lit(-1.0), F.least(F.lit(1.0), margin)) + 1) / 2
+    return f"(greatest(-1D, least(1D, {margin})) + 1) / 2"
 
 
-def logistic_probability(margin: Column) -> Column:
+def logistic_probability(margin: str) -> str:
     """The probability that a margin trained with the logistic loss stands for."""
-    return 1 / (1 + F.exp(-margin))
-
-
-def shares(scores: Column) -> Column:
-    """Scale an array of scores to sum 1; equal shares if all are 0."""
-    return F.aggregate(
-        scores,
-        F.lit(0.0),
-        lambda total, score: total + score,
-        lambda total: F.transform(
-            scores, lambda score: F.coalesce(F.try_divide(score, total), 1 / F.size(scores))
-        ),
-    )
+    return f"1 / (1 + exp(-{margin}))"
+
+
+def shares(scores: str) -> str:
+    """An array of scores scaled to sum 1; equal shares if all are 0."""
+    share = f"coalesce(try_divide(score, total), 1 / size({scores}))"
+    return f"""aggregate(
+        {scores}, 0D, (total, score) -> total + score,
+        total -> transform({scores}, score -> {share}))"""
+
+
+def code_of_greatest(values: str) -> str:
+    """The index of an array's greatest value; ties go to the lowest."""
+    return f"int(array_position({values}, array_max({values})) - 1)"

@@ -32,3 +32,20 @@ def batch_terms(normal_texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         owners.append(owner[starts])
         terms.append(pc.binary_join_element_wise(*parts, " "))
     return np.concatenate(owners), pa.concat_arrays(terms)
+
+
+def batch_vectors(
+    normal_texts: pa.Array, vocabulary: pa.Array, idf: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The entries of a batch's unit TF-IDF vectors as (text, term index, value), in that order."""
+    owner, terms = batch_terms(normal_texts)
+    terms = terms.dictionary_encode()
+    # The vocabulary may be far larger than the batch, so it is the side that is looked up.
+    in_batch = pc.index_in(vocabulary, terms.dictionary)
+    index = np.full(len(terms.dictionary), -1)
+    index[in_batch.drop_null().to_numpy()] = pc.indices_nonzero(in_batch.is_valid()).to_numpy()
+    found = index[terms.indices.to_numpy()]
+    cells, counts = np.unique((owner * len(idf) + found)[found >= 0], return_counts=True)
+    text, term = np.divmod(cells, max(len(idf), 1))
+    value = counts * idf[term]
+    return text, term, value / np.sqrt(np.bincount(text, value * value))[text]

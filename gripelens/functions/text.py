@@ -37,7 +37,7 @@ PORTUGUESE_SHORTHAND = {
     "voce": "vc vcs",
 }
 
-_ENCLITIC = "(?<=[a-z])-(?:me|te|se|lhes?|nos|vos|[ln]?[oa]s?)(?![a-z])"
+_ENCLITIC = "-(?<=[a-z]-)(?:me|te|se|lhes?|nos|vos|[ln]?[oa]s?)(?![a-z])"
 _COMBINING_MARKS = "".join(map(chr, range(0x0300, 0x0370)))
 # The angstrom sign is the last character that decomposes canonically to a Latin letter.
 _LAST_LATIN_LETTER = 0x212B
@@ -103,9 +103,14 @@ def normalise_portuguese(text: Column, stop_words: Iterable[str]) -> Column:
     with or without their accents, and the remaining words are stemmed.
     """
     words = keep_letters(F.regexp_replace(fold(text), _ENCLITIC, ""), any_whitespace=True)
-    for word, shorthand in PORTUGUESE_SHORTHAND.items():
-        words = F.regexp_replace(words, f"(?<![^ ]){any_word(shorthand.split())}{PIECE_END}", word)
-    return stem(drop_words(words, map(_without_accents, stop_words)), "pt")
+    dropped = set(map(_without_accents, stop_words))
+    for word, spellings in PORTUGUESE_SHORTHAND.items():
+        shorthand = spellings.split()
+        if word in dropped:
+            dropped.update(shorthand)
+        else:
+            words = F.regexp_replace(words, f"(?<![^ ]){any_word(shorthand)}{PIECE_END}", word)
+    return stem(drop_words(words, dropped), "pt")
 
 
 def _content_words(

@@ -49,7 +49,7 @@ def score_with_affect(
     The affect comes from the (sentiment, emotion) ``scorers`` if given, and otherwise from the
     answers recorded in affect_scores.
     """
-    batch = responses.as_batch(etl.comments_due(workspace, route, run_time.date()))
+    batch = etl.comments_due(workspace, run_time.date(), [route])
     if scorers:
         batch = as_affect(with_answers(batch, "comments", sentiment=scorers[0], emotion=scorers[1]))
     else:

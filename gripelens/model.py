@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gripelens.errors import InvalidModelError
@@ -67,17 +67,12 @@ class Model:
         """The part that serves ``route``."""
         return Model({route: self.classes[route]}, self.terms.where(F.col("route") == route))
 
-    def validate(self) -> None:
-        """Raise unless every term has a finite idf and one finite weight per class."""
+    def is_sound_term(self) -> Column:
+        """Whether a row of ``terms`` has a finite idf and one finite weight per class."""
         sizes = {route: len(labels) for route, labels in self.labels.items()}
-        sound = (F.size("weights") == lookup(sizes, "route", "int")) & F.expr(
-            "term IS NOT NULL AND forall(array_append(weights, idf), x -> abs(x) < double('inf'))"
-        )
-        for row in self.terms.where(~sound.eqNullSafe(True)).select("route", "term").take(1):
-            raise InvalidModelError(
-                f"term {row.term!r} of route {row.route!r} needs a finite idf "
-                "and one finite weight per class"
-            )
+        is_finite = F.expr("forall(array_append(weights, idf), x -> abs(x) < double('inf'))")
+        is_whole = F.col("term").isNotNull() & (F.size("weights") == lookup(sizes, "route", "int"))
+        return (is_whole & is_finite).eqNullSafe(True)
 
     def class_table(self) -> DataFrame:
         """The classes as rows of (route, y, label, intercept)."""

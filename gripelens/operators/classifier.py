@@ -4,7 +4,7 @@ A model whose measured size allows it is broadcast, and scoring is a single pass
 shuffle. A larger one stays a table: the terms of the distinct texts are joined with it.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -16,17 +16,14 @@ from pyspark.sql import functions as F
 from gripelens.errors import InvalidModelError
 from gripelens.functions import reasons
 from gripelens.functions.literals import lookup
-from gripelens.functions.terms import batch_terms
+from gripelens.functions.terms import batch_vectors
 from gripelens.model import Model
 from gripelens.operators.relational import computed_once, join_lookup, top_per_group
-from gripelens.operators.tfidf import count_terms, tfidf_values
+from gripelens.operators.tfidf import MAX_BROADCAST_BYTES, count_terms, tfidf_values
 from gripelens.sources.scratch import pin
 
-MAX_BROADCAST_BYTES = 256 * 2**20
 CONTRIBUTION_DECIMALS = 9
-
-# The code of the class with the greatest margin; ties go to the lowest code.
-FIRST_CODE = "int(array_position(margins, array_max(margins)) - 1)"
+FIRST_CODE = reasons.code_of_greatest("margins")
 
 
 class Classifier:
@@ -53,13 +50,14 @@ class Classifier:
         """Add margins, and the reason with the greatest of them."""
         return self.margins(rows).withColumn(name, F.get(self.labels(), F.expr(FIRST_CODE)))
 
-    def probabilities(self, rows: DataFrame) -> DataFrame:
-        """Add margins and probabilities, by class code."""
-        scores = F.transform("margins", reasons.huber_probability)
+    def probabilities(
+        self, rows: DataFrame, of_margin: Callable[[str], str] = reasons.huber_probability
+    ) -> DataFrame:
+        """Add margins and probabilities, by class code. The probabilities sum to 1."""
         return (
             self.margins(rows)
-            .withColumn("probabilities", scores)
-            .withColumn("probabilities", reasons.shares(F.col("probabilities")))
+            .selectExpr("*", f"transform(margins, margin -> {of_margin('margin')}) AS scores")
+            .selectExpr("* EXCEPT (scores)", f"{reasons.shares('scores')} AS probabilities")
         )
 
     def top_two(self, rows: DataFrame, distinct_second: bool = False) -> DataFrame:
@@ -89,19 +87,18 @@ class Classifier:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the four published reason columns: the top two, after the business rules."""
-        limit = reasons.exchange_limit(F.col("first_reason"), F.col("second_reason"))
-        is_outlier = reasons.is_stock_phrase(F.col("normal_text"))
-        is_exchanged = F.col("gap") <= limit
-        as_outlier = (reasons.OUTLIER, 1.0, "", None)
+        as_outlier = (repr(reasons.OUTLIER), "1D", "''", "NULL")
         as_ranked = ("first_reason", "first_prob", "second_reason", "second_prob")
         as_exchanged = as_ranked[2:] + as_ranked[:2]
         answers = (
-            F.when(is_outlier, F.lit(outlier))
-            .when(is_exchanged, F.col(exchanged))
-            .otherwise(F.col(ranked))
-            for outlier, exchanged, ranked in zip(as_outlier, as_exchanged, as_ranked)
+            f"""CASE WHEN {reasons.IS_STOCK_PHRASE} THEN {outlier}
+                WHEN gap <= {reasons.EXCHANGE_LIMIT} THEN {exchanged}
+                ELSE {ranked} END AS {name}"""
+            for name, outlier, exchanged, ranked in zip(
+                reasons.REASON_COLUMNS, as_outlier, as_exchanged, as_ranked
+            )
         )
-        return self.top_two(rows).withColumns(dict(zip(reasons.REASON_COLUMNS, answers)))
+        return self.top_two(rows).selectExpr("*", *answers)
 
     def evidence(self, rows: DataFrame, n_terms: int) -> DataFrame:
         """Add first_reason and evidence: up to ``n_terms`` (term, contribution) that back it most."""
@@ -114,16 +111,6 @@ class _RouteWeights(NamedTuple):
     weights: np.ndarray
     intercepts: tuple[float, ...]
 
-    def vectorise(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The entries of the texts' unit vectors as (text, term, value), in that order."""
-        owner, terms = batch_terms(texts)
-        found = pc.index_in(terms, self.terms).fill_null(-1).to_numpy()
-        cells = owner[found >= 0] * len(self.terms) + found[found >= 0]
-        cells, counts = np.unique(cells, return_counts=True)
-        text, term = np.divmod(cells, max(len(self.terms), 1))
-        value = counts * self.idf[term]
-        return text, term, value / np.sqrt(np.bincount(text, value * value))[text]
-
 
 def _by_route(
     model: Mapping[str, tuple], routes: pa.Array
@@ -174,7 +161,7 @@ class _BroadcastWeights:
         def margins(routes: pa.Array, texts: pa.Array) -> pa.Array:
             parts = []
             for own, model in _by_route(shared.value, routes):
-                text, term, value = model.vectorise(texts.take(own))
+                text, term, value = batch_vectors(texts.take(own), model.terms, model.idf)
                 sums = [np.bincount(text, value * w[term], len(own)) for w in model.weights]
                 found = np.column_stack(sums) + model.intercepts
                 parts.append((own, _as_lists(found.ravel(), np.full(len(own), len(sums)))))
@@ -189,7 +176,7 @@ class _BroadcastWeights:
         def evidence(routes: pa.Array, texts: pa.Array, codes: pa.Array) -> pa.Array:
             parts = []
             for own, model in _by_route(shared.value, routes):
-                text, term, value = model.vectorise(texts.take(own))
+                text, term, value = batch_vectors(texts.take(own), model.terms, model.idf)
                 weight = model.weights[codes.to_numpy()[own][text], term]
                 push = (value * weight).round(CONTRIBUTION_DECIMALS)
                 order = np.lexsort((-push, text))

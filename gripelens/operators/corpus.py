@@ -1,7 +1,8 @@
 """Labelled corpora: class codes, the training dataset, and its split."""
 
 import math
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -9,15 +10,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gripelens.functions.literals import lookup
-from gripelens.functions.text import StopWords
-from gripelens.operators.relational import numbered, share_of
+from gripelens.functions.text import StopWords, clean
+from gripelens.operators.relational import computed_once, share_of
 from gripelens.operators.responses import with_normal_text
 from gripelens.routes import Route
-from gripelens.sources.frames import collect_small
+from gripelens.sources.frames import MAX_SMALL_ROWS, collect_small
 
 SEED = 123
 TEST_SHARE = Fraction(3, 10)
 
+_DIGEST_DIGITS = 32
+_STEP_DIGITS = 2
+_BUCKETS = 16**_STEP_DIGITS
+
 
 def is_incomplete(route: Route) -> Column:
     """Whether a corpus row lacks its comment or its label."""
@@ -37,6 +42,12 @@ def normalised_examples(examples: DataFrame, route: Route, stop_words: StopWords
     return with_normal_text(examples, stop_words, route=route.name).where("normal_text != ''")
 
 
+def examples_with_text(examples: DataFrame, route: Route, stop_words: StopWords) -> DataFrame:
+    """The same rows without normal_text. No stem is empty, so cleaning is enough to find them."""
+    cleaned = computed_once(examples, clean_text=clean(F.col("comments"), route.name, stop_words))
+    return cleaned.where("clean_text != ''").drop("clean_text")
+
+
 def label_table(examples: DataFrame) -> DataFrame:
     """Per route and label: the class code y, in code point order, and the class's size."""
     code = F.row_number().over(Window.partitionBy("route").orderBy("label")) - 1
@@ -46,10 +57,9 @@ def label_table(examples: DataFrame) -> DataFrame:
     )
 
 
-def with_class_codes(examples: DataFrame) -> DataFrame:
-    """Add y, which numbers the labels from 0 in code point order."""
-    labels = sorted(row.label for row in collect_small(examples.select("label").distinct(), "labels"))
-    codes = {label: y for y, label in enumerate(labels)}
+def with_class_codes(examples: DataFrame, labels: Iterable[str]) -> DataFrame:
+    """Add y, which numbers ``labels`` from 0 in code point order."""
+    codes = {label: y for y, label in enumerate(sorted(labels))}
     return examples.withColumn("y", lookup(codes, "label", "int"))
 
 
@@ -59,10 +69,9 @@ def class_sizes(examples: DataFrame) -> dict:
 
 
 class Split(NamedTuple):
-    """A dataset with the columns split and draw_no, and its class sizes on each side.
+    """A dataset with a column split, and its class sizes on each side.
 
-    draw_no numbers each label's training rows from 0 in the order of the draw. A label without
-    training rows is absent from ``train_sizes``; ``test_sizes`` has every label.
+    A label without training rows is absent from ``train_sizes``; ``test_sizes`` has every label.
     """
 
     rows: DataFrame
@@ -91,19 +100,52 @@ def held_out_places(sizes: Mapping[str, int], share: Fraction = TEST_SHARE) -> d
     return places
 
 
+def draw_order(seed: int = SEED) -> Column:
+    """A digest of example_id. Rows are drawn in its order, whatever the order of the input."""
+    return F.expr(f"md5(concat(example_id, ':{seed:d}'))")
+
+
 def split_dataset(dataset: DataFrame, share: Fraction = TEST_SHARE, seed: int = SEED) -> Split:
-    """Hold out exactly ``share`` of the rows, with each label in proportion.
+    """Hold out exactly ``share`` of the rows, the first drawn of each label in proportion.
 
-    Rows are drawn in the order of a digest of their id, so the split does not depend on the order
-    or partitioning of the input.
+    Nothing is sorted or shuffled. Counts by the digest's first digits show in which bucket a
+    label's test rows end, and that bucket is counted again by more digits until the cut is found.
+    ``dataset`` is read a few times for this, and should be stored or pinned.
     """
-    digest = F.expr(f"md5(concat(example_id, ':{seed:d}'))")
-    drawn = numbered(dataset.withColumn("digest", digest), ["digest", "example_id"], "label", "draw_no")
-    held_out = held_out_places(drawn.sizes, share)
-    rows = (
-        drawn.rows.drop("digest")
-        .withColumn("draw_no", F.col("draw_no") - lookup(held_out, "label", "bigint"))
-        .withColumn("split", F.expr("IF(draw_no < 0, 'test', 'train')"))
-    )
-    kept = {label: size - held_out[label] for label, size in drawn.sizes.items()}
-    return Split(rows, {label: size for label, size in kept.items() if size}, held_out)
+    digest = draw_order(seed)
+    digits = _STEP_DIGITS
+    buckets = _bucket_sizes(dataset, digest, digits)
+    sizes = {label: sum(own.values()) for label, own in buckets.items()}
+    held_out = held_out_places(sizes, share)
+    # A row is held out if its digest sorts before the cut; "g" comes after every digest.
+    cuts, unplaced = dict.fromkeys(sizes, "g"), dict(held_out)
+    while buckets:
+        divided = {}
+        for label, own in buckets.items():
+            for prefix, size in own.items():
+                if size > unplaced[label]:
+                    cuts[label] = prefix
+                    if unplaced[label]:
+                        divided[label] = size
+                    break
+                unplaced[label] -= size
+        if not divided:
+            break
+        if digits == _DIGEST_DIGITS:
+            raise ValueError("example_id must not repeat")
+        digits = digits + _STEP_DIGITS if max(divided.values()) > _BUCKETS else _DIGEST_DIGITS
+        prefixes = lookup({label: cuts[label] for label in divided}, "label", "string")
+        buckets = _bucket_sizes(dataset.where(digest.startswith(prefixes)), digest, digits)
+
+    side = F.when(digest < lookup(cuts, "label", "string"), "test").otherwise("train")
+    kept = {label: size - held_out[label] for label, size in sizes.items() if size > held_out[label]}
+    return Split(dataset.withColumn("split", side), kept, held_out)
+
+
+def _bucket_sizes(rows: DataFrame, digest: Column, digits: int) -> dict[str, dict[str, int]]:
+    """Per label, the number of rows by the first ``digits`` digits of their digest, in order."""
+    counts = rows.groupBy("label", F.left(digest, F.lit(digits))).count()
+    buckets = defaultdict(dict)
+    for label, prefix, size in sorted(collect_small(counts, "buckets", 10 * MAX_SMALL_ROWS)):
+        buckets[label][prefix] = size
+    return buckets

@@ -11,24 +11,26 @@ that can still hold something within that radius.
 
 import math
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from gripelens.functions.literals import lookup
 from gripelens.operators import tiles
 from gripelens.operators.relational import join_lookup, numbered, top_per_group
-from gripelens.session import shuffle_width
 from gripelens.sources.frames import union_all
 from gripelens.sources.scratch import pin
 
 N_NEIGHBOURS = 5
 
-_TILE = ["label", "page", "part"]
-_CANDIDATES = "content string, neighbour_id bigint, sq_distance double"
+_CANDIDATES = "content binary, nearest array<struct<sq_distance: double, neighbour_id: bigint>>"
 # Bounds are loosened by this much, so that rounding never hides a tie.
 _SLACK = 1e-8
+# Up to this many pages, taking a class whole is cheaper than sorting it in several orders.
+_FEW_PAGES = 48
 
 
 @dataclass(frozen=True)
@@ -41,9 +43,9 @@ class NeighbourSearch:
     """
 
     k: int = N_NEIGHBOURS
-    small_class: int = 8192
+    small_class: int = 100_000
     page_size: int = 512
-    queries_per_tile: int = 1024
+    queries_per_tile: int = 3072
 
     def __post_init__(self):
         if self.page_size <= self.k:
@@ -53,35 +55,21 @@ class NeighbourSearch:
         """The true neighbours of sparse vectors of length 1 or 0, given as maps."""
 
         def search_large(distinct: DataFrame) -> DataFrame:
+            near = pin(self._closest(self._near(distinct, sizes)))
             strangers = self._strangers(distinct)
-            near = self._by_min_hash(distinct, sizes).unionByName(strangers.where("sq_distance < 2"))
-            near = pin(self._closest(near))
             return union_all([near, strangers, self._by_shared_terms(distinct, near)])
 
         return self._search(_sparse(vectors), sizes, tiles.sparse_distances, search_large)
 
-    def approximate(
-        self, vectors: DataFrame, sizes: Mapping, n_orders: int | None = None
-    ) -> DataFrame:
-        """Near neighbours of such vectors, with their true distances, in time n log n.
-
-        A large class is sorted in ``n_orders`` ways; by default in more ways the larger it is.
-        """
-
-        def search_large(distinct: DataFrame) -> DataFrame:
-            zero_vectors = self._strangers(distinct).where("sq_distance < 2")
-            return self._by_min_hash(distinct, sizes, n_orders).unionByName(zero_vectors)
-
-        return self._search(_sparse(vectors), sizes, tiles.sparse_distances, search_large)
+    def approximate(self, vectors: DataFrame, sizes: Mapping) -> DataFrame:
+        """Near neighbours of such vectors, with their true distances, in time n log n."""
+        search = replace(self, small_class=min(self.small_class, _FEW_PAGES * self.page_size))
+        search_large = partial(self._near, sizes=sizes)
+        return search._search(_sparse(vectors), sizes, tiles.sparse_distances, search_large)
 
     def dense(self, vectors: DataFrame, sizes: Mapping, wanted: DataFrame) -> DataFrame:
         """The true neighbours of dense vectors, for the distinct example_id values ``wanted``."""
-        rows = vectors.selectExpr(
-            "example_id",
-            "label",
-            "vector AS values",
-            "concat_ws(':', xxhash64(label, vector), xxhash64(vector, label)) AS content",
-        )
+        rows = vectors.selectExpr("example_id", "label", "vector AS values", _content("vector"))
         return self._search(rows, sizes, tiles.dense_distances, self._by_pivot_distance, wanted)
 
     def _search(
@@ -110,10 +98,8 @@ class NeighbourSearch:
         if large:
             candidates = candidates.unionByName(search_large(distinct.where(is_large)))
 
-        nearest = F.expr("sort_array(collect_list(struct(sq_distance, neighbour_id))) AS nearest")
-        found = self._closest(candidates).groupBy("content").agg(nearest)
         others = "filter(nearest, found -> found.neighbour_id != example_id)"
-        return join_lookup(asking, found, ["content"], "inner").selectExpr(
+        return join_lookup(asking, self._closest(candidates), ["content"], "inner").selectExpr(
             "example_id", "label", f"slice({others}, 1, {self.k}) AS nearest"
         )
 
@@ -130,20 +116,22 @@ class NeighbourSearch:
             )
         )
 
-    def _by_min_hash(
-        self, distinct: DataFrame, sizes: Mapping, n_orders: int | None = None
-    ) -> DataFrame:
-        """Compare within pages of vectors sorted by min-hashes of their terms (an LSH forest)."""
+    def _near(self, distinct: DataFrame, sizes: Mapping) -> DataFrame:
+        """Candidates at their true distance: those on a shared page, and the zero vectors."""
+        certain = F.expr("filter(nearest, found -> found.sq_distance < 2)")
+        zero_vectors = self._strangers(distinct).withColumn("nearest", certain)
+        return self._by_min_hash(distinct, sizes).unionByName(zero_vectors)
+
+    def _by_min_hash(self, distinct: DataFrame, sizes: Mapping) -> DataFrame:
+        """Compare within pages of vectors sorted by min-hashes of their terms (an LSH forest).
+
+        The more pages a class has, the less one order finds, so the more orders it is sorted in.
+        """
         orders = {
-            label: n_orders or 2 + 2 * math.ceil(math.log2(max(size / self.page_size, 2)))
+            label: 2 + 2 * math.ceil(math.log2(max(size / self.page_size, 2)))
             for label, size in sizes.items()
         }
-        hashes = {
-            f"hash_{depth}": F.expr(
-                f"array_min(transform(terms, term -> xxhash64(order_no, {depth}, term)))"
-            )
-            for depth in range(3)
-        }
+        hashes = min_hashes(F.col("order_no"))
         keyed = (
             distinct.withColumn("n_orders", lookup(orders, "label", "int"))
             .selectExpr("*", "explode(sequence(0, n_orders - 1)) AS order_no")
@@ -163,7 +151,7 @@ class NeighbourSearch:
         skips most pages of the common terms.
         """
         entries = distinct.selectExpr(
-            "label", "example_id", "explode(map_from_arrays(terms, values)) AS (term, value)"
+            "label", "example_id", "inline(arrays_zip(terms, values)) AS (term, value)"
         )
         shared = entries.groupBy("label", "term").agg(F.count("*").alias("df")).where("df > 1")
         onward = Window.partitionBy("example_id").orderBy(F.desc("df"), F.desc("term"))
@@ -217,11 +205,12 @@ class NeighbourSearch:
         """
         lengths = distinct.withColumn("length", F.expr("sign(size(terms))"))
         first = top_per_group(lengths, ["label", "length"], ["example_id"], self.k + 1)
-        first = first.selectExpr("label", "example_id AS neighbour_id", "length AS other_length")
+        first = first.groupBy("label").agg(F.expr("collect_list(struct(length, example_id)) AS first"))
+        found = "struct(length + other.length AS sq_distance, other.example_id AS neighbour_id)"
         return (
             lengths.where("asks")
             .join(F.broadcast(first), "label")
-            .selectExpr("content", "neighbour_id", "length + other_length AS sq_distance")
+            .selectExpr("content", f"transform(first, other -> {found}) AS nearest")
         )
 
     def _paged(self, ordered: DataFrame, counts: Mapping) -> DataFrame:
@@ -265,20 +254,33 @@ class NeighbourSearch:
     def _compare(self, seats: DataFrame, measure: Callable) -> DataFrame:
         """The candidates of all tiles. A query's own vector is among them, hence k + 1."""
         wanted = self.k + 1
-        return (
-            seats.repartition(shuffle_width(seats.sparkSession), *_TILE)
-            .groupBy(*_TILE)
-            .applyInArrow(lambda tile: tiles.nearest_members(tile, wanted, measure), _CANDIDATES)
+        return tiles.by_tile(seats).applyInArrow(
+            lambda tile: tiles.nearest_members(tile, wanted, measure), _CANDIDATES
         )
 
     def _closest(self, candidates: DataFrame) -> DataFrame:
+        """Merge the candidate lists of each query into one."""
         merged = (
             candidates.repartition("content")
+            .select("content", F.inline("nearest"))
             .groupBy("content", "neighbour_id")
             .agg(F.min("sq_distance").alias("sq_distance"))
         )
         order = ["sq_distance", "neighbour_id"]
-        return top_per_group(merged, ["content"], order, self.k + 1).drop("position")
+        return (
+            top_per_group(merged, ["content"], order, self.k + 1)
+            .groupBy("content")
+            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("nearest"))
+        )
+
+
+def min_hashes(seed: Column) -> dict[str, Column]:
+    """Sort keys over the array terms. The more terms two rows share, the more keys agree."""
+
+    def lowest(depth: int) -> Column:
+        return F.array_min(F.transform("terms", lambda term: F.xxhash64(seed, F.lit(depth), term)))
+
+    return {f"hash_{depth}": lowest(depth) for depth in range(3)}
 
 
 def neighbour_pairs(neighbours: DataFrame) -> DataFrame:
@@ -289,15 +291,24 @@ def neighbour_pairs(neighbours: DataFrame) -> DataFrame:
 
 
 def _sparse(vectors: DataFrame) -> DataFrame:
-    """Maps as parallel arrays. content is a 128-bit digest that copies within a label share."""
+    """Maps as parallel arrays. Terms given as text become numbers, which are cheaper to move."""
+    terms = "map_keys(vector)"
+    if vectors.schema["vector"].dataType.keyType == StringType():
+        terms = f"transform({terms}, term -> xxhash64(term))"
     arrays = vectors.selectExpr(
-        "example_id", "label", "map_keys(vector) AS terms", "map_values(vector) AS values"
+        "example_id", "label", f"{terms} AS terms", "map_values(vector) AS values"
     )
-    digests = "xxhash64(label, terms, values), xxhash64(values, terms, label)"
-    return arrays.withColumn("content", F.expr(f"concat_ws(':', {digests})"))
+    return arrays.selectExpr("*", _content("terms, values"))
+
+
+def _content(columns: str) -> str:
+    """A 128-bit digest that the copies of a vector within a label share."""
+    halves = (f"xxhash64(label, {columns})", f"xxhash64({columns}, label)")
+    digits = " || ".join(f"lpad(hex({half}), 16, '0')" for half in halves)
+    return f"unhex({digits}) AS content"
 
 
 def _radii(near: DataFrame, distinct: DataFrame) -> DataFrame:
     """For each query's example_id, a squared distance that its true neighbours cannot exceed."""
-    radii = near.groupBy("content").agg(F.max("sq_distance").alias("radius"))
-    return distinct.where("asks").join(radii, "content").select("example_id", "radius")
+    queries = distinct.where("asks").join(near, "content")
+    return queries.selectExpr("example_id", "array_max(nearest.sq_distance) AS radius")

@@ -108,10 +108,10 @@ def _interpolate(
         "label", "position", "example_id AS base_id", "vector AS base", "nearest.neighbour_id AS near"
     )
     # A label's only row is its own neighbour.
-    paired = join_lookup(draws, bases, ["label", "position"], "inner").withColumn(
+    paired = join_lookup(draws, bases, ["label", "position"], "left").withColumn(
         "neighbour_id", F.expr("IF(size(near) = 0, base_id, near[int(pick % size(near))])")
     )
     ends = originals.selectExpr("example_id AS neighbour_id", "vector AS neighbour")
-    return join_lookup(paired, ends, ["neighbour_id"], "inner").selectExpr(
+    return join_lookup(paired, ends, ["neighbour_id"], "left").selectExpr(
         "label", "row_no", "base_id", "neighbour_id", "u", f"{between} AS vector"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gripelens.functions.affect import AFFECT_COLUMNS, NOT_SCORED, filled_affect
 from gripelens.functions.literals import wall_clock
-from gripelens.functions.reasons import REASON_COLUMNS, is_stock_phrase
+from gripelens.functions.reasons import IS_STOCK_PHRASE, REASON_COLUMNS
 from gripelens.operators.relational import greatest_row, join_lookup
 from gripelens.operators.responses import SiteRoutes, on_routes
 from gripelens.sources.schemas import PUBLISHED
@@ -131,7 +131,7 @@ def keeping_old_reasons(published: DataFrame) -> DataFrame:
 
 def apply_new_reasons(scored: DataFrame, run_time: datetime) -> DataFrame:
     """Published rows with their new reasons. Outliers and unscorable rows keep the old ones."""
-    keeps_old = ~F.expr(IS_SCORABLE) | is_stock_phrase(F.col("normal_text"))
+    keeps_old = F.expr(f"NOT ({IS_SCORABLE}) OR {IS_STOCK_PHRASE}")
     updated_at = F.when(keeps_old, F.col("aud_upd_dttm")).otherwise(audit_time(run_time))
     old = {name: F.col(f"old.{name}") for name in REASON_COLUMNS}
     return _update(scored.withColumn("aud_upd_dttm", updated_at), keeps_old, old)

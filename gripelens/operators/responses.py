@@ -26,17 +26,15 @@ def route_of_site(site_routes: SiteRoutes) -> Column:
     return lookup(site_routes, "site", "string")
 
 
-def on_routes(responses: DataFrame, site_routes: SiteRoutes, route: str | None = None) -> DataFrame:
-    """The responses of the listed sites, or of one route's sites, with a column route."""
-    sites = [site for site, own in site_routes.items() if route in (None, own)]
-    return responses.where(F.col("site").isin(sites)).withColumn("route", route_of_site(site_routes))
+def on_routes(responses: DataFrame, site_routes: SiteRoutes) -> DataFrame:
+    """The responses of the listed sites, with a column route."""
+    listed = responses.where(F.col("site").isin(list(site_routes)))
+    return listed.withColumn("route", route_of_site(site_routes))
 
 
-def detractor_comments(
-    responses: DataFrame, site_routes: SiteRoutes, route: str | None = None
-) -> DataFrame:
-    """The responses in which an unhappy buyer wrote something, with their route."""
-    return on_routes(responses.where(DETRACTOR_COMMENT), site_routes, route)
+def detractor_comments(responses: DataFrame, site_routes: SiteRoutes) -> DataFrame:
+    """The responses of the listed sites in which an unhappy buyer wrote something."""
+    return on_routes(responses.where(DETRACTOR_COMMENT), site_routes)
 
 
 def ended_by(day: date) -> Column:

@@ -1,21 +1,19 @@
 """TF-IDF of word 1- to 3-grams, as joins and aggregations over a vocabulary of any size."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gripelens.functions.terms import tokens
-from gripelens.operators.relational import join_lookup, numbered
+from gripelens.functions.terms import batch_vectors, tokens
+from gripelens.operators.relational import computed_once, join_lookup, numbered
 from gripelens.session import shuffle_width
+from gripelens.sources.scratch import pin_measured
 
-
-class Vocabulary(NamedTuple):
-    """A table with term, idf and a term_index that runs from 0 to ``size`` - 1."""
-
-    terms: DataFrame
-    size: int
+MAX_BROADCAST_BYTES = 256 * 2**20
 
 
 def term_occurrences(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -59,10 +57,9 @@ def most_widespread(terms: DataFrame, min_df: int = 1, max_terms: int | None = N
     return terms if max_terms is None else terms.orderBy(F.desc("df"), "term").limit(max_terms)
 
 
-def index_terms(terms: DataFrame) -> Vocabulary:
-    """Number the terms in code point order."""
-    indexed = numbered(terms, ["term"], name="term_index")
-    return Vocabulary(indexed.rows, sum(indexed.sizes.values()))
+def index_terms(terms: DataFrame) -> DataFrame:
+    """Add term_index, which numbers the terms from 0 in code point order."""
+    return numbered(terms, ["term"], name="term_index").rows
 
 
 def tfidf_values(
@@ -74,12 +71,52 @@ def tfidf_values(
     return join_lookup(counts, terms, on, "inner").withColumn("value", weighted / length)
 
 
-def tfidf_vectors(examples: DataFrame, terms: DataFrame, feature: str = "term") -> DataFrame:
-    """One row per example: example_id, label, and a map vector from ``feature`` to value.
+class Vocabulary:
+    """Terms with their idf and term_index, which turn texts into whole vectors.
 
-    An example without a known term gets an empty map. Entries are summed in sorted order, so
-    equal texts get vectors that are equal to the last bit.
+    If their measured size allows it they are broadcast, and no text is shuffled or exploded.
+    Otherwise the texts' terms are joined with them.
     """
+
+    def __init__(self, terms: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+        terms, measured = pin_measured(terms, n="count(*)", bytes="sum(octet_length(term) + 12)")
+        self.size = measured["n"]
+        self._shared = None
+        if (measured["bytes"] or 0) > max_broadcast_bytes:
+            self.terms = index_terms(terms)
+            return
+        table = terms.select("term", "idf").toArrow().sort_by("term")
+        self._shared = shared = terms.sparkSession.sparkContext.broadcast(
+            (table["term"].combine_chunks().cast(pa.string()), table["idf"].to_numpy())
+        )
+
+        @F.arrow_udf("bigint")
+        def index_of(term: pa.Array) -> pa.Array:
+            return pc.index_in(term, shared.value[0]).cast(pa.int64())
+
+        self.terms = terms.withColumn("term_index", index_of("term"))
+
+    def vectors(self, examples: DataFrame, feature: str = "term_index") -> DataFrame:
+        """Add vector, a map from ``feature`` to value, to rows with example_id and normal_text.
+
+        ``feature`` is term_index or term. An example without a known term gets an empty map.
+        Entries are summed in sorted order, so equal texts get vectors equal to the last bit.
+        """
+        shared, by_term = self._shared, feature == "term"
+        if shared is None:
+            return _joined_vectors(examples, self.terms, feature)
+
+        @F.arrow_udf(f"map<{'string' if by_term else 'bigint'}, double>")
+        def vector(texts: pa.Array) -> pa.Array:
+            text, term, value = batch_vectors(texts, *shared.value)
+            offsets = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
+            keys = shared.value[0].take(term) if by_term else term
+            return pa.MapArray.from_arrays(offsets, keys, value)
+
+        return computed_once(examples, vector=vector("normal_text"))
+
+
+def _joined_vectors(examples: DataFrame, terms: DataFrame, feature: str) -> DataFrame:
     counts = count_terms(examples, "example_id")
     entries = (
         join_lookup(counts, terms, ["term"], "inner")
@@ -89,9 +126,5 @@ def tfidf_vectors(examples: DataFrame, terms: DataFrame, feature: str = "term")
     values = """aggregate(
         entries.raw, 0D, (total, raw) -> total + raw * raw,
         total -> transform(entries.raw, raw -> raw / sqrt(total)))"""
-    labels = examples.select("example_id", "label")
-    return labels.join(entries, "example_id", "left").selectExpr(
-        "example_id",
-        "label",
-        f"coalesce(map_from_arrays(entries.{feature}, {values}), map()) AS vector",
-    )
+    vector = F.expr(f"coalesce(map_from_arrays(entries.{feature}, {values}), map()) AS vector")
+    return examples.join(entries, "example_id", "left").select(*examples.columns, vector)

@@ -1,4 +1,4 @@
-"""The arithmetic of the neighbour search inside one tile.
+"""Tiles, the unit of work of the neighbour search.
 
 A tile is a bounded set of vectors that Spark has brought together (see ``neighbours``). Some are
 queries, some are members, and each query leaves the task with its ``k`` nearest members only.
@@ -8,29 +8,58 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-DISTANCE_DECIMALS = 9
+from gripelens.session import shuffle_width
 
-_CELLS_AT_ONCE = 2**18
+# Sparse distances are rounded to nine decimals, so that the order of a sum cannot decide a tie.
+_STEPS = 1e9
+_CELLS_AT_ONCE = 2**20
 # A term in more than one member in this many is multiplied densely rather than by its postings.
-_COMMON_TERM = 24
+_COMMON_TERM = 14
 
 # Squared distances from the given rows of a tile to all of its members.
 Distances = Callable[[np.ndarray], np.ndarray]
 
 
+def by_tile(rows: DataFrame) -> GroupedData:
+    """Group rows by label, page and part, with a label's tiles dealt out to the tasks in turn.
+
+    Tiles are few and costly, so hashing them would leave some tasks with several and others idle.
+    """
+    width = shuffle_width(rows.sparkSession)
+    task = F.expr(f"int(pmod(hash(label) + bigint(page) + part, {width}))")
+    dealt = rows.withColumn("task", task).repartitionById(width, "task")
+    return dealt.groupBy("label", "page", "part", "task")
+
+
 def nearest_members(
     tile: pa.Table, k: int, measure: Callable[[pa.Table, np.ndarray, int], Distances]
 ) -> pa.Table:
-    """Rows of (content, neighbour_id, sq_distance). Ties go to the smaller id."""
+    """Per query, its content and its nearest (sq_distance, neighbour_id); ties to the smaller id."""
     tile = tile.sort_by("example_id")
     members = np.flatnonzero(tile["is_member"].to_numpy())
     queries = np.flatnonzero(tile["is_query"].to_numpy())
     k = min(k, len(members))
-    distances_from = measure(tile, members, k)
+    nearest, distance = smallest(measure(tile, members, k), queries, len(members), k)
+    found = pa.StructArray.from_arrays(
+        [distance.ravel(), tile["example_id"].to_numpy()[members[nearest.ravel()]]],
+        ["sq_distance", "neighbour_id"],
+    )
+    offsets = np.arange(len(queries) + 1, dtype=np.int32) * k
+    return pa.table(
+        {"content": tile["content"].take(queries), "nearest": pa.ListArray.from_arrays(offsets, found)}
+    )
+
+
+def smallest(
+    distances_from: Distances, queries: np.ndarray, n_members: int, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per query, its ``k`` nearest members and their distances. Ties go to the earlier member."""
     nearest = np.empty((len(queries), k), np.int64)
     distance = np.empty((len(queries), k))
-    step = max(1, _CELLS_AT_ONCE // len(members))
+    step = max(1, _CELLS_AT_ONCE // n_members)
     for start in range(0, len(queries), step):
         part = slice(start, start + step)
         distances = distances_from(queries[part])
@@ -39,13 +68,7 @@ def nearest_members(
             nearest[part, rank] = closest = distances.argmin(axis=1)
             distance[part, rank] = distances[rows, closest]
             distances[rows, closest] = np.inf
-    return pa.table(
-        {
-            "content": tile["content"].take(np.repeat(queries, k)),
-            "neighbour_id": tile["example_id"].take(members[nearest.ravel()]),
-            "sq_distance": distance.ravel(),
-        }
-    )
+    return nearest, distance
 
 
 def sparse_distances(tile: pa.Table, members: np.ndarray, k: int) -> Distances:
@@ -61,25 +84,26 @@ def sparse_distances(tile: pa.Table, members: np.ndarray, k: int) -> Distances:
     listed, member = _ranges(offsets[members], np.diff(offsets)[members])
     frequency = np.bincount(term[listed], minlength=len(encoded.dictionary))
     common = frequency > max(len(members) // _COMMON_TERM, 1)
-    dense = np.zeros((len(tile), common.sum()))
+    # Two more columns bring the squared lengths of both vectors into the same matrix product.
+    dense = np.zeros((len(tile), common.sum() + 2))
     entry = common[term]
     dense[owner[entry], (np.cumsum(common) - 1)[term[entry]]] = value[entry]
-    dense_members = -2 * dense[members].T
+    dense[:, -2], dense[:, -1] = squares, 1
+    dense_members = -2 * _STEPS * dense[members].T
+    dense_members[-2], dense_members[-1] = _STEPS, _STEPS * squares[members]
 
     by_term = np.argsort(term[listed], kind="stable")
-    posted_member, posted_value = member[by_term], -2 * value[listed[by_term]]
+    posted_member, posted_value = member[by_term], -2 * _STEPS * value[listed[by_term]]
     first_posting = np.cumsum(frequency) - frequency
     n_postings = np.where(common, 0, frequency)
 
     def distances_from(rows: np.ndarray) -> np.ndarray:
         own, row = _ranges(offsets[rows], offsets[rows + 1] - offsets[rows])
         posting, source = _ranges(first_posting[term[own]], n_postings[term[own]])
-        distances = dense[rows] @ dense_members
-        cell = row[source] * len(members) + posted_member[posting]
-        np.add.at(distances.reshape(-1), cell, value[own][source] * posted_value[posting])
-        distances += squares[members]
-        distances += squares[rows, None]
-        return np.abs(distances, out=distances).round(DISTANCE_DECIMALS, out=distances)
+        steps = dense[rows] @ dense_members
+        cell = (row * len(members))[source] + posted_member[posting]
+        np.add.at(steps.reshape(-1), cell, value[own][source] * posted_value[posting])
+        return np.divide(np.rint(np.abs(steps, out=steps), out=steps), _STEPS, out=steps)
 
     return distances_from
 

@@ -44,10 +44,9 @@ def stored_model_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 def rerank_gap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the comments that each exchange rule would fix or break, at every gap limit."""
     classifier, examples = _models_and_examples(Warehouse(spark, data_dir))
-    has_rule = reasons.exchange_limit(F.col("first_reason"), F.col("second_reason")).isNotNull()
     return (
-        classifier.top_two(examples.where(~reasons.is_stock_phrase(F.col("normal_text"))))
-        .where(has_rule)
+        classifier.top_two(examples.where(f"NOT {reasons.IS_STOCK_PHRASE}"))
+        .where(f"{reasons.EXCHANGE_LIMIT} IS NOT NULL")
         .selectExpr("*", "explode(sequence(0, 100, 5)) AS limit_pct")
         .selectExpr("*", f"gap <= limit_pct / 100 + {_NUDGE} AS exchanged")
         .groupBy("route", "first_reason", "second_reason", "limit_pct")
@@ -88,17 +87,19 @@ def model_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     classifier = stored_classifier(warehouse)
     routed = with_order_route(
-        warehouse.read_spread("reason_predictions"),
+        warehouse.read("reason_predictions"),
         warehouse.read("survey_responses"),
         warehouse.site_routes(),
     )
-    scorable = routed.where(IS_SCORABLE).selectExpr(
-        "route", "comment", "detraction_reason_1 AS old_reason"
+    texts = (
+        routed.where(IS_SCORABLE)
+        .groupBy("route", "comment", F.col("detraction_reason_1").alias("old_reason"))
+        .count()
     )
     return (
-        classifier.predict(with_normal_text(scorable, warehouse.stop_words(), "comment"))
+        classifier.predict(with_normal_text(texts, warehouse.stop_words(), "comment"))
         .groupBy("route", "old_reason", F.col("detraction_reason_1").alias("new_reason"))
-        .agg(F.count("*").alias("n_rows"))
+        .agg(F.sum("count").alias("n_rows"))
         .withColumn("share", share_of("n_rows", "route", "old_reason"))
     )
 

@@ -38,6 +38,12 @@ def prepared_examples(warehouse: Warehouse, route: Route) -> DataFrame:
     )
 
 
+def prepared_labels(warehouse: Warehouse, route: Route) -> DataFrame:
+    """Just the example_id and label of that dataset."""
+    examples = corpus.labelled_examples(warehouse.read_spread(route.corpus), route)
+    return corpus.examples_with_text(examples, route, warehouse.stop_words()).drop("comments")
+
+
 def prepared_split(warehouse: Warehouse, route: Route) -> corpus.Split:
     """That dataset, divided into training and test rows."""
     return corpus.split_dataset(pin(prepared_examples(warehouse, route)))

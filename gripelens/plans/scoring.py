@@ -48,10 +48,10 @@ def rerank_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each exchange rule overrides the model, per route and month."""
     warehouse = Warehouse(spark, data_dir)
     classifier = stored_classifier(warehouse)
-    comments = normalised_complaints(warehouse).where(~reasons.is_stock_phrase(F.col("normal_text")))
+    comments = normalised_complaints(warehouse).where(f"NOT {reasons.IS_STOCK_PHRASE}")
     return (
         classifier.top_two(comments)
-        .withColumn("max_gap", reasons.exchange_limit(F.col("first_reason"), F.col("second_reason")))
+        .withColumn("max_gap", F.expr(reasons.EXCHANGE_LIMIT))
         .where("max_gap IS NOT NULL")
         .groupBy("route", periods.response_month("end_date"), "first_reason", "second_reason")
         .agg(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gripelens.functions import text
-from gripelens.functions.reasons import is_stock_phrase
+from gripelens.functions.reasons import IS_STOCK_PHRASE
 from gripelens.functions.stemming import stem
 from gripelens.operators.responses import on_routes, with_normal_text
 from gripelens.operators.transliteration import transliterate
@@ -61,11 +61,11 @@ def outlier_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the detractor comments that are only a stock phrase and so are never published."""
     return (
         normalised_complaints(Warehouse(spark, data_dir))
-        .where(is_stock_phrase(F.col("normal_text")))
+        .where(IS_STOCK_PHRASE)
         .select("survey_id", "site", "order_id", "comments", "normal_text")
     )
 
 
-def _comments(warehouse: Warehouse, route: str | None = None) -> DataFrame:
+def _comments(warehouse: Warehouse, *routes: str) -> DataFrame:
     written = warehouse.read_spread("survey_responses").where("comments IS NOT NULL")
-    return on_routes(written, warehouse.site_routes(), route)
+    return on_routes(written, warehouse.site_routes(*routes))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from gripelens.sources import schemas
 from gripelens.sources.folders import Folder
-from gripelens.sources.frames import small_frame
+from gripelens.sources.frames import is_small_scan, small_frame
 
 _STORED = StructType(
     [*schemas.RESPONSES, *schemas.columns(response_day=schemas.DATE, load_id=schemas.STRING)]
@@ -29,16 +29,17 @@ class DayStore:
     def add(self, responses: DataFrame, load_id: str) -> None:
         """Store ``responses`` under the calendar day of their end_date."""
         schemas.check_schema(responses.schema, schemas.RESPONSES, "responses")
-        (
-            responses.select(*schemas.RESPONSES.names)
-            .withColumns({"response_day": F.to_date("end_date"), "load_id": F.lit(load_id)})
-            # A quiet day becomes one file, and a busy day is split over many tasks.
-            .hint("rebalance", "response_day")
-            .write.partitionBy("response_day", "load_id")
-            .option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .parquet(self.root.path)
+        rows = responses.select(*schemas.RESPONSES.names).withColumns(
+            {"response_day": F.to_date("end_date"), "load_id": F.lit(load_id)}
         )
+        if is_small_scan(responses):
+            # Here the time goes into creating files, which one task would do one by one.
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, "response_day")
+        else:
+            # A quiet day becomes one file, and a busy day is split over many tasks.
+            rows = rows.hint("rebalance", "response_day")
+        writer = rows.write.partitionBy("response_day", "load_id")
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.root.path)
 
     def read(self) -> DataFrame:
         """All stored responses, with their response_day and load_id."""

@@ -2,15 +2,18 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gripelens.errors import EmptyDatasetError, TooManyRowsError
+from gripelens.errors import TooManyRowsError
+from gripelens.sources.folders import Folder
 
 MAX_SMALL_ROWS = 100_000
+_MIN_SPLIT_BYTES = 4 * 2**20
 
 
 def collect_small(rows: DataFrame, what: str, max_rows: int = MAX_SMALL_ROWS) -> list[Row]:
@@ -31,13 +34,16 @@ def small_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def is_small_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from files too few and too small to give every core a task."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = rows.inputFiles()
+    if not 0 < len(files) < cores:
+        return False
+    return sum(Folder(spark, unquote(file)).size() for file in files) < cores * _MIN_SPLIT_BYTES
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``frames``, matched by column name."""
     return reduce(lambda left, right: left.unionByName(right), frames)
-
-
-def require_rows(rows: DataFrame, what: str) -> DataFrame:
-    """Return ``rows``, or raise if there are none."""
-    if rows.isEmpty():
-        raise EmptyDatasetError(f"{what} has no rows")
-    return rows

@@ -1,6 +1,10 @@
 """Model artifacts: one self-contained folder per route."""
 
 import json
+from functools import partial
+
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from gripelens.errors import InvalidModelError
 from gripelens.model import Model
@@ -22,11 +26,10 @@ class ModelStore:
 
     def save(self, model: Model) -> None:
         """Validate ``model`` and make it the current artifact of each of its routes."""
-        model.validate()
-        side_by_side(
-            self.spark,
-            *(lambda route=route: self._save(route, model.only(route)) for route in model.classes),
-        )
+        writes = [partial(self._write, route, model.only(route)) for route in model.classes]
+        for route, folder in zip(model.classes, side_by_side(self.spark, *writes)):
+            versions = Versions(self.root / route)
+            versions.commit(versions.current(), [folder.path], {})
 
     def load(self, *routes: str) -> Model:
         """The current model of ``routes``. Raises if an artifact is missing or incomplete."""
@@ -47,16 +50,21 @@ class ModelStore:
             raise InvalidModelError(f"the artifact {folder.path} is incomplete")
         return folder
 
-    def _save(self, route: str, model: Model) -> None:
-        versions = Versions(self.root / route)
-        folder = versions.new_folder()
+    def _write(self, route: str, model: Model) -> Folder:
+        folder = Versions(self.root / route).new_folder()
+        check = Observation()
+        terms = model.terms.observe(check, F.count_if(~model.is_sound_term()).alias("n_unsound"))
         side_by_side(
             self.spark,
             lambda: model.class_table().coalesce(1).write.parquet((folder / "model_classes").path),
-            lambda: model.terms.write.parquet((folder / "model_terms").path),
+            lambda: terms.write.parquet((folder / "model_terms").path),
         )
+        if n_unsound := check.get["n_unsound"]:
+            raise InvalidModelError(
+                f"{n_unsound} terms of route {route!r} lack a finite idf or weight for each class"
+            )
         folder.create_text(_MANIFEST, _manifest(folder))
-        versions.commit(versions.current(), [folder.path], {})
+        return folder
 
 
 def _manifest(folder: Folder) -> str:

@@ -4,7 +4,8 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from gripelens.errors import ConfigurationError
 from gripelens.sources.folders import Folder
@@ -21,6 +22,13 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """Like ``pin``, and compute the named SQL ``aggregates`` in the same pass."""
+    observation = Observation()
+    columns = [F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()]
+    return pin(rows.observe(observation, *columns)), observation.get
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     in_use = context.getCheckpointDir()

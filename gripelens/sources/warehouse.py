@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gripelens.model import Model
 from gripelens.session import side_by_side
 from gripelens.sources.folders import Folder
-from gripelens.sources.frames import collect_small
+from gripelens.sources.frames import collect_small, is_small_scan
 from gripelens.sources.schemas import INPUTS, check_schema
 
 MICRO_BATCH_BYTES = 32 * 2**30
@@ -49,8 +49,7 @@ class Warehouse:
         """
         rows = self.read(table)
         cores = self.spark.sparkContext.defaultParallelism
-        few_splits = len(rows.inputFiles()) < cores and self.location(table).size() < cores * 2**22
-        return rows.repartition(cores) if few_splits else rows
+        return rows.repartition(cores) if is_small_scan(rows) else rows
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The rows of ``table`` as a stream of its files, in micro-batches of bounded size."""
@@ -62,9 +61,10 @@ class Warehouse:
         # Given as a pattern, the path may be a single file as well as a folder.
         return reader.parquet((self.root / f"{{{table}.parquet}}").path)
 
-    def site_routes(self) -> dict[str, str]:
-        """The route that serves each site."""
-        return {row.site: row.route for row in self._setting("site_routes")}
+    def site_routes(self, *routes: str) -> dict[str, str]:
+        """The route that serves each site; given ``routes``, for their sites only."""
+        rows = self._setting("site_routes")
+        return {row.site: row.route for row in rows if not routes or row.route in routes}
 
     def stop_words(self) -> dict[str, list[str]]:
         """The stop words of each route."""

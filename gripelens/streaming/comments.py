@@ -79,15 +79,15 @@ def join_affect(workspace: Workspace, pace: Pace = Pace()) -> DataFrame:
         affect["sentiment"].alias("sentiment"),
         affect["negative_emotion"].alias("negative_emotion"),
     )
-    # With the day in the key, a survey's deliveries meet only the answers near them in time.
-    waiting = first_arrivals(comments.select("survey_id", "loaded_at").dropna()).selectExpr(
-        "*", "explode(array(date(loaded_at), date(loaded_at) + 1)) AS day"
-    )
-    given = first_arrivals(answers).selectExpr("*", "date(scored_at) AS day")
+    # With the week in the key, a survey's deliveries meet only the answers near them in time.
+    weeks = "array_distinct(array(trunc(date(loaded_at), 'week'), trunc(date(loaded_at) + 1, 'week')))"
+    waiting = first_arrivals(comments.select("survey_id", "loaded_at").dropna())
+    given = first_arrivals(answers).selectExpr("*", "trunc(date(scored_at), 'week') AS week")
     matches = (
-        waiting.join(given, ["survey_id", "day"])
+        waiting.selectExpr("*", f"explode({weeks}) AS week")
+        .join(given, ["survey_id", "week"])
         .where("scored_at BETWEEN loaded_at AND loaded_at + INTERVAL 24 HOURS")
-        .drop("day")
+        .drop("week")
     )
     target = (workspace.root / "comment_affect").path
     writer = matches.writeStream.format("parquet").option("path", target)

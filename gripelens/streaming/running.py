@@ -10,8 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from gripelens.sources.frames import small_frame
 from gripelens.sources.workspace import Workspace
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -31,13 +36,14 @@ def run_stream(writer: DataStreamWriter, workspace: Workspace, name: str, pace:
     progress = workspace.root / "streams" / name
     writer = writer.option("checkpointLocation", progress.path).trigger(**trigger)
     settings = workspace.spark.conf
-    chosen = settings.get(_STATE_STORE, None)
-    settings.set(_STATE_STORE, chosen or _ON_DISK)
+    unset = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]
     try:
+        for key in unset:
+            settings.set(key, _STATE_SETTINGS[key])
         query = writer.start()
     finally:
-        if not chosen:
-            settings.unset(_STATE_STORE)
+        for key in unset:
+            settings.unset(key)
     try:
         query.awaitTermination()
     finally:

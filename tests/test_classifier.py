@@ -6,7 +6,8 @@ import pytest
 
 from gripelens.functions.reasons import REASON_COLUMNS
 from gripelens.model import Classes, Model
-from gripelens.operators.classifier import MAX_BROADCAST_BYTES, Classifier
+from gripelens.operators.classifier import Classifier
+from gripelens.operators.tfidf import MAX_BROADCAST_BYTES
 from gripelens.plans import scoring_sql
 from gripelens.plans.inputs import normalised_complaints
 from gripelens.sources import schemas

@@ -49,7 +49,8 @@ def test_extraction_from_the_day_store_gives_the_same_batch(workspace_with):
     rows = [response(1), response(1), response(2, end_date=YESTERDAY), response(3), response(4, nps=1)]
     workspace = workspace_with(survey_responses=rows, reason_predictions=[published(3)])
     workspace.responses_by_day().add(workspace.inputs.read("survey_responses"), "all")
-    by_day = etl.extract_batch(workspace, SPANISH, RUN_DATE, from_day_store=True)
+    one_day = workspace.responses_by_day().read_day(BATCH_DAY.date())
+    by_day = etl.extract_batch(workspace, SPANISH, RUN_DATE, one_day)
     assert_same_rows(by_day, etl.extract_batch(workspace, SPANISH, RUN_DATE))
 
 

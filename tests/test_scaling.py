@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from gripelens.jobs.etl import comments_due
 from gripelens.operators.classifier import Classifier
+from gripelens.operators.corpus import draw_order, split_dataset
 from gripelens.operators.relational import join_lookup, numbered
 from gripelens.operators.responses import detractor_comments, with_normal_text
+from gripelens.operators.tfidf import Vocabulary
 from gripelens.plans import features, reports, satisfaction, scoring
-from gripelens.plans.inputs import RUN_DATE
-from gripelens.routes import PORTUGUESE
+from gripelens.plans.inputs import RUN_DATE, prepared_split
+from gripelens.routes import PORTUGUESE, SPANISH
 from gripelens.sources.warehouse import Warehouse
 from gripelens.sources.workspace import Workspace
 from tests.compare import assert_same_rows, settings
@@ -57,8 +59,27 @@ def test_a_hot_join_key_is_split_over_tasks(spark, plan_of, how):
         assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("feature", ["term", "term_index"])
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_vectors(spark, odd_dir, feature):
+    split = prepared_split(Warehouse(spark, odd_dir), SPANISH)
+    terms = features.training_terms(split)
+    with settings(spark, AS_IF_LARGE):
+        broadcast, joined = Vocabulary(terms), Vocabulary(terms, max_broadcast_bytes=0)
+        assert_same_rows(joined.terms, broadcast.terms)
+        assert_same_rows(joined.vectors(split.rows, feature), broadcast.vectors(split.rows, feature))
+
+
+def test_a_large_class_is_split_exactly_without_a_shuffle(spark, plan_of):
+    dataset = spark.range(200_003).selectExpr("id AS example_id", "IF(id < 3, 'a', 'b') AS label")
+    split = split_dataset(dataset)
+    assert split.test_sizes == {"a": 1, "b": 60_000}
+    assert "Exchange" not in plan_of(split.rows)
+    first_drawn = dataset.where("label = 'b'").orderBy(draw_order()).limit(60_000)
+    assert_same_rows(split.test.where("label = 'b'").drop("split"), first_drawn)
+
+
 def test_the_extraction_filters_reach_the_scan(spark, tiny_dir, plan_of):
-    plan = plan_of(comments_due(Workspace(spark, tiny_dir), PORTUGUESE, RUN_DATE), "formatted")
+    plan = plan_of(comments_due(Workspace(spark, tiny_dir), RUN_DATE, [PORTUGUESE]), "formatted")
     pushed = re.search("PushedFilters: .*", plan).group()
     for test in ("EqualTo(rol,B)", "EqualTo(nps,-1)", "EqualTo(site,MLB)", "LessThan(end_date"):
         assert test in pushed
