@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from gripelens.errors import GripelensError
 from gripelens.jobs import etl, intake, publishing, scoring, training
 from gripelens.model import Model
+from gripelens.operators.pretrained import onnx_scorer
 from gripelens.operators.responses import EXTRACTION_LAG
 from gripelens.routes import ROUTES, Route, route_for_site
 from gripelens.session import build_session, utc_now
@@ -52,9 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _etl(workspace: Workspace, options: Options) -> DataFrame:
     """Store the training dataset (ETL_DATA) or the day's batch (BATCH_DATA) of a site's route."""
     run_date = options.run_time.date()
-    source = None
-    if options.from_day_store:
-        source = workspace.responses_by_day().read_day(run_date - EXTRACTION_LAG)
+    source = _source(workspace, options, run_date, run_date)
     return etl.run_etl(workspace, options.step, options.site, run_date, source)
 
 
@@ -71,16 +70,19 @@ def _score(workspace: Workspace, options: Options) -> DataFrame:
 
 
 def _score_with_affect(workspace: Workspace, options: Options) -> DataFrame:
-    """Publish the route's whole day with its recorded sentiment and emotion."""
+    """Publish the route's whole day with sentiment and emotion."""
     route = route_for_site(options.site)
     model = _model(workspace, options, [route])
-    return scoring.score_with_affect(workspace, model, route, options.run_time)
+    scorers = tuple(map(onnx_scorer, options.affect_models)) if options.affect_models else None
+    return scoring.score_with_affect(workspace, model, route, options.run_time, scorers)
 
 
 def _daily(workspace: Workspace, options: Options) -> DataFrame:
     """Extract, score and publish for every unfinished run date; safe to start again."""
     last = options.run_time.date()
-    return scoring.run_days(workspace, _model(workspace, options), options.since or last, last)
+    first = options.since or last
+    source = _source(workspace, options, first, last)
+    return scoring.run_days(workspace, _model(workspace, options), first, last, source)
 
 
 def _backfill(workspace: Workspace, options: Options) -> DataFrame:
@@ -109,6 +111,11 @@ def _repair(workspace: Workspace, options: Options) -> DataFrame:
     return publishing.repair_double_publishing(workspace)
 
 
+def _compact(workspace: Workspace, options: Options) -> DataFrame:
+    """Merge the published table's many small loads."""
+    return publishing.compact_published(workspace)
+
+
 def _validate(workspace: Workspace, options: Options) -> DataFrame:
     """Separate the valid responses from the bad ones."""
     return intake.validate_responses(workspace)
@@ -137,6 +144,12 @@ def _stream(workspace: Workspace, options: Options) -> DataFrame:
     return _STREAMS[options.name](workspace, pace)
 
 
+def _source(workspace: Workspace, options: Options, first: date, last: date) -> DataFrame | None:
+    if not options.from_day_store:
+        return None
+    return workspace.responses_by_day().read_days(first - EXTRACTION_LAG, last - EXTRACTION_LAG)
+
+
 def _model(workspace: Workspace, options: Options, routes: Sequence[Route] = ROUTES) -> Model:
     if options.model == "trained":
         return workspace.models().load(*(route.name for route in routes))
@@ -144,7 +157,7 @@ def _model(workspace: Workspace, options: Options, routes: Sequence[Route] = ROU
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("gripelens", description="Classify buyers' complaints on Spark.")
+    parser = argparse.ArgumentParser("gripelens", description="Classify buyers' complaints.")
     parser.add_argument("--data", required=True, help="folder of the input tables")
     parser.add_argument("--work", required=True, help="folder for everything that jobs store")
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
@@ -157,6 +170,9 @@ def _parser() -> argparse.ArgumentParser:
         default="input",
         help="score with the input tables' model, or with the one that train stored",
     )
+    parser.add_argument(
+        "--from-day-store", action="store_true", help="extract from what store-by-day wrote"
+    )
     parser.add_argument("--show", type=int, metavar="N", help="print the first N result rows")
     commands = parser.add_subparsers(dest="command", required=True)
 
@@ -169,12 +185,16 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("etl", _etl, per_site=True)
     option("--step", required=True, help=f"{etl.TRAINING_STEP} or {etl.BATCH_STEP}")
-    option("--from-day-store", action="store_true", help="read what store-by-day wrote")
     option = command("train", _train, per_site=True)
     option("--min-df", type=int, default=1, help="leave out terms in fewer comments")
     option("--max-terms", type=int, help="keep only this many of the most widespread terms")
     command("score", _score, per_site=True)
-    command("score-with-affect", _score_with_affect, per_site=True)
+    command("score-with-affect", _score_with_affect, per_site=True)(
+        "--affect-models",
+        nargs=2,
+        metavar=("SENTIMENT", "EMOTION"),
+        help="folders of exported models to run; default: the recorded answers",
+    )
     command("daily", _daily)("--since", type=date.fromisoformat, help="first run date")
     command("backfill", _backfill)("--last-day", type=date.fromisoformat, help="last response day")
     option = command("publish", _publish)
@@ -183,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     command("rescore", _rescore)
     command("fill-affect", _fill_affect)
     command("repair", _repair)
+    command("compact", _compact)
     command("validate", _validate)
     command("store-by-day", _store_by_day)("--load-id", required=True, help="name of this delivery")
     command("export", _export)("--to", required=True, help="a folder that does not exist yet")

@@ -1,9 +1,16 @@
-"""The calendar columns that reports group by."""
+"""Calendar days, and the calendar columns that reports group by."""
+
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def days_between(first: date, last: date) -> list[date]:
+    """The days from ``first`` to ``last``, both included."""
+    return [first + timedelta(days=n) for n in range((last - first).days + 1)]
+
+
 def response_day(moment: str) -> Column:
     """The calendar date."""
     return F.expr(f"CAST({moment} AS date) AS response_day")

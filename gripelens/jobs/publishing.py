@@ -11,7 +11,7 @@ from gripelens.operators.affect import latest_affect
 from gripelens.operators.classifier import Classifier
 from gripelens.operators.responses import with_normal_text
 from gripelens.session import side_by_side
-from gripelens.sources.schemas import PUBLISHED
+from gripelens.sources.schemas import PUBLISHED, check_schema
 from gripelens.sources.scratch import pin, scratch_folder
 from gripelens.sources.tables import Version
 from gripelens.sources.workspace import Workspace
@@ -24,9 +24,10 @@ def append_through_staging(
 
     Each call stages in a folder of its own, so overlapping runs cannot publish each other's rows.
     """
+    check_schema(rows.schema, PUBLISHED, "the rows to publish")
     staging = scratch_folder(workspace.spark, "staging")
     try:
-        rows.to(PUBLISHED).write.mode("overwrite").parquet(staging.path)
+        rows.selectExpr(*PUBLISHED.names).write.mode("overwrite").parquet(staging.path)
         staged = workspace.spark.read.schema(PUBLISHED).parquet(staging.path)
         return workspace.published().append(staged, load_id, after)
     finally:
@@ -44,7 +45,7 @@ def publish_scored(
 
     ``choose`` may narrow down the publishable rows. Returns the appended rows.
     """
-    rows = scored.select(*PUBLISHED.names)
+    rows = scored.selectExpr(*PUBLISHED.names)
     publishable = rows.where(publishing.IS_PUBLISHABLE)
     if choose:
         publishable = choose(publishable)
@@ -131,6 +132,11 @@ def repair_double_publishing(workspace: Workspace) -> DataFrame:
     return first.drop("row_id")
 
 
+def compact_published(workspace: Workspace) -> DataFrame:
+    """Rewrite the published table as one load of evenly sized files, after many small appends."""
+    return _rewrite(workspace, lambda published: published.hint("rebalance"))
+
+
 def _with_staged(
     workspace: Workspace, load_id: str | None, publish: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -1,11 +1,12 @@
 """Jobs that classify comments and publish the result."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gripelens.functions.periods import days_between
 from gripelens.jobs import etl
 from gripelens.jobs.publishing import publish_scored
 from gripelens.jobs.training import train_reason_model
@@ -14,6 +15,7 @@ from gripelens.operators import publishing, responses
 from gripelens.operators.affect import Scorer, as_affect, latest_affect, with_answers
 from gripelens.operators.classifier import Classifier
 from gripelens.operators.relational import join_lookup
+from gripelens.operators.responses import EXTRACTION_LAG
 from gripelens.routes import Route, route_for_site
 from gripelens.session import side_by_side
 from gripelens.sources.frames import union_all
@@ -58,19 +60,26 @@ def score_with_affect(
     return publish_scored(workspace, score(workspace, Classifier(model), batch, run_time))
 
 
-def run_days(workspace: Workspace, model: Model, first: date, last: date) -> DataFrame:
+def run_days(
+    workspace: Workspace, model: Model, first: date, last: date, source: DataFrame | None = None
+) -> DataFrame:
     """Extract, score and publish for every run date from ``first`` to ``last``.
 
     It can be stopped anywhere and started again. Finished dates are recorded and skipped, and each
     date is one named load, which no table takes twice. Returns the rows of all these dates.
     """
-    classifier = Classifier(model)
     finished = workspace.root / "finished_runs"
-    run_dates = [first + timedelta(days=n) for n in range((last - first).days + 1)]
-    for run_date in run_dates:
-        if (finished / run_date.isoformat()).exists():
-            continue
-        if routes := etl.extract_batches(workspace, run_date):
+    run_dates = days_between(first, last)
+    unfinished = [own for own in run_dates if not (finished / own.isoformat()).exists()]
+    classifier = Classifier(model)
+    if len(unfinished) > 1:
+        # One scan of the responses serves all dates.
+        workspace.inputs.check("survey_responses")
+        rows = workspace.inputs.read("survey_responses") if source is None else source
+        days = responses.ended_between(unfinished[0] - EXTRACTION_LAG, last - EXTRACTION_LAG)
+        source = pin(rows.where(days).where(responses.DETRACTOR_COMMENT))
+    for run_date in unfinished:
+        if routes := etl.extract_batches(workspace, run_date, source=source):
             run_time = datetime.combine(run_date, DAILY_RUN_AT)
             scored = score(workspace, classifier, _stored_batches(workspace, routes), run_time)
             publish_scored(workspace, scored, f"daily-{run_date}")

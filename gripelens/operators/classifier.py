@@ -101,7 +101,7 @@ class Classifier:
         return self.top_two(rows).selectExpr("*", *answers)
 
     def evidence(self, rows: DataFrame, n_terms: int) -> DataFrame:
-        """Add first_reason and evidence: up to ``n_terms`` (term, contribution) that back it most."""
+        """Add first_reason and evidence: the ``n_terms`` terms that contribute most to it."""
         return self._weights.evidence(self.first_reason(rows), n_terms)
 
 

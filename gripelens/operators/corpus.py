@@ -138,7 +138,7 @@ def split_dataset(dataset: DataFrame, share: Fraction = TEST_SHARE, seed: int =
         buckets = _bucket_sizes(dataset.where(digest.startswith(prefixes)), digest, digits)
 
     side = F.when(digest < lookup(cuts, "label", "string"), "test").otherwise("train")
-    kept = {label: size - held_out[label] for label, size in sizes.items() if size > held_out[label]}
+    kept = {label: n - held_out[label] for label, n in sizes.items() if n > held_out[label]}
     return Split(dataset.withColumn("split", side), kept, held_out)
 
 

@@ -140,7 +140,8 @@ class NeighbourSearch:
         )
         ordered = numbered(pin(keyed), ["order_no", *hashes, "example_id"], "label")
         counts = {label: total // orders[label] for label, total in ordered.sizes.items()}
-        return self._compare_pages(self._paged(ordered.rows, counts), distinct, tiles.sparse_distances)
+        paged = self._paged(ordered.rows, counts)
+        return self._compare_pages(paged, distinct, tiles.sparse_distances)
 
     def _by_shared_terms(self, distinct: DataFrame, near: DataFrame) -> DataFrame:
         """Find every vector that shares a term with a query and lies within its radius.
@@ -194,9 +195,11 @@ class NeighbourSearch:
             paged.withColumnRenamed("page", "own_page")
             .join(_radii(near, distinct), "example_id")
             .join(pages, "label")
-            .where(f"page != own_page AND ring BETWEEN inner_ring - {reach} AND outer_ring + {reach}")
+            .where("page != own_page")
+            .where(f"ring BETWEEN inner_ring - {reach} AND outer_ring + {reach}")
         )
-        return near.unionByName(self._compare_visits(visits, paged, distinct, tiles.dense_distances))
+        farther = self._compare_visits(visits, paged, distinct, tiles.dense_distances)
+        return near.unionByName(farther)
 
     def _strangers(self, distinct: DataFrame) -> DataFrame:
         """The only candidates that need not share a term: a class's first zero and unit vectors.
@@ -205,7 +208,8 @@ class NeighbourSearch:
         """
         lengths = distinct.withColumn("length", F.expr("sign(size(terms))"))
         first = top_per_group(lengths, ["label", "length"], ["example_id"], self.k + 1)
-        first = first.groupBy("label").agg(F.expr("collect_list(struct(length, example_id)) AS first"))
+        listed = F.expr("collect_list(struct(length, example_id)) AS first")
+        first = first.groupBy("label").agg(listed)
         found = "struct(length + other.length AS sq_distance, other.example_id AS neighbour_id)"
         return (
             lengths.where("asks")

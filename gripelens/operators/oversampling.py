@@ -105,7 +105,11 @@ def _interpolate(
     draws: DataFrame, originals: DataFrame, neighbours: DataFrame, between: str
 ) -> DataFrame:
     bases = originals.join(neighbours.drop("label"), "example_id").selectExpr(
-        "label", "position", "example_id AS base_id", "vector AS base", "nearest.neighbour_id AS near"
+        "label",
+        "position",
+        "example_id AS base_id",
+        "vector AS base",
+        "nearest.neighbour_id AS near",
     )
     # A label's only row is its own neighbour.
     paired = join_lookup(draws, bases, ["label", "position"], "left").withColumn(

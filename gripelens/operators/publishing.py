@@ -10,7 +10,7 @@ from gripelens.functions.affect import AFFECT_COLUMNS, NOT_SCORED, filled_affect
 from gripelens.functions.literals import wall_clock
 from gripelens.functions.reasons import IS_STOCK_PHRASE, REASON_COLUMNS
 from gripelens.operators.relational import greatest_row, join_lookup
-from gripelens.operators.responses import SiteRoutes, on_routes
+from gripelens.operators.responses import SiteRoutes, first_per_order
 from gripelens.sources.schemas import PUBLISHED
 
 INTERFACE = "reason_classifier"
@@ -116,12 +116,7 @@ def with_order_route(
     published: DataFrame, responses: DataFrame, site_routes: SiteRoutes
 ) -> DataFrame:
     """Add the route of each row's order: null if unknown, the first by name if it has several."""
-    routes = (
-        on_routes(responses.where("order_id IS NOT NULL"), site_routes)
-        .groupBy(F.col("order_id").alias("ord_order_id"))
-        .agg(F.min("route").alias("route"))
-    )
-    return join_lookup(published, routes, ORDER, "left")
+    return join_lookup(published, first_per_order(responses, site_routes, "route"), ORDER, "left")
 
 
 def keeping_old_reasons(published: DataFrame) -> DataFrame:

@@ -47,9 +47,10 @@ def numbered(
         sizes[key] += count
         partition_sizes[number] += count
         seen += count
-    before = accumulate((partition_sizes[n] for n in range(max(partition_sizes, default=0))), initial=0)
+    in_turn = (partition_sizes[number] for number in range(max(partition_sizes, default=0)))
+    rows_before = constant(list(accumulate(in_turn, initial=0)), "array<bigint>")
 
-    position = F.get(constant(list(before), "array<bigint>"), partition) + F.col(name) % 2**_PLACE_BITS
+    position = F.get(rows_before, partition) + F.col(name) % 2**_PLACE_BITS
     if group:
         position -= lookup(starts, group, "bigint")
     return Numbered(placed.withColumn(name, position), dict(sizes))

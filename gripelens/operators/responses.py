@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gripelens.functions.literals import lookup, wall_clock
+from gripelens.functions.literals import constant, lookup, wall_clock
 from gripelens.functions.text import StopWords, normalise
 from gripelens.operators.relational import computed_once, greatest_row, join_lookup
 
@@ -42,9 +42,21 @@ def ended_by(day: date) -> Column:
     return F.col("end_date") < wall_clock(day + timedelta(days=1))
 
 
-def ended_on(day: date) -> Column:
-    """Whether the survey was finished on ``day``."""
-    return (F.col("end_date") >= wall_clock(day)) & ended_by(day)
+def ended_between(first: date, last: date) -> Column:
+    """Whether the survey was finished on one of these days, both included."""
+    return (F.col("end_date") >= wall_clock(first)) & ended_by(last)
+
+
+def first_per_order(responses: DataFrame, of_site: Mapping[str, str], name: str) -> DataFrame:
+    """Per ord_order_id, the least of the values that ``of_site`` gives the order's sites."""
+    # The least of numbers is found by hashing, whereas the least of texts would need a sort.
+    values = sorted(set(of_site.values()))
+    rank = lookup({site: values.index(own) for site, own in of_site.items()}, "site", "int")
+    return (
+        responses.where(F.col("site").isin(list(of_site)) & F.col("order_id").isNotNull())
+        .groupBy(F.col("order_id").alias("ord_order_id"))
+        .agg(F.get(constant(values, "array<string>"), F.min(rank)).alias(name))
+    )
 
 
 def published_orders(published: DataFrame) -> DataFrame:

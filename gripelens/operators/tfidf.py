@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,22 +78,29 @@ class Vocabulary:
     """
 
     def __init__(self, terms: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
-        terms, measured = pin_measured(terms, n="count(*)", bytes="sum(octet_length(term) + 12)")
-        self.size = measured["n"]
+        terms, measured = pin_measured(
+            terms.withColumn("term_index", F.monotonically_increasing_id()),
+            n_terms="count(*)",
+            n_bytes="nvl(sum(octet_length(term) + 28), 0)",
+        )
+        self.size = measured["n_terms"]
         self._shared = None
-        if (measured["bytes"] or 0) > max_broadcast_bytes:
+        if measured["n_bytes"] > max_broadcast_bytes:
             self.terms = index_terms(terms)
             return
-        table = terms.select("term", "idf").toArrow().sort_by("term")
-        self._shared = shared = terms.sparkSession.sparkContext.broadcast(
+        broadcast = terms.sparkSession.sparkContext.broadcast
+        table = terms.select("term", "idf", "term_index").toArrow().sort_by("term")
+        self._shared = broadcast(
             (table["term"].combine_chunks().cast(pa.string()), table["idf"].to_numpy())
         )
+        renumbering = broadcast(np.unique(table["term_index"].to_numpy(), return_index=True))
 
         @F.arrow_udf("bigint")
-        def index_of(term: pa.Array) -> pa.Array:
-            return pc.index_in(term, shared.value[0]).cast(pa.int64())
+        def in_term_order(row_ids: pa.Array) -> pa.Array:
+            known_ids, indices = renumbering.value
+            return pa.array(indices[np.searchsorted(known_ids, row_ids.to_numpy())])
 
-        self.terms = terms.withColumn("term_index", index_of("term"))
+        self.terms = terms.withColumn("term_index", in_term_order("term_index"))
 
     def vectors(self, examples: DataFrame, feature: str = "term_index") -> DataFrame:
         """Add vector, a map from ``feature`` to value, to rows with example_id and normal_text.

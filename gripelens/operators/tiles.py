@@ -37,7 +37,7 @@ def by_tile(rows: DataFrame) -> GroupedData:
 def nearest_members(
     tile: pa.Table, k: int, measure: Callable[[pa.Table, np.ndarray, int], Distances]
 ) -> pa.Table:
-    """Per query, its content and its nearest (sq_distance, neighbour_id); ties to the smaller id."""
+    """Per query, its content and its nearest (sq_distance, neighbour_id), in that order."""
     tile = tile.sort_by("example_id")
     members = np.flatnonzero(tile["is_member"].to_numpy())
     queries = np.flatnonzero(tile["is_query"].to_numpy())
@@ -48,9 +48,8 @@ def nearest_members(
         ["sq_distance", "neighbour_id"],
     )
     offsets = np.arange(len(queries) + 1, dtype=np.int32) * k
-    return pa.table(
-        {"content": tile["content"].take(queries), "nearest": pa.ListArray.from_arrays(offsets, found)}
-    )
+    lists = pa.ListArray.from_arrays(offsets, found)
+    return pa.table({"content": tile["content"].take(queries), "nearest": lists})
 
 
 def smallest(

@@ -5,18 +5,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gripelens.functions.affect import chosen_probability
+from gripelens.functions.affect import AFFECT_COLUMNS, chosen_probability
 from gripelens.jobs import publishing
-from gripelens.operators.affect import Scorer, latest_affect, punctuation_scorer, with_answers
-from gripelens.operators.responses import detractor_comments
-from gripelens.plans.inputs import RUN_TIME
+from gripelens.operators import affect
+from gripelens.operators.pretrained import onnx_scorer
+from gripelens.plans.inputs import RUN_TIME, complaints
 from gripelens.sources.warehouse import Warehouse
 from gripelens.sources.workspace import Workspace
 
 
 def affect_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each survey's latest recorded answers into plain sentiment and emotion columns."""
-    return latest_affect(Warehouse(spark, data_dir).read("affect_scores"))
+    return affect.latest_affect(Warehouse(spark, data_dir).read("affect_scores"))
 
 
 def fill_missing_affect(
@@ -27,14 +27,26 @@ def fill_missing_affect(
 
 
 def apply_external_scorer(
-    spark: SparkSession, data_dir: str, scorer: Scorer = punctuation_scorer
+    spark: SparkSession, data_dir: str, scorer: affect.Scorer = affect.punctuation_scorer
 ) -> DataFrame:
     """Run a caller's own sentiment model over the raw text of every detractor comment."""
-    warehouse = Warehouse(spark, data_dir)
-    comments = detractor_comments(warehouse.read_spread("survey_responses"), warehouse.site_routes())
-    return with_answers(comments, "comments", answer=scorer).select(
+    comments = complaints(Warehouse(spark, data_dir))
+    return affect.with_answers(comments, "comments", answer=scorer).select(
         "survey_id",
         F.col("answer.output").alias("sentiment"),
         chosen_probability(F.col("answer")).alias("sentiment_prob"),
         "answer.probas",
     )
+
+
+def pretrained_affect_scoring(
+    spark: SparkSession, data_dir: str, sentiment_model: str, emotion_model: str
+) -> DataFrame:
+    """Give every detractor comment its affect, from two exported language models' folders."""
+    answers = affect.with_answers(
+        complaints(Warehouse(spark, data_dir)),
+        "comments",
+        sentiment=onnx_scorer(sentiment_model),
+        emotion=onnx_scorer(emotion_model),
+    )
+    return affect.as_affect(answers).select("survey_id", *AFFECT_COLUMNS)

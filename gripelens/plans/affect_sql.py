@@ -12,7 +12,8 @@ QUALIFY row_number() OVER (PARTITION BY survey_id ORDER BY scored_at DESC) = 1""
 
 PUBLISHED_WITH_AFFECT = f"""
 WITH answers AS (
-    SELECT order_id, comments, a.* FROM survey_responses JOIN ({LATEST_AFFECT}) AS a USING (survey_id)
+    SELECT order_id, comments, a.*
+    FROM survey_responses JOIN ({LATEST_AFFECT}) AS a USING (survey_id)
     QUALIFY row_number() OVER (
         PARTITION BY order_id, comments ORDER BY scored_at DESC, survey_id DESC) = 1
 ), matched AS (
@@ -30,12 +31,14 @@ FROM matched"""
 
 PUNCTUATION_SENTIMENT = f"""
 WITH weighed AS (
-    SELECT survey_id, len(string_split(comments, '!')) AS neg, len(string_split(comments, '.')) AS neu,
+    SELECT survey_id, len(string_split(comments, '!')) AS neg,
+        len(string_split(comments, '.')) AS neu,
         len(string_split(comments, ')')) AS pos, neg + neu + pos AS total
     FROM ({DETRACTOR_COMMENTS})
 )
 SELECT survey_id,
-    CASE greatest(neg, neu, pos) WHEN neg THEN 'NEG' WHEN neu THEN 'NEU' ELSE 'POS' END AS sentiment,
+    CASE greatest(neg, neu, pos) WHEN neg THEN 'NEG' WHEN neu THEN 'NEU' ELSE 'POS'
+    END AS sentiment,
     greatest(neg, neu, pos) / total AS sentiment_prob,
     MAP {{'NEG': neg / total, 'NEU': neu / total, 'POS': pos / total}} AS probas
 FROM weighed"""

@@ -71,7 +71,8 @@ def approx_confidence_quantiles(
         .read("reason_predictions")
         .where("detraction_reason_1_prob BETWEEN 0 AND 1")
         .dropna(subset=["detraction_reason_1", "response_end_dt"])
-        .groupBy(F.col("detraction_reason_1").alias("reason"), periods.response_month("response_end_dt"))
+        .withColumnRenamed("detraction_reason_1", "reason")
+        .groupBy("reason", periods.response_month("response_end_dt"))
         .agg(F.count("*").alias("n_rows"), quantiles.alias("probability"))
         .withColumn("pct", F.lit(list(percents)))
         .selectExpr("reason", "response_month", "n_rows", "inline(arrays_zip(pct, probability))")

@@ -66,7 +66,7 @@ def latest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_responses_by_day(
     spark: SparkSession, data_dir: str, update_from: datetime = datetime(2024, 1, 1)
 ) -> DataFrame:
-    """Store the responses by day, fold in those loaded from ``update_from`` on, and count each day."""
+    """Store the responses by day, add those loaded since ``update_from``, and count each day."""
     workspace = Workspace(spark, data_dir)
     workspace.inputs.check("survey_responses")
     responses = workspace.inputs.read("survey_responses")

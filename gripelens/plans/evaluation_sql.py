@@ -3,7 +3,8 @@
 from gripelens.plans import shared_sql as shared
 from gripelens.plans.publishing_sql import WITH_NEW_SCORES
 
-_WITH_SCORES = shared.scored(shared.prepared(f"{shared.LABELLED_ES} UNION ALL {shared.LABELLED_PT}"))
+_EXAMPLES = shared.prepared(f"{shared.LABELLED_ES} UNION ALL {shared.LABELLED_PT}")
+_WITH_SCORES = shared.scored(_EXAMPLES)
 
 CLASS_SCORES = f"""{_WITH_SCORES}, names AS (
     SELECT route, label AS name FROM ranked UNION SELECT route, first_reason FROM ranked
@@ -14,7 +15,8 @@ CLASS_SCORES = f"""{_WITH_SCORES}, names AS (
     FROM names JOIN ranked USING (route) GROUP BY route, name
 )
 SELECT *, IF(n_predicted = 0, 0, n_correct / n_predicted) AS precision,
-    IF(support = 0, 0, n_correct / support) AS recall, 2 * n_correct / (support + n_predicted) AS f1,
+    IF(support = 0, 0, n_correct / support) AS recall,
+    2 * n_correct / (support + n_predicted) AS f1,
     sum(support * f1) OVER own / sum(support) OVER own AS weighted_f1
 FROM counts WINDOW own AS (PARTITION BY route)"""
 

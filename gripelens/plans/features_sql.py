@@ -56,6 +56,7 @@ TOP_TERMS = f"""{WITH_FEATURES}, training AS (
     SELECT *, round(own / n_own - IF(n_others = 0, 0, others / n_others), 9) AS score
     FROM sums JOIN training USING (label)
 )
-SELECT label, (row_number() OVER (PARTITION BY label ORDER BY score DESC, term))::INTEGER AS position,
+SELECT label,
+    (row_number() OVER (PARTITION BY label ORDER BY score DESC, term))::INTEGER AS position,
     term, score, n_examples
 FROM scores QUALIFY position <= 20"""

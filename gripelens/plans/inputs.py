@@ -24,10 +24,14 @@ def stored_classifier(warehouse: Warehouse) -> Classifier:
     return side_by_side(warehouse.spark, *steps)[0]
 
 
+def complaints(warehouse: Warehouse) -> DataFrame:
+    """The detractor comments of all days, with their route."""
+    return detractor_comments(warehouse.read_spread("survey_responses"), warehouse.site_routes())
+
+
 def normalised_complaints(warehouse: Warehouse) -> DataFrame:
-    """The detractor comments of all days, with route and normal_text."""
-    comments = detractor_comments(warehouse.read_spread("survey_responses"), warehouse.site_routes())
-    return with_normal_text(comments, warehouse.stop_words())
+    """The same with normal_text."""
+    return with_normal_text(complaints(warehouse), warehouse.stop_words())
 
 
 def prepared_examples(warehouse: Warehouse, route: Route) -> DataFrame:

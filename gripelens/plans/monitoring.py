@@ -67,7 +67,8 @@ def missed_run_days(
     """Find the stretches of days with detractor comments but nothing published."""
     warehouse = Warehouse(spark, data_dir)
     due = warehouse.read("survey_responses").where(responses.ended_by(last_day))
-    published_days = warehouse.read("reason_predictions").select(periods.response_day("response_end_dt"))
+    published = warehouse.read("reason_predictions")
+    published_days = published.select(periods.response_day("response_end_dt"))
     missed = (
         responses.detractor_comments(due, warehouse.site_routes())
         .groupBy(periods.response_day("end_date"))
@@ -118,10 +119,13 @@ def reconcile_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check, month by month, that each published row is backed by a detractor's very comment."""
     warehouse = Warehouse(spark, data_dir)
     evidence = warehouse.read("survey_responses").selectExpr(
-        "order_id AS ord_order_id", "comments AS comment", f"({BUYER_DETRACTOR}) IS TRUE AS detractor"
+        "order_id AS ord_order_id",
+        "comments AS comment",
+        f"({BUYER_DETRACTOR}) IS TRUE AS detractor",
     )
     orders = evidence.groupBy("ord_order_id").agg(F.max("detractor").alias("has_detractor"))
-    texts = evidence.where("detractor").dropna().distinct().withColumnRenamed("detractor", "has_text")
+    texts = evidence.where("detractor").dropna().distinct()
+    texts = texts.withColumnRenamed("detractor", "has_text")
     published = warehouse.read("reason_predictions")
     published = join_lookup(published, texts, ["ord_order_id", "comment"], "left")
     status = """CASE

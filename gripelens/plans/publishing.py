@@ -36,7 +36,9 @@ def score_with_affect_and_publish(
     return scoring.score_with_affect(workspace, workspace.inputs.model(), PORTUGUESE, run_time)
 
 
-def retrain_and_score(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def retrain_and_score(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Train a new Spanish model and publish the day's comments with it."""
     published = scoring.retrain_and_score(Workspace(spark, data_dir), SPANISH_SITE, run_time)
     return published.select(*RESPONSE, "ticked_reason", *REASON_COLUMNS)
@@ -79,7 +81,9 @@ def upsert_staged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.upsert_staged(Workspace(spark, data_dir))
 
 
-def rescore_published(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def rescore_published(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Score the whole published history again with the stored models."""
     workspace = Workspace(spark, data_dir)
     return publishing.rescore_published(workspace, workspace.inputs.model(), run_time)

@@ -67,7 +67,8 @@ WHERE ord_order_id IS NOT NULL AND cus_cust_id IS NOT NULL AND TRY_CAST(nps AS B
 LATEST_STAGED = f"""
 SELECT * FROM ({CONVERTED_STAGED})
 QUALIFY row_number() OVER (
-    PARTITION BY ord_order_id ORDER BY {greatest_first("aud_upd_dttm, " + PUBLISHED_COLUMNS)}) = 1"""
+    PARTITION BY ord_order_id ORDER BY {greatest_first("aud_upd_dttm, " + PUBLISHED_COLUMNS)}
+) = 1"""
 
 NEW_ORDERS = f"SELECT * FROM ({LATEST_STAGED}) ANTI JOIN reason_predictions USING (ord_order_id)"
 

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from gripelens.functions import periods
 from gripelens.functions.affect import NO_ANSWER
-from gripelens.operators.relational import join_lookup, share_of, top_per_group
-from gripelens.operators.responses import BUYER, BUYER_DETRACTOR, on_routes
+from gripelens.operators.relational import share_of, top_per_group
+from gripelens.operators.responses import BUYER, BUYER_DETRACTOR, first_per_order, on_routes
 from gripelens.sources.warehouse import Warehouse
 
 
 def reason_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the published first reasons by their number of rows."""
-    counts = _reasons(Warehouse(spark, data_dir)).groupBy("reason").agg(F.count("*").alias("n_rows"))
+    published = _reasons(Warehouse(spark, data_dir))
+    counts = published.groupBy("reason").agg(F.count("*").alias("n_rows"))
     position = F.row_number().over(Window.orderBy(F.desc("n_rows"), "reason"))
     return counts.withColumns({"share": share_of("n_rows"), "position": position})
 
@@ -32,11 +33,8 @@ def newest_comments_by_reason(spark: SparkSession, data_dir: str, n: int = 5) ->
 def reason_share_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each reason's share of a site's complaints per quarter, beside the quarter before."""
     warehouse = Warehouse(spark, data_dir)
-    sites = (
-        on_routes(warehouse.read("survey_responses"), warehouse.site_routes())
-        .groupBy(F.col("order_id").alias("ord_order_id"))
-        .agg(F.min("site").alias("site"))
-    )
+    listed = {site: site for site in warehouse.site_routes()}
+    sites = first_per_order(warehouse.read("survey_responses"), listed, "site")
     complaints = _reasons(warehouse).select(
         "ord_order_id",
         "reason",
@@ -142,7 +140,9 @@ def ticked_vs_published(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(BUYER_DETRACTOR)
         .selectExpr("order_id", "detraction_reason_nps AS ticked_reason")
     )
-    published = _reasons(warehouse).selectExpr("ord_order_id AS order_id", "reason AS published_reason")
+    published = _reasons(warehouse).selectExpr(
+        "ord_order_id AS order_id", "reason AS published_reason"
+    )
     return (
         ticked.dropna()
         .distinct()

@@ -39,7 +39,7 @@ def repeat_detractors(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(BUYER_DETRACTOR)
         .dropna(subset=["buyer_id", "end_date"])
     )
-    period = F.expr(f"(end_date - TIMESTAMP_NTZ '0001-01-01 00:00:00') div {QUICK_RETURN} AS period")
+    period = F.expr(f"(end_date - TIMESTAMP_NTZ '0001-01-01') div {QUICK_RETURN} AS period")
     ticked = "struct(end_date, survey_id, detraction_reason_nps AS reason)"
     by_period = surveys.groupBy("buyer_id", period).agg(
         F.expr("count(*) AS n"),

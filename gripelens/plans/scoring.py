@@ -16,7 +16,7 @@ def class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     classifier = stored_classifier(warehouse)
     return (
         classifier.probabilities(normalised_complaints(warehouse))
-        .select("survey_id", "route", "margins", F.posexplode("probabilities").alias("y", "probability"))
+        .selectExpr("*", "posexplode(probabilities) AS (y, probability)")
         .select(
             "survey_id",
             "route",

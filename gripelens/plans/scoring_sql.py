@@ -28,7 +28,8 @@ STRONGEST_TERMS = f"""{_WITH_SCORES}, contributions AS (
     FROM ranked JOIN known USING (text_no)
 )
 SELECT survey_id, route, first_reason,
-    (row_number() OVER (PARTITION BY text_no ORDER BY contribution DESC, term))::INTEGER AS position,
+    (row_number() OVER (
+        PARTITION BY text_no ORDER BY contribution DESC, term))::INTEGER AS position,
     term, contribution
 FROM contributions WHERE contribution > 0 QUALIFY position <= 3"""
 

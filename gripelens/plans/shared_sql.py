@@ -184,8 +184,8 @@ WHERE comments IS NOT NULL AND detraction_reason NOT IN ('Outlier', 'Otros')"""
 
 LABELLED_PT = """
 SELECT 'pt' AS route, example_id, comments, review AS label FROM labelled_pt
-WHERE comments IS NOT NULL
-    AND review NOT IN ('Outlier', 'Otros motivos', 'Ambiguo', 'Problemas en el retiro en sucursal')"""
+WHERE comments IS NOT NULL AND review NOT IN (
+    'Outlier', 'Otros motivos', 'Ambiguo', 'Problemas en el retiro en sucursal')"""
 
 
 def prepared(labelled: str) -> str:

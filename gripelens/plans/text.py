@@ -40,7 +40,8 @@ def transliterate_all_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = Warehouse(spark, data_dir).read_spread("survey_responses")
     spelled = transliterate(responses.where("comments IS NOT NULL"), "comments", "ascii_text")
     letters = text.keep_letters(text.fold(F.col("ascii_text")), any_whitespace=True)
-    return spelled.select("survey_id", "ascii_text", text.drop_words(letters, ()).alias("clean_text"))
+    cleaned = text.drop_words(letters, ()).alias("clean_text")
+    return spelled.select("survey_id", "ascii_text", cleaned)
 
 
 def stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,12 +34,13 @@ def utc_now() -> datetime:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The configured number of shuffle partitions.
+    """The configured number of shuffle partitions, or else the number of cores.
 
     Steps that cost much CPU per byte ask for it by number, since Spark would otherwise merge
     their partitions by size.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(configured or spark.sparkContext.defaultParallelism)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gripelens.functions.periods import days_between
 from gripelens.sources import schemas
 from gripelens.sources.folders import Folder
 from gripelens.sources.frames import is_small_scan, small_frame
@@ -47,7 +48,10 @@ class DayStore:
             return small_frame(self.spark, [], _STORED)
         return self.spark.read.schema(_STORED).parquet(self.root.path)
 
-    def read_day(self, day: date) -> DataFrame:
-        """The responses of one day. No other day's folder is listed or opened."""
-        folder = self.root / f"response_day={day.isoformat()}"
-        return DayStore(folder).read().select(*schemas.RESPONSES.names)
+    def read_days(self, first: date, last: date) -> DataFrame:
+        """The responses of these days, both included. No other folder is listed or opened."""
+        folders = (self.root / f"response_day={day}" for day in days_between(first, last))
+        paths = [folder.path for folder in folders if folder.exists()]
+        if not paths:
+            return small_frame(self.spark, [], schemas.RESPONSES)
+        return self.spark.read.schema(schemas.RESPONSES).parquet(*paths, recursiveFileLookup=True)

@@ -2,7 +2,9 @@
 
 import uuid
 from dataclasses import dataclass
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -67,5 +69,12 @@ class Folder:
         system.delete(path, True)
 
     def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        as_path, configuration = _hadoop(self.spark.sparkContext)
+        path = as_path(self.path)
+        return path.getFileSystem(configuration), path
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    """Hadoop's Path class and configuration. PySpark has no public file system API."""
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()

@@ -17,9 +17,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once for several readers. The result survives the loss of executors."""
-    _shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once for several readers. The result survives the loss of executors.
+
+    A checkpoint inherits Spark's size estimate, which knows nothing of the rows that an explode
+    adds and could get a large result broadcast. The union with an empty side of unknown size
+    discards that estimate, so the result is broadcast only once it has been measured.
+    """
+    spark = rows.sparkSession
+    _shared_root(spark)
+    unknown_size = spark.createDataFrame(spark.sparkContext.emptyRDD(), rows.schema)
+    return rows.union(unknown_size).checkpoint()
 
 
 def pin_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:

@@ -7,8 +7,10 @@ the table. Nothing is rewritten or deleted, so a job may also read the table tha
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -18,12 +20,13 @@ from gripelens.sources.folders import Folder
 from gripelens.sources.frames import small_frame
 from gripelens.sources.schemas import check_schema
 
+# The names of loads that a rewrite has absorbed are forgotten after this many later loads.
 REMEMBERED_LOADS = 1000
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its folders, and the folder of each recent named load."""
+    """One state of a table: its folders, and the folder of each named load."""
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
@@ -39,8 +42,12 @@ class Versions:
 
     def current(self) -> Version:
         """The latest version; number 0 before the first commit."""
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        return Version(**json.loads(self._commits.read_text(names[-1]))) if names else Version()
+        # Numbers have no gaps, so a few probes find the last among any number of commits.
+        bound = next(2**power for power in count() if self._is_free(2**power))
+        number = bisect_left(range(bound), True, bound // 2 + 1, key=self._is_free) - 1
+        if not number:
+            return Version()
+        return Version(**json.loads(self._commits.read_text(_name(number))))
 
     def new_folder(self) -> Folder:
         """A place for data that no reader sees until a commit lists it."""
@@ -48,12 +55,21 @@ class Versions:
 
     def commit(self, after: Version, folders: list[str], loads: dict[str, str]) -> None:
         """Make ``folders`` the content, provided that ``after`` is still the latest version."""
-        recent = dict(list({**after.loads, **loads}.items())[-REMEMBERED_LOADS:])
-        version = Version(after.number + 1, folders, recent)
-        content = json.dumps(asdict(version), indent=1)
-        if not self._commits.create_text(f"{version.number:010d}.json", content):
+        loads, in_use = {**after.loads, **loads}, set(folders)
+        for load_id in list(loads)[:-REMEMBERED_LOADS]:
+            if loads[load_id] not in in_use:
+                del loads[load_id]
+        version = Version(after.number + 1, folders, loads)
+        if not self._commits.create_text(_name(version.number), json.dumps(asdict(version))):
             raise ConcurrentWriteError(f"{self.root.path} was changed by another run; run again")
 
+    def _is_free(self, number: int) -> bool:
+        return not (self._commits / _name(number)).exists()
+
+
+def _name(number: int) -> str:
+    return f"{number:010d}.json"
+
 
 class Table:
     """A table that a job owns.
@@ -89,7 +105,7 @@ class Table:
         return self._scan((version or self.version()).folders)
 
     def read_loads(self, load_ids: Iterable[str]) -> DataFrame:
-        """The rows that these recent loads wrote."""
+        """The rows that these loads wrote."""
         loads = self.version().loads
         return self._scan([loads[load_id] for load_id in load_ids if load_id in loads])
 

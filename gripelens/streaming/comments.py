@@ -80,11 +80,11 @@ def join_affect(workspace: Workspace, pace: Pace = Pace()) -> DataFrame:
         affect["negative_emotion"].alias("negative_emotion"),
     )
     # With the week in the key, a survey's deliveries meet only the answers near them in time.
-    weeks = "array_distinct(array(trunc(date(loaded_at), 'week'), trunc(date(loaded_at) + 1, 'week')))"
+    weeks = "array(trunc(date(loaded_at), 'week'), trunc(date(loaded_at) + 1, 'week'))"
     waiting = first_arrivals(comments.select("survey_id", "loaded_at").dropna())
     given = first_arrivals(answers).selectExpr("*", "trunc(date(scored_at), 'week') AS week")
     matches = (
-        waiting.selectExpr("*", f"explode({weeks}) AS week")
+        waiting.selectExpr("*", f"explode(array_distinct({weeks})) AS week")
         .join(given, ["survey_id", "week"])
         .where("scored_at BETWEEN loaded_at AND loaded_at + INTERVAL 24 HOURS")
         .drop("week")

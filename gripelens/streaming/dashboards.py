@@ -85,7 +85,7 @@ def reason_windows(workspace: Workspace, pace: Pace = Pace()) -> DataFrame:
         )
         .dropna(subset=["day", "reason"])
         .groupBy("day", "reason")
-        .agg(F.count("*").alias("n"), F.count("prob").alias("n_probs"), F.sum("prob").alias("total"))
+        .agg(F.count("*").alias("n"), F.count("prob").alias("n_probs"), F.sum("prob").alias("sum"))
     )
 
     def store(days: DataFrame, load_id: str) -> None:
@@ -93,7 +93,10 @@ def reason_windows(workspace: Workspace, pace: Pace = Pace()) -> DataFrame:
             pin(days)
             .selectExpr("*", f"explode(sequence(day - {WINDOW_DAYS - 1}, day)) AS window_start")
             .groupBy("window_start", "reason")
-            .agg(F.expr("sum(n) AS n_rows"), F.expr("try_divide(sum(total), sum(n_probs)) AS mean_prob"))
+            .agg(
+                F.sum("n").alias("n_rows"),
+                F.try_divide(F.sum("sum"), F.sum("n_probs")).alias("mean_prob"),
+            )
             .selectExpr("*", f"window_start + {WINDOW_DAYS} AS window_end")
         )
         result.replace(windows, load_id)

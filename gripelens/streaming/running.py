@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from gripelens.session import shuffle_width
 from gripelens.sources.frames import small_frame
 from gripelens.sources.workspace import Workspace
 
@@ -30,16 +31,18 @@ class Pace:
 def run_stream(writer: DataStreamWriter, workspace: Workspace, name: str, pace: Pace) -> None:
     """Run the stream ``name`` from where it last stopped.
 
-    State grows with the data, so it is kept on disk unless the session names a state store.
+    State grows with the data. Unless the session says otherwise, it is kept on disk, in one
+    partition per core. A stream copies its settings when it starts, so the session's are restored.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     progress = workspace.root / "streams" / name
     writer = writer.option("checkpointLocation", progress.path).trigger(**trigger)
     settings = workspace.spark.conf
-    unset = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]
+    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": shuffle_width(workspace.spark)}
+    unset = [key for key in defaults if settings.get(key, None) is None]
     try:
         for key in unset:
-            settings.set(key, _STATE_SETTINGS[key])
+            settings.set(key, defaults[key])
         query = writer.start()
     finally:
         for key in unset:

@@ -19,7 +19,8 @@ class Examples:
     def least_objective(self, signs, alpha: float = 1e-4, steps: int = 1500) -> float:
         """The objective after long accelerated gradient descent with safe step sizes."""
         row_sums = np.bincount(self.rows, np.abs(self.values), self.n_rows) + 1
-        curvature = np.bincount(self.columns, np.abs(self.values) * row_sums[self.rows], self.n_columns)
+        spread = np.abs(self.values) * row_sums[self.rows]
+        curvature = np.bincount(self.columns, spread, self.n_columns)
         rate = 1 / (2 * np.append(curvature, row_sums.sum()) / self.n_rows + alpha)
         point = ahead = np.zeros(self.n_columns + 1)
         for step in range(steps):

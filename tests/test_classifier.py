@@ -32,7 +32,8 @@ def classifier_of(spark, margins, limit=MAX_BROADCAST_BYTES, intercepts=(0.0,) *
 
 
 def texts_of(spark, texts, route="es"):
-    return spark.createDataFrame([(route, own) for own in texts], "route string, normal_text string")
+    rows = [(route, own) for own in texts]
+    return spark.createDataFrame(rows, "route string, normal_text string")
 
 
 @both_ways

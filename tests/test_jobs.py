@@ -46,16 +46,22 @@ def test_a_failed_request_leaves_the_stored_batch_intact(workspace_with):
 
 
 def test_extraction_from_the_day_store_gives_the_same_batch(workspace_with):
-    rows = [response(1), response(1), response(2, end_date=YESTERDAY), response(3), response(4, nps=1)]
+    rows = [response(1), response(2, end_date=YESTERDAY), response(3), response(4, nps=1)] * 2
     workspace = workspace_with(survey_responses=rows, reason_predictions=[published(3)])
     workspace.responses_by_day().add(workspace.inputs.read("survey_responses"), "all")
-    one_day = workspace.responses_by_day().read_day(BATCH_DAY.date())
+    one_day = workspace.responses_by_day().read_days(BATCH_DAY.date(), BATCH_DAY.date())
     by_day = etl.extract_batch(workspace, SPANISH, RUN_DATE, one_day)
     assert_same_rows(by_day, etl.extract_batch(workspace, SPANISH, RUN_DATE))
 
 
 def test_incomplete_examples_are_quarantined(workspace_with):
-    examples = [(1, "o", "a"), (2, None, "b"), (3, "caro", None), (4, "Caro!", "c"), (5, "x", "Ambiguo")]
+    examples = [
+        (1, "o", "a"),
+        (2, None, "b"),
+        (3, "caro", None),
+        (4, "Caro!", "c"),
+        (5, "x", "Ambiguo"),
+    ]
     names = ("example_id", "comments", "review")
     workspace = workspace_with(labelled_pt=[dict(zip(names, own)) for own in examples])
     assert_same_rows(etl.prepare_training(workspace, PORTUGUESE), [(4, "Caro!", "c", 1, "caro")])
@@ -74,7 +80,12 @@ def test_bad_responses_are_quarantined_once_with_their_rules(workspace_with):
 
 
 def test_every_scored_row_ends_in_exactly_one_table(spark, workspace_with):
-    rows = [response(1), response(1), response(2, comments="Sí", buyer_id=None), response(3, nota_nps=None)]
+    rows = [
+        response(1),
+        response(1),
+        response(2, comments="Sí", buyer_id=None),
+        response(3, nota_nps=None),
+    ]
     workspace = workspace_with(survey_responses=rows, reason_predictions=[published(9)])
     routes = etl.extract_batches(workspace, RUN_DATE)
     assert routes == [SPANISH]
@@ -187,12 +198,12 @@ def test_publishing_with_the_callers_own_affect_models(workspace_with):
     def sentiment(texts):
         return [Answer("NEG", {"NEG": 0.9}) if "caro" in own else None for own in texts]
 
-    def load_emotion():
-        return lambda texts: [Answer("joy" if "caro" in own else "fear", {"fear": 0.7}) for own in texts]
+    def emotion(texts):
+        return [Answer("joy" if "caro" in own else "fear", {"fear": 0.7}) for own in texts]
 
     workspace = workspace_with(survey_responses=[response(1, comments="muy caro"), response(2)])
-    scorers = (sentiment, LazyScorer(load_emotion))
-    rows = scoring.score_with_affect(workspace, workspace.inputs.model(), SPANISH, RUN_TIME, scorers)
+    model, scorers = workspace.inputs.model(), (sentiment, LazyScorer(lambda: emotion))
+    rows = scoring.score_with_affect(workspace, model, SPANISH, RUN_TIME, scorers)
     assert_same_rows(
         rows.select(rows.columns[:1] + rows.columns[9:13]),
         [(1, "NEG", 0.9, "No emotion", 1.0), (2, "No sentiment", 1.0, "fear", 0.7)],
@@ -207,8 +218,8 @@ def test_a_scorer_must_answer_every_text(spark):
 
 def test_the_command_line_hands_work_from_job_to_job(spark, tiny_dir, tmp_path, capsys):
     def run(*arguments: str) -> int:
-        folders = ["--data", tiny_dir, "--work", str(tmp_path)]
-        return main([*folders, "--run-time", RUN_TIME.isoformat(), "--model", "trained", *arguments])
+        shared = ["--data", tiny_dir, "--work", str(tmp_path), "--run-time", RUN_TIME.isoformat()]
+        return main([*shared, "--model", "trained", *arguments])
 
     assert run("score", "--site", "MLA") == 1
     assert run("etl", "--site", "MLA", "--step", "unknown") == 1
@@ -217,5 +228,6 @@ def test_the_command_line_hands_work_from_job_to_job(spark, tiny_dir, tmp_path,
     assert run("etl", "--site", "MLA", "--step", "BATCH_DATA") == 0
     assert run("score", "--site", "MLA") == 0
     workspace = Workspace(spark, tiny_dir, tmp_path)
-    added = workspace.published().read().count() - workspace.inputs.read("reason_predictions").count()
+    before = workspace.inputs.read("reason_predictions").count()
+    added = workspace.published().read().count() - before
     assert added > 0 and f"score: {added} rows" in capsys.readouterr().out

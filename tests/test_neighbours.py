@@ -25,7 +25,8 @@ def brute_force(rows: list[tuple], decimals: int | None = None) -> dict[int, lis
     for own_id, label, vector in rows:
         others = [(other, v) for other, own, v in rows if own == label and other != own_id]
         distances = [(float((np.subtract(v, vector) ** 2).sum()), other) for other, v in others]
-        nearest[own_id] = sorted((round(d, decimals) if decimals else d, i) for d, i in distances)[:5]
+        rounded = [(round(d, decimals) if decimals else d, other) for d, other in distances]
+        nearest[own_id] = sorted(rounded)[:5]
     return nearest
 
 
@@ -99,7 +100,8 @@ def test_exact_dense_search(spark, search):
     vectors = spark.createDataFrame(rows, "example_id bigint, label int, vector array<double>")
     wanted = vectors.where("example_id >= 30").select("example_id")
     found = search.dense(vectors, {0: 100, 1: 100, 7: 1}, wanted)
-    assert_same_rows(found.drop("label"), [own for own in brute_force(rows).items() if own[0] >= 30])
+    expected = [(own_id, near) for own_id, near in brute_force(rows).items() if own_id >= 30]
+    assert_same_rows(found.drop("label"), expected)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
@@ -110,7 +112,8 @@ def test_oversampled_text_lies_between_true_neighbours(spark, request, folder):
         vectors[row["example_id"]][row["term"]] = row["value"]
     for row in run_sql(balancing_sql.NEAREST_NEIGHBOURS, data_dir).to_pylist():
         near[row["example_id"]].add(row["neighbour_id"])
-    for row in run_sql(f"{features_sql.SPLIT} WHERE split = 'train' ORDER BY 1", data_dir).to_pylist():
+    training_rows = f"{features_sql.SPLIT} WHERE split = 'train' ORDER BY example_id"
+    for row in run_sql(training_rows, data_dir).to_pylist():
         originals[row["label"]].append(row["example_id"])
 
     rows = balancing.oversample_text(spark, data_dir).collect()

@@ -14,6 +14,7 @@ from gripelens.operators.tfidf import Vocabulary
 from gripelens.plans import features, reports, satisfaction, scoring
 from gripelens.plans.inputs import RUN_DATE, prepared_split
 from gripelens.routes import PORTUGUESE, SPANISH
+from gripelens.sources.scratch import pin
 from gripelens.sources.warehouse import Warehouse
 from gripelens.sources.workspace import Workspace
 from tests.compare import assert_same_rows, settings
@@ -42,7 +43,9 @@ def test_numbering_a_hot_group_uses_many_tasks(spark):
     with settings(spark, AS_IF_LARGE):
         result = numbered(rows, [F.desc("id")], "label")
     assert result.sizes == {"cold": 600, "hot": 5400}
-    expected = [(-n, "hot", n - n // 10 - 1) if n % 10 else (-n, "cold", n // 10) for n in range(6000)]
+    expected = [
+        (-n, "hot", n - n // 10 - 1) if n % 10 else (-n, "cold", n // 10) for n in range(6000)
+    ]
     assert_same_rows(result.rows, expected)
     assert result.rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1000
 
@@ -66,7 +69,8 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_vectors(spark, odd_d
     with settings(spark, AS_IF_LARGE):
         broadcast, joined = Vocabulary(terms), Vocabulary(terms, max_broadcast_bytes=0)
         assert_same_rows(joined.terms, broadcast.terms)
-        assert_same_rows(joined.vectors(split.rows, feature), broadcast.vectors(split.rows, feature))
+        expected = broadcast.vectors(split.rows, feature)
+        assert_same_rows(joined.vectors(split.rows, feature), expected)
 
 
 def test_a_large_class_is_split_exactly_without_a_shuffle(spark, plan_of):
@@ -78,6 +82,11 @@ def test_a_large_class_is_split_exactly_without_a_shuffle(spark, plan_of):
     assert_same_rows(split.test.where("label = 'b'").drop("split"), first_drawn)
 
 
+def test_a_pinned_result_is_not_broadcast_on_an_estimate(spark, plan_of):
+    exploded = pin(spark.range(1).selectExpr("explode(sequence(0L, 1000L)) AS id"))
+    assert "Broadcast" not in plan_of(spark.range(10**9).join(exploded, "id"))
+
+
 def test_the_extraction_filters_reach_the_scan(spark, tiny_dir, plan_of):
     plan = plan_of(comments_due(Workspace(spark, tiny_dir), RUN_DATE, [PORTUGUESE]), "formatted")
     pushed = re.search("PushedFilters: .*", plan).group()

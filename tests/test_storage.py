@@ -11,14 +11,14 @@ import pytest
 
 from gripelens import errors
 from gripelens.model import Classes, Model
-from gripelens.sources import schemas
+from gripelens.sources import schemas, tables
 from gripelens.sources.day_store import DayStore
 from gripelens.sources.delimited import read_delimited, write_delimited
 from gripelens.sources.folders import Folder
 from gripelens.sources.frames import collect_small
 from gripelens.sources.model_store import ModelStore
 from gripelens.sources.scratch import scratch_folder
-from gripelens.sources.tables import Table
+from gripelens.sources.tables import Table, Versions
 from gripelens.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
 from tests.tables import response
@@ -57,6 +57,15 @@ def test_a_named_load_is_taken_once(spark, folder):
     assert ids(table.append(spark.range(5), "monday")) == ids(table.read()) == [0, 1]
 
 
+def test_commits_count_up_and_forget_only_old_absorbed_loads(folder, monkeypatch):
+    monkeypatch.setattr(tables, "REMEMBERED_LOADS", 2)
+    versions = Versions(folder)
+    for number in range(19):
+        assert versions.current().number == number
+        versions.commit(versions.current(), ["0", str(number)], {f"load-{number}": str(number)})
+    assert list(versions.current().loads) == ["load-0", "load-17", "load-18"]
+
+
 def test_a_failed_write_changes_nothing(spark, folder):
     table = Table(folder, IDS)
     table.append(spark.range(2))
@@ -131,7 +140,9 @@ def test_a_model_with_unsound_weights_is_not_saved(spark, folder, weights):
         ModelStore(folder).load("es")
 
 
-@pytest.mark.parametrize("second", [(2, "b", 0.0), (1, "a", 0.0), (1, "b", math.nan), (1, None, 0.0)])
+@pytest.mark.parametrize(
+    "second", [(2, "b", 0.0), (1, "a", 0.0), (1, "b", math.nan), (1, None, 0.0)]
+)
 def test_unsound_classes_are_refused(spark, second):
     classes = spark.createDataFrame([("es", 0, "a", 0.0), ("es", *second)], schemas.MODEL_CLASSES)
     with pytest.raises(errors.InvalidModelError):
@@ -163,15 +174,16 @@ def test_the_day_store_touches_only_new_days_and_takes_a_load_once(spark, folder
     assert before.items() <= files().items()
     assert not any("2023-05-01" in str(own) for own in files().keys() - before.keys())
     assert_same_rows(store.read().select(*schemas.RESPONSES.names), frame(old + late))
-    one_day = store.read_day(date(2024, 1, 3))
+    one_day = store.read_days(date(2024, 1, 2), date(2024, 1, 3))
     assert_same_rows(one_day, frame([response(1)] * 3))
     assert all("2024-01-03" in own for own in one_day.inputFiles())
-    assert store.read_day(date(2020, 1, 1)).isEmpty()
+    assert store.read_days(date(2020, 1, 1), date(2020, 1, 1)).isEmpty()
 
 
 def test_delimited_files_lose_nothing(spark, folder):
-    texts = [None, "", " ", '"', '""', "|", "\\", r"\N", r"\n", r"\134", "null", "a\r\nb\rc\n", "\0"]
-    texts += ["#x", "text", "\N{ZERO WIDTH NO-BREAK SPACE}x\N{LINE SEPARATOR}😡", '\\"|' * 50_000]
+    texts = [None, "", " ", '"', '""', "|", "\\", r"\N", r"\n", r"\134", "null", "#x", "text"]
+    texts += ["a\r\nb\rc\n", "\0"]
+    texts += ["\N{ZERO WIDTH NO-BREAK SPACE}x\N{LINE SEPARATOR}😡", '\\"|' * 50_000]
     numbers = [None, math.nan, math.inf, -math.inf, 5e-324, 0.1 + 0.2]
     moments = [None, datetime(1, 1, 1), datetime(9999, 12, 31, 23, 59, 59, 999999)]
     rows = [(own, numbers[n % 6], moments[n % 3], own) for n, own in enumerate(texts)]

@@ -59,7 +59,8 @@ def test_held_out_places_go_by_largest_remainder():
 
 
 def test_the_spanish_job_reports_f1_on_the_held_out_rows(spark, sample_dir, split):
-    metrics = {row.metric: row for row in training.train_reason_model_es(spark, sample_dir).collect()}
+    rows = training.train_reason_model_es(spark, sample_dir).collect()
+    metrics = {row.metric: row for row in rows}
     overall = metrics.pop("F1 general")
     assert {name[3:]: row.support for name, row in metrics.items()} == sizes_of(split, "test")
     weighted = sum(row.support * row.value for row in metrics.values()) / overall.support
@@ -106,7 +107,8 @@ def test_refitted_models_reach_the_optimum_over_their_own_terms(spark, request,
     weights = training.refit_stored_model(spark, data_dir).toPandas()
     assert len(weights) == Warehouse(spark, data_dir).model().coefficients().count()
     for route, labelled in (("es", shared_sql.LABELLED_ES), ("pt", shared_sql.LABELLED_PT)):
-        usable = f"FROM ({shared_sql.prepared(labelled)}) SEMI JOIN model_classes USING (route, label)"
+        dataset = shared_sql.prepared(labelled)
+        usable = f"FROM ({dataset}) SEMI JOIN model_classes USING (route, label)"
         known = f"{shared_sql.scored(usable)} FROM known JOIN texts USING (text_no)"
         examples, entries = (run_sql(sql, data_dir).to_pandas() for sql in (usable, known))
         assert_optimal(weights[weights.route == route], entries, examples)
@@ -114,7 +116,8 @@ def test_refitted_models_reach_the_optimum_over_their_own_terms(spark, request,
 
 def test_a_route_without_examples_keeps_its_stored_weights(spark, empty_dir):
     stored = Warehouse(spark, empty_dir).model().coefficients()
-    assert sorted(training.refit_stored_model(spark, empty_dir).collect()) == sorted(stored.collect())
+    refitted = training.refit_stored_model(spark, empty_dir)
+    assert sorted(refitted.collect()) == sorted(stored.collect())
 
 
 def test_holdout_predictions(spark, sample_dir, split):
