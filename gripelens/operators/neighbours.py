@@ -20,6 +20,7 @@ from pyspark.sql.types import StringType
 
 from gripelens.functions.literals import lookup
 from gripelens.operators import tiles
+from gripelens.operators.corpus import class_sizes
 from gripelens.operators.relational import join_lookup, numbered, top_per_group
 from gripelens.sources.frames import union_all
 from gripelens.sources.scratch import pin
@@ -92,6 +93,8 @@ class NeighbourSearch:
             distinct = distinct.withColumn("asks", F.expr("asks AND is_wanted IS NOT NULL"))
         distinct = pin(distinct.drop("is_wanted"))
 
+        if max(sizes.values(), default=0) > self.small_class:
+            sizes = class_sizes(distinct)
         large = [label for label, size in sizes.items() if size > self.small_class]
         is_large = F.col("label").isin(large)
         candidates = self._compare(self._whole_classes(distinct.where(~is_large), sizes), measure)

@@ -44,10 +44,12 @@ def detractors_with_publish_state(spark: SparkSession, data_dir: str) -> DataFra
     """List every detractor response with its quarter and each row published for its order."""
     warehouse = Warehouse(spark, data_dir)
     detractors = warehouse.read("survey_responses").where(BUYER_DETRACTOR)
-    published = warehouse.read("reason_predictions").drop("nps")
+    detractors = responses.on_routes(detractors, warehouse.site_routes()).drop("nps")
+    published = warehouse.read("reason_predictions")
+    # Unlike a left join, an inner join can be split whichever side an order is hot on.
     return (
-        responses.on_routes(detractors, warehouse.site_routes())
-        .join(published, F.expr("order_id = ord_order_id"), "left")
+        detractors.join(published, F.expr("order_id = ord_order_id"))
+        .unionByName(responses.unpublished(detractors, published), allowMissingColumns=True)
         .select(
             "survey_id",
             "site",

@@ -22,12 +22,17 @@ def newest_comments_by_reason(spark: SparkSession, data_dir: str, n: int = 5) ->
     """Show the newest distinct comments of each published reason."""
     columns = ["reason", "response_end_dt", "ord_order_id", "comment"]
     comments = _reasons(Warehouse(spark, data_dir)).select(*columns).dropna()
-    # They lie within the reason's newest days, so no older comment has to be shuffled.
-    days = comments.select("reason", "response_end_dt").distinct()
-    newest_days = top_per_group(days, ["reason"], [F.desc("response_end_dt")], n)
-    recent = comments.join(newest_days, days.columns, "left_semi").distinct()
     order = [F.desc("response_end_dt"), F.desc("ord_order_id"), "comment"]
-    return top_per_group(recent, ["reason"], order, n).select("reason", "position", *columns[1:])
+    # Each scan task keeps its own newest first, so hardly any comment is shuffled.
+    in_task = F.dense_rank().over(Window.partitionBy("task", "reason").orderBy(*order))
+    candidates = (
+        comments.withColumn("task", F.spark_partition_id())
+        .withColumn("rank", in_task)
+        .where(F.col("rank") <= n)
+        .select(*columns)
+    )
+    newest = top_per_group(candidates.distinct(), ["reason"], order, n)
+    return newest.select("reason", "position", *columns[1:])
 
 
 def reason_share_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:

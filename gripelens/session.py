@@ -17,6 +17,15 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat their plans day after day. Keep the generated code, and share it with streams.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# On one machine tasks are short, and what counts is the fixed cost of each.
+LOCAL_SETTINGS = {
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.buffer.pageSize": "4m",
 }
 
 
@@ -24,7 +33,9 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("gripelens").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    chosen = {**SETTINGS, **local, **(settings or {})}
+    builder = SparkSession.builder.appName("gripelens").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

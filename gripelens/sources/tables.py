@@ -3,12 +3,16 @@
 A plain Parquet overwrite or append that is stopped midway leaves half a table. Here Spark writes
 each load to a new folder, and a small numbered commit file then lists the folders that make up
 the table. Nothing is rewritten or deleted, so a job may also read the table that it replaces.
+
+Overlapping writers are told apart by a rename that refuses to overwrite. That is airtight on HDFS;
+where the storage cannot do it in one step, run one writer per table.
 """
 
 import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from itertools import count
 
@@ -97,7 +101,8 @@ class Table:
     def start_from(self, folders: Iterable[str]) -> "Table":
         """Make a new table a writable copy of other folders, without copying or changing them."""
         if not self.exists():
-            self._versions.commit(Version(), list(folders), {})
+            with suppress(ConcurrentWriteError):
+                self._versions.commit(Version(), list(folders), {})
         return self
 
     def read(self, version: Version | None = None) -> DataFrame:
@@ -134,15 +139,18 @@ class Table:
             return self.read_loads([load_id])
         if self.schema:
             check_schema(rows.schema, self.schema, self.root.path)
-            rows = rows.select(*self.schema.names)
+            rows = rows.selectExpr(*self.schema.names)
         folder = self._versions.new_folder().path
         rows.write.parquet(folder)
-        after = after or self.version()
-        if load_id in after.loads:
-            return self.read_loads([load_id])
-        kept = after.folders if keep_old else []
-        self._versions.commit(after, [*kept, folder], {load_id: folder} if load_id else {})
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        while load_id not in (base := after or self.version()).loads:
+            folders = [*base.folders, folder] if keep_old else [folder]
+            try:
+                self._versions.commit(base, folders, {load_id: folder} if load_id else {})
+                return self.spark.read.schema(rows.schema).parquet(folder)
+            except ConcurrentWriteError:
+                if after or self.version() == base:
+                    raise
+        return self.read_loads([load_id])
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if folders:
