@@ -14,7 +14,7 @@ from gripelens.model import Model
 from gripelens.operators import publishing, responses
 from gripelens.operators.affect import Scorer, as_affect, latest_affect, with_answers
 from gripelens.operators.classifier import Classifier
-from gripelens.operators.relational import join_lookup
+from gripelens.operators.relational import join_lookup, narrowed_to
 from gripelens.operators.responses import EXTRACTION_LAG
 from gripelens.routes import Route, route_for_site
 from gripelens.session import side_by_side
@@ -55,8 +55,9 @@ def score_with_affect(
     if scorers:
         batch = as_affect(with_answers(batch, "comments", sentiment=scorers[0], emotion=scorers[1]))
     else:
-        recorded = latest_affect(workspace.inputs.read("affect_scores"))
-        batch = join_lookup(batch, recorded, ["survey_id"], "left")
+        calls = workspace.inputs.read("affect_scores")
+        batch, calls = narrowed_to(batch, "survey_id", calls, "survey_id")
+        batch = join_lookup(batch, latest_affect(calls), ["survey_id"], "left")
     return publish_scored(workspace, score(workspace, Classifier(model), batch, run_time))
 
 
@@ -105,7 +106,8 @@ def backfill(workspace: Workspace, model: Model, last_day: date, run_time: datet
     comments = responses.as_batch(responses.detractor_comments(due, inputs.site_routes()))
     overdue = responses.unpublished(comments, table.read(before))
     scored = score(workspace, Classifier(model), overdue, run_time)
-    return publish_scored(workspace, scored, after=before, choose=earliest_day_only)
+    load_id = f"backfill-to-{last_day}-from-version-{before.number}"
+    return publish_scored(workspace, scored, load_id, after=before, choose=earliest_day_only)
 
 
 def retrain_and_score(workspace: Workspace, site: str, run_time: datetime) -> DataFrame:

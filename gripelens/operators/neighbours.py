@@ -7,6 +7,8 @@ A class of at most ``small_class`` rows is the member set of its tiles, which is
 class is first sorted so that similar vectors land on one page. That finds near neighbours, and
 with them a radius for each vector. The exact search goes on to visit only the pages of an index
 that can still hold something within that radius.
+
+What is broadcast here has a few rows per label, and the labels have been counted.
 """
 
 import math

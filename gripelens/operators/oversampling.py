@@ -20,6 +20,8 @@ _BETWEEN_MAPS = """map_filter(
     (term, value) -> value != 0)"""
 _BETWEEN_ARRAYS = "zip_with(base, neighbour, (a, b) -> a + u * (b - a))"
 _DRAWS_PER_TASK = 1_000_000
+# In many dimensions few pages can be skipped, so large pages move the fewest vectors.
+_DENSE_SEARCH = NeighbourSearch(small_class=2**15, page_size=2**14, queries_per_tile=2**12)
 
 
 def deficits(sizes: Mapping) -> dict:
@@ -61,7 +63,7 @@ def oversample_sparse(
 
 
 def synthetic_dense_rows(
-    vectors: DataFrame, search: NeighbourSearch = NeighbourSearch(), seed: int = SEED
+    vectors: DataFrame, search: NeighbourSearch = _DENSE_SEARCH, seed: int = SEED
 ) -> DataFrame:
     """The rows that bring every label of (example_id, label, array vector) up to the largest.
 

@@ -145,11 +145,13 @@ def fill_affect(
         .agg(F.max(F.struct("scored_at", "survey_id", *AFFECT_COLUMNS)).alias("new"))
     )
     values = {name: F.col(f"new.{name}") for name in AFFECT_COLUMNS}
-    return _update(
-        join_lookup(published, answers, key, "left"),
-        F.expr("sentiment = '' AND negative_emotion = '' AND new IS NOT NULL"),
+    is_open = "sentiment = '' AND negative_emotion = ''"
+    filled = _update(
+        join_lookup(published.where(is_open), answers, key, "left"),
+        F.col("new").isNotNull(),
         {**values, "aud_upd_dttm": audit_time(run_time)},
     )
+    return filled.unionByName(published.where(f"({is_open}) IS NOT TRUE"))
 
 
 def first_publications(published: DataFrame) -> DataFrame:

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from gripelens.functions.literals import constant, lookup
 from gripelens.session import shuffle_width
-from gripelens.sources.frames import MAX_SMALL_ROWS, collect_small
-from gripelens.sources.scratch import pin
+from gripelens.sources.frames import MAX_SMALL_ROWS, collect_small, is_small_scan
+from gripelens.sources.scratch import pin, pin_measured
 
 Columns = Sequence[Column | str]
 
+MAX_BROADCAST_KEYS = 4_000_000
+
 # monotonically_increasing_id keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
 
@@ -96,6 +98,25 @@ def join_lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str)
     return joined.selectExpr(*rows.columns, *(c for c in joined.columns if c not in rows.columns))
 
 
+def narrowed_to(
+    rows: DataFrame, key: str, table: DataFrame, table_key: str
+) -> tuple[DataFrame, DataFrame]:
+    """Prepare a join of a day's or a micro-batch's ``rows`` with a far larger stored ``table``.
+
+    Returns the rows, and a part of the table that holds all of their integer keys. Files outside
+    the keys' range are skipped. If the rows are counted to be few, their keys are broadcast to
+    filter the rest, so that the table's whole history is not shuffled in every run.
+    """
+    if is_small_scan(table):
+        return rows, table
+    rows, keys = pin_measured(rows, n=f"count({key})", lowest=f"min({key})", highest=f"max({key})")
+    part = table.where(F.col(table_key).between(keys["lowest"], keys["highest"]))
+    if keys["n"] <= MAX_BROADCAST_KEYS:
+        wanted = F.broadcast(rows.selectExpr(f"{key} AS wanted_key"))
+        part = part.join(wanted, F.expr(f"{table_key} = wanted_key"), "left_semi")
+    return rows, part
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly ``columns`` so that Spark cannot copy their work into the filters that follow."""
     fields = [column.alias(name) for name, column in columns.items()]

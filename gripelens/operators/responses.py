@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gripelens.functions.literals import constant, lookup, wall_clock
 from gripelens.functions.text import StopWords, normalise
-from gripelens.operators.relational import computed_once, greatest_row, join_lookup
+from gripelens.operators.relational import computed_once, greatest_row, join_lookup, narrowed_to
 
 SiteRoutes = Mapping[str, str]
 
@@ -69,6 +69,11 @@ def unpublished(responses: DataFrame, published: DataFrame) -> DataFrame:
     return join_lookup(responses, published_orders(published), ["order_id"], "left_anti")
 
 
+def recent_unpublished(responses: DataFrame, published: DataFrame) -> DataFrame:
+    """Like ``unpublished``, for responses that are few beside the published table."""
+    return unpublished(*narrowed_to(responses, "order_id", published, "ord_order_id"))
+
+
 def with_publish_flag(responses: DataFrame, published: DataFrame) -> DataFrame:
     """Add is_published: whether the response's order occurs in the published table."""
     orders = published_orders(published).withColumn("is_published", F.lit(True))

@@ -108,20 +108,24 @@ def sparse_distances(tile: pa.Table, members: np.ndarray, k: int) -> Distances:
 
 
 def dense_distances(tile: pa.Table, members: np.ndarray, k: int) -> Distances:
-    """Distances between vectors given as equally long lists of values."""
+    """Distances between equally long lists of values; exact wherever among the ``k`` least."""
     points = tile["values"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     centred = points - np.median(points[members], axis=0)
-    squares = np.einsum("ij,ij->i", centred, centred)
-    others = centred[members].T
+    # A matrix product is fast but loses digits. With slightly short lengths it is a lower bound.
+    squares = (1 - 1e-12) * np.einsum("ij,ij->i", centred, centred)
+    left = np.column_stack([-2 * centred, squares, np.ones(len(tile))])
+    right = np.column_stack([centred, np.ones(len(tile)), squares])[members].T
 
     def distances_from(rows: np.ndarray) -> np.ndarray:
-        # A matrix product is fast but loses digits, so the pairs that may win are measured again.
-        scale = squares[rows, None] + squares[members]
-        rough = scale - 2 * (centred[rows] @ others)
-        limit = np.partition(rough + 1e-12 * scale, k - 1, axis=1)[:, [k - 1]]
-        row, member = np.nonzero(rough - 1e-12 * scale <= limit)
-        rough[row, member] = ((points[rows[row]] - points[members[member]]) ** 2).sum(axis=1)
-        return rough
+        def exact(row: np.ndarray, member: np.ndarray) -> np.ndarray:
+            return ((points[rows[row]] - points[members[member]]) ** 2).sum(axis=-1)
+
+        distances = left[rows] @ right
+        likely = np.argpartition(distances, k - 1, axis=1)[:, :k]
+        radius = exact(np.arange(len(rows))[:, None], likely).max(axis=1, keepdims=True)
+        may_win = np.nonzero(distances <= radius)
+        distances[may_win] = exact(*may_win)
+        return distances
 
     return distances_from
 

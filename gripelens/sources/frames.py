@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -10,15 +9,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gripelens.errors import TooManyRowsError
-from gripelens.sources.folders import Folder
 
 MAX_SMALL_ROWS = 100_000
-_MIN_SPLIT_BYTES = 4 * 2**20
 
 
 def collect_small(rows: DataFrame, what: str, max_rows: int = MAX_SMALL_ROWS) -> list[Row]:
     """All of ``rows``, which are few by nature (sites, classes). Raises rather than truncates."""
-    collected = rows.coalesce(1).take(max_rows + 1)
+    collected = rows.take(max_rows + 1)
     if len(collected) > max_rows:
         raise TooManyRowsError(f"more than {max_rows} {what}")
     return collected
@@ -35,13 +32,8 @@ def small_frame(
 
 
 def is_small_scan(rows: DataFrame) -> bool:
-    """Whether ``rows`` come from files too few and too small to give every core a task."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if not 0 < len(files) < cores:
-        return False
-    return sum(Folder(spark, unquote(file)).size() for file in files) < cores * _MIN_SPLIT_BYTES
+    """Whether the files behind ``rows`` are too few and too small to give every core a task."""
+    return rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -15,7 +15,7 @@ from gripelens.operators.responses import (
     DETRACTOR_COMMENT,
     as_batch,
     detractor_comments,
-    unpublished,
+    recent_unpublished,
 )
 from gripelens.routes import ROUTES
 from gripelens.session import side_by_side, utc_now
@@ -32,7 +32,7 @@ def extract_pending(workspace: Workspace, pace: Pace = Pace()) -> DataFrame:
     tables = {own.name: workspace.table(f"pending/{own.name}", arriving.schema) for own in ROUTES}
 
     def append(batch: DataFrame, load_id: str) -> None:
-        pending = pin(unpublished(batch, workspace.published().read()))
+        pending = pin(recent_unpublished(batch, workspace.published().read()))
         appends = [
             partial(table.append, pending.where(F.col("route") == route), load_id)
             for route, table in tables.items()
@@ -54,11 +54,12 @@ def score_and_publish(
     name = "score_and_publish"
     classifier = Classifier(model)
     published = workspace.published()
-    at_start = workspace.table(f"streams/{name}_baseline", schemas.PUBLISHED)
-    at_start.start_from(published.version().folders)
+    at_start = workspace.table("orders_before_stream", schemas.columns(ord_order_id=schemas.BIGINT))
+    if not at_start.exists():
+        at_start.replace(published.read())
 
     def publish(batch: DataFrame, load_id: str) -> None:
-        new = unpublished(batch, at_start.read())
+        new = recent_unpublished(batch, at_start.read())
         publish_scored(workspace, score(workspace, classifier, new, run_time or utc_now()), load_id)
 
     arriving = _arriving_comments(workspace, pace).select(

@@ -1,11 +1,8 @@
 """A table with one current row per key, which a stream can update cheaply."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gripelens.operators.relational import greatest_row
+from gripelens.operators.relational import greatest_row, narrowed_to
 from gripelens.sources.tables import Table
 
 
@@ -37,16 +34,10 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current row of every key."""
         version = self._table.version()
-        return self._settled(self._table.read(version), version.folders)
+        rows = self._table.read(version)
+        return self.current(rows) if len(version.folders) > 1 else rows
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``keys``. Files outside their range are skipped."""
-        version = self._table.version()
-        stored = self._table.read(version)
-        if version.folders:
-            lowest, highest = keys.agg(F.min(self._key), F.max(self._key)).first()
-            stored = stored.where(F.col(self._key).between(lowest, highest))
-        return self._settled(stored.join(keys, self._key, "left_semi"), version.folders)
-
-    def _settled(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
-        return self.current(rows) if len(folders) > 1 else rows
+        """The current rows of the keys in ``keys``."""
+        keys, stored = narrowed_to(keys.select(self._key), self._key, self._table.read(), self._key)
+        return self.current(stored.join(keys, self._key, "left_semi"))

@@ -54,6 +54,17 @@ def test_extraction_from_the_day_store_gives_the_same_batch(workspace_with):
     assert_same_rows(by_day, etl.extract_batch(workspace, SPANISH, RUN_DATE))
 
 
+def test_a_route_without_sites_has_an_empty_batch(workspace_with):
+    workspace = workspace_with(survey_responses=[response(1)], site_routes=[])
+    assert etl.extract_batches(workspace, RUN_DATE) == []
+
+
+def test_scoring_needs_no_stop_words(workspace_with):
+    workspace = workspace_with(survey_responses=[response(1, comments="No sé")], stop_words=[])
+    assert scoring.run_days(workspace, workspace.inputs.model(), RUN_DATE, RUN_DATE).isEmpty()
+    assert orders(workspace.outliers().read()) == [1]
+
+
 def test_incomplete_examples_are_quarantined(workspace_with):
     examples = [
         (1, "o", "a"),
@@ -216,6 +227,30 @@ def test_a_scorer_must_answer_every_text(spark):
         with_answers(rows, "text", answer=lambda texts: []).collect()
 
 
+def test_every_maintenance_command_runs(spark, workspace_with, tmp_path):
+    workspace = workspace_with(
+        survey_responses=[response(1), response(2, end_date=YESTERDAY), response(3, site="MLB")],
+        staged_scores=[staged(4)],
+    )
+    shared = f"--data {workspace.inputs.root.path} --work {workspace.root.path} --show 1"
+    for command in (
+        "validate",
+        "store-by-day --load-id first",
+        "--from-day-store daily",
+        "backfill",
+        "score-with-affect --site MLB",
+        "publish --mode upsert",
+        "rescore",
+        "fill-affect",
+        "repair",
+        "compact",
+        "stream score",
+        f"export --to {tmp_path / 'export'}",
+    ):
+        assert main(f"{shared} --run-time {RUN_TIME.isoformat()} {command}".split()) == 0
+    assert orders(workspace.published().read()) == [1, 2, 3, 4]
+
+
 def test_the_command_line_hands_work_from_job_to_job(spark, tiny_dir, tmp_path, capsys):
     def run(*arguments: str) -> int:
         shared = ["--data", tiny_dir, "--work", str(tmp_path), "--run-time", RUN_TIME.isoformat()]

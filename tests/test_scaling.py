@@ -6,18 +6,30 @@ import pytest
 from pyspark.sql import functions as F
 
 from gripelens.jobs.etl import comments_due
+from gripelens.operators import relational
 from gripelens.operators.classifier import Classifier
 from gripelens.operators.corpus import draw_order, split_dataset
 from gripelens.operators.relational import join_lookup, numbered
 from gripelens.operators.responses import detractor_comments, with_normal_text
 from gripelens.operators.tfidf import Vocabulary
-from gripelens.plans import features, reports, satisfaction, scoring
+from gripelens.plans import (
+    etl,
+    etl_sql,
+    features,
+    publishing,
+    publishing_sql,
+    reports,
+    satisfaction,
+    scoring,
+    streams,
+    streams_sql,
+)
 from gripelens.plans.inputs import RUN_DATE, prepared_split
 from gripelens.routes import PORTUGUESE, SPANISH
 from gripelens.sources.scratch import pin
 from gripelens.sources.warehouse import Warehouse
 from gripelens.sources.workspace import Workspace
-from tests.compare import assert_same_rows, settings
+from tests.compare import assert_matches_sql, assert_same_rows, settings
 
 # Thresholds so low that the test rows are planned like a large table.
 AS_IF_LARGE = {
@@ -87,6 +99,32 @@ def test_a_pinned_result_is_not_broadcast_on_an_estimate(spark, plan_of):
     assert "Broadcast" not in plan_of(spark.range(10**9).join(exploded, "id"))
 
 
+@pytest.mark.parametrize("max_keys", [relational.MAX_BROADCAST_KEYS, 0], ids=["few", "many"])
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (etl.extract_daily_es, etl_sql.DAILY_BATCH_ES),
+        (publishing.score_with_affect_and_publish, publishing_sql.APPEND_WITH_AFFECT),
+        (streams.stream_extract_pending, streams_sql.DISTINCT_PENDING),
+    ],
+    ids=["batch", "affect", "stream"],
+)
+def test_narrowing_a_large_history_changes_no_result(
+    spark, odd_dir, monkeypatch, query, sql, max_keys
+):
+    monkeypatch.setattr(relational, "is_small_scan", lambda table: False)
+    monkeypatch.setattr(relational, "MAX_BROADCAST_KEYS", max_keys)
+    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+
+
+@pytest.mark.parametrize("keys", [[], [None], [3, 3, 900, None]])
+def test_only_the_wanted_part_of_a_large_table_is_left(spark, keys):
+    rows = spark.createDataFrame([(key,) for key in keys], "key bigint")
+    same_rows, part = relational.narrowed_to(rows, "key", spark.range(1000), "id")
+    assert_same_rows(same_rows, rows)
+    assert_same_rows(part, [(key,) for key in set(keys) - {None}])
+
+
 def test_the_extraction_filters_reach_the_scan(spark, tiny_dir, plan_of):
     plan = plan_of(comments_due(Workspace(spark, tiny_dir), RUN_DATE, [PORTUGUESE]), "formatted")
     pushed = re.search("PushedFilters: .*", plan).group()
