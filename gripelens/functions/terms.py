@@ -34,6 +34,15 @@ def batch_terms(normal_texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return np.concatenate(owners), pa.concat_arrays(terms)
 
 
+def batch_frequencies(normal_texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct terms of a batch, and for each the number of texts that hold it."""
+    owner, terms = batch_terms(normal_texts)
+    terms = terms.dictionary_encode()
+    cells = np.sort(terms.indices.to_numpy().astype(np.int64) * len(normal_texts) + owner)
+    once_each = cells[np.diff(cells, prepend=-1) > 0]
+    return terms.dictionary, np.bincount(once_each // len(normal_texts))
+
+
 def batch_vectors(
     normal_texts: pa.Array, vocabulary: pa.Array, idf: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

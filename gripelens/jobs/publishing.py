@@ -11,6 +11,7 @@ from gripelens.operators.affect import latest_affect
 from gripelens.operators.classifier import Classifier
 from gripelens.operators.responses import with_normal_text
 from gripelens.session import side_by_side
+from gripelens.sources.frames import spread
 from gripelens.sources.schemas import PUBLISHED, check_schema
 from gripelens.sources.scratch import pin, scratch_folder
 from gripelens.sources.tables import Version
@@ -98,7 +99,7 @@ def rescore_published(workspace: Workspace, model: Model, run_time: datetime) ->
 
     def rescore(published: DataFrame) -> DataFrame:
         responses = inputs.read("survey_responses")
-        routed = publishing.with_order_route(published, responses, inputs.site_routes())
+        routed = publishing.with_order_route(spread(published), responses, inputs.site_routes())
         texts = with_normal_text(routed, inputs.stop_words(), "comment")
         scored = classifier.predict(publishing.keeping_old_reasons(texts))
         return publishing.apply_new_reasons(scored, run_time)

@@ -1,7 +1,7 @@
 """Tiles, the unit of work of the neighbour search.
 
-A tile is a bounded set of vectors that Spark has brought together (see ``neighbours``). Some are
-queries, some are members, and each query leaves the task with its ``k`` nearest members only.
+A tile is a bounded set of vectors that Spark has brought together. Some are queries, some are
+members, and each query leaves the task with its ``k`` nearest members only.
 """
 
 from collections.abc import Callable
@@ -18,9 +18,12 @@ _STEPS = 1e9
 _CELLS_AT_ONCE = 2**20
 # A term in more than one member in this many is multiplied densely rather than by its postings.
 _COMMON_TERM = 14
+_MAX_DENSE_CELLS = 2**24
 
 # Squared distances from the given rows of a tile to all of its members.
 Distances = Callable[[np.ndarray], np.ndarray]
+# Prepares them, given the tile, its members and how many neighbours are sought.
+Measure = Callable[[pa.Table, np.ndarray, int], Distances]
 
 
 def by_tile(rows: DataFrame) -> GroupedData:
@@ -34,9 +37,7 @@ def by_tile(rows: DataFrame) -> GroupedData:
     return dealt.groupBy("label", "page", "part", "task")
 
 
-def nearest_members(
-    tile: pa.Table, k: int, measure: Callable[[pa.Table, np.ndarray, int], Distances]
-) -> pa.Table:
+def nearest_members(tile: pa.Table, k: int, measure: Measure) -> pa.Table:
     """Per query, its content and its nearest (sq_distance, neighbour_id), in that order."""
     tile = tile.sort_by("example_id")
     members = np.flatnonzero(tile["is_member"].to_numpy())
@@ -83,6 +84,7 @@ def sparse_distances(tile: pa.Table, members: np.ndarray, k: int) -> Distances:
     listed, member = _ranges(offsets[members], np.diff(offsets)[members])
     frequency = np.bincount(term[listed], minlength=len(encoded.dictionary))
     common = frequency > max(len(members) // _COMMON_TERM, 1)
+    common[np.flatnonzero(common)[_MAX_DENSE_CELLS // len(tile) :]] = False
     # Two more columns bring the squared lengths of both vectors into the same matrix product.
     dense = np.zeros((len(tile), common.sum() + 2))
     entry = common[term]
@@ -98,10 +100,13 @@ def sparse_distances(tile: pa.Table, members: np.ndarray, k: int) -> Distances:
 
     def distances_from(rows: np.ndarray) -> np.ndarray:
         own, row = _ranges(offsets[rows], offsets[rows + 1] - offsets[rows])
-        posting, source = _ranges(first_posting[term[own]], n_postings[term[own]])
         steps = dense[rows] @ dense_members
-        cell = (row * len(members))[source] + posted_member[posting]
-        np.add.at(steps.reshape(-1), cell, value[own][source] * posted_value[posting])
+        n_turns = n_postings[term[own]].sum() // _CELLS_AT_ONCE + 1
+        for turn in range(n_turns):
+            some, their_row = own[turn::n_turns], row[turn::n_turns]
+            posting, source = _ranges(first_posting[term[some]], n_postings[term[some]])
+            cell = (their_row * len(members))[source] + posted_member[posting]
+            np.add.at(steps.reshape(-1), cell, value[some][source] * posted_value[posting])
         return np.divide(np.rint(np.abs(steps, out=steps), out=steps), _STEPS, out=steps)
 
     return distances_from

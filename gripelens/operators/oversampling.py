@@ -4,14 +4,16 @@ Every draw is a hash of the seed, the label and the row number. The result there
 neither on the order of the input nor on which tasks were retried.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gripelens.functions.literals import lookup
 from gripelens.operators.corpus import SEED
-from gripelens.operators.neighbours import NeighbourSearch
+from gripelens.operators.neighbours.dense import DenseSearch
+from gripelens.operators.neighbours.search import NeighbourSearch
+from gripelens.operators.neighbours.sparse import ExactSearch
 from gripelens.operators.relational import join_lookup, numbered
 from gripelens.session import side_by_side
 
@@ -20,8 +22,6 @@ _BETWEEN_MAPS = """map_filter(
     (term, value) -> value != 0)"""
 _BETWEEN_ARRAYS = "zip_with(base, neighbour, (a, b) -> a + u * (b - a))"
 _DRAWS_PER_TASK = 1_000_000
-# In many dimensions few pages can be skipped, so large pages move the fewest vectors.
-_DENSE_SEARCH = NeighbourSearch(small_class=2**15, page_size=2**14, queries_per_tile=2**12)
 
 
 def deficits(sizes: Mapping) -> dict:
@@ -33,7 +33,7 @@ def deficits(sizes: Mapping) -> dict:
 def oversample_sparse(
     vectors: DataFrame,
     sizes: Mapping[str, int],
-    find_neighbours: Callable[[DataFrame, Mapping], DataFrame] = NeighbourSearch().exact,
+    search: NeighbourSearch = ExactSearch(),
     seed: int = SEED,
 ) -> DataFrame:
     """Bring every label of (example_id, label, map vector) rows up to the largest.
@@ -45,7 +45,7 @@ def oversample_sparse(
     originals, neighbours = side_by_side(
         vectors.sparkSession,
         lambda: numbered(vectors, ["example_id"], "label").rows,
-        lambda: find_neighbours(vectors, smaller),
+        lambda: search.find(vectors, smaller),
     )
     draws = _draws(vectors.sparkSession, sizes, "string", seed)
     synthetic = _interpolate(draws, originals, neighbours, _BETWEEN_MAPS).withColumns(
@@ -63,7 +63,7 @@ def oversample_sparse(
 
 
 def synthetic_dense_rows(
-    vectors: DataFrame, search: NeighbourSearch = _DENSE_SEARCH, seed: int = SEED
+    vectors: DataFrame, search: NeighbourSearch = DenseSearch(), seed: int = SEED
 ) -> DataFrame:
     """The rows that bring every label of (example_id, label, array vector) up to the largest.
 
@@ -75,7 +75,7 @@ def synthetic_dense_rows(
     draws = _draws(vectors.sparkSession, sizes, label_type, seed)
     drawn = draws.select("label", "position").distinct()
     bases = originals.join(drawn, ["label", "position"]).select("example_id")
-    neighbours = search.dense(originals, {label: sizes[label] for label in deficits(sizes)}, bases)
+    neighbours = search.find(originals, {label: sizes[label] for label in deficits(sizes)}, bases)
     return _interpolate(draws, originals, neighbours, _BETWEEN_ARRAYS)
 
 

@@ -31,6 +31,25 @@ _AUDIT_TIMES = ("aud_ins_dttm", "aud_upd_dttm")
 _PLAIN_NUMBER = r"\A[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _PLAIN_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
+# What each column of a staged row must be like to take its published type.
+_CONVERTIBLE = {
+    "ord_order_id": "ord_order_id IS NOT NULL",
+    "cus_cust_id": "cus_cust_id IS NOT NULL",
+    "nps": f"nps >= {-(2**63)}D AND nps < {2**63}D",
+    **{
+        name: f"{name} RLIKE r'{_PLAIN_NUMBER}' AND try_cast({name} AS double) <= 1"
+        for name in _PROBABILITIES
+    },
+    **{
+        name: f"{name} RLIKE r'{_PLAIN_TIME}' AND try_cast({name} AS timestamp_ntz) IS NOT NULL"
+        for name in _AUDIT_TIMES
+    },
+}
+HAS_PROBABILITIES = " AND ".join(f"{name} != ''" for name in _PROBABILITIES)
+BAD_COLUMNS = "array_compact(array({}))".format(
+    ", ".join(f"IF({test}, NULL, '{name}')" for name, test in _CONVERTIBLE.items())
+)
+
 
 def audit_time(run_time: datetime) -> Column:
     """The run time as the audit columns hold it, to the second."""
@@ -61,28 +80,13 @@ def convert_staged(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     Rows without both probabilities are outliers and in neither result. The others keep their raw
     values, and bad_columns names the ones at fault.
     """
-    sound = {
-        "ord_order_id": "ord_order_id IS NOT NULL",
-        "cus_cust_id": "cus_cust_id IS NOT NULL",
-        "nps": f"nps >= {-(2**63)}D AND nps < {2**63}D",
-        **{
-            name: f"{name} RLIKE r'{_PLAIN_NUMBER}' AND try_cast({name} AS double) <= 1"
-            for name in _PROBABILITIES
-        },
-        **{
-            name: f"{name} RLIKE r'{_PLAIN_TIME}' AND try_cast({name} AS timestamp_ntz) IS NOT NULL"
-            for name in _AUDIT_TIMES
-        },
-    }
-    scored = staged.where(" AND ".join(f"{name} != ''" for name in _PROBABILITIES))
-    all_sound = " AND ".join(sound.values())
-    faults = ", ".join(f"IF({test}, NULL, '{name}')" for name, test in sound.items())
-    typed = {name: F.col(name).try_cast(PUBLISHED[name].dataType) for name in sound}
+    scored = staged.where(HAS_PROBABILITIES)
+    is_sound = " AND ".join(_CONVERTIBLE.values())
+    typed = {name: F.col(name).try_cast(PUBLISHED[name].dataType) for name in _CONVERTIBLE}
+    rejected = scored.where(f"({is_sound}) IS NOT TRUE")
     return (
-        scored.where(all_sound).withColumns({**typed, **filled_affect()}),
-        scored.where(f"({all_sound}) IS NOT TRUE").selectExpr(
-            "*", f"array_compact(array({faults})) AS bad_columns"
-        ),
+        scored.where(is_sound).withColumns({**typed, **filled_affect()}),
+        rejected.selectExpr("*", f"{BAD_COLUMNS} AS bad_columns"),
     )
 
 

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gripelens.functions.terms import batch_terms
+from gripelens.functions.terms import batch_frequencies
 from gripelens.sources.scratch import pin
 
 # 2^14 HyperLogLog registers give a standard error of 0.8 %.
@@ -32,26 +32,24 @@ def frequent_terms(comments: DataFrame, min_share: float, error: float) -> DataF
         for batch in batches:
             for route in batch["route"].unique():
                 texts = batch["normal_text"].filter(pc.equal(batch["route"], route))
-                owner, terms = batch_terms(texts)
-                terms = terms.dictionary_encode()
-                cells = np.sort(terms.indices.to_numpy().astype(np.int64) * len(texts) + owner)
-                counts = np.bincount(cells[np.diff(cells, prepend=-1) > 0] // len(texts))
+                terms, counts = batch_frequencies(texts)
                 kept = np.flatnonzero(counts > error * len(texts))
                 # The empty term stands for all comments.
-                named = pa.concat_arrays([terms.dictionary.take(kept), pa.array([""])])
+                named = pa.concat_arrays([terms.take(kept), pa.array([""])])
                 yield pa.record_batch(
                     [pa.repeat(route, len(named)), named, np.append(counts[kept], len(texts))],
                     ["route", "term", "n"],
                 )
 
-    counts = (
+    counts = pin(
         comments.select("route", "normal_text")
         .mapInArrow(batch_counts, "route string, term string, n bigint")
         .groupBy("route", "term")
         .agg(F.sum("n").alias("n_comments"))
     )
-    counts = pin(counts)
-    totals = counts.where("term = ''").selectExpr("route", "n_comments AS n_total")
-    return counts.where("term != ''").join(F.broadcast(totals), "route").where(
-        F.col("n_comments") >= (min_share - error) * F.col("n_total") - 1e-9
+    one_per_route = counts.where("term = ''").selectExpr("route", "n_comments AS n_total")
+    return (
+        counts.where("term != ''")
+        .join(F.broadcast(one_per_route), "route")
+        .where(F.col("n_comments") >= (min_share - error) * F.col("n_total") - 1e-9)
     )

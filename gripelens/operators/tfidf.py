@@ -17,16 +17,11 @@ MAX_BROADCAST_BYTES = 256 * 2**20
 
 def term_occurrences(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per occurrence of a term in normal_text: the columns ``keep``, term and n_words."""
-    # Zipping hands each token its two successors, so a long text is not copied for every term.
-    successors = ["slice(one, 2, size(one)) AS two", "slice(one, 3, size(one)) AS three"]
-    terms = "one, concat(one, ' ', two), concat(one, ' ', two, ' ', three)"
+    # Ahead of a plain posexplode, Spark would build the n-grams once more just to filter on them.
     return (
-        rows.select(*keep, tokens("normal_text").alias("one"))
-        .selectExpr(*keep, "one", *successors)
-        .selectExpr(*keep, "inline(arrays_zip(one, two, three))")
-        .selectExpr(*keep, f"posexplode(array({terms})) AS (extra_words, term)")
-        .where("term IS NOT NULL")
-        .selectExpr(*keep, "term", "extra_words + 1 AS n_words")
+        _with_ngrams(rows, keep)
+        .selectExpr(*keep, "posexplode_outer(ngrams) AS (extra_words, terms)")
+        .selectExpr(*keep, "explode(terms) AS term", "extra_words + 1 AS n_words")
     )
 
 
@@ -44,10 +39,15 @@ def count_terms(rows: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFram
     )
 
 
-def fit_idf(counts: DataFrame, n_texts: int) -> DataFrame:
-    """Each term's document frequency df and its smoothed inverse, idf."""
-    frequencies = counts.groupBy("term").agg(F.count("*").alias("df"))
-    return frequencies.withColumn("idf", F.expr(f"ln({1 + n_texts:d}D / (1 + df)) + 1"))
+def fit_idf(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Per term, df, the number of the ``n_rows`` texts that hold it, and its smoothed inverse."""
+    return (
+        _with_ngrams(rows)
+        .selectExpr("explode(array_distinct(flatten(ngrams))) AS term")
+        .groupBy("term")
+        .agg(F.count("*").alias("df"))
+        .withColumn("idf", F.expr(f"ln({1 + n_rows:d}D / (1 + df)) + 1"))
+    )
 
 
 def most_widespread(terms: DataFrame, min_df: int = 1, max_terms: int | None = None) -> DataFrame:
@@ -122,6 +122,21 @@ class Vocabulary:
         return computed_once(examples, vector=vector("normal_text"))
 
 
+def _with_ngrams(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns ``keep`` and ngrams: the arrays of the 1-, 2- and 3-word terms of normal_text."""
+
+    def longer(terms: str, n_words: int) -> str:
+        last_words = f"slice(words, {n_words}, size(words))"
+        starts = f"slice({terms}, 1, greatest(size({terms}) - 1, 0))"
+        return f"zip_with({starts}, {last_words}, (start, word) -> start || ' ' || word)"
+
+    return (
+        rows.select(*keep, tokens("normal_text").alias("words"))
+        .selectExpr("*", f"{longer('words', 2)} AS pairs")
+        .selectExpr(*keep, f"array(words, pairs, {longer('pairs', 3)}) AS ngrams")
+    )
+
+
 def _joined_vectors(examples: DataFrame, terms: DataFrame, feature: str) -> DataFrame:
     counts = count_terms(examples, "example_id")
     entries = (

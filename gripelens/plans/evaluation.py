@@ -87,19 +87,17 @@ def model_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     classifier = stored_classifier(warehouse)
     routed = with_order_route(
-        warehouse.read("reason_predictions"),
+        warehouse.read_spread("reason_predictions"),
         warehouse.read("survey_responses"),
         warehouse.site_routes(),
     )
-    texts = (
-        routed.where(IS_SCORABLE)
-        .groupBy("route", "comment", F.col("detraction_reason_1").alias("old_reason"))
-        .count()
+    texts = routed.where(IS_SCORABLE).selectExpr(
+        "route", "comment", "detraction_reason_1 AS old_reason"
     )
     return (
         classifier.predict(with_normal_text(texts, warehouse.stop_words(), "comment"))
         .groupBy("route", "old_reason", F.col("detraction_reason_1").alias("new_reason"))
-        .agg(F.sum("count").alias("n_rows"))
+        .agg(F.count("*").alias("n_rows"))
         .withColumn("share", share_of("n_rows", "route", "old_reason"))
     )
 

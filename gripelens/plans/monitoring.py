@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField
 from gripelens.functions import periods
 from gripelens.jobs.scoring import DAILY_RUN_AT
 from gripelens.operators import responses
+from gripelens.operators.publishing import BAD_COLUMNS, HAS_PROBABILITIES
 from gripelens.operators.relational import join_lookup
 from gripelens.operators.responses import BUYER, BUYER_DETRACTOR, EXTRACTION_LAG
 from gripelens.plans.inputs import RUN_DATE
@@ -144,6 +145,22 @@ def reconcile_published(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def staged_row_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse publishing: count the staged rows it would append, skip or quarantine, and why."""
+    outcome = f"""CASE
+        WHEN ({HAS_PROBABILITIES}) IS NOT TRUE THEN 'skipped'
+        WHEN size(faults) = 0 THEN 'appended'
+        ELSE 'quarantined'
+    END AS outcome"""
+    return (
+        Warehouse(spark, data_dir)
+        .read("staged_scores")
+        .selectExpr("*", f"IF({HAS_PROBABILITIES}, {BAD_COLUMNS}, array()) AS faults")
+        .groupBy(F.expr(outcome), F.array_join("faults", ", ").alias("bad_columns"))
+        .agg(F.count("*").alias("n_rows"))
+    )
+
+
 def null_counts(spark: SparkSession, data_dir: str, table: str = "staged_scores") -> DataFrame:
     """Count the missing and the empty values in each column of the staged scores."""
 

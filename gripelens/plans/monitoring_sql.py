@@ -58,6 +58,31 @@ FROM (
 )
 GROUP BY ALL"""
 
+_STAGED_CHECKS = {
+    "ord_order_id": "{0} IS NOT NULL",
+    "cus_cust_id": "{0} IS NOT NULL",
+    "nps": "TRY_CAST({0} AS BIGINT) IS NOT NULL",
+    **dict.fromkeys(
+        ("detraction_reason_1_prob", "detraction_reason_2_prob"),
+        r"{0} SIMILAR TO '[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?' AND TRY_CAST({0} AS DOUBLE) <= 1",
+    ),
+    **dict.fromkeys(
+        ("aud_ins_dttm", "aud_upd_dttm"),
+        "strftime(TRY_CAST({0} AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = {0}",
+    ),
+}
+_FAULTS = ", ".join(f"IF({ok.format(name)}, NULL, '{name}')" for name, ok in _STAGED_CHECKS.items())
+
+STAGED_OUTCOMES = f"""
+SELECT IF(scored, IF(faults = '', 'appended', 'quarantined'), 'skipped') AS outcome,
+    IF(scored, faults, '') AS bad_columns, count(*) AS n_rows
+FROM (
+    SELECT detraction_reason_1_prob != '' AND detraction_reason_2_prob != '' AS scored,
+        concat_ws(', ', {_FAULTS}) AS faults
+    FROM staged_scores
+)
+GROUP BY ALL"""
+
 MISSING_VALUES = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, count(*) AS n_rows,

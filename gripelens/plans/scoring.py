@@ -16,7 +16,7 @@ def class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     classifier = stored_classifier(warehouse)
     return (
         classifier.probabilities(normalised_complaints(warehouse))
-        .selectExpr("*", "posexplode(probabilities) AS (y, probability)")
+        .selectExpr("*", "posexplode_outer(probabilities) AS (y, probability)")
         .select(
             "survey_id",
             "route",
@@ -28,15 +28,20 @@ def class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_two_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_two_reasons(spark: SparkSession, data_dir: str, distinct_second: bool = False) -> DataFrame:
     """Rank the two most likely reasons of every detractor comment, before any business rule."""
     warehouse = Warehouse(spark, data_dir)
-    ranked = stored_classifier(warehouse).top_two(normalised_complaints(warehouse))
+    ranked = stored_classifier(warehouse).top_two(normalised_complaints(warehouse), distinct_second)
     return ranked.select(
         "survey_id", "route", "first_reason", "first_prob", "second_reason", "second_prob", "gap"
     )
 
 
+def distinct_second_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the same two reasons, but settle ties so that the second never repeats the first."""
+    return top_two_reasons(spark, data_dir, distinct_second=True)
+
+
 def predict_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every detractor comment as it would be published: outlier test, top two, exchanges."""
     warehouse = Warehouse(spark, data_dir)

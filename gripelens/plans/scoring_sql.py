@@ -12,6 +12,11 @@ FROM texts JOIN classes USING (text_no)"""
 TOP_TWO = f"""{_WITH_SCORES}
 SELECT survey_id, route, first_reason, first_prob, second_reason, second_prob, gap FROM ranked"""
 
+DISTINCT_TOP_TWO = f"""{_WITH_SCORES}
+SELECT survey_id, route, first_reason, first_prob, reason AS second_reason, second_prob, gap
+FROM ranked JOIN classes USING (text_no) WHERE y != first_y
+QUALIFY row_number() OVER (PARTITION BY text_no ORDER BY probability DESC, y) = 1"""
+
 PREDICTED_REASONS = f"""{_WITH_SCORES}
 SELECT survey_id, route, detraction_reason_1, detraction_reason_1_prob, detraction_reason_2,
     detraction_reason_2_prob

@@ -36,6 +36,15 @@ def is_small_scan(rows: DataFrame) -> bool:
     return rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small scan out over the cores, ahead of work that costs much CPU per row.
+
+    Filters and column pruning still reach the scan, and a large table is never shuffled for this.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if is_small_scan(rows) else rows
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``frames``, matched by column name."""
     return reduce(lambda left, right: left.unionByName(right), frames)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gripelens.model import Model
 from gripelens.session import side_by_side
 from gripelens.sources.folders import Folder
-from gripelens.sources.frames import collect_small, is_small_scan
+from gripelens.sources.frames import collect_small, spread
 from gripelens.sources.schemas import INPUTS, check_schema
 
 MICRO_BATCH_BYTES = 32 * 2**30
@@ -42,14 +42,8 @@ class Warehouse:
         return self.spark.read.schema(INPUTS[table]).parquet(self.location(table).path)
 
     def read_spread(self, table: str) -> DataFrame:
-        """Like ``read``, for work that costs much CPU per row.
-
-        A table too small to give every core a scan task is dealt out over the cores. Filters and
-        column pruning still reach the scan, and a large table is never shuffled for this.
-        """
-        rows = self.read(table)
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if is_small_scan(rows) else rows
+        """Like ``read``, but even a small table keeps all cores busy."""
+        return spread(self.read(table))
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The rows of ``table`` as a stream of its files, in micro-batches of bounded size."""

@@ -45,6 +45,7 @@ SQL_OF = {
     monitoring.missed_run_days: monitoring_sql.MISSED_STRETCHES,
     monitoring.missed_late_responses: monitoring_sql.LATE_COMMENTS,
     monitoring.reconcile_published: monitoring_sql.RECONCILIATION,
+    monitoring.staged_row_outcomes: monitoring_sql.STAGED_OUTCOMES,
     monitoring.null_counts: monitoring_sql.MISSING_VALUES,
     satisfaction.nps_by_quarter: satisfaction_sql.QUARTERLY_NPS,
     satisfaction.repeat_detractors: satisfaction_sql.REPEAT_DETRACTORS,
@@ -63,6 +64,7 @@ SQL_OF = {
     balancing.neighbours_in_class: balancing_sql.NEAREST_NEIGHBOURS,
     scoring.class_probabilities: scoring_sql.CLASS_PROBABILITIES,
     scoring.top_two_reasons: scoring_sql.TOP_TWO,
+    scoring.distinct_second_reasons: scoring_sql.DISTINCT_TOP_TWO,
     scoring.predict_reasons: scoring_sql.PREDICTED_REASONS,
     scoring.rerank_rule_hits: scoring_sql.RULE_HITS,
     scoring.explain_first_reason: scoring_sql.STRONGEST_TERMS,

@@ -5,18 +5,18 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from gripelens.operators.neighbours import NeighbourSearch, neighbour_pairs
+from gripelens.operators.neighbours.dense import DenseSearch
+from gripelens.operators.neighbours.search import neighbour_pairs
+from gripelens.operators.neighbours.sparse import ApproximateSearch, ExactSearch
 from gripelens.operators.oversampling import oversample_sparse, synthetic_dense_rows
 from gripelens.plans import balancing, balancing_sql, features_sql
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.tables import read_rows
 
 # Limits so low that the test classes are searched the way very large ones are.
-AS_IF_LARGE = NeighbourSearch(small_class=12, page_size=8, queries_per_tile=16)
+AS_IF_LARGE = {"small_class": 12, "page_size": 8, "queries_per_tile": 16}
 
-both_sizes = pytest.mark.parametrize(
-    "search", [NeighbourSearch(), AS_IF_LARGE], ids=["small", "large"]
-)
+both_sizes = pytest.mark.parametrize("limits", [{}, AS_IF_LARGE], ids=["small", "large"])
 
 
 def brute_force(rows: list[tuple], decimals: int | None = None) -> dict[int, list[tuple]]:
@@ -49,24 +49,33 @@ def as_maps(spark, rows):
 
 
 @both_sizes
-def test_exact_sparse_search(spark, search):
+def test_exact_sparse_search(spark, limits):
     rows = sparse_rows()
-    found = search.exact(as_maps(spark, rows), Counter(label for _, label, _ in rows))
+    found = ExactSearch(**limits).find(as_maps(spark, rows), Counter(row[1] for row in rows))
+    assert_same_rows(found.drop("label"), brute_force(rows, 9).items())
+
+
+def test_exact_search_when_the_vectors_are_too_long_for_one_tile(spark, monkeypatch):
+    monkeypatch.setattr("gripelens.operators.neighbours.search._MAX_TILE_VALUES", 100)
+    monkeypatch.setattr("gripelens.operators.neighbours.tiles._MAX_DENSE_CELLS", 200)
+    monkeypatch.setattr("gripelens.operators.neighbours.tiles._CELLS_AT_ONCE", 16)
+    rows = sparse_rows()
+    found = ExactSearch().find(as_maps(spark, rows), Counter(row[1] for row in rows))
     assert_same_rows(found.drop("label"), brute_force(rows, 9).items())
 
 
 def test_the_pruned_search_of_large_classes_is_exact_on_comments(spark, sample_dir):
-    search = NeighbourSearch(small_class=100, page_size=32, queries_per_tile=64)
-    found = search.exact(*balancing.training_vectors(spark, sample_dir))
+    search = ExactSearch(small_class=100, page_size=32, queries_per_tile=64)
+    found = search.find(*balancing.training_vectors(spark, sample_dir))
     assert_matches_sql(neighbour_pairs(found), balancing_sql.NEAREST_NEIGHBOURS, sample_dir)
 
 
 @both_sizes
-def test_approximate_search_gives_enough_neighbours_at_true_distances(spark, search):
+def test_approximate_search_gives_enough_neighbours_at_true_distances(spark, limits):
     rows = sparse_rows()
     by_id = {own_id: (label, vector) for own_id, label, vector in rows}
     sizes = Counter(label for _, label, _ in rows)
-    found = search.approximate(as_maps(spark, rows), sizes).collect()
+    found = ApproximateSearch(**limits).find(as_maps(spark, rows), sizes).collect()
     assert len(found) == len(rows)
     for own_id, label, nearest in found:
         assert nearest == sorted(nearest)
@@ -80,10 +89,10 @@ def test_approximate_search_gives_enough_neighbours_at_true_distances(spark, sea
 def test_approximate_search_finds_most_true_neighbours(spark, sample_dir):
     truth = run_sql(balancing_sql.NEAREST_NEIGHBOURS, sample_dir).to_pandas()
     radius = truth.groupby("example_id").sq_distance.max()
-    paged = NeighbourSearch(small_class=16, page_size=16)
+    paged = ApproximateSearch(small_class=16, page_size=16)
     for result in (
         balancing.neighbours_in_class_approx(spark, sample_dir),
-        neighbour_pairs(paged.approximate(*balancing.training_vectors(spark, sample_dir))),
+        neighbour_pairs(paged.find(*balancing.training_vectors(spark, sample_dir))),
     ):
         found = result.toPandas()
         assert len(found) == len(truth)
@@ -91,7 +100,7 @@ def test_approximate_search_finds_most_true_neighbours(spark, sample_dir):
 
 
 @both_sizes
-def test_exact_dense_search(spark, search):
+def test_exact_dense_search(spark, limits):
     random = np.random.default_rng(2)
     grid = random.integers(0, 4, (120, 3)).astype(float)
     far_out = 1e7 + random.random((80, 3))
@@ -99,7 +108,7 @@ def test_exact_dense_search(spark, search):
     rows.append((999, 7, [0.0, 0.0, 0.0]))
     vectors = spark.createDataFrame(rows, "example_id bigint, label int, vector array<double>")
     wanted = vectors.where("example_id >= 30").select("example_id")
-    found = search.dense(vectors, {0: 100, 1: 100, 7: 1}, wanted)
+    found = DenseSearch(**limits).find(vectors, {0: 100, 1: 100, 7: 1}, wanted)
     expected = [(own_id, near) for own_id, near in brute_force(rows).items() if own_id >= 30]
     assert_same_rows(found.drop("label"), expected)
 
