@@ -26,17 +26,26 @@ DAILY_RUN_AT = time(6)
 
 
 def score_and_publish(
-    workspace: Workspace, model: Model, routes: Sequence[Route], run_time: datetime
+    workspace: Workspace,
+    model: Model,
+    routes: Sequence[Route],
+    run_time: datetime,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Classify the stored batches of ``routes`` and return the rows appended for them.
 
-    Running it again on the same stored batches appends nothing more.
+    Orders that were published since the extraction are left out, so a repeated or an overlapping
+    run appends nothing twice. The batch columns ``keep`` are returned too, but not published.
     """
     if not routes:
         return workspace.published().read_loads([])
+    table = workspace.published()
+    checked = table.version()
+    batch = responses.recent_unpublished(_stored_batches(workspace, routes), table.read(checked))
+    scored = score(workspace, Classifier(model), batch, run_time, *keep)
     batches = "+".join(f"{own.name}{workspace.batch(own).version().number}" for own in routes)
-    scored = score(workspace, Classifier(model), _stored_batches(workspace, routes), run_time)
-    return publish_scored(workspace, scored, f"batches-{batches}")
+    appended = publish_scored(workspace, scored, f"batches-{batches}", after=checked)
+    return scored.where(publishing.IS_PUBLISHABLE) if keep else appended
 
 
 def score_with_affect(
@@ -80,10 +89,11 @@ def run_days(
         days = responses.ended_between(unfinished[0] - EXTRACTION_LAG, last - EXTRACTION_LAG)
         source = pin(rows.where(days).where(responses.DETRACTOR_COMMENT))
     for run_date in unfinished:
+        checked = workspace.published().version()
         if routes := etl.extract_batches(workspace, run_date, source=source):
             run_time = datetime.combine(run_date, DAILY_RUN_AT)
             scored = score(workspace, classifier, _stored_batches(workspace, routes), run_time)
-            publish_scored(workspace, scored, f"daily-{run_date}")
+            publish_scored(workspace, scored, f"daily-{run_date}", after=checked)
         finished.create_text(run_date.isoformat(), " ".join(route.name for route in routes))
     return workspace.published().read_loads(f"daily-{run_date}" for run_date in run_dates)
 
@@ -122,12 +132,9 @@ def retrain_and_score(workspace: Workspace, site: str, run_time: datetime) -> Da
         lambda: etl.extract_batch(workspace, route, run_time.date()),
     )
     train_reason_model(workspace, site)
-    classifier = Classifier(workspace.models().load(route.name))
-    batch = _stored_batches(workspace, [route])
-    batch = batch.withColumnRenamed("detraction_reason", "ticked_reason")
-    scored = score(workspace, classifier, batch, run_time, "ticked_reason")
-    publish_scored(workspace, scored)
-    return scored.where(publishing.IS_PUBLISHABLE)
+    model = workspace.models().load(route.name)
+    published = score_and_publish(workspace, model, [route], run_time, keep=["detraction_reason"])
+    return published.withColumnRenamed("detraction_reason", "ticked_reason")
 
 
 def score(

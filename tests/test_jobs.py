@@ -109,6 +109,14 @@ def test_every_scored_row_ends_in_exactly_one_table(spark, workspace_with):
     assert not staging_tables(spark)
 
 
+def test_a_batch_that_another_job_has_published_meanwhile_is_not_published_again(workspace_with):
+    workspace = workspace_with(survey_responses=[response(1)])
+    model = workspace.inputs.model()
+    scoring.run_days(workspace, model, RUN_DATE, RUN_DATE)
+    assert scoring.score_and_publish(workspace, model, [SPANISH], RUN_TIME).isEmpty()
+    assert orders(workspace.published().read()) == [1]
+
+
 def test_daily_runs_survive_a_stop_before_every_commit(spark, workspace_with, monkeypatch):
     rows = [
         response(1, end_date=YESTERDAY),
