@@ -177,11 +177,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, job: Callable, per_site: bool = False) -> Callable:
-        own = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        own.set_defaults(job=job)
+        subparser = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        subparser.set_defaults(job=job)
         if per_site:
-            own.add_argument("--site", required=True, help="any site of the route, such as MLA")
-        return own.add_argument
+            subparser.add_argument("--site", required=True, help="a site of the route, such as MLA")
+        return subparser.add_argument
 
     option = command("etl", _etl, per_site=True)
     option("--step", required=True, help=f"{etl.TRAINING_STEP} or {etl.BATCH_STEP}")

@@ -66,3 +66,6 @@ def shares(scores: str) -> str:
 def code_of_greatest(values: str) -> str:
     """The index of an array's greatest value; ties go to the lowest."""
     return f"int(array_position({values}, array_max({values})) - 1)"
+
+
+FIRST_CODE = code_of_greatest("margins")

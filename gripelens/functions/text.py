@@ -120,8 +120,8 @@ def _content_words(
     if isinstance(route, str):
         return drop_words(letters, stop_words.get(route, ()))
     words = drop_words(letters, ())
-    for name, own in sorted(stop_words.items()):
-        words = F.when(route == name, drop_words(letters, own)).otherwise(words)
+    for name, route_words in sorted(stop_words.items()):
+        words = F.when(route == name, drop_words(letters, route_words)).otherwise(words)
     return words
 
 

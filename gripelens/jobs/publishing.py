@@ -1,6 +1,6 @@
 """Jobs that add rows to the published table or rewrite it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -19,16 +19,22 @@ from gripelens.sources.workspace import Workspace
 
 
 def append_through_staging(
-    workspace: Workspace, rows: DataFrame, load_id: str | None = None, after: Version | None = None
+    workspace: Workspace,
+    rows: DataFrame,
+    load_id: str | None = None,
+    after: Version | None = None,
+    side_writes: Sequence[Callable[[], object]] = (),
 ) -> DataFrame:
     """Write ``rows`` to a typed staging table, append from there, and drop it.
 
     Each call stages in a folder of its own, so overlapping runs cannot publish each other's rows.
+    ``side_writes`` run while staging, and must succeed before anything is appended.
     """
     check_schema(rows.schema, PUBLISHED, "the rows to publish")
     staging = scratch_folder(workspace.spark, "staging")
     try:
-        rows.selectExpr(*PUBLISHED.names).write.mode("overwrite").parquet(staging.path)
+        writer = rows.selectExpr(*PUBLISHED.names).write.mode("overwrite")
+        side_by_side(workspace.spark, lambda: writer.parquet(staging.path), *side_writes)
         staged = workspace.spark.read.schema(PUBLISHED).parquet(staging.path)
         return workspace.published().append(staged, load_id, after)
     finally:
@@ -52,12 +58,11 @@ def publish_scored(
         publishable = choose(publishable)
     unidentified = rows.where(publishing.IS_UNIDENTIFIED)
     # The side tables come first: once an order is published, no later run sees its other rows.
-    side_by_side(
-        workspace.spark,
+    side_writes = (
         lambda: workspace.outliers().append(rows.where(publishing.IS_OUTLIER), load_id),
         lambda: workspace.quarantine("scored").append(unidentified, load_id),
     )
-    return append_through_staging(workspace, publishable, load_id, after)
+    return append_through_staging(workspace, publishable, load_id, after, side_writes)
 
 
 def publish_staged(workspace: Workspace, load_id: str | None = None) -> DataFrame:

@@ -43,8 +43,8 @@ def score_and_publish(
     checked = table.version()
     batch = responses.recent_unpublished(_stored_batches(workspace, routes), table.read(checked))
     scored = score(workspace, Classifier(model), batch, run_time, *keep)
-    batches = "+".join(f"{own.name}{workspace.batch(own).version().number}" for own in routes)
-    appended = publish_scored(workspace, scored, f"batches-{batches}", after=checked)
+    batch_ids = (f"{route.name}{workspace.batch(route).version().number}" for route in routes)
+    appended = publish_scored(workspace, scored, "+".join(["batches", *batch_ids]), after=checked)
     return scored.where(publishing.IS_PUBLISHABLE) if keep else appended
 
 
@@ -80,7 +80,7 @@ def run_days(
     """
     finished = workspace.root / "finished_runs"
     run_dates = days_between(first, last)
-    unfinished = [own for own in run_dates if not (finished / own.isoformat()).exists()]
+    unfinished = [day for day in run_dates if not (finished / day.isoformat()).exists()]
     classifier = Classifier(model)
     if len(unfinished) > 1:
         # One scan of the responses serves all dates.

@@ -55,7 +55,7 @@ class Model:
     def combine(cls, models: Iterable["Model"]) -> "Model":
         """One model that serves the routes of all ``models``."""
         models = list(models)
-        classes = {route: own for model in models for route, own in model.classes.items()}
+        classes = {route: model.classes[route] for model in models for route in model.classes}
         return cls(classes, union_all(model.terms for model in models))
 
     @property

@@ -66,7 +66,8 @@ def with_answers(rows: DataFrame, text: str, **scorers: Scorer) -> DataFrame:
 
         return answer
 
-    return computed_once(rows, **{name: as_function(own)(text) for name, own in scorers.items()})
+    columns = {name: as_function(scorer)(text) for name, scorer in scorers.items()}
+    return computed_once(rows, **columns)
 
 
 def as_affect(answers: DataFrame) -> DataFrame:

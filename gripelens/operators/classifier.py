@@ -1,42 +1,31 @@
-"""Applying a model to normalised comments.
+"""Applying a model to normalised comments."""
 
-A model whose measured size allows it is broadcast, and scoring is a single pass without any
-shuffle. A larger one stays a table: the terms of the distinct texts are joined with it.
-"""
+from collections.abc import Callable
 
-from collections.abc import Callable, Iterator, Mapping
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gripelens.errors import InvalidModelError
 from gripelens.functions import reasons
 from gripelens.functions.literals import lookup
-from gripelens.functions.terms import batch_vectors
+from gripelens.functions.reasons import FIRST_CODE
 from gripelens.model import Model
-from gripelens.operators.relational import computed_once, join_lookup, top_per_group
-from gripelens.operators.tfidf import MAX_BROADCAST_BYTES, count_terms, tfidf_values
-from gripelens.sources.scratch import pin
-
-CONTRIBUTION_DECIMALS = 9
-FIRST_CODE = reasons.code_of_greatest("margins")
+from gripelens.operators.relational import computed_once
+from gripelens.operators.tfidf import MAX_BROADCAST_BYTES
+from gripelens.operators.weights import BroadcastWeights, JoinedWeights
 
 
 class Classifier:
     """Adds a model's answers to rows that have the columns route and normal_text.
 
     A row without a route gets null answers. A route that the model lacks fails the job.
+    The model is broadcast if its measured size allows it, and joined otherwise.
     """
 
     def __init__(self, model: Model, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
         self.model = model
         size = model.terms.selectExpr("sum(octet_length(term) + 8 * size(weights) + 24)").first()[0]
         fits = (size or 0) <= max_broadcast_bytes
-        self._weights = _BroadcastWeights(model) if fits else _JoinedWeights(model)
+        self._weights = BroadcastWeights(model) if fits else JoinedWeights(model)
 
     def labels(self) -> Column:
         """The reasons of each row's route, by class code."""
@@ -103,131 +92,3 @@ class Classifier:
     def evidence(self, rows: DataFrame, n_terms: int) -> DataFrame:
         """Add first_reason and evidence: the ``n_terms`` terms that contribute most to it."""
         return self._weights.evidence(self.first_reason(rows), n_terms)
-
-
-class _RouteWeights(NamedTuple):
-    terms: pa.Array
-    idf: np.ndarray
-    weights: np.ndarray
-    intercepts: tuple[float, ...]
-
-
-def _by_route(
-    model: Mapping[str, tuple], routes: pa.Array
-) -> Iterator[tuple[np.ndarray, _RouteWeights]]:
-    for route in routes.drop_null().unique().to_pylist():
-        if route not in model:
-            raise InvalidModelError(f"no model of route {route!r}")
-        rows = pc.indices_nonzero(pc.equal(routes, route)).to_numpy()
-        yield rows, _RouteWeights(*model[route])
-
-
-def _in_row_order(parts: list[tuple[np.ndarray, pa.Array]], n_rows: int) -> pa.Array:
-    if not parts:
-        return pa.nulls(n_rows)
-    rows, results = zip(*parts)
-    source = np.full(n_rows, -1)
-    source[np.concatenate(rows)] = np.arange(sum(map(len, rows)))
-    return pa.concat_arrays(results).take(pa.array(source, mask=source < 0))
-
-
-def _as_lists(values: pa.Array, lengths: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
-
-
-class _BroadcastWeights:
-    def __init__(self, model: Model):
-        table = model.terms.toArrow().sort_by("term")
-        routes = {}
-        for route, classes in model.classes.items():
-            own = table.filter(pc.field("route") == route)
-            weights = own["weights"].combine_chunks()
-            if set(pc.list_value_length(weights).unique().to_pylist()) - {len(classes.labels)}:
-                raise InvalidModelError(f"route {route!r} needs one weight per term and class")
-            routes[route] = _RouteWeights(
-                own["term"].combine_chunks().cast(pa.string()),
-                own["idf"].to_numpy(),
-                weights.flatten().to_numpy().reshape(-1, len(classes.labels)).T.copy(),
-                classes.intercepts,
-            )
-        self._shared = model.terms.sparkSession.sparkContext.broadcast(
-            {route: tuple(own) for route, own in routes.items()}
-        )
-
-    def margins(self, rows: DataFrame) -> DataFrame:
-        shared = self._shared
-
-        @F.arrow_udf("array<double>")
-        def margins(routes: pa.Array, texts: pa.Array) -> pa.Array:
-            parts = []
-            for own, model in _by_route(shared.value, routes):
-                text, term, value = batch_vectors(texts.take(own), model.terms, model.idf)
-                sums = [np.bincount(text, value * w[term], len(own)) for w in model.weights]
-                found = np.column_stack(sums) + model.intercepts
-                parts.append((own, _as_lists(found.ravel(), np.full(len(own), len(sums)))))
-            return _in_row_order(parts, len(routes))
-
-        return computed_once(rows, margins=margins("route", "normal_text"))
-
-    def evidence(self, rows: DataFrame, n_terms: int) -> DataFrame:
-        shared = self._shared
-
-        @F.arrow_udf("array<struct<term: string, contribution: double>>")
-        def evidence(routes: pa.Array, texts: pa.Array, codes: pa.Array) -> pa.Array:
-            parts = []
-            for own, model in _by_route(shared.value, routes):
-                text, term, value = batch_vectors(texts.take(own), model.terms, model.idf)
-                weight = model.weights[codes.to_numpy()[own][text], term]
-                push = (value * weight).round(CONTRIBUTION_DECIMALS)
-                order = np.lexsort((-push, text))
-                rank = np.arange(len(text)) - np.searchsorted(text, text)
-                best = order[(rank < n_terms) & (push[order] > 0)]
-                found = pa.StructArray.from_arrays(
-                    [model.terms.take(term[best]), push[best]], ["term", "contribution"]
-                )
-                parts.append((own, _as_lists(found, np.bincount(text[best], minlength=len(own)))))
-            return _in_row_order(parts, len(routes))
-
-        return computed_once(rows, evidence=evidence("route", "normal_text", F.expr(FIRST_CODE)))
-
-
-class _JoinedWeights:
-    def __init__(self, model: Model):
-        self._model = model
-
-    def margins(self, rows: DataFrame) -> DataFrame:
-        intercepts = {route: own.intercepts for route, own in self._model.classes.items()}
-        codes = range(max(map(len, intercepts.values())))
-        sums = F.array(*(F.expr(f"sum(value * get(weights, {y}))") for y in codes))
-        rows, values = self._known_terms(rows)
-        found = values.groupBy("text_id").agg(sums.alias("sums"))
-        margins = F.transform(
-            F.coalesce(
-                lookup(intercepts, "route", "array<double>"),
-                F.expr("IF(route IS NULL, NULL, raise_error('no model of route ' || route))"),
-            ),
-            lambda intercept, y: intercept + F.coalesce(F.get("sums", y), F.lit(0.0)),
-        )
-        scored = join_lookup(rows, found, ["text_id"], "left")
-        return computed_once(scored, margins=margins).drop("text_id", "sums")
-
-    def evidence(self, rows: DataFrame, n_terms: int) -> DataFrame:
-        rows, values = self._known_terms(rows.withColumn("code", F.expr(FIRST_CODE)), "code")
-        contribution = F.expr(f"round(value * weights[code], {CONTRIBUTION_DECIMALS})")
-        backing = values.withColumn("contribution", contribution).where("contribution > 0")
-        best = top_per_group(backing, ["text_id"], [F.desc("contribution"), "term"], n_terms)
-        ranked = "sort_array(collect_list(struct(position, struct(term, contribution) AS found)))"
-        found = best.groupBy("text_id").agg(F.expr(f"{ranked}.found AS evidence"))
-        return (
-            join_lookup(rows, found, ["text_id"], "left")
-            .withColumn("evidence", F.expr("coalesce(evidence, array())"))
-            .drop("text_id", "code")
-        )
-
-    def _known_terms(self, rows: DataFrame, *keep: str) -> tuple[DataFrame, DataFrame]:
-        """The rows with a text_id, and the vector entries of each distinct text with weights."""
-        text_id = F.expr("unhex(sha2(concat_ws(':', route, normal_text), 256))")
-        rows = pin(rows.withColumn("text_id", text_id))
-        texts = rows.select("text_id", "route", "normal_text", *keep).distinct()
-        counts = count_terms(texts, "text_id", ["route", *keep])
-        return rows, tfidf_values(counts, self._model.terms, "text_id", ["route", "term"])

@@ -21,7 +21,9 @@ TEST_SHARE = Fraction(3, 10)
 
 _DIGEST_DIGITS = 32
 _STEP_DIGITS = 2
-_BUCKETS = 16**_STEP_DIGITS
+_AFTER_ALL_DIGESTS = "g"
+
+_Buckets = dict[str, dict[str, int]]
 
 
 def is_incomplete(route: Route) -> Column:
@@ -108,41 +110,50 @@ def draw_order(seed: int = SEED) -> Column:
 def split_dataset(dataset: DataFrame, share: Fraction = TEST_SHARE, seed: int = SEED) -> Split:
     """Hold out exactly ``share`` of the rows, the first drawn of each label in proportion.
 
-    Nothing is sorted or shuffled. Counts by the digest's first digits show in which bucket a
-    label's test rows end, and that bucket is counted again by more digits until the cut is found.
-    ``dataset`` is read a few times for this, and should be stored or pinned.
+    Nothing is sorted or shuffled: each label gets a cut, and a row is held out if its digest lies
+    before it. ``dataset`` is read a few times to find the cuts, and should be stored or pinned.
     """
     digest = draw_order(seed)
-    digits = _STEP_DIGITS
-    buckets = _bucket_sizes(dataset, digest, digits)
-    sizes = {label: sum(own.values()) for label, own in buckets.items()}
+    buckets = _bucket_sizes(dataset, digest, _STEP_DIGITS)
+    sizes = {label: sum(by_prefix.values()) for label, by_prefix in buckets.items()}
     held_out = held_out_places(sizes, share)
-    # A row is held out if its digest sorts before the cut; "g" comes after every digest.
-    cuts, unplaced = dict.fromkeys(sizes, "g"), dict(held_out)
-    while buckets:
-        divided = {}
-        for label, own in buckets.items():
-            for prefix, size in own.items():
-                if size > unplaced[label]:
-                    cuts[label] = prefix
-                    if unplaced[label]:
-                        divided[label] = size
-                    break
-                unplaced[label] -= size
-        if not divided:
-            break
-        if digits == _DIGEST_DIGITS:
-            raise ValueError("example_id must not repeat")
-        digits = digits + _STEP_DIGITS if max(divided.values()) > _BUCKETS else _DIGEST_DIGITS
-        prefixes = lookup({label: cuts[label] for label in divided}, "label", "string")
-        buckets = _bucket_sizes(dataset.where(digest.startswith(prefixes)), digest, digits)
-
+    cuts = _find_cuts(dataset, digest, buckets, held_out)
     side = F.when(digest < lookup(cuts, "label", "string"), "test").otherwise("train")
     kept = {label: n - held_out[label] for label, n in sizes.items() if n > held_out[label]}
     return Split(dataset.withColumn("split", side), kept, held_out)
 
 
-def _bucket_sizes(rows: DataFrame, digest: Column, digits: int) -> dict[str, dict[str, int]]:
+def _find_cuts(
+    dataset: DataFrame, digest: Column, buckets: _Buckets, places: Mapping[str, int]
+) -> dict[str, str]:
+    """Per label, the text before which exactly ``places`` of the digests in ``buckets`` sort.
+
+    Where the places end inside a bucket, that bucket is counted again by more digits.
+    """
+    cuts, unplaced = {}, {}
+    for label, by_prefix in buckets.items():
+        cuts[label], left = _AFTER_ALL_DIGESTS, places[label]
+        for prefix, size in by_prefix.items():
+            if size > left:
+                cuts[label] = prefix
+                break
+            left -= size
+        if left:
+            unplaced[label] = left
+    if not unplaced:
+        return cuts
+
+    divided = {label: cuts[label] for label in unplaced}
+    digits = max(map(len, divided.values())) + _STEP_DIGITS
+    if digits > _DIGEST_DIGITS:
+        raise ValueError("example_id must not repeat")
+    if all(buckets[label][prefix] <= 16**_STEP_DIGITS for label, prefix in divided.items()):
+        digits = _DIGEST_DIGITS
+    inside = dataset.where(digest.startswith(lookup(divided, "label", "string")))
+    return cuts | _find_cuts(dataset, digest, _bucket_sizes(inside, digest, digits), unplaced)
+
+
+def _bucket_sizes(rows: DataFrame, digest: Column, digits: int) -> _Buckets:
     """Per label, the number of rows by the first ``digits`` digits of their digest, in order."""
     counts = rows.groupBy("label", F.left(digest, F.lit(digits))).count()
     buckets = defaultdict(dict)

@@ -72,7 +72,11 @@ def smallest(
 
 
 def sparse_distances(tile: pa.Table, members: np.ndarray, k: int) -> Distances:
-    """Distances between vectors given as parallel lists of terms and values."""
+    """Distances between vectors given as parallel lists of terms and values.
+
+    The common terms form a dense matrix, and their part of the dot products is a matrix product.
+    The rare terms add theirs through an inverted index of the members.
+    """
     terms = tile["terms"].combine_chunks()
     encoded = terms.flatten().dictionary_encode()
     offsets = terms.offsets.to_numpy()
@@ -99,11 +103,12 @@ def sparse_distances(tile: pa.Table, members: np.ndarray, k: int) -> Distances:
     n_postings = np.where(common, 0, frequency)
 
     def distances_from(rows: np.ndarray) -> np.ndarray:
-        own, row = _ranges(offsets[rows], offsets[rows + 1] - offsets[rows])
+        entries, row = _ranges(offsets[rows], offsets[rows + 1] - offsets[rows])
         steps = dense[rows] @ dense_members
-        n_turns = n_postings[term[own]].sum() // _CELLS_AT_ONCE + 1
+        # Long texts meet many postings; they take turns so that memory stays bounded.
+        n_turns = n_postings[term[entries]].sum() // _CELLS_AT_ONCE + 1
         for turn in range(n_turns):
-            some, their_row = own[turn::n_turns], row[turn::n_turns]
+            some, their_row = entries[turn::n_turns], row[turn::n_turns]
             posting, source = _ranges(first_posting[term[some]], n_postings[term[some]])
             cell = (their_row * len(members))[source] + posted_member[posting]
             np.add.at(steps.reshape(-1), cell, value[some][source] * posted_value[posting])

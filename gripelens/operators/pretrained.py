@@ -33,7 +33,7 @@ def _load(folder: str, max_tokens: int) -> Scorer:
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = 1
     model = onnxruntime.InferenceSession(str(Path(folder, "model.onnx")), options)
-    names = [own.name for own in model.get_inputs()]
+    names = [tensor.name for tensor in model.get_inputs()]
 
     def probabilities(window) -> np.ndarray:
         feed = {name: np.array([getattr(window, _INPUTS[name])], np.int64) for name in names}

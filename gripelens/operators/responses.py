@@ -51,7 +51,7 @@ def first_per_order(responses: DataFrame, of_site: Mapping[str, str], name: str)
     """Per ord_order_id, the least of the values that ``of_site`` gives the order's sites."""
     # The least of numbers is found by hashing, whereas the least of texts would need a sort.
     values = sorted(set(of_site.values()))
-    rank = lookup({site: values.index(own) for site, own in of_site.items()}, "site", "int")
+    rank = lookup({site: values.index(value) for site, value in of_site.items()}, "site", "int")
     return (
         responses.where(F.col("site").isin(list(of_site)) & F.col("order_id").isNotNull())
         .groupBy(F.col("order_id").alias("ord_order_id"))

@@ -20,23 +20,26 @@ from gripelens.sources.warehouse import Warehouse
 def extraction_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per route and day, the responses that each filter of the extraction leaves."""
     warehouse = Warehouse(spark, data_dir)
-    flags = warehouse.read("survey_responses").select(
-        F.coalesce(responses.route_of_site(warehouse.site_routes()), F.lit("none")).alias("route"),
+    route = F.coalesce(responses.route_of_site(warehouse.site_routes()), F.lit("none"))
+    # Only a detractor's order matters, so all other rows collapse before the join.
+    flags = warehouse.read("survey_responses").groupBy(
+        route.alias("route"),
         periods.response_day("end_date"),
-        "order_id",
+        F.expr(f"IF({BUYER_DETRACTOR}, order_id, NULL) AS order_id"),
         F.expr(f"{BUYER} AS is_buyer"),
         F.expr(f"{BUYER_DETRACTOR} AS is_detractor"),
         F.expr("comments IS NOT NULL AS has_comment"),
     )
     return (
-        responses.with_publish_flag(flags, warehouse.read("reason_predictions"))
+        responses.with_publish_flag(flags.count(), warehouse.read("reason_predictions"))
+        .withColumn("waits", F.expr("is_detractor AND NOT is_published"))
         .groupBy("route", "response_day")
         .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("count_if(is_buyer) AS n_buyer"),
-            F.expr("count_if(is_detractor) AS n_detractor"),
-            F.expr("count_if(is_detractor AND NOT is_published) AS n_unpublished"),
-            F.expr("count_if(is_detractor AND NOT is_published AND has_comment) AS n_pending"),
+            F.expr("sum(count) AS n_rows"),
+            F.expr("sum(IF(is_buyer, count, 0)) AS n_buyer"),
+            F.expr("sum(IF(is_detractor, count, 0)) AS n_detractor"),
+            F.expr("sum(IF(waits, count, 0)) AS n_unpublished"),
+            F.expr("sum(IF(waits AND has_comment, count, 0)) AS n_pending"),
         )
     )
 
@@ -99,20 +102,27 @@ def missed_late_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     timed = warehouse.read("survey_responses").dropna(subset=["end_date", "loaded_at"])
     wait = f"make_dt_interval({EXTRACTION_LAG.days}, {DAILY_RUN_AT.hour}, {DAILY_RUN_AT.minute})"
     due = f"CAST(CAST(end_date AS date) AS timestamp_ntz) + {wait}"
-    comments = responses.detractor_comments(timed, warehouse.site_routes()).select(
-        "site",
-        periods.response_month("end_date"),
-        "order_id",
-        F.expr(f"IF(loaded_at > {due}, (loaded_at - ({due})) div INTERVAL 1 HOUR, NULL) AS hours"),
+    hours = F.expr(f"IF(loaded_at > {due}, (loaded_at - ({due})) div INTERVAL 1 HOUR, NULL)")
+    # Only a late comment's order matters, so all other rows collapse before the join.
+    comments = (
+        responses.detractor_comments(timed, warehouse.site_routes())
+        .withColumn("hours", hours)
+        .groupBy(
+            "site",
+            periods.response_month("end_date"),
+            F.expr("hours IS NOT NULL AS is_late"),
+            F.expr("IF(hours IS NOT NULL, order_id, NULL) AS order_id"),
+        )
+        .agg(F.count("*").alias("n"), F.max("hours").alias("hours"))
     )
     return (
         responses.with_publish_flag(comments, warehouse.read("reason_predictions"))
         .groupBy("site", "response_month")
         .agg(
-            F.expr("count(*) AS n_comments"),
-            F.expr("count(hours) AS n_late"),
-            F.expr("count(hours) FILTER (WHERE NOT is_published) AS n_lost"),
-            F.expr("count(hours) / count(*) AS late_share"),
+            F.expr("sum(n) AS n_comments"),
+            F.expr("sum(IF(is_late, n, 0)) AS n_late"),
+            F.expr("sum(IF(is_late AND NOT is_published, n, 0)) AS n_lost"),
+            F.expr("sum(IF(is_late, n, 0)) / sum(n) AS late_share"),
             F.expr("max(hours) AS max_hours_late"),
         )
     )
@@ -130,7 +140,11 @@ def reconcile_published(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = evidence.where("detractor").dropna().distinct()
     texts = texts.withColumnRenamed("detractor", "has_text")
     published = warehouse.read("reason_predictions")
-    published = join_lookup(published, texts, ["ord_order_id", "comment"], "left")
+    per_order = (
+        join_lookup(published, texts, ["ord_order_id", "comment"], "left")
+        .groupBy("ord_order_id", periods.response_month("response_end_dt"), "has_text")
+        .count()
+    )
     status = """CASE
         WHEN ord_order_id IS NULL THEN 'no_order_id'
         WHEN has_detractor IS NULL THEN 'no_response'
@@ -139,9 +153,9 @@ def reconcile_published(spark: SparkSession, data_dir: str) -> DataFrame:
         ELSE 'matched'
     END AS status"""
     return (
-        join_lookup(published, orders, ["ord_order_id"], "left")
-        .groupBy(periods.response_month("response_end_dt"), F.expr(status))
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("ord_order_id").alias("n_orders"))
+        join_lookup(per_order, orders, ["ord_order_id"], "left")
+        .groupBy("response_month", F.expr(status))
+        .agg(F.sum("count").alias("n_rows"), F.count_distinct("ord_order_id").alias("n_orders"))
     )
 
 

@@ -29,7 +29,9 @@ from gripelens.streaming.running import Pace, first_arrivals, for_each_batch, ru
 def extract_pending(workspace: Workspace, pace: Pace = Pace()) -> DataFrame:
     """Append each new, unpublished detractor comment to the table pending/<route>."""
     arriving = _arriving_comments(workspace, pace)
-    tables = {own.name: workspace.table(f"pending/{own.name}", arriving.schema) for own in ROUTES}
+    tables = {
+        route.name: workspace.table(f"pending/{route.name}", arriving.schema) for route in ROUTES
+    }
 
     def append(batch: DataFrame, load_id: str) -> None:
         pending = pin(recent_unpublished(batch, workspace.published().read()))
@@ -66,7 +68,7 @@ def score_and_publish(
         "route", "order_id", "cust_id", "nota_nps", "comments", "end_date"
     )
     for_each_batch(first_arrivals(arriving), publish, workspace, name, pace)
-    return published.read_loads(own for own in published.version().loads if own.startswith(name))
+    return published.read_loads(load for load in published.version().loads if load.startswith(name))
 
 
 def join_affect(workspace: Workspace, pace: Pace = Pace()) -> DataFrame:

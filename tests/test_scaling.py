@@ -94,6 +94,11 @@ def test_a_large_class_is_split_exactly_without_a_shuffle(spark, plan_of):
     assert_same_rows(split.test.where("label = 'b'").drop("split"), first_drawn)
 
 
+def test_a_split_refuses_ids_that_it_cannot_tell_apart(spark):
+    with pytest.raises(ValueError, match="must not repeat"):
+        split_dataset(spark.range(10).selectExpr("1L AS example_id", "'a' AS label"))
+
+
 def test_a_pinned_result_is_not_broadcast_on_an_estimate(spark, plan_of):
     exploded = pin(spark.range(1).selectExpr("explode(sequence(0L, 1000L)) AS id"))
     assert "Broadcast" not in plan_of(spark.range(10**9).join(exploded, "id"))
