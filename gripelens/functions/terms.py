@@ -48,13 +48,19 @@ def batch_vectors(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The entries of a batch's unit TF-IDF vectors as (text, term index, value), in that order."""
     owner, terms = batch_terms(normal_texts)
-    terms = terms.dictionary_encode()
-    # The vocabulary may be far larger than the batch, so it is the side that is looked up.
-    in_batch = pc.index_in(vocabulary, terms.dictionary)
-    index = np.full(len(terms.dictionary), -1)
-    index[in_batch.drop_null().to_numpy()] = pc.indices_nonzero(in_batch.is_valid()).to_numpy()
-    found = index[terms.indices.to_numpy()]
+    found = _index_in(terms, vocabulary)
     cells, counts = np.unique((owner * len(idf) + found)[found >= 0], return_counts=True)
     text, term = np.divmod(cells, max(len(idf), 1))
     value = counts * idf[term]
     return text, term, value / np.sqrt(np.bincount(text, value * value))[text]
+
+
+def _index_in(terms: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    """The index of each term, or -1. The hash table is built from the smaller side."""
+    if len(vocabulary) <= len(terms):
+        return pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()
+    encoded = terms.dictionary_encode()
+    in_batch = pc.index_in(vocabulary, encoded.dictionary)
+    index = np.full(len(encoded.dictionary), -1)
+    index[in_batch.drop_null().to_numpy()] = pc.indices_nonzero(in_batch.is_valid()).to_numpy()
+    return index[encoded.indices.to_numpy()]

@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 from gripelens.functions.periods import days_between
 from gripelens.sources import schemas
 from gripelens.sources.folders import Folder
-from gripelens.sources.frames import is_small_scan, small_frame
+from gripelens.sources.frames import small_frame
 
+_FEW_TASKS = 8
 _STORED = StructType(
     [*schemas.RESPONSES, *schemas.columns(response_day=schemas.DATE, load_id=schemas.STRING)]
 )
@@ -33,9 +34,9 @@ class DayStore:
         rows = responses.select(*schemas.RESPONSES.names).withColumns(
             {"response_day": F.to_date("end_date"), "load_id": F.lit(load_id)}
         )
-        if is_small_scan(responses):
-            # Here the time goes into creating files, which one task would do one by one.
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, "response_day")
+        if responses.rdd.getNumPartitions() < _FEW_TASKS:
+            # A tiny load spends its time creating files, which one task would do one by one.
+            rows = rows.repartition(_FEW_TASKS, "response_day")
         else:
             # A quiet day becomes one file, and a busy day is split over many tasks.
             rows = rows.hint("rebalance", "response_day")

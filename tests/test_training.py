@@ -11,6 +11,7 @@ from gripelens.errors import EmptyDatasetError
 from gripelens.functions.reasons import EXCHANGES, LATE_DELIVERY
 from gripelens.jobs import etl, scoring
 from gripelens.jobs.training import train_on_split, train_reason_model
+from gripelens.operators.classifier import Classifier
 from gripelens.operators.corpus import held_out_places
 from gripelens.plans import features_sql, publishing, publishing_sql, shared_sql, training
 from gripelens.plans.inputs import RUN_TIME, prepared_split
@@ -81,6 +82,18 @@ def test_the_job_can_limit_its_vocabulary(spark, tiny_dir, tmp_path):
     assert_same_rows(workspace.metrics("es").read(), metrics)
 
 
+def test_a_reloaded_model_gives_the_same_margins(spark, tiny_dir, tmp_path):
+    workspace = Workspace(spark, tiny_dir, tmp_path)
+    split = prepared_split(workspace.inputs, SPANISH)
+    trained = train_on_split(split, SPANISH)
+    workspace.models().save(trained)
+    before, after = (
+        sorted(Classifier(model).margins(split.test).collect())
+        for model in (trained, workspace.models().load("es"))
+    )
+    assert before == after
+
+
 def test_held_out_texts_never_influence_the_model(spark, tiny_dir):
     split = prepared_split(Warehouse(spark, tiny_dir), SPANISH)
     hidden = split.rows.selectExpr(
