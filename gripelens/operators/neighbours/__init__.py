@@ -1,12 +1,13 @@
 """Nearest neighbours within a class, without ever producing the pairs of a class as rows.
 
-Copies of a vector are searched once. Spark then groups the distinct vectors into tiles of bounded
-size, each tile yields the few nearest members of its queries, and those candidates are merged.
+Copies of a vector are searched once. The distinct vectors of a class are divided into pages, and
+each is first compared with its own page. That finds near neighbours, and with them a radius. An
+exact search goes on to visit only the pages that can still hold something within that radius.
+Inside a page, bounds rule out most members before their distance is computed. Classes of all sizes
+take these steps.
 
-A small class is the member set of its tiles, which is exact. A large class is first sorted so that
-similar vectors land on one page. That finds near neighbours, and with them a radius for each
-vector. An exact search goes on to visit only the pages that can still hold something within that
-radius. ``search`` has these steps; ``sparse`` and ``dense`` say how to sort and what to skip.
+``search`` has the steps, ``sparse`` and ``dense`` say how to page and what to skip, ``tiles`` cuts
+the work into tasks, and ``distances`` does the work of one.
 
 What is broadcast here has a few rows per label, and the labels have been counted.
 """

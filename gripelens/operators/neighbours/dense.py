@@ -1,50 +1,121 @@
 """Neighbours of dense vectors, such as embeddings."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gripelens.functions.literals import lookup
 from gripelens.operators.neighbours import tiles
-from gripelens.operators.neighbours.search import SLACK, NeighbourSearch, content, radii
-from gripelens.operators.relational import join_lookup, numbered
+from gripelens.operators.neighbours.distances import SLACK, as_matrix, dense_distances
+from gripelens.operators.neighbours.search import AT_HOME, NeighbourSearch, content
+from gripelens.sources.frames import MAX_SMALL_ROWS, collect_small
 from gripelens.sources.scratch import pin
 
+# The centroids are broadcast. Beyond these numbers the cells grow instead, and are cut into tiles.
+_MAX_CELLS = 2**15
+_MAX_CELLS_PER_LABEL = 2**9
+_SAMPLE_PER_CELL = 32
+_K_MEANS_STEPS = 8
+
 
 @dataclass(frozen=True)
 class DenseSearch(NeighbourSearch):
     """The true neighbours of equally long arrays.
 
-    A large class is paged by the distance to one pivot. By the triangle inequality, two vectors
-    are at least as far apart as these distances are. In many dimensions that rules out few pages,
-    so the pages are large, which moves the fewest vectors.
+    The pages are the cells of a k-means clustering of each class. A query visits another cell only
+    if its radius reaches both the ball around that cell and the plane halfway to its centroid. This
+    skips most cells of clustered data, and few where vectors lie evenly in many dimensions.
     """
 
-    measure = tiles.dense_distances
+    measure = dense_distances
 
-    small_class: int = 2**15
-    page_size: int = 2**14
+    page_size: int = 2**13
 
     def _as_arrays(self, vectors: DataFrame) -> DataFrame:
         return vectors.selectExpr("example_id", "label", "vector AS values", content("vector"))
 
-    def _search_large(self, distinct: DataFrame, sizes: Mapping) -> DataFrame:
-        pivots = distinct.groupBy("label").agg(F.min_by("values", "example_id").alias("pivot"))
-        squares = "zip_with(values, pivot, (a, b) -> (a - b) * (a - b))"
-        measured = distinct.join(F.broadcast(pivots), "label").selectExpr(
-            "label", "example_id", f"sqrt(aggregate({squares}, 0D, (a, b) -> a + b)) AS ring"
-        )
-        paged = self._paged(*numbered(measured, ["ring", "example_id"], "label"))
-        near = pin(self._compare_pages(paged, distinct))
-        pages = paged.groupBy("label", "page").agg(
-            F.min("ring").alias("inner_ring"), F.max("ring").alias("outer_ring")
-        )
-        queries = paged.join(radii(near, distinct), "example_id")
-        reach = f"(sqrt(radius) + {SLACK} * (ring + outer_ring))"
-        visits = (
-            join_lookup(queries.withColumnRenamed("page", "own_page"), pages, ["label"], "inner")
-            .where("page != own_page")
-            .where(f"ring BETWEEN inner_ring - {reach} AND outer_ring + {reach}")
-        )
-        return near.unionByName(self._compare_visits(visits, paged, distinct))
+    def _candidates(self, distinct: DataFrame, sizes: Mapping) -> DataFrame:
+        centroids = distinct.sparkSession.sparkContext.broadcast(self._centroids(distinct, sizes))
+
+        def into_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for label, rows in _by_label(batches):
+                away = _distances(as_matrix(rows["values"]), centroids.value[label])
+                placed = rows.append_column("page", pa.array(away.argmin(axis=1)))
+                yield placed.append_column("offset", pa.array(away.min(axis=1)))
+
+        schema = distinct.selectExpr("*", "bigint(NULL) AS page", "double(NULL) AS offset").schema
+        paged = pin(distinct.mapInArrow(into_cells, schema))
+        at_home = paged.selectExpr("*", *AT_HOME)
+        near = self._compare(tiles.with_parts(at_home, 2 * self.page_size, self.queries_per_tile))
+        if all(len(own) == 1 for own in centroids.value.values()):
+            return near
+
+        near = pin(near)
+        extents = {label: np.zeros(len(own)) for label, own in centroids.value.items()}
+        farthest = paged.groupBy("label", "page").max("offset")
+        for label, page, extent in collect_small(farthest, "cells", _MAX_CELLS + MAX_SMALL_ROWS):
+            extents[label][page] = extent
+
+        def to_other_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for label, rows in _by_label(batches):
+                row, cell = _cells_in_reach(rows, centroids.value[label], extents[label])
+                visits = rows.select(["label", "example_id", "radius"]).take(row)
+                yield visits.append_column("page", pa.array(cell))
+
+        queries = paged.join(self._radii(near, paged), "example_id")
+        schema = queries.select("label", "example_id", "radius", "page").schema
+        return near.union(self._compare_visits(queries.mapInArrow(to_other_cells, schema), paged))
+
+    def _centroids(self, distinct: DataFrame, sizes: Mapping) -> dict[object, np.ndarray]:
+        """Each label's centroids, fitted to a sample of about ``_SAMPLE_PER_CELL`` vectors each."""
+        most = min(_MAX_CELLS_PER_LABEL, _MAX_CELLS // max(len(sizes), 1) + 1)
+        n_cells = {label: min(math.ceil(n / self.page_size), most) for label, n in sizes.items()}
+        one_in = {it: n // (_SAMPLE_PER_CELL * n_cells[it]) + 1 for it, n in sizes.items()}
+
+        def k_means(sample: pa.Table) -> pa.Table:
+            points = as_matrix(sample.sort_by("content")["values"])
+            means = points[: n_cells[sample["label"][0].as_py()]].copy()
+            for _ in range(_K_MEANS_STEPS):
+                cell_of = _distances(points, means).argmin(axis=1)
+                for cell in np.unique(cell_of):
+                    means[cell] = points[cell_of == cell].mean(axis=0)
+            return pa.table({"label": sample["label"][: len(means)], "values": list(means)})
+
+        is_drawn = F.pmod(F.xxhash64("example_id"), lookup(one_in, "label", "bigint")) == 0
+        sample = distinct.where(is_drawn).select("label", "values", "content")
+        found = sample.groupBy("label").applyInArrow(k_means, sample.drop("content").schema)
+        rows = found.toArrow().combine_chunks().to_batches()
+        fitted = {label: as_matrix(own["values"]) for label, own in _by_label(rows)}
+        return {label: fitted.get(label, np.zeros((1, 1))) for label in sizes}
+
+
+def _cells_in_reach(
+    queries: pa.RecordBatch, centroids: np.ndarray, extents: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's row with every other cell that may hold something within its radius."""
+    rows, home = np.arange(len(queries)), queries["page"].to_numpy()
+    away = _distances(as_matrix(queries["values"]), centroids)
+    reach = np.sqrt(queries["radius"].to_numpy())[:, None] + SLACK * away
+    apart = _distances(centroids, centroids)[home] + SLACK
+    beyond_plane = away**2 - away[rows, home, None] ** 2 > 2 * apart * reach + SLACK * away**2
+    is_wanted = (away - extents <= reach) & ~beyond_plane
+    is_wanted[rows, home] = False
+    return np.nonzero(is_wanted)
+
+
+def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """From differences, since a matrix product would lose the digits of vectors far from zero."""
+    return np.column_stack([np.linalg.norm(points - centroid, axis=1) for centroid in centroids])
+
+
+def _by_label(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[object, pa.RecordBatch]]:
+    for batch in batches:
+        labels = batch["label"].dictionary_encode()
+        codes = labels.indices.to_numpy()
+        groups = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
+        yield from zip(labels.dictionary.to_pylist(), map(batch.take, groups))

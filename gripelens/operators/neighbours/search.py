@@ -5,29 +5,28 @@ returns (example_id, label, nearest), where nearest is an ascending array of (sq
 neighbour_id). On the way, candidates are rows of (content, nearest).
 """
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import ClassVar
 
+import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gripelens.functions.literals import lookup
+from gripelens.operators.corpus import class_sizes
 from gripelens.operators.neighbours import tiles
+from gripelens.operators.neighbours.distances import Measure
 from gripelens.operators.relational import join_lookup, top_per_group
 from gripelens.session import shuffle_width
-from gripelens.sources.frames import collect_small
-from gripelens.sources.scratch import pin, pin_measured
+from gripelens.sources.scratch import pin
 
 N_NEIGHBOURS = 5
 
-# Bounds are loosened by this much, so that rounding never hides a tie.
-SLACK = 1e-8
+# The seat of a vector on its own page.
+AT_HOME = ("true AS is_member", "asks AS is_query", "double('inf') AS radius")
 
-_MAX_TILE_VALUES = 4_000_000
-_N_VALUES = "nvl(sum(size(values)), 0)"
 _CANDIDATES = "content binary, nearest array<struct<sq_distance: double, neighbour_id: bigint>>"
 
 
@@ -35,16 +34,16 @@ _CANDIDATES = "content binary, nearest array<struct<sq_distance: double, neighbo
 class NeighbourSearch(ABC):
     """Finds each vector's ``k`` nearest other vectors of the same label.
 
-    The other fields shape the work, and never an exact result. ``small_class`` is the size up to
-    which taking a class whole is cheaper than indexing it.
+    The sizes shape the work, and never an exact result. A ``distance_count`` is told how many
+    distances the tiles compute.
     """
 
-    measure: ClassVar[tiles.Measure]
+    measure: ClassVar[Measure]
 
-    small_class: int
     k: int = N_NEIGHBOURS
     page_size: int = 512
     queries_per_tile: int = 3072
+    distance_count: Accumulator | None = None
 
     def __post_init__(self):
         if self.page_size <= self.k:
@@ -64,21 +63,8 @@ class NeighbourSearch(ABC):
             asked = asking.selectExpr("content", "true AS is_wanted").distinct()
             distinct = distinct.join(asked, "content", "left")
             asks += " AND is_wanted IS NOT NULL"
-        distinct, total = pin_measured(
-            distinct.selectExpr(*rows.columns, f"{asks} AS asks"), n_values=_N_VALUES
-        )
-
-        large = {}
-        if not self._is_small(max(sizes.values(), default=0), total["n_values"]):
-            counted = distinct.groupBy("label").agg(F.count("*"), F.expr(_N_VALUES))
-            classes = collect_small(counted, "labels")
-            sizes = {label: n for label, n, _ in classes}
-            large = {label: n for label, n, n_values in classes if not self._is_small(n, n_values)}
-        is_large = F.col("label").isin(list(large))
-        candidates = self._search_small(distinct.where(~is_large), sizes)
-        if large:
-            candidates = candidates.unionByName(self._search_large(distinct.where(is_large), large))
-
+        distinct = pin(distinct.selectExpr(*rows.columns, f"{asks} AS asks"))
+        candidates = self._candidates(distinct, class_sizes(distinct))
         others = "filter(nearest, found -> found.neighbour_id != example_id)"
         return join_lookup(asking, self._closest(candidates), ["content"], "left").selectExpr(
             "example_id", "label", f"slice({others}, 1, {self.k}) AS nearest"
@@ -89,69 +75,35 @@ class NeighbourSearch(ABC):
         """example_id, label, the array columns that ``measure`` reads, and their ``content``."""
 
     @abstractmethod
-    def _search_large(self, distinct: DataFrame, sizes: Mapping) -> DataFrame:
-        """The candidates of the classes that are too large for a tile."""
-
-    def _is_small(self, n_vectors: int, n_values: int) -> bool:
-        return n_vectors <= self.small_class and n_values <= _MAX_TILE_VALUES
-
-    def _search_small(self, distinct: DataFrame, sizes: Mapping) -> DataFrame:
-        """Use tiles that hold all of a class and divide its queries among them."""
-        parts = {label: math.ceil(size / self.queries_per_tile) for label, size in sizes.items()}
-        return self._compare(
-            distinct.withColumn("n_parts", lookup(parts, "label", "int"))
-            .selectExpr("*", "0 AS page", "explode(sequence(0, n_parts - 1)) AS part")
-            .selectExpr(
-                "*",
-                "true AS is_member",
-                "asks AND pmod(xxhash64(example_id), n_parts) = part AS is_query",
-            )
-        )
-
-    def _paged(self, ordered: DataFrame, sizes: Mapping) -> DataFrame:
-        """Cut each run of ``sizes[label]`` positions into pages. The last page takes the rest."""
-        return ordered.withColumn("n", lookup(sizes, "label", "bigint")).selectExpr(
-            "* EXCEPT (n, position)",
-            f"""position - position % n + least(
-                position % n div {self.page_size}, greatest(n div {self.page_size} - 1, 0)
-            ) AS page""",
-        )
-
-    def _compare_pages(self, paged: DataFrame, distinct: DataFrame) -> DataFrame:
-        """Compare the vectors of each page with each other."""
-        seats = paged.select("example_id", "page").join(distinct, "example_id")
-        return self._compare(
-            seats.selectExpr("*", "0 AS part", "true AS is_member", "asks AS is_query")
-        )
-
-    def _compare_visits(
-        self, visits: DataFrame, paged: DataFrame, distinct: DataFrame
-    ) -> DataFrame:
-        """Compare visitors with the vectors of a page. A much visited page makes several tiles."""
-        page = ["label", "page"]
-        visits = pin(visits.select(*page, "example_id").distinct())
-        parts = visits.groupBy(*page).agg(
-            F.ceil(F.count("*") / self.queries_per_tile).alias("n_parts")
-        )
-        queries = join_lookup(visits, parts, page, "inner").selectExpr(
-            "example_id", "page", "pmod(xxhash64(example_id), n_parts) AS part", "true AS is_query"
-        )
-        members = paged.join(parts, page).selectExpr(
-            "example_id", "page", "explode(sequence(0, n_parts - 1)) AS part", "false AS is_query"
-        )
-        seats = (
-            queries.unionByName(members)
-            .groupBy("example_id", "page", "part")
-            .agg(F.expr("bool_or(is_query) AS is_query"), F.expr("bool_or(!is_query) AS is_member"))
-        )
-        return self._compare(seats.join(distinct, "example_id"))
+    def _candidates(self, distinct: DataFrame, sizes: Mapping) -> DataFrame:
+        """The candidates of all vectors that ``asks``, given the size of each label."""
 
     def _compare(self, seats: DataFrame) -> DataFrame:
         """The candidates of all tiles. A query's own vector is among them, hence k + 1."""
-        n_nearest, measure = self.k + 1, type(self).measure
-        return tiles.by_tile(seats).applyInArrow(
-            lambda tile: tiles.nearest_members(tile, n_nearest, measure), _CANDIDATES
-        )
+        n_nearest, measure, count = self.k + 1, type(self).measure, self.distance_count
+
+        def nearest(tile: pa.Table) -> pa.Table:
+            found, n_distances = tiles.nearest_members(tile, n_nearest, measure)
+            if count:
+                count.add(n_distances)
+            return found
+
+        return tiles.by_tile(seats).applyInArrow(nearest, _CANDIDATES)
+
+    def _radii(self, near: DataFrame, paged: DataFrame) -> DataFrame:
+        """Each query's example_id, and a squared distance that no true neighbour exceeds."""
+        radius = f"coalesce(get(nearest, {self.k}).sq_distance, double('inf')) AS radius"
+        return paged.where("asks").join(near, "content").selectExpr("example_id", radius)
+
+    def _compare_visits(self, visits: DataFrame, paged: DataFrame) -> DataFrame:
+        """Compare visitors, rows of (label, page, example_id, radius), with the page's vectors."""
+        seat = ["label", "page", "example_id"]
+        queries = visits.groupBy(*seat).agg(F.min("radius").alias("radius"))
+        queries = pin(queries).selectExpr("*", "false AS is_member", "true AS is_query")
+        seats = queries.union(paged.selectExpr(*seat, "0D", "true", "false"))
+        # A tile may take as many visitors as members, so that a page is not copied for few of them.
+        seats = tiles.with_parts(seats, 2 * self.page_size, self.page_size)
+        return self._compare(seats.join(paged.drop("label", "page"), "example_id"))
 
     def _closest(self, candidates: DataFrame) -> DataFrame:
         """Merge the candidate lists of each query into one."""
@@ -176,12 +128,6 @@ def content(columns: str) -> str:
     return f"unhex({digits}) AS content"
 
 
-def radii(near: DataFrame, distinct: DataFrame) -> DataFrame:
-    """For each query's example_id, a squared distance that its true neighbours cannot exceed."""
-    queries = distinct.where("asks").join(near, "content")
-    return queries.selectExpr("example_id", "array_max(nearest.sq_distance) AS radius")
-
-
 def neighbour_pairs(neighbours: DataFrame) -> DataFrame:
     """A search result as rows of (example_id, position, label, neighbour_id, sq_distance)."""
     return neighbours.selectExpr("*", "posexplode(nearest) AS (place, found)").selectExpr(

@@ -9,24 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from gripelens.functions.literals import lookup
-from gripelens.operators.neighbours import tiles
-from gripelens.operators.neighbours.search import SLACK, NeighbourSearch, content, radii
+from gripelens.operators.neighbours.distances import SLACK, sparse_distances
+from gripelens.operators.neighbours.search import AT_HOME, NeighbourSearch, content
 from gripelens.operators.relational import join_lookup, numbered, top_per_group
 from gripelens.sources.frames import union_all
 from gripelens.sources.scratch import pin
 
 
 @dataclass(frozen=True)
-class ApproximateSearch(NeighbourSearch):
-    """Near neighbours with their true distances, in time n log n.
-
-    A large class is sorted by min-hashes of its terms and compared within pages (an LSH forest).
-    The more pages it has, the less one order finds, so the more orders it is sorted in.
-    """
-
-    measure = tiles.sparse_distances
-
-    small_class: int = 25_000
+class _SparseSearch(NeighbourSearch):
+    measure = sparse_distances
 
     def _as_arrays(self, vectors: DataFrame) -> DataFrame:
         terms = "map_keys(vector)"
@@ -38,31 +30,15 @@ class ApproximateSearch(NeighbourSearch):
         )
         return arrays.selectExpr("*", content("terms, values"))
 
-    def _search_large(self, distinct: DataFrame, sizes: Mapping) -> DataFrame:
-        orders = {
-            label: 2 + 2 * math.ceil(math.log2(max(size / self.page_size, 2)))
-            for label, size in sizes.items()
-        }
-        hashes = min_hashes(F.col("order_no"))
-        keyed = (
-            distinct.withColumn("n_orders", lookup(orders, "label", "int"))
-            .selectExpr("*", "explode(sequence(0, n_orders - 1)) AS order_no")
-            .withColumns(hashes)
-            .select("label", "example_id", "order_no", *hashes)
-        )
-        ordered = numbered(pin(keyed), ["order_no", *hashes, "example_id"], "label")
-        on_pages = self._compare_pages(self._paged(ordered.rows, sizes), distinct)
-        certain = F.expr("filter(nearest, found -> found.sq_distance < 2)")
-        return on_pages.unionByName(self._strangers(distinct).withColumn("nearest", certain))
-
-    def _strangers(self, distinct: DataFrame) -> DataFrame:
+    def _strangers(self, distinct: DataFrame, among: str = "true") -> DataFrame:
         """The only candidates that need not share a term: a class's first zero and unit vectors.
 
-        Their distance is given as if nothing were shared, which is certain when it is below 2.
+        Their distance is given as if nothing were shared. Where that is too much, and matters, the
+        pair is found with its true distance as well.
         """
         lengths = distinct.withColumn("length", F.expr("sign(size(terms))"))
         first = (
-            top_per_group(lengths, ["label", "length"], ["example_id"], self.k + 1)
+            top_per_group(lengths.where(among), ["label", "length"], ["example_id"], self.k + 1)
             .groupBy("label")
             .agg(F.expr("collect_list(struct(length, example_id)) AS first"))
         )
@@ -75,47 +51,81 @@ class ApproximateSearch(NeighbourSearch):
 
 
 @dataclass(frozen=True)
-class ExactSearch(ApproximateSearch):
-    """The true neighbours: the near ones, and whatever an inverted index has within their radius.
+class ApproximateSearch(_SparseSearch):
+    """Near neighbours with their true distances, in time n log n.
+
+    Every class is sorted by min-hashes of its terms and compared within pages (an LSH forest).
+    The more pages it has, the less one order finds, so the more orders it is sorted in.
+    """
+
+    def _candidates(self, distinct: DataFrame, sizes: Mapping) -> DataFrame:
+        pages = {label: max(size // self.page_size, 1) for label, size in sizes.items()}
+        # A single page holds the same vectors in every order.
+        orders = {it: 2 + 2 * math.ceil(math.log2(n)) if n > 1 else 1 for it, n in pages.items()}
+        hashes = _min_hashes(F.col("order_no"))
+        keyed = (
+            distinct.withColumn("n_orders", lookup(orders, "label", "int"))
+            .selectExpr("*", "explode(sequence(0, n_orders - 1)) AS order_no")
+            .withColumns(hashes)
+            .select("label", "example_id", "order_no", *hashes)
+        )
+        ordered = numbered(pin(keyed), ["order_no", *hashes, "example_id"], "label").rows
+        counts = {"n": lookup(sizes, "label", "long"), "n_pages": lookup(pages, "label", "long")}
+        page = "order_no * n_pages + position % n * n_pages div n AS page"
+        seats = ordered.withColumns(counts).selectExpr("example_id", page, "0 AS part")
+        on_pages = self._compare(seats.join(distinct, "example_id").selectExpr("*", *AT_HOME))
+        return on_pages.unionByName(self._strangers(distinct, among="length = 0"))
+
+
+@dataclass(frozen=True)
+class ExactSearch(_SparseSearch):
+    """The true neighbours, from inverted indexes at two levels: of the pages, and inside each.
 
     Order a vector's terms from rare to common, and call its length from a term onward its reach
     there. Two vectors whose rarest shared term is t have a dot product of at most the product of
-    their reaches at t. With each term's postings paged by falling reach, a query skips most pages
-    of the common terms.
+    their reaches at t. A query visits a page only if some term there has enough reach for its
+    radius.
     """
 
-    small_class: int = 100_000
-
-    def _search_large(self, distinct: DataFrame, sizes: Mapping) -> DataFrame:
-        near = pin(self._closest(super()._search_large(distinct, sizes)))
-        postings = self._postings(distinct)
-        pages = postings.groupBy("label", "term", "page").agg(F.max("reach").alias("page_reach"))
+    page_size: int = 2**15
+
+    def _candidates(self, distinct: DataFrame, sizes: Mapping) -> DataFrame:
+        pages = {label: math.ceil(size / self.page_size) for label, size in sizes.items()}
+        parts = {it: math.ceil(sizes[it] / pages[it] / self.queries_per_tile) for it in sizes}
+        n_pages, n_parts = lookup(pages, "label", "bigint"), lookup(parts, "label", "int")
+        paged = distinct.withColumn("page", F.pmod(F.xxhash64("content"), n_pages))
+        is_own_part = F.pmod(F.xxhash64("example_id"), n_parts) == F.col("part")
+        near = self._compare(
+            paged.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+            .withColumn("asks", F.col("asks") & is_own_part)
+            .selectExpr("*", *AT_HOME)
+        )
+        if max(pages.values(), default=1) == 1:
+            return near
+        near, paged = pin(near), paged.where(n_pages > 1)
+        postings = pin(self._postings(paged))
+        reaches = postings.groupBy("label", "term", "page").agg(F.max("reach").alias("page_reach"))
         least_product = f"1 - radius / 2 - {SLACK}"
-        probes = postings.drop("page").join(radii(near, distinct), "example_id")
-        visits = join_lookup(
-            probes.where(f"reach >= {least_product}"), pages, ["label", "term"], "inner"
-        ).where(f"reach * page_reach >= {least_product}")
-        sharing = self._compare_visits(visits, postings, distinct)
-        return union_all([near, sharing, self._strangers(distinct)])
-
-    def _postings(self, distinct: DataFrame) -> DataFrame:
-        """Rows of (label, term, example_id, reach, page) for the terms that vectors share."""
-        entries = distinct.selectExpr(
-            "label", "example_id", "inline(arrays_zip(terms, values)) AS (term, value)"
+        probes = postings.join(self._radii(near, paged), "example_id")
+        probes = probes.where(f"reach >= {least_product}").withColumnRenamed("page", "own_page")
+        visits = join_lookup(probes, reaches, ["label", "term"], "inner").where(
+            f"page != own_page AND reach * page_reach >= {least_product}"
+        )
+        return union_all([near, self._compare_visits(visits, paged), self._strangers(paged)])
+
+    def _postings(self, paged: DataFrame) -> DataFrame:
+        """Rows of (label, term, example_id, page, reach) for the terms that vectors share."""
+        entries = paged.selectExpr(
+            "label", "example_id", "page", "inline(arrays_zip(terms, values)) AS (term, value)"
         )
         shared = entries.groupBy("label", "term").agg(F.count("*").alias("df")).where("df > 1")
         onward = Window.partitionBy("example_id").orderBy(F.desc("df"), F.desc("term"))
-        postings = join_lookup(entries, shared, ["label", "term"], "inner").select(
-            "label",
-            "term",
-            "example_id",
-            F.sqrt(F.sum(F.expr("value * value")).over(onward)).alias("reach"),
-        )
-        ordered = numbered(pin(postings), ["term", F.desc("reach"), "example_id"], "label")
-        return ordered.rows.withColumn("page", F.expr(f"position div {self.page_size}"))
+        reach = F.sqrt(F.sum(F.expr("value * value")).over(onward)).alias("reach")
+        listed = join_lookup(entries, shared, ["label", "term"], "inner")
+        return listed.select("label", "term", "example_id", "page", reach)
 
 
-def min_hashes(seed: Column) -> dict[str, Column]:
+def _min_hashes(seed: Column) -> dict[str, Column]:
     """Sort keys over the array terms. The more terms two rows share, the more keys agree."""
 
     def lowest(depth: int) -> Column:

@@ -4,27 +4,15 @@ A tile is a bounded set of vectors that Spark has brought together. Some are que
 members, and each query leaves the task with its ``k`` nearest members only.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from gripelens.operators.neighbours.distances import Measure, places_in_runs
+from gripelens.operators.relational import join_lookup
 from gripelens.session import shuffle_width
 
-# Sparse distances are rounded to nine decimals, so that the order of a sum cannot decide a tie.
-_STEPS = 1e9
-_CELLS_AT_ONCE = 2**20
-# A term in more than one member in this many is multiplied densely rather than by its postings.
-_COMMON_TERM = 14
-_MAX_DENSE_CELLS = 2**24
-
-# Squared distances from the given rows of a tile to all of its members.
-Distances = Callable[[np.ndarray], np.ndarray]
-# Prepares them, given the tile, its members and how many neighbours are sought.
-Measure = Callable[[pa.Table, np.ndarray, int], Distances]
-
 
 def by_tile(rows: DataFrame) -> GroupedData:
     """Group rows by label, page and part, with a label's tiles dealt out to the tasks in turn.
@@ -37,110 +25,49 @@ def by_tile(rows: DataFrame) -> GroupedData:
     return dealt.groupBy("label", "page", "part", "task")
 
 
-def nearest_members(tile: pa.Table, k: int, measure: Measure) -> pa.Table:
-    """Per query, its content and its nearest (sq_distance, neighbour_id), in that order."""
-    tile = tile.sort_by("example_id")
-    members = np.flatnonzero(tile["is_member"].to_numpy())
-    queries = np.flatnonzero(tile["is_query"].to_numpy())
-    k = min(k, len(members))
-    nearest, distance = smallest(measure(tile, members, k), queries, len(members), k)
-    found = pa.StructArray.from_arrays(
-        [distance.ravel(), tile["example_id"].to_numpy()[members[nearest.ravel()]]],
-        ["sq_distance", "neighbour_id"],
-    )
-    offsets = np.arange(len(queries) + 1, dtype=np.int32) * k
-    lists = pa.ListArray.from_arrays(offsets, found)
-    return pa.table({"content": tile["content"].take(queries), "nearest": lists})
+def with_parts(seats: DataFrame, max_members: int, max_queries: int) -> DataFrame:
+    """Add part, which cuts a page that has too many members or queries into a grid of tiles.
 
-
-def smallest(
-    distances_from: Distances, queries: np.ndarray, n_members: int, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per query, its ``k`` nearest members and their distances. Ties go to the earlier member."""
-    nearest = np.empty((len(queries), k), np.int64)
-    distance = np.empty((len(queries), k))
-    step = max(1, _CELLS_AT_ONCE // n_members)
-    for start in range(0, len(queries), step):
-        part = slice(start, start + step)
-        distances = distances_from(queries[part])
-        rows = np.arange(len(distances))
-        for rank in range(k):
-            nearest[part, rank] = closest = distances.argmin(axis=1)
-            distance[part, rank] = distances[rows, closest]
-            distances[rows, closest] = np.inf
-    return nearest, distance
-
-
-def sparse_distances(tile: pa.Table, members: np.ndarray, k: int) -> Distances:
-    """Distances between vectors given as parallel lists of terms and values.
-
-    The common terms form a dense matrix, and their part of the dot products is a matrix product.
-    The rare terms add theirs through an inverted index of the members.
+    ``seats`` has label, page, example_id, is_member and is_query. It is read twice.
     """
-    terms = tile["terms"].combine_chunks()
-    encoded = terms.flatten().dictionary_encode()
-    offsets = terms.offsets.to_numpy()
-    owner = terms.value_parent_indices().to_numpy()
-    term = encoded.indices.to_numpy()
-    value = tile["values"].combine_chunks().flatten().to_numpy()
-    squares = np.bincount(owner, value * value, len(tile))
-
-    listed, member = _ranges(offsets[members], np.diff(offsets)[members])
-    frequency = np.bincount(term[listed], minlength=len(encoded.dictionary))
-    common = frequency > max(len(members) // _COMMON_TERM, 1)
-    common[np.flatnonzero(common)[_MAX_DENSE_CELLS // len(tile) :]] = False
-    # Two more columns bring the squared lengths of both vectors into the same matrix product.
-    dense = np.zeros((len(tile), common.sum() + 2))
-    entry = common[term]
-    dense[owner[entry], (np.cumsum(common) - 1)[term[entry]]] = value[entry]
-    dense[:, -2], dense[:, -1] = squares, 1
-    dense_members = -2 * _STEPS * dense[members].T
-    dense_members[-2], dense_members[-1] = _STEPS, _STEPS * squares[members]
-
-    by_term = np.argsort(term[listed], kind="stable")
-    posted_member, posted_value = member[by_term], -2 * _STEPS * value[listed[by_term]]
-    first_posting = np.cumsum(frequency) - frequency
-    n_postings = np.where(common, 0, frequency)
-
-    def distances_from(rows: np.ndarray) -> np.ndarray:
-        entries, row = _ranges(offsets[rows], offsets[rows + 1] - offsets[rows])
-        steps = dense[rows] @ dense_members
-        # Long texts meet many postings; they take turns so that memory stays bounded.
-        n_turns = n_postings[term[entries]].sum() // _CELLS_AT_ONCE + 1
-        for turn in range(n_turns):
-            some, their_row = entries[turn::n_turns], row[turn::n_turns]
-            posting, source = _ranges(first_posting[term[some]], n_postings[term[some]])
-            cell = (their_row * len(members))[source] + posted_member[posting]
-            np.add.at(steps.reshape(-1), cell, value[some][source] * posted_value[posting])
-        return np.divide(np.rint(np.abs(steps, out=steps), out=steps), _STEPS, out=steps)
-
-    return distances_from
-
-
-def dense_distances(tile: pa.Table, members: np.ndarray, k: int) -> Distances:
-    """Distances between equally long lists of values; exact wherever among the ``k`` least."""
-    points = tile["values"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    centred = points - np.median(points[members], axis=0)
-    # A matrix product is fast but loses digits. With slightly short lengths it is a lower bound.
-    squares = (1 - 1e-12) * np.einsum("ij,ij->i", centred, centred)
-    left = np.column_stack([-2 * centred, squares, np.ones(len(tile))])
-    right = np.column_stack([centred, np.ones(len(tile)), squares])[members].T
-
-    def distances_from(rows: np.ndarray) -> np.ndarray:
-        def exact(row: np.ndarray, member: np.ndarray) -> np.ndarray:
-            return ((points[rows[row]] - points[members[member]]) ** 2).sum(axis=-1)
-
-        distances = left[rows] @ right
-        likely = np.argpartition(distances, k - 1, axis=1)[:, :k]
-        radius = exact(np.arange(len(rows))[:, None], likely).max(axis=1, keepdims=True)
-        may_win = np.nonzero(distances <= radius)
-        distances[may_win] = exact(*may_win)
-        return distances
+    page = ["label", "page"]
+    grids = seats.groupBy(*page).agg(
+        F.ceil(F.count_if("is_member") / max_members).alias("n_rows"),
+        F.ceil(F.count_if("is_query") / max_queries).alias("n_columns"),
+    )
+    own_row = "sequence(row * n_columns, (row + 1) * n_columns - 1)"
+    own_column = "sequence(column, n_rows * n_columns - 1, n_columns)"
+    parts = f"array_union(IF(is_member, {own_row}, array()), IF(is_query, {own_column}, array()))"
+    return (
+        join_lookup(seats, grids.where("n_rows > 0 AND n_columns > 0"), page, "inner")
+        .withColumn("row", F.expr("pmod(xxhash64(example_id), n_rows)"))
+        .withColumn("column", F.expr("pmod(xxhash64(example_id), n_columns)"))
+        .withColumn("part", F.explode(F.expr(parts)))
+        .withColumn("is_member", F.expr("is_member AND part div n_columns = row"))
+        .withColumn("is_query", F.expr("is_query AND part % n_columns = column"))
+        .select(*seats.columns, "part")
+    )
 
-    return distances_from
 
+def nearest_members(tile: pa.Table, k: int, measure: Measure) -> tuple[pa.Table, int]:
+    """Per query, its content and its nearest (sq_distance, neighbour_id) in that order.
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All indices of the given ranges, and for each the number of the range it belongs to."""
-    source = np.repeat(np.arange(len(starts)), lengths)
-    return np.arange(len(source)) + (starts - (np.cumsum(lengths) - lengths))[source], source
+    Also returns how many distances were computed.
+    """
+    tile = tile.sort_by("example_id")
+    members = np.flatnonzero(tile["is_member"].to_numpy())
+    queries = np.flatnonzero(tile["is_query"].to_numpy())
+    found, n_distances = [(queries[:0], members[:0], np.empty(0))], 0
+    if len(members) and len(queries):
+        for query, member, distance in measure(tile, queries, members, min(k, len(members))):
+            order = np.lexsort((member, distance, query))
+            best = order[places_in_runs(query[order]) < k]
+            found.append((query[best], member[best], distance[best]))
+            n_distances += len(distance)
+    query, member, distance = map(np.concatenate, zip(*found))
+    nearest = pa.StructArray.from_arrays(
+        [distance, tile["example_id"].to_numpy()[member]], ["sq_distance", "neighbour_id"]
+    )
+    offsets = np.append(np.searchsorted(query, queries), len(query)).astype(np.int32)
+    lists = pa.ListArray.from_arrays(offsets, nearest)
+    return pa.table({"content": tile["content"].take(queries), "nearest": lists}), n_distances

@@ -15,7 +15,6 @@ from gripelens.operators.neighbours.dense import DenseSearch
 from gripelens.operators.neighbours.search import NeighbourSearch
 from gripelens.operators.neighbours.sparse import ExactSearch
 from gripelens.operators.relational import join_lookup, numbered
-from gripelens.session import side_by_side
 
 _BETWEEN_MAPS = """map_filter(
     map_zip_with(base, neighbour, (term, a, b) -> nvl(a, 0) + u * (nvl(b, 0) - nvl(a, 0))),
@@ -41,13 +40,9 @@ def oversample_sparse(
     Returns the originals and then the synthetic rows of each label, as (label, row_no, synthetic,
     base_id, neighbour_id, u, vector). ``vectors`` is read several times and should be pinned.
     """
-    smaller = {label: sizes[label] for label in deficits(sizes)}
-    originals, neighbours = side_by_side(
-        vectors.sparkSession,
-        lambda: numbered(vectors, ["example_id"], "label").rows,
-        lambda: search.find(vectors, smaller),
-    )
+    originals = numbered(vectors, ["example_id"], "label").rows
     draws = _draws(vectors.sparkSession, sizes, "string", seed)
+    neighbours = _neighbours_of_bases(originals, sizes, draws, search)
     synthetic = _interpolate(draws, originals, neighbours, _BETWEEN_MAPS).withColumns(
         {"row_no": F.col("row_no") + lookup(sizes, "label", "bigint"), "synthetic": F.lit(True)}
     )
@@ -67,16 +62,22 @@ def synthetic_dense_rows(
 ) -> DataFrame:
     """The rows that bring every label of (example_id, label, array vector) up to the largest.
 
-    Returns (label, row_no, base_id, neighbour_id, u, vector). Neighbours are searched only for
-    the rows that are drawn as a base.
+    Returns (label, row_no, base_id, neighbour_id, u, vector).
     """
     originals, sizes = numbered(vectors, ["example_id"], "label")
     label_type = vectors.schema["label"].dataType.simpleString()
     draws = _draws(vectors.sparkSession, sizes, label_type, seed)
+    neighbours = _neighbours_of_bases(originals, sizes, draws, search)
+    return _interpolate(draws, originals, neighbours, _BETWEEN_ARRAYS)
+
+
+def _neighbours_of_bases(
+    originals: DataFrame, sizes: Mapping, draws: DataFrame, search: NeighbourSearch
+) -> DataFrame:
+    """Search only for the rows that are drawn as a base."""
     drawn = draws.select("label", "position").distinct()
     bases = originals.join(drawn, ["label", "position"]).select("example_id")
-    neighbours = search.find(originals, {label: sizes[label] for label in deficits(sizes)}, bases)
-    return _interpolate(draws, originals, neighbours, _BETWEEN_ARRAYS)
+    return search.find(originals, {label: sizes[label] for label in deficits(sizes)}, bases)
 
 
 def _draws(spark: SparkSession, sizes: Mapping, label_type: str, seed: int) -> DataFrame:

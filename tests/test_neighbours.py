@@ -1,10 +1,14 @@
 """Neighbour search and oversampling, against brute force."""
 
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from gripelens.operators.neighbours import dense
 from gripelens.operators.neighbours.dense import DenseSearch
 from gripelens.operators.neighbours.search import neighbour_pairs
 from gripelens.operators.neighbours.sparse import ApproximateSearch, ExactSearch
@@ -13,8 +17,8 @@ from gripelens.plans import balancing, balancing_sql, features_sql
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.tables import read_rows
 
-# Limits so low that the test classes are searched the way very large ones are.
-AS_IF_LARGE = {"small_class": 12, "page_size": 8, "queries_per_tile": 16}
+# Limits so low that the test classes have many pages, as very large ones do.
+AS_IF_LARGE = {"page_size": 8, "queries_per_tile": 6}
 
 both_sizes = pytest.mark.parametrize("limits", [{}, AS_IF_LARGE], ids=["small", "large"])
 
@@ -56,16 +60,15 @@ def test_exact_sparse_search(spark, limits):
 
 
 def test_exact_search_when_the_vectors_are_too_long_for_one_tile(spark, monkeypatch):
-    monkeypatch.setattr("gripelens.operators.neighbours.search._MAX_TILE_VALUES", 100)
-    monkeypatch.setattr("gripelens.operators.neighbours.tiles._MAX_DENSE_CELLS", 200)
-    monkeypatch.setattr("gripelens.operators.neighbours.tiles._CELLS_AT_ONCE", 16)
+    monkeypatch.setattr("gripelens.operators.neighbours.distances._MAX_DENSE_CELLS", 200)
+    monkeypatch.setattr("gripelens.operators.neighbours.distances._CELLS_AT_ONCE", 16)
     rows = sparse_rows()
     found = ExactSearch().find(as_maps(spark, rows), Counter(row[1] for row in rows))
     assert_same_rows(found.drop("label"), brute_force(rows, 9).items())
 
 
 def test_the_pruned_search_of_large_classes_is_exact_on_comments(spark, sample_dir):
-    search = ExactSearch(small_class=100, page_size=32, queries_per_tile=64)
+    search = ExactSearch(page_size=32, queries_per_tile=64)
     found = search.find(*balancing.training_vectors(spark, sample_dir))
     assert_matches_sql(neighbour_pairs(found), balancing_sql.NEAREST_NEIGHBOURS, sample_dir)
 
@@ -89,7 +92,7 @@ def test_approximate_search_gives_enough_neighbours_at_true_distances(spark, lim
 def test_approximate_search_finds_most_true_neighbours(spark, sample_dir):
     truth = run_sql(balancing_sql.NEAREST_NEIGHBOURS, sample_dir).to_pandas()
     radius = truth.groupby("example_id").sq_distance.max()
-    paged = ApproximateSearch(small_class=16, page_size=16)
+    paged = ApproximateSearch(page_size=16)
     for result in (
         balancing.neighbours_in_class_approx(spark, sample_dir),
         neighbour_pairs(paged.find(*balancing.training_vectors(spark, sample_dir))),
@@ -99,6 +102,28 @@ def test_approximate_search_finds_most_true_neighbours(spark, sample_dir):
         assert (found.sq_distance <= found.example_id.map(radius) + 1e-9).mean() >= 0.8
 
 
+def test_default_searches_on_a_class_of_many_pages(spark, sample_dir):
+    vectors, sizes = balancing.training_vectors(spark, str(Path(sample_dir).with_name("sf0.1")))
+    pooled, n = vectors.withColumn("label", F.lit("all")), sum(sizes.values())
+    wanted = pooled.where("example_id % 20 = 0").select("example_id")
+    n_distances = spark.sparkContext.accumulator(0)
+    exact, near = (
+        neighbour_pairs(search.find(pooled, {"all": n}, wanted)).toPandas()
+        for search in (ExactSearch(distance_count=n_distances), ApproximateSearch())
+    )
+    radius = exact.groupby("example_id").sq_distance.max()
+    assert n > 30 * ApproximateSearch().page_size and len(near) == len(exact)
+    assert (near.sq_distance <= near.example_id.map(radius) + 1e-9).mean() >= 0.8
+    assert n_distances.value < 0.05 * n * len(radius)
+
+
+def test_a_dense_query_skips_the_cells_of_other_clusters():
+    centroids, extents = 10 * np.eye(4), np.array([1, 1, 14, 1.0])
+    queries = {"values": [[9, 1, 0, 0.0]] * 3, "page": [0] * 3, "radius": [1.0, 49.0, np.inf]}
+    rows, cells = dense._cells_in_reach(pa.record_batch(queries), centroids, extents)
+    assert list(zip(rows, cells)) == [(1, 2), (2, 1), (2, 2), (2, 3)]
+
+
 @both_sizes
 def test_exact_dense_search(spark, limits):
     random = np.random.default_rng(2)
