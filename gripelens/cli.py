@@ -8,13 +8,16 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from gripelens.errors import GripelensError
-from gripelens.jobs import etl, intake, publishing, scoring, training
+from gripelens.jobs import etl, intake, promotion, publishing, scoring, training
 from gripelens.model import Model
 from gripelens.operators.pretrained import onnx_scorer
 from gripelens.operators.responses import EXTRACTION_LAG
+from gripelens.operators.text_rules import NORMALISERS, TextRules
 from gripelens.routes import ROUTES, Route, route_for_site
 from gripelens.session import build_session, utc_now
 from gripelens.sources.delimited import write_delimited
+from gripelens.sources.frames import small_frame
+from gripelens.sources.warehouse import NamedTables
 from gripelens.sources.workspace import Workspace
 from gripelens.streaming import comments, dashboards, staged
 from gripelens.streaming.running import Pace
@@ -26,6 +29,7 @@ _PUBLISHERS = {
     "new-orders": publishing.publish_new_orders,
     "upsert": publishing.upsert_staged,
 }
+_COMPACTORS = {"published": publishing.compact_published, "current-scores": staged.compact_scores}
 _STREAMS = {
     "extract": comments.extract_pending,
     "affect": comments.join_affect,
@@ -37,8 +41,13 @@ _STREAMS = {
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 if it refused its input or its request."""
-    options = _parser().parse_args(arguments)
-    workspace = Workspace(build_session(options.master), options.data, options.work)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if not (options.work or options.publish_as):
+        parser.error("one of --work and --publish-as is required")
+    spark = build_session(options.master)
+    inputs = options.data or NamedTables.in_database(spark, options.database)
+    workspace = Workspace(spark, inputs, options.work, options.publish_as)
     try:
         result = options.job(workspace, options)
     except GripelensError as error:
@@ -59,7 +68,19 @@ def _etl(workspace: Workspace, options: Options) -> DataFrame:
 
 def _train(workspace: Workspace, options: Options) -> DataFrame:
     """Train the route's model from its stored dataset, and store model and metrics."""
-    return training.train_reason_model(workspace, options.site, options.min_df, options.max_terms)
+    site, rules = options.site, None
+    if options.normaliser or options.transliterate:
+        route = route_for_site(site)
+        stop_words = workspace.inputs.stop_words().get(route.name, ())
+        rules = TextRules(options.normaliser or "shared", options.transliterate, stop_words)
+        etl.prepare_training(workspace, route, rules)
+    return training.train_reason_model(workspace, site, options.min_df, options.max_terms, rules)
+
+
+def _promote(workspace: Workspace, options: Options) -> DataFrame:
+    """Retrain the route's model, and put it in service only if it beats the present one."""
+    decision = promotion.retrain_and_promote(workspace, route_for_site(options.site))
+    return small_frame(workspace.spark, [decision] if decision else [], promotion.DECISIONS)
 
 
 def _score(workspace: Workspace, options: Options) -> DataFrame:
@@ -112,8 +133,8 @@ def _repair(workspace: Workspace, options: Options) -> DataFrame:
 
 
 def _compact(workspace: Workspace, options: Options) -> DataFrame:
-    """Merge the published table's many small loads."""
-    return publishing.compact_published(workspace)
+    """Merge the many small loads of the published table, or of the staged stream's."""
+    return _COMPACTORS[options.table](workspace)
 
 
 def _validate(workspace: Workspace, options: Options) -> DataFrame:
@@ -122,11 +143,10 @@ def _validate(workspace: Workspace, options: Options) -> DataFrame:
 
 
 def _store_by_day(workspace: Workspace, options: Options) -> DataFrame:
-    """Add the input's responses to the store with one folder per day."""
+    """Add the responses that it lacks to the store with one folder per day."""
     workspace.inputs.check("survey_responses")
     responses = workspace.inputs.read("survey_responses")
-    workspace.responses_by_day().add(responses, options.load_id)
-    return responses
+    return workspace.responses_by_day().catch_up(responses, options.load_id)
 
 
 def _export(workspace: Workspace, options: Options) -> DataFrame:
@@ -158,8 +178,11 @@ def _model(workspace: Workspace, options: Options, routes: Sequence[Route] = ROU
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("gripelens", description="Classify buyers' complaints.")
-    parser.add_argument("--data", required=True, help="folder of the input tables")
-    parser.add_argument("--work", required=True, help="folder for everything that jobs store")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder of the input tables")
+    source.add_argument("--database", help="database of the catalog that holds the input tables")
+    parser.add_argument("--work", help="folder for everything that jobs store")
+    parser.add_argument("--publish-as", metavar="NAME", help="catalog name of the published table")
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
     parser.add_argument(
         "--run-time", type=datetime.fromisoformat, default=utc_now(), help="in UTC; default: now"
@@ -188,6 +211,9 @@ def _parser() -> argparse.ArgumentParser:
     option = command("train", _train, per_site=True)
     option("--min-df", type=int, default=1, help="leave out terms in fewer comments")
     option("--max-terms", type=int, help="keep only this many of the most widespread terms")
+    option("--normaliser", choices=NORMALISERS, help="prepare with these rules and store them too")
+    option("--transliterate", action="store_true", help="spell other scripts in ASCII first")
+    command("promote", _promote, per_site=True)
     command("score", _score, per_site=True)
     command("score-with-affect", _score_with_affect, per_site=True)(
         "--affect-models",
@@ -203,7 +229,7 @@ def _parser() -> argparse.ArgumentParser:
     command("rescore", _rescore)
     command("fill-affect", _fill_affect)
     command("repair", _repair)
-    command("compact", _compact)
+    command("compact", _compact)("--table", choices=_COMPACTORS, default="published")
     command("validate", _validate)
     command("store-by-day", _store_by_day)("--load-id", required=True, help="name of this delivery")
     command("export", _export)("--to", required=True, help="a folder that does not exist yet")

@@ -1,7 +1,9 @@
 """Jobs that add rows to the published table or rewrite it."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,12 +11,12 @@ from gripelens.model import Model
 from gripelens.operators import publishing
 from gripelens.operators.affect import latest_affect
 from gripelens.operators.classifier import Classifier
-from gripelens.operators.responses import with_normal_text
+from gripelens.operators.relational import rows_beyond
 from gripelens.session import side_by_side
 from gripelens.sources.frames import spread
-from gripelens.sources.schemas import PUBLISHED, check_schema
-from gripelens.sources.scratch import pin, scratch_folder
-from gripelens.sources.tables import Version
+from gripelens.sources.schemas import PUBLISHED, STAGED, check_schema
+from gripelens.sources.scratch import pin
+from gripelens.sources.tables import Table, Version
 from gripelens.sources.workspace import Workspace
 
 
@@ -27,18 +29,25 @@ def append_through_staging(
 ) -> DataFrame:
     """Write ``rows`` to a typed staging table, append from there, and drop it.
 
-    Each call stages in a folder of its own, so overlapping runs cannot publish each other's rows.
+    The staging table is a temporary one over a checkpoint. It belongs to this call, so overlapping
+    runs cannot publish each other's rows, and it ends with the session even if the run is killed.
     ``side_writes`` run while staging, and must succeed before anything is appended.
     """
     check_schema(rows.schema, PUBLISHED, "the rows to publish")
-    staging = scratch_folder(workspace.spark, "staging")
+    spark, staging = rows.sparkSession, f"staging_{uuid.uuid4().hex}"
+    typed = rows.selectExpr(*PUBLISHED.names)
     try:
-        writer = rows.selectExpr(*PUBLISHED.names).write.mode("overwrite")
-        side_by_side(workspace.spark, lambda: writer.parquet(staging.path), *side_writes)
-        staged = workspace.spark.read.schema(PUBLISHED).parquet(staging.path)
-        return workspace.published().append(staged, load_id, after)
+        side_by_side(spark, lambda: pin(typed).createOrReplaceTempView(staging), *side_writes)
+        return workspace.published().append(spark.table(staging), load_id, after)
     finally:
-        staging.discard()
+        spark.catalog.dropTempView(staging)
+
+
+def append_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+    """Append what it takes for ``table`` to hold each ``key`` as often as ``rows`` do."""
+    checked = table.version()
+    missing = rows_beyond(rows, table.read(checked), key) if checked.number else rows
+    table.append(missing, after=checked)
 
 
 def publish_scored(
@@ -47,20 +56,28 @@ def publish_scored(
     load_id: str | None = None,
     after: Version | None = None,
     choose: Callable[[DataFrame], DataFrame] | None = None,
+    seen_before: bool = False,
 ) -> DataFrame:
     """Publish pinned, scored rows; outliers and rows without ids go to their side tables.
 
-    ``choose`` may narrow down the publishable rows. Returns the appended rows.
+    ``choose`` may narrow down the publishable rows. If earlier runs may have ``seen_before`` some
+    of the responses, the side tables take only what they lack. Returns the appended rows.
     """
     rows = scored.selectExpr(*PUBLISHED.names)
     publishable = rows.where(publishing.IS_PUBLISHABLE)
     if choose:
         publishable = choose(publishable)
-    unidentified = rows.where(publishing.IS_UNIDENTIFIED)
+
+    def set_aside(table: Table, condition: str) -> None:
+        if seen_before:
+            append_missing(table, rows.where(condition), publishing.RESPONSE)
+        else:
+            table.append(rows.where(condition), load_id)
+
     # The side tables come first: once an order is published, no later run sees its other rows.
     side_writes = (
-        lambda: workspace.outliers().append(rows.where(publishing.IS_OUTLIER), load_id),
-        lambda: workspace.quarantine("scored").append(unidentified, load_id),
+        lambda: set_aside(workspace.outliers(), publishing.IS_OUTLIER),
+        lambda: set_aside(workspace.quarantine("scored"), publishing.IS_UNIDENTIFIED),
     )
     return append_through_staging(workspace, publishable, load_id, after, side_writes)
 
@@ -68,7 +85,9 @@ def publish_scored(
 def publish_staged(workspace: Workspace, load_id: str | None = None) -> DataFrame:
     """Convert the staged scores and append them all, without looking at keys."""
     return _with_staged(
-        workspace, load_id, lambda rows: append_through_staging(workspace, rows, load_id)
+        workspace,
+        lambda rows: append_through_staging(workspace, rows, load_id),
+        lambda quarantine, rejected: quarantine.append(rejected, load_id),
     )
 
 
@@ -84,7 +103,7 @@ def publish_new_orders(workspace: Workspace, load_id: str | None = None) -> Data
         new = publishing.new_orders(publishing.latest_per_order(rows), table.read(checked))
         return table.append(new, load_id, after=checked)
 
-    return _with_staged(workspace, load_id, publish)
+    return _with_staged(workspace, publish, partial(append_missing, key=STAGED.names))
 
 
 def upsert_staged(workspace: Workspace, load_id: str | None = None) -> DataFrame:
@@ -92,9 +111,9 @@ def upsert_staged(workspace: Workspace, load_id: str | None = None) -> DataFrame
 
     def merge(rows: DataFrame) -> DataFrame:
         source = publishing.latest_per_order(rows)
-        return _rewrite(workspace, lambda published: publishing.merge_newer(published, source))
+        return _rewrite(workspace, lambda old: publishing.merge_newer(old, source), load_id)
 
-    return _with_staged(workspace, load_id, merge)
+    return _with_staged(workspace, merge, partial(append_missing, key=STAGED.names))
 
 
 def rescore_published(workspace: Workspace, model: Model, run_time: datetime) -> DataFrame:
@@ -105,7 +124,7 @@ def rescore_published(workspace: Workspace, model: Model, run_time: datetime) ->
     def rescore(published: DataFrame) -> DataFrame:
         responses = inputs.read("survey_responses")
         routed = publishing.with_order_route(spread(published), responses, inputs.site_routes())
-        texts = with_normal_text(routed, inputs.stop_words(), "comment")
+        texts = model.with_normal_text(routed, inputs.stop_words, "comment")
         scored = classifier.predict(publishing.keeping_old_reasons(texts))
         return publishing.apply_new_reasons(scored, run_time)
 
@@ -144,19 +163,23 @@ def compact_published(workspace: Workspace) -> DataFrame:
 
 
 def _with_staged(
-    workspace: Workspace, load_id: str | None, publish: Callable[[DataFrame], DataFrame]
+    workspace: Workspace,
+    publish: Callable[[DataFrame], DataFrame],
+    set_aside: Callable[[Table, DataFrame], object],
 ) -> DataFrame:
-    """Hand the convertible staged rows to ``publish``, and quarantine the others meanwhile."""
+    """Hand the convertible staged rows to ``publish``, and the others to ``set_aside``."""
     workspace.inputs.check("staged_scores", "reason_predictions")
     converted, rejected = publishing.convert_staged(workspace.inputs.read("staged_scores"))
     return side_by_side(
         workspace.spark,
         lambda: publish(converted),
-        lambda: workspace.quarantine("staged_scores").append(rejected, load_id),
+        lambda: set_aside(workspace.quarantine("staged_scores"), rejected),
     )[0]
 
 
-def _rewrite(workspace: Workspace, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _rewrite(
+    workspace: Workspace, change: Callable[[DataFrame], DataFrame], load_id: str | None = None
+) -> DataFrame:
     table = workspace.published()
     before = table.version()
-    return table.replace(change(table.read(before)), after=before)
+    return table.replace(change(table.read(before)), load_id, after=before)

@@ -101,7 +101,8 @@ def run_days(
 def backfill(workspace: Workspace, model: Model, last_day: date, run_time: datetime) -> DataFrame:
     """Publish every comment up to ``last_day`` that skipped days or late arrival left out.
 
-    Like the daily runs, it publishes only the earliest day of an order.
+    Like the daily runs, it publishes only the earliest day of an order. Outliers and rows without
+    ids are overdue for ever, and are set aside only once.
     """
 
     def earliest_day_only(rows: DataFrame) -> DataFrame:
@@ -116,8 +117,9 @@ def backfill(workspace: Workspace, model: Model, last_day: date, run_time: datet
     comments = responses.as_batch(responses.detractor_comments(due, inputs.site_routes()))
     overdue = responses.unpublished(comments, table.read(before))
     scored = score(workspace, Classifier(model), overdue, run_time)
-    load_id = f"backfill-to-{last_day}-from-version-{before.number}"
-    return publish_scored(workspace, scored, load_id, after=before, choose=earliest_day_only)
+    return publish_scored(
+        workspace, scored, after=before, choose=earliest_day_only, seen_before=True
+    )
 
 
 def retrain_and_score(workspace: Workspace, site: str, run_time: datetime) -> DataFrame:
@@ -141,7 +143,7 @@ def score(
     workspace: Workspace, classifier: Classifier, batch: DataFrame, run_time: datetime, *keep: str
 ) -> DataFrame:
     """Classify routed batch rows once, into the published columns and the columns ``keep``."""
-    texts = responses.with_normal_text(batch, workspace.inputs.stop_words())
+    texts = classifier.model.with_normal_text(batch, workspace.inputs.stop_words)
     return pin(publishing.as_published(classifier.predict(texts), run_time, *keep))
 
 

@@ -2,8 +2,8 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from gripelens.errors import InvalidModelError
 from gripelens.functions.literals import lookup
+from gripelens.functions.text import StopWords
+from gripelens.operators.responses import with_normal_text
+from gripelens.operators.text_rules import TextRules, with_text_by_rules
 from gripelens.sources import schemas
 from gripelens.sources.frames import collect_small, small_frame, union_all
 
@@ -27,11 +30,13 @@ class Model:
     """One linear scorer per route and reason, over TF-IDF vectors of word 1- to 3-grams.
 
     ``terms`` has the columns route, term, idf and weights, with one weight per class. It stays a
-    DataFrame because the vocabulary grows with the corpus.
+    DataFrame because the vocabulary grows with the corpus. A route without ``text_rules`` takes the
+    shared normaliser and the stop words of the input tables.
     """
 
     classes: Mapping[str, Classes]
     terms: DataFrame
+    text_rules: Mapping[str, TextRules] = field(default_factory=dict)
 
     @classmethod
     def from_tables(cls, classes: DataFrame, terms: DataFrame) -> "Model":
@@ -56,7 +61,8 @@ class Model:
         """One model that serves the routes of all ``models``."""
         models = list(models)
         classes = {route: model.classes[route] for model in models for route in model.classes}
-        return cls(classes, union_all(model.terms for model in models))
+        rules = {route: own for model in models for route, own in model.text_rules.items()}
+        return cls(classes, union_all(model.terms for model in models), rules)
 
     @property
     def labels(self) -> dict[str, tuple[str, ...]]:
@@ -65,7 +71,23 @@ class Model:
 
     def only(self, route: str) -> "Model":
         """The part that serves ``route``."""
-        return Model({route: self.classes[route]}, self.terms.where(F.col("route") == route))
+        rules = {name: own for name, own in self.text_rules.items() if name == route}
+        return Model({route: self.classes[route]}, self.terms.where(F.col("route") == route), rules)
+
+    def with_normal_text(
+        self, rows: DataFrame, usual_stop_words: Callable[[], StopWords], text: str = "comments"
+    ) -> DataFrame:
+        """Add normal_text to routed rows, just as it was in training.
+
+        ``usual_stop_words`` is asked only if some route has no rules of its own.
+        """
+        if not self.text_rules:
+            return with_normal_text(rows, usual_stop_words(), text)
+        usual = {
+            route: TextRules(stop_words=usual_stop_words().get(route, ()))
+            for route in self.classes.keys() - self.text_rules.keys()
+        }
+        return with_text_by_rules(rows, {**usual, **self.text_rules}, text)
 
     def is_sound_term(self) -> Column:
         """Whether a row of ``terms`` has a finite idf and one finite weight per class."""

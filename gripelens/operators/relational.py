@@ -98,6 +98,55 @@ def join_lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str)
     return joined.selectExpr(*rows.columns, *(c for c in joined.columns if c not in rows.columns))
 
 
+def left_join_many(
+    left: DataFrame, key: str, right: DataFrame, right_key: str, tile_side: int = 512
+) -> DataFrame:
+    """A left join of two scans in which a key may be hot on either side or on both.
+
+    Adaptive execution splits by the bytes that go in, and cannot see that few rows make very many
+    pairs. So the keys are counted first, and the pairs of a key with more than ``tile_side`` rows
+    on a side are made in a grid of tiles, which are dealt out like any other keys.
+    """
+    sides = left.selectExpr(f"{key} AS hot_key", "true AS is_left")
+    sides = sides.union(right.selectExpr(right_key, "false")).dropna()
+    grids = sides.groupBy("hot_key").agg(
+        F.ceil(F.count_if("is_left") / tile_side).alias("n_rows"),
+        F.ceil(F.count_if(~F.col("is_left")) / tile_side).alias("n_columns"),
+    )
+    grids, found = pin_measured(grids.where("n_rows > 1 OR n_columns > 1"), n="count(*)")
+    grids = grids.hint("broadcast" if found["n"] <= MAX_BROADCAST_KEYS else "shuffle_hash")
+    tile = ["tile_key", "row", "column"]
+
+    def tiled(rows: DataFrame, own_key: str, split_by: str, copied_to: str) -> DataFrame:
+        n_own, n_other = (F.greatest(f"n_{name}s", F.lit(1)) for name in (split_by, copied_to))
+        turn = F.col("turn")
+        in_turn = rows.withColumn("turn", F.monotonically_increasing_id())
+        placed = in_turn.join(grids, F.expr(f"{own_key} = hot_key"), "left").select(
+            *rows.columns,
+            F.col(own_key).alias("tile_key"),
+            # A null key matches nothing, and may go anywhere.
+            F.when(F.isnull(own_key), turn).otherwise(turn % n_own).alias(split_by),
+            F.explode(F.sequence(F.lit(0), n_other - 1)).alias(copied_to),
+            (n_other > 1).alias(f"in_many_{copied_to}s"),
+        )
+        return placed.repartition(shuffle_width(rows.sparkSession), *tile)
+
+    matches = tiled(right.where(F.isnotnull(right_key)), right_key, "column", "row")
+    joined = tiled(left, key, "row", "column").join(matches.hint("merge"), tile, "left")
+    # A row that was copied has a match, so a tile that happens to hold none must not report that.
+    paired = joined.where(f"{right_key} IS NOT NULL OR NOT in_many_columns")
+    return paired.select(*left.columns, *right.columns)
+
+
+def rows_beyond(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One of ``rows`` for each time that they have a ``key`` more often than ``known`` has it."""
+    # As a struct, the key matches null with null.
+    whole_key = F.struct(*key).alias("whole_key")
+    surplus = rows.select(whole_key).exceptAll(known.select(whole_key))
+    examples = greatest_row(rows.select("*", whole_key), ["whole_key"], F.lit(0))
+    return join_lookup(surplus, examples, ["whole_key"], "inner").drop("whole_key")
+
+
 def narrowed_to(
     rows: DataFrame, key: str, table: DataFrame, table_key: str
 ) -> tuple[DataFrame, DataFrame]:

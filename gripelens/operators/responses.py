@@ -66,7 +66,9 @@ def published_orders(published: DataFrame) -> DataFrame:
 
 def unpublished(responses: DataFrame, published: DataFrame) -> DataFrame:
     """The responses whose order is not published. A null order matches nothing, so it stays."""
-    return join_lookup(responses, published_orders(published), ["order_id"], "left_anti")
+    with_order = responses.where("order_id IS NOT NULL")
+    without = responses.where("order_id IS NULL")
+    return join_lookup(with_order, published_orders(published), ["order_id"], "anti").union(without)
 
 
 def recent_unpublished(responses: DataFrame, published: DataFrame) -> DataFrame:
@@ -109,6 +111,15 @@ def current_rows(responses: DataFrame, count_as: str | None = None) -> DataFrame
     return greatest_row(responses, ["survey_id"], "loaded_at", count_as)
 
 
+def leading_columns(responses: DataFrame, up_to: str) -> DataFrame:
+    """The columns up to ``up_to``, and loaded_at: all it takes to find their current values.
+
+    Ties between deliveries are settled in column order, so the later columns, the comments among
+    them, cannot change these values.
+    """
+    return responses.select(*responses.columns[: responses.columns.index(up_to) + 1], "loaded_at")
+
+
 def validation_rules(site_routes: SiteRoutes) -> dict[str, Column]:
     """What later jobs rely on, as the condition under which each rule is broken."""
     valid_score = "nota_nps BETWEEN 0 AND 10"

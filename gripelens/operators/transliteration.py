@@ -1,17 +1,17 @@
 """Spelling any script in ASCII, one character at a time.
 
 Spark finds the characters that occur, of which Unicode allows only so many. The ICU library that
-ships with Spark spells each of them once, and the tasks apply the resulting table.
+ships with Spark spells each of them once, and built-in functions apply the resulting table.
 """
 
 import sys
 import unicodedata
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gripelens.functions.literals import constant
 from gripelens.sources.frames import collect_small
 
 # Signs that ICU leaves as they are: currencies by their ISO 4217 code, and the degree sign.
@@ -29,6 +29,9 @@ SIGNS = {
 }
 
 _ICU_RULES = "NFKC; Any-Latin; Latin-ASCII"
+_SMALL_KANA_MARK = "~"
+_FIRST_STAND_IN = 0xE000
+_PIECE = r"[\x00-\x7F]+|[^\x00-\x7F]"
 
 
 def transliterate(rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -36,23 +39,29 @@ def transliterate(rows: DataFrame, text: str, name: str) -> DataFrame:
     foreign = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[^\x00-\x7F]"), 0))
     occurring = rows.select(F.explode(foreign)).distinct()
     characters = [row[0] for row in collect_small(occurring, "characters", sys.maxunicode)]
-    table = rows.sparkSession.sparkContext.broadcast(_spellings(rows.sparkSession, characters))
+    spellings = _spellings(rows.sparkSession, sorted(characters))
+    # ``translate`` swaps single characters. So each becomes a stand-in that numbers its spelling.
+    stand_ins = "".join(chr(_FIRST_STAND_IN + number) for number in range(len(spellings)))
+    swapped = F.translate(text, "".join(spellings), stand_ins)
+    table = constant(list(spellings.values()), "array<string>")
+    spelled = F.transform(
+        F.regexp_extract_all(swapped, F.lit(_PIECE), 0),
+        lambda piece: F.coalesce(F.get(table, F.ascii(piece) - _FIRST_STAND_IN), piece),
+    )
+    return rows.withColumn(name, F.array_join(spelled, ""))
 
-    @F.pandas_udf("string")
-    def spell(texts: pd.Series) -> pd.Series:
-        return texts.str.translate(table.value)
 
-    return rows.withColumn(name, spell(text))
+def _spellings(spark: SparkSession, characters: Sequence[str]) -> dict[str, str]:
+    """Each character is spelled on its own, since ICU would look at its neighbours."""
+    icu = getattr(spark._jvm, "com.ibm.icu.text.Transliterator").getInstance(_ICU_RULES)
 
+    def spelling(character: str) -> str:
+        plain = icu.transliterate(character).encode("ascii", "ignore").decode()
+        if character.isalpha():
+            plain = plain.replace(_SMALL_KANA_MARK, "")
+        return SIGNS.get(character) or plain or _fallback(character)
 
-def _spellings(spark: SparkSession, characters: Sequence[str]) -> dict[int, str]:
-    icu = getattr(spark._jvm, "com.ibm.icu.text.Transliterator").getInstance(_ICU_RULES)
-    spelled = icu.transliterate("\n".join(characters)).split("\n")
-    table = {code: chr(code) for code in range(128)}
-    for character, spelling in zip(characters, spelled):
-        plain = spelling.encode("ascii", "ignore").decode()
-        table[ord(character)] = SIGNS.get(character) or plain or _fallback(character)
-    return table
+    return {character: spelling(character) for character in characters}
 
 
 def _fallback(character: str) -> str:

@@ -10,7 +10,7 @@ from gripelens.functions import periods
 from gripelens.jobs.scoring import DAILY_RUN_AT
 from gripelens.operators import responses
 from gripelens.operators.publishing import BAD_COLUMNS, HAS_PROBABILITIES
-from gripelens.operators.relational import join_lookup
+from gripelens.operators.relational import join_lookup, left_join_many
 from gripelens.operators.responses import BUYER, BUYER_DETRACTOR, EXTRACTION_LAG
 from gripelens.plans.inputs import RUN_DATE
 from gripelens.sources import schemas
@@ -50,20 +50,15 @@ def detractors_with_publish_state(spark: SparkSession, data_dir: str) -> DataFra
     detractors = warehouse.read("survey_responses").where(BUYER_DETRACTOR)
     detractors = responses.on_routes(detractors, warehouse.site_routes()).drop("nps")
     published = warehouse.read("reason_predictions")
-    # Unlike a left join, an inner join can be split whichever side an order is hot on.
-    return (
-        detractors.join(published, F.expr("order_id = ord_order_id"))
-        .unionByName(responses.unpublished(detractors, published), allowMissingColumns=True)
-        .select(
-            "survey_id",
-            "site",
-            "order_id",
-            periods.response_year("end_date"),
-            periods.response_quarter("end_date"),
-            F.expr("coalesce(ord_order_id, -1) AS order_dup"),
-            "detraction_reason_1",
-            "aud_ins_dttm",
-        )
+    return left_join_many(detractors, "order_id", published, "ord_order_id").select(
+        "survey_id",
+        "site",
+        "order_id",
+        periods.response_year("end_date"),
+        periods.response_quarter("end_date"),
+        F.expr("coalesce(ord_order_id, -1) AS order_dup"),
+        "detraction_reason_1",
+        "aud_ins_dttm",
     )
 
 

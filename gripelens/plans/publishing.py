@@ -1,19 +1,23 @@
 """Publishing to, and maintaining, a writable copy of the published table."""
 
+import uuid
 from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gripelens.functions.reasons import REASON_COLUMNS
-from gripelens.jobs import etl, publishing, scoring
+from gripelens.jobs import etl, named_tables, publishing, scoring
 from gripelens.operators.publishing import RESPONSE
 from gripelens.operators.responses import EXTRACTION_LAG
 from gripelens.plans.inputs import RUN_DATE, RUN_TIME
 from gripelens.routes import PORTUGUESE, SPANISH_SITE
 from gripelens.session import side_by_side
+from gripelens.sources import catalog
 from gripelens.sources.delimited import read_delimited, write_delimited
 from gripelens.sources.schemas import PUBLISHED
+from gripelens.sources.scratch import output_folder
+from gripelens.sources.warehouse import Warehouse
 from gripelens.sources.workspace import Workspace
 
 
@@ -81,6 +85,22 @@ def upsert_staged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.upsert_staged(Workspace(spark, data_dir))
 
 
+def publish_to_named_table(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Name the inputs in a new database, and append to, merge into and compact a named table there.
+
+    Returns what plain SQL then finds under that name.
+    """
+    database = f"gripelens_{uuid.uuid4().hex}"
+    catalog.create_database(database, output_folder(spark, "database"))
+    sources = {table: f"{database}.{table}" for table in named_tables.SOURCES}
+    files = Warehouse(spark, data_dir)
+    naming = (partial(catalog.register_parquet, sources[it], files.location(it)) for it in sources)
+    side_by_side(spark, *naming)
+    return named_tables.publish_day(spark, sources, f"{database}.published_reasons", run_date)
+
+
 def rescore_published(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:

@@ -74,10 +74,17 @@ NEW_ORDERS = f"SELECT * FROM ({LATEST_STAGED}) ANTI JOIN reason_predictions USIN
 
 _IS_NEWER = "new.aud_upd_dttm > coalesce(old.aud_upd_dttm, '-infinity')"
 
-MERGED_TABLE = f"""
-SELECT old.* REPLACE ({_taken_if(_IS_NEWER, [*_REASONS, *_AFFECT, "aud_upd_dttm"])})
-FROM reason_predictions AS old LEFT JOIN ({LATEST_STAGED}) AS new USING (ord_order_id)
-UNION ALL {NEW_ORDERS}"""
+
+def _merged_into(table: str) -> str:
+    return f"""WITH target AS ({table}), source AS ({LATEST_STAGED})
+    SELECT old.* REPLACE ({_taken_if(_IS_NEWER, [*_REASONS, *_AFFECT, "aud_upd_dttm"])})
+    FROM target AS old LEFT JOIN source AS new USING (ord_order_id)
+    UNION ALL SELECT * FROM source ANTI JOIN target USING (ord_order_id)"""
+
+
+MERGED_TABLE = _merged_into("FROM reason_predictions")
+
+APPENDED_AND_MERGED_TABLE = _merged_into(f"FROM reason_predictions UNION ALL FROM ({DAILY_APPEND})")
 
 # A WITH clause: the published comments that have a route, scored again.
 WITH_NEW_SCORES = shared.scored(

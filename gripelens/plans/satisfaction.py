@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gripelens.functions import periods
-from gripelens.operators.responses import BUYER_DETRACTOR, COUNTS_FOR_NPS, current_rows, on_routes
+from gripelens.operators.responses import (
+    BUYER_DETRACTOR,
+    COUNTS_FOR_NPS,
+    current_rows,
+    leading_columns,
+    on_routes,
+)
 from gripelens.sources.warehouse import Warehouse
 
 QUICK_RETURN = "INTERVAL 720 HOURS"
@@ -39,46 +45,34 @@ def repeat_detractors(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(BUYER_DETRACTOR)
         .dropna(subset=["buyer_id", "end_date"])
     )
-    period = F.expr(f"(end_date - TIMESTAMP_NTZ '0001-01-01') div {QUICK_RETURN} AS period")
+    period = f"(end_date - TIMESTAMP_NTZ '0001-01-01') div {QUICK_RETURN}"
     ticked = "struct(end_date, survey_id, detraction_reason_nps AS reason)"
-    by_period = surveys.groupBy("buyer_id", period).agg(
-        F.expr("count(*) AS n"),
+    # Each survey counts once under its period and once under its order, so one pass serves both.
+    either = f"stack(2, {period}, NULL, NULL, order_id) AS (period, `order`)"
+    twice = surveys.selectExpr("*", either)
+    groups = twice.groupBy("buyer_id", "period", "order").agg(
+        F.expr("count(period) AS n"),
         F.expr("min(end_date) AS first_at"),
         F.expr("max(end_date) AS last_at"),
         F.expr(f"max({ticked}) FILTER (WHERE detraction_reason_nps IS NOT NULL) AS ticked"),
     )
-    orders = surveys.groupBy("buyer_id").agg(F.count_distinct("order_id").alias("n_orders"))
-    previous = F.lag("last_at").over(Window.partitionBy("buyer_id").orderBy("period"))
+    previous = F.lag("last_at").over(Window.partitionBy("buyer_id", "order").orderBy("period"))
     return (
-        by_period.withColumn("pause", F.col("first_at") - previous)
+        groups.dropna("all", subset=["period", "order"])
+        .withColumn("is_quick", F.col("first_at") - previous <= F.expr(QUICK_RETURN))
         .groupBy("buyer_id")
         .agg(
             F.expr("sum(n) AS n_surveys"),
+            F.expr("count(`order`) AS n_orders"),
             F.expr("min(first_at) AS first_at"),
             F.expr("max(last_at) AS last_at"),
-            F.expr(f"sum(n - 1) + count_if(pause <= {QUICK_RETURN}) AS n_quick_returns"),
+            F.expr("sum(n) - count(period) + count_if(is_quick) AS n_quick_returns"),
             F.expr("max(ticked).reason AS last_ticked_reason"),
         )
         .where("n_surveys >= 2")
-        .join(orders, "buyer_id")
-        .select(
-            "buyer_id",
-            "n_surveys",
-            "n_orders",
-            "first_at",
-            "last_at",
-            "n_quick_returns",
-            "last_ticked_reason",
-        )
     )
 
 
 def _current_surveys(warehouse: Warehouse, up_to: str) -> DataFrame:
-    """Each survey's current values of the columns up to ``up_to``.
-
-    Ties between deliveries are settled in column order, so the later columns, the comments among
-    them, cannot change these values and are not read.
-    """
-    responses = warehouse.read("survey_responses")
-    leading = responses.columns[: responses.columns.index(up_to) + 1]
-    return current_rows(responses.select(*leading, "loaded_at"))
+    """Each survey's current values of the columns up to ``up_to``."""
+    return current_rows(leading_columns(warehouse.read("survey_responses"), up_to))

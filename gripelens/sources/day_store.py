@@ -2,14 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gripelens.functions.periods import days_between
 from gripelens.sources import schemas
 from gripelens.sources.folders import Folder
-from gripelens.sources.frames import small_frame
+from gripelens.sources.frames import collect_small, small_frame
+from gripelens.sources.scratch import pin
 
 _FEW_TASKS = 8
 _STORED = StructType(
@@ -43,6 +44,27 @@ class DayStore:
         writer = rows.write.partitionBy("response_day", "load_id")
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.root.path)
 
+    def catch_up(self, responses: DataFrame, load_id: str) -> DataFrame:
+        """Store and return the rows of the growing table ``responses`` that no other load has.
+
+        True repeats stay, and rows may come however late. A count and a checksum of two columns
+        tell which days have changed, and only the rows of those days are compared.
+        """
+        day = F.to_date("end_date")
+        stored = self.read().where(F.col("load_id") != load_id)
+        summary = F.count("*"), F.bit_xor(F.xxhash64("survey_id", "loaded_at"))
+        differing = responses.groupBy(day).agg(*summary).subtract(stored.groupBy(day).agg(*summary))
+        changed = [row[0] for row in collect_small(differing, "days")]
+
+        def on_changed_days(rows: DataFrame, own_day: Column) -> DataFrame:
+            is_changed = own_day.isin(changed) | (own_day.isNull() & F.lit(None in changed))
+            return rows.where(is_changed).select(*schemas.RESPONSES.names)
+
+        known = on_changed_days(stored, F.col("response_day"))
+        new = pin(on_changed_days(responses, day).exceptAll(known))
+        self.add(new, load_id)
+        return new
+
     def read(self) -> DataFrame:
         """All stored responses, with their response_day and load_id."""
         if not self.root.exists():

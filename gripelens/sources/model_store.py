@@ -1,6 +1,7 @@
-"""Model artifacts: one self-contained folder per route."""
+"""Model artifacts: one self-contained folder per route and version."""
 
 import json
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Observation
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gripelens.errors import InvalidModelError
 from gripelens.model import Model
+from gripelens.operators.text_rules import TextRules
 from gripelens.session import side_by_side
 from gripelens.sources import schemas
 from gripelens.sources.folders import Folder
@@ -15,34 +17,58 @@ from gripelens.sources.tables import Versions
 
 _PARTS = {"model_classes": schemas.MODEL_CLASSES, "model_terms": schemas.MODEL_TERMS}
 _MANIFEST = "manifest.json"
+_TEXT_RULES = "text_rules.json"
 
 
 class ModelStore:
-    """Artifacts hold a model's two Parquet tables and a manifest of their sizes."""
+    """Numbered versions of each route's model, of which one is in service.
+
+    An artifact holds a model's two Parquet tables, its text rules if it has any, and a manifest of
+    their sizes. It never changes, and going into service is one commit that points to it.
+    """
 
     def __init__(self, root: Folder):
         self.spark = root.spark
         self.root = root
 
     def save(self, model: Model) -> None:
-        """Validate ``model`` and make it the current artifact of each of its routes."""
+        """Validate ``model``, store it, and put it in service on each of its routes."""
+        for route, version in self.add(model).items():
+            self.put_in_service(route, version)
+
+    def add(self, model: Model) -> dict[str, int]:
+        """Validate and store ``model`` without using it yet. Returns each route's new version."""
         writes = [partial(self._write, route, model.only(route)) for route in model.classes]
+        numbers = {}
         for route, folder in zip(model.classes, side_by_side(self.spark, *writes)):
-            versions = Versions(self.root / route)
-            versions.commit(versions.current(), [folder.path], {})
+            latest = self._stored(route).current()
+            self._stored(route).commit(latest, [folder.path], {})
+            numbers[route] = latest.number + 1
+        return numbers
+
+    def put_in_service(self, route: str, version: int) -> None:
+        """Let ``load`` give this version from now on. An older number rolls back."""
+        folder, service = self.artifact(route, version), Versions(self.root / route)
+        service.commit(service.current(), [folder.path], {})
+
+    def version_in_service(self, route: str) -> int | None:
+        """The number of the version that ``load`` gives, if there is one."""
+        serving, stored = Versions(self.root / route).current().folders, self._stored(route)
+        newest_first = range(stored.current().number, 0, -1)
+        return next((n for n in newest_first if stored.at(n).folders == serving), None)
 
     def load(self, *routes: str) -> Model:
-        """The current model of ``routes``. Raises if an artifact is missing or incomplete."""
-        artifacts = [self.artifact(route) for route in routes]
-        classes, terms = (
-            self.spark.read.schema(schema).parquet(*((found / part).path for found in artifacts))
-            for part, schema in _PARTS.items()
-        )
-        return Model.from_tables(classes, terms)
+        """The model in service on ``routes``. Raises if it is missing, incomplete or unknown."""
+        return self._read({route: self.artifact(route) for route in routes})
 
-    def artifact(self, route: str) -> Folder:
-        """The folder of the current artifact of ``route``, checked against its manifest."""
-        folders = Versions(self.root / route).current().folders
+    def load_version(self, route: str, version: int) -> Model:
+        """Any stored version of the route's model, in service or not."""
+        return self._read({route: self.artifact(route, version)})
+
+    def artifact(self, route: str, version: int | None = None) -> Folder:
+        """The folder of a version, by default the one in service, checked against its manifest."""
+        serving = Versions(self.root / route).current
+        folders = (serving() if version is None else self._stored(route).at(version)).folders
         if not folders:
             raise InvalidModelError(f"no model of route {route!r} in {self.root.path}")
         folder = Folder(self.spark, folders[0])
@@ -50,6 +76,21 @@ class ModelStore:
             raise InvalidModelError(f"the artifact {folder.path} is incomplete")
         return folder
 
+    def _stored(self, route: str) -> Versions:
+        return Versions(self.root / route / "versions")
+
+    def _read(self, artifacts: dict[str, Folder]) -> Model:
+        classes, terms = (
+            self.spark.read.schema(schema).parquet(*((it / part).path for it in artifacts.values()))
+            for part, schema in _PARTS.items()
+        )
+        rules = {
+            route: TextRules.from_json(folder.read_text(_TEXT_RULES))
+            for route, folder in artifacts.items()
+            if (folder / _TEXT_RULES).exists()
+        }
+        return replace(Model.from_tables(classes, terms), text_rules=rules)
+
     def _write(self, route: str, model: Model) -> Folder:
         folder = Versions(self.root / route).new_folder()
         check = Observation()
@@ -63,9 +104,12 @@ class ModelStore:
             raise InvalidModelError(
                 f"{n_unsound} terms of route {route!r} lack a finite idf or weight for each class"
             )
+        if route in model.text_rules:
+            folder.create_text(_TEXT_RULES, model.text_rules[route].to_json())
         folder.create_text(_MANIFEST, _manifest(folder))
         return folder
 
 
 def _manifest(folder: Folder) -> str:
-    return json.dumps({"bytes": {part: (folder / part).size() for part in _PARTS}})
+    sizes = {part: (folder / part).size() for part in (*_PARTS, _TEXT_RULES)}
+    return json.dumps({"bytes": {part: size for part, size in sizes.items() if size}})

@@ -1,4 +1,4 @@
-"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
+"""Shared folders: ``spark.checkpoint.dir`` for intermediate results, and another for outputs."""
 
 import re
 import tempfile
@@ -10,6 +10,19 @@ from pyspark.sql import functions as F
 from gripelens.errors import ConfigurationError
 from gripelens.sources.folders import Folder
 
+OUTPUT_DIR = "spark.gripelens.output.dir"
+
+
+def output_folder(spark: SparkSession, purpose: str) -> Folder:
+    """An unused path for results that must outlive the expiry of checkpoints.
+
+    It lies in the folder that ``OUTPUT_DIR`` names, or else in a cluster's SQL warehouse. Only on a
+    single machine does it fall back to the temporary folder.
+    """
+    usual = tempfile.gettempdir() if _is_local(spark) else spark.conf.get("spark.sql.warehouse.dir")
+    root = Folder(spark, spark.conf.get(OUTPUT_DIR, None) or f"{usual}/gripelens")
+    return root / f"{purpose}-{uuid.uuid4().hex}"
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A path that nobody has used yet and that every executor can reach."""
@@ -41,9 +54,13 @@ def _shared_root(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if root is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not _is_local(spark):
             raise ConfigurationError("set spark.checkpoint.dir to a folder that executors share")
         root = tempfile.mkdtemp(prefix="gripelens-")
     if in_use is None:
         context.setCheckpointDir(root)
     return root
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))

@@ -20,17 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from gripelens.errors import ConcurrentWriteError, EmptyDatasetError
+from gripelens.sources.catalog import point_view_at
 from gripelens.sources.folders import Folder
 from gripelens.sources.frames import small_frame
 from gripelens.sources.schemas import check_schema
 
-# The names of loads that a rewrite has absorbed are forgotten after this many later loads.
-REMEMBERED_LOADS = 1000
+# A named load that replaced the table has this for a folder: nobody asks for its rows later.
+_NOT_KEPT = ""
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its folders, and the folder of each named load."""
+    """One state of a table: its folders, and the folder of the named load that led to it."""
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
@@ -38,31 +39,49 @@ class Version:
 
 
 class Versions:
-    """The commit files under ``root``."""
+    """The commit files under ``root``, and a marker file for every named load before the latest.
+
+    A load's marker is written before the next commit, so each load is on record at all times and
+    for good, while the commits stay small.
+    """
 
     def __init__(self, root: Folder):
         self.root = root
-        self._commits = root / "_commits"
+        self._commits, self._markers = root / "_commits", root / "_loads"
 
     def current(self) -> Version:
         """The latest version; number 0 before the first commit."""
         # Numbers have no gaps, so a few probes find the last among any number of commits.
         bound = next(2**power for power in count() if self._is_free(2**power))
-        number = bisect_left(range(bound), True, bound // 2 + 1, key=self._is_free) - 1
-        if not number:
+        return self.at(bisect_left(range(bound), True, bound // 2 + 1, key=self._is_free) - 1)
+
+    def at(self, number: int) -> Version:
+        """The version with this number; an empty one with number 0 if there is none."""
+        if self._is_free(number):
             return Version()
         return Version(**json.loads(self._commits.read_text(_name(number))))
 
+    def folder_of(self, load_id: str, latest: Version) -> str | None:
+        """The folder that this load committed, or None if it never did."""
+        if load_id in latest.loads:
+            return latest.loads[load_id]
+        marker = load_id.encode().hex()
+        return self._markers.read_text(marker) if (self._markers / marker).exists() else None
+
+    def load_ids(self) -> set[str]:
+        """The names of all loads that were ever committed."""
+        latest = self.current()
+        markers = filter(str.isalnum, self._markers.names())
+        return {*latest.loads, *(bytes.fromhex(marker).decode() for marker in markers)}
+
     def new_folder(self) -> Folder:
         """A place for data that no reader sees until a commit lists it."""
         return Folder(self.root.spark, self.root.qualified()) / f"load-{uuid.uuid4().hex}"
 
     def commit(self, after: Version, folders: list[str], loads: dict[str, str]) -> None:
         """Make ``folders`` the content, provided that ``after`` is still the latest version."""
-        loads, in_use = {**after.loads, **loads}, set(folders)
-        for load_id in list(loads)[:-REMEMBERED_LOADS]:
-            if loads[load_id] not in in_use:
-                del loads[load_id]
+        for load_id, folder in after.loads.items():
+            self._markers.create_text(load_id.encode().hex(), folder)
         version = Version(after.number + 1, folders, loads)
         if not self._commits.create_text(_name(version.number), json.dumps(asdict(version))):
             raise ConcurrentWriteError(f"{self.root.path} was changed by another run; run again")
@@ -76,7 +95,7 @@ def _name(number: int) -> str:
 
 
 class Table:
-    """A table that a job owns.
+    """A table that a job owns. With a ``name``, plain SQL finds its current rows in the catalog.
 
     Both ways of writing take a ``load_id``. A load that is committed already is not written
     again, which makes a restarted job or a replayed micro-batch harmless. Rows derived from the
@@ -84,10 +103,11 @@ class Table:
     if another run came in between.
     """
 
-    def __init__(self, root: Folder, schema: StructType | None = None):
+    def __init__(self, root: Folder, schema: StructType | None = None, name: str | None = None):
         self.spark = root.spark
         self.root = root
         self.schema = schema
+        self.name = name
         self._versions = Versions(root)
 
     def version(self) -> Version:
@@ -103,16 +123,26 @@ class Table:
         if not self.exists():
             with suppress(ConcurrentWriteError):
                 self._versions.commit(Version(), list(folders), {})
+            self.update_catalog()
         return self
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows as of ``version``, by default the present ones."""
         return self._scan((version or self.version()).folders)
 
+    def read_since(self, version: Version) -> DataFrame:
+        """The present rows that were written after ``version``: after a rewrite, all of them."""
+        return self._scan(sorted(set(self.version().folders) - set(version.folders)))
+
+    def load_ids(self) -> set[str]:
+        """The names of all loads that the table has taken."""
+        return self._versions.load_ids()
+
     def read_loads(self, load_ids: Iterable[str]) -> DataFrame:
-        """The rows that these loads wrote."""
-        loads = self.version().loads
-        return self._scan([loads[load_id] for load_id in load_ids if load_id in loads])
+        """The rows that these loads appended, even if the table has been rewritten since."""
+        latest = self.version()
+        folders = (self._versions.folder_of(load_id, latest) for load_id in load_ids)
+        return self._scan([folder for folder in folders if folder])
 
     def append(
         self, rows: DataFrame, load_id: str | None = None, after: Version | None = None
@@ -123,34 +153,62 @@ class Table:
     def replace(
         self, rows: DataFrame, load_id: str | None = None, after: Version | None = None
     ) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
+        """Make ``rows`` the whole table, and return the table as stored."""
         return self._write(rows, load_id, after, keep_old=False)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished loads, for the storage's own expiry to remove."""
+        """Folders that neither ``read`` nor ``read_loads`` opens, for the storage's own expiry.
+
+        A running job may be writing one of them, so expire only those older than any run.
+        """
         root = Folder(self.spark, self.root.qualified())
         written = {(root / name).path for name in root.names() if name.startswith("load-")}
-        return sorted(written - set(self.version().folders))
+        load_ids, latest = self.load_ids(), self.version()
+        appended = {self._versions.folder_of(load_id, latest) for load_id in load_ids}
+        return sorted(written - set(latest.folders) - appended)
+
+    def update_catalog(self) -> None:
+        """Let the table's name, if it has one, show the latest version."""
+        shown = 0
+        while self.name and (latest := self.version()).number > shown:
+            columns = (self.schema or self.read(latest).schema).names
+            point_view_at(self.spark, self.name, columns, latest.folders)
+            shown = latest.number
 
     def _write(
         self, rows: DataFrame, load_id: str | None, after: Version | None, keep_old: bool
     ) -> DataFrame:
-        if load_id and load_id in self.version().loads:
-            return self.read_loads([load_id])
         if self.schema:
             check_schema(rows.schema, self.schema, self.root.path)
             rows = rows.selectExpr(*self.schema.names)
+        folder = self._commit_once(rows, load_id, after, keep_old)
+        self.update_catalog()
+        if folder:
+            return self.spark.read.schema(rows.schema).parquet(folder)
+        return self.read_loads([load_id]) if keep_old else self.read()
+
+    def _commit_once(
+        self, rows: DataFrame, load_id: str | None, after: Version | None, keep_old: bool
+    ) -> str | None:
+        """Write and commit ``rows`` and return their folder; None if the load was taken before."""
+
+        def is_taken(latest: Version) -> bool:
+            return bool(load_id) and self._versions.folder_of(load_id, latest) is not None
+
+        if is_taken(self.version()):
+            return None
         folder = self._versions.new_folder().path
         rows.write.parquet(folder)
-        while load_id not in (base := after or self.version()).loads:
+        loads = {load_id: folder if keep_old else _NOT_KEPT} if load_id else {}
+        while not is_taken(base := after or self.version()):
             folders = [*base.folders, folder] if keep_old else [folder]
             try:
-                self._versions.commit(base, folders, {load_id: folder} if load_id else {})
-                return self.spark.read.schema(rows.schema).parquet(folder)
+                self._versions.commit(base, folders, loads)
+                return folder
             except ConcurrentWriteError:
                 if after or self.version() == base:
                     raise
-        return self.read_loads([load_id])
+        return None
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if folders:

@@ -1,59 +1,68 @@
 """The read-only input tables."""
 
+from abc import ABC, abstractmethod
 from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from gripelens.model import Model
 from gripelens.session import side_by_side
 from gripelens.sources.folders import Folder
 from gripelens.sources.frames import collect_small, spread
 from gripelens.sources.schemas import INPUTS, check_schema
+from gripelens.sources.tables import Table
 
 MICRO_BATCH_BYTES = 32 * 2**30
 
 
-class Warehouse:
-    """A folder with one ``<table>.parquet`` file or folder per entry of ``schemas.INPUTS``."""
+class Inputs(ABC):
+    """The tables of ``schemas.INPUTS``, wherever they are kept."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.root = Folder(spark, str(path))
         self._checked: set[str] = set()
         self._settings: dict[str, list] = {}
 
-    def location(self, table: str) -> Folder:
-        """Where ``table`` is stored."""
-        return self.root / f"{table}.parquet"
+    @abstractmethod
+    def read(self, table: str) -> DataFrame:
+        """All rows of ``table``, with its declared schema."""
+
+    @abstractmethod
+    def start_copy(self, table: str, copy: Table) -> None:
+        """Fill the new table ``copy`` with the rows of ``table``."""
+
+    @abstractmethod
+    def _stored_schema(self, table: str) -> StructType:
+        """The columns that ``table`` really has."""
+
+    @abstractmethod
+    def _open_stream(self, reader: DataStreamReader, table: str) -> DataFrame:
+        """Point ``reader`` at ``table``."""
 
     def check(self, *tables: str) -> None:
         """Raise ``SchemaError`` if a table lacks a declared column or has it with another type."""
 
         def check_one(table: str) -> None:
-            stored = self.spark.read.parquet(self.location(table).path).schema
-            check_schema(stored, INPUTS[table], table)
+            check_schema(self._stored_schema(table), INPUTS[table], table)
             self._checked.add(table)
 
         unchecked = [table for table in tables if table not in self._checked]
         side_by_side(self.spark, *(lambda table=table: check_one(table) for table in unchecked))
 
-    def read(self, table: str) -> DataFrame:
-        """All rows of ``table``, with its declared schema."""
-        return self.spark.read.schema(INPUTS[table]).parquet(self.location(table).path)
-
     def read_spread(self, table: str) -> DataFrame:
         """Like ``read``, but even a small table keeps all cores busy."""
         return spread(self.read(table))
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The rows of ``table`` as a stream of its files, in micro-batches of bounded size."""
-        reader = self.spark.readStream.schema(INPUTS[table])
         if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+            reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         else:
-            reader = reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
-        # Given as a pattern, the path may be a single file as well as a folder.
-        return reader.parquet((self.root / f"{{{table}.parquet}}").path)
+            reader = self.spark.readStream.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+        return self._open_stream(reader, table)
 
     def site_routes(self, *routes: str) -> dict[str, str]:
         """The route that serves each site; given ``routes``, for their sites only."""
@@ -75,3 +84,55 @@ class Warehouse:
         if table not in self._settings:
             self._settings[table] = collect_small(self.read(table), f"rows in {table}")
         return self._settings[table]
+
+
+class Warehouse(Inputs):
+    """A folder with one ``<table>.parquet`` file or folder per input table."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark)
+        self.root = Folder(spark, str(path))
+
+    def location(self, table: str) -> Folder:
+        """Where ``table`` is stored."""
+        return self.root / f"{table}.parquet"
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.schema(INPUTS[table]).parquet(self.location(table).path)
+
+    def start_copy(self, table: str, copy: Table) -> None:
+        copy.start_from([self.location(table).qualified()])
+
+    def _stored_schema(self, table: str) -> StructType:
+        return self.spark.read.parquet(self.location(table).path).schema
+
+    def _open_stream(self, reader: DataStreamReader, table: str) -> DataFrame:
+        # Given as a pattern, the path may be a single file as well as a folder.
+        return reader.schema(INPUTS[table]).parquet((self.root / f"{{{table}.parquet}}").path)
+
+
+class NamedTables(Inputs):
+    """Tables or views of the session's catalog. ``names`` tells what each input is called there."""
+
+    def __init__(self, spark: SparkSession, names: Mapping[str, str]):
+        super().__init__(spark)
+        self.names = names
+
+    @classmethod
+    def in_database(cls, spark: SparkSession, database: str) -> "NamedTables":
+        """The inputs under their usual names in ``database``."""
+        return cls(spark, {table: f"{database}.{table}" for table in INPUTS})
+
+    def read(self, table: str) -> DataFrame:
+        self.check(table)
+        return self.spark.table(self.names[table]).select(*INPUTS[table].names)
+
+    def start_copy(self, table: str, copy: Table) -> None:
+        copy.replace(self.read(table), "history")
+
+    def _stored_schema(self, table: str) -> StructType:
+        return self.spark.table(self.names[table]).schema
+
+    def _open_stream(self, reader: DataStreamReader, table: str) -> DataFrame:
+        self.check(table)
+        return reader.table(self.names[table]).select(*INPUTS[table].names)

@@ -1,29 +1,44 @@
 """Everything that the jobs write, under one folder."""
 
+from hashlib import sha256
 from threading import Lock
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from gripelens.operators.text_rules import TextRules
 from gripelens.routes import Route
 from gripelens.sources import schemas
 from gripelens.sources.day_store import DayStore
 from gripelens.sources.folders import Folder
 from gripelens.sources.model_store import ModelStore
-from gripelens.sources.scratch import scratch_folder
+from gripelens.sources.scratch import output_folder
 from gripelens.sources.tables import Table
-from gripelens.sources.warehouse import Warehouse
+from gripelens.sources.warehouse import Inputs, Warehouse
 
 
 class Workspace:
-    """The input tables in ``data_dir``, which are only read, and the outputs in ``work_dir``."""
+    """The input tables, which are only read, and the outputs in ``work_dir``.
 
-    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None):
-        """Without ``work_dir``, the outputs go to a new folder in the shared scratch space."""
+    ``inputs`` is a folder or an ``Inputs``. With ``published_as``, the published table has that
+    name in the catalog, and its side tables that name with a suffix. Without ``work_dir``, the
+    outputs go to the database of that name, or else to a new folder for outputs.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        inputs: str | Inputs,
+        work_dir: str | None = None,
+        published_as: str | None = None,
+    ):
         self.spark = spark
-        self.inputs = Warehouse(spark, data_dir)
-        self.root = Folder(spark, str(work_dir)) if work_dir else scratch_folder(spark, "workspace")
+        self.inputs = inputs if isinstance(inputs, Inputs) else Warehouse(spark, inputs)
+        self.published_as = published_as
+        self.root = Folder(spark, str(work_dir)) if work_dir else self._usual_root()
         self._first_use = Lock()
+        self._published: Table | None = None
 
     def table(self, name: str, schema: StructType | None = None) -> Table:
         """Any output table, by its folder name."""
@@ -31,25 +46,33 @@ class Workspace:
 
     def published(self) -> Table:
         """The published reasons. On first use they start from the input's reason_predictions."""
-        history = self.inputs.location("reason_predictions").qualified()
         with self._first_use:
-            return self.table("reason_predictions", schemas.PUBLISHED).start_from([history])
+            if not self._published:
+                folder = self.root / "reason_predictions"
+                table = Table(folder, schemas.PUBLISHED, self.published_as)
+                # An earlier run may have stopped between its commit and the change of the catalog.
+                table.update_catalog()
+                if not table.exists():
+                    self.inputs.start_copy("reason_predictions", table)
+                self._published = table
+        return self._published
 
     def batch(self, route: Route) -> Table:
         """The extracted comments that wait for the scoring job."""
         return self.table(f"batches/{route.name}", schemas.BATCH)
 
-    def dataset(self, route: Route) -> Table:
-        """The prepared corpus that the training job reads."""
-        return self.table(f"datasets/{route.name}", schemas.DATASET)
+    def dataset(self, route: Route, rules: TextRules | None = None) -> Table:
+        """The prepared corpus that the training job reads. There is one per set of rules."""
+        suffix = f"-{sha256(rules.to_json().encode()).hexdigest()[:12]}" if rules else ""
+        return self.table(f"datasets/{route.name}{suffix}", schemas.DATASET)
 
     def outliers(self) -> Table:
         """Comments that were only a stock phrase and so were not published."""
-        return self.table("outliers", schemas.PUBLISHED)
+        return self._side_table("outliers", schemas.PUBLISHED)
 
     def quarantine(self, source: str) -> Table:
         """Rows of ``source`` that a job could not use."""
-        return self.table(f"quarantine/{source}")
+        return self._side_table(f"quarantine/{source}")
 
     def metrics(self, name: str) -> Table:
         """The latest measurements of a model."""
@@ -62,3 +85,15 @@ class Workspace:
     def responses_by_day(self) -> DayStore:
         """The responses in one folder per day."""
         return DayStore(self.root / "responses_by_day")
+
+    def _side_table(self, name: str, schema: StructType | None = None) -> Table:
+        in_catalog = self.published_as and f"{self.published_as}_{name.replace('/', '_')}"
+        return Table(self.root / name, schema, in_catalog)
+
+    def _usual_root(self) -> Folder:
+        if not self.published_as:
+            return output_folder(self.spark, "workspace")
+        catalog = self.spark.catalog
+        database, _, name = self.published_as.rpartition(".")
+        location = catalog.getDatabase(database or catalog.currentDatabase()).locationUri
+        return Folder(self.spark, unquote(location)) / f"{name.lower()}_workspace"

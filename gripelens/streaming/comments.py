@@ -25,16 +25,26 @@ from gripelens.sources.scratch import pin
 from gripelens.sources.workspace import Workspace
 from gripelens.streaming.running import Pace, first_arrivals, for_each_batch, run_stream
 
+_ORDERS = schemas.columns(ord_order_id=schemas.BIGINT)
+
 
 def extract_pending(workspace: Workspace, pace: Pace = Pace()) -> DataFrame:
-    """Append each new, unpublished detractor comment to the table pending/<route>."""
+    """Append each new, unpublished detractor comment to the table pending/<route>.
+
+    Orders are checked against a list of ids that is made at the start, and what is published since.
+    """
+    published = workspace.published()
+    at_start = published.version()
+    listed = workspace.table("published_orders", _ORDERS)
+    listed = listed.replace(_order_list(published.read(at_start)), f"of-version-{at_start.number}")
     arriving = _arriving_comments(workspace, pace)
     tables = {
         route.name: workspace.table(f"pending/{route.name}", arriving.schema) for route in ROUTES
     }
 
     def append(batch: DataFrame, load_id: str) -> None:
-        pending = pin(recent_unpublished(batch, workspace.published().read()))
+        orders = listed.union(published.read_since(at_start).select(*_ORDERS.names))
+        pending = pin(recent_unpublished(pin(batch), orders))
         appends = [
             partial(table.append, pending.where(F.col("route") == route), load_id)
             for route, table in tables.items()
@@ -56,19 +66,19 @@ def score_and_publish(
     name = "score_and_publish"
     classifier = Classifier(model)
     published = workspace.published()
-    at_start = workspace.table("orders_before_stream", schemas.columns(ord_order_id=schemas.BIGINT))
+    at_start = workspace.table("orders_before_stream", _ORDERS)
     if not at_start.exists():
-        at_start.replace(published.read())
+        at_start.replace(_order_list(published.read()))
 
     def publish(batch: DataFrame, load_id: str) -> None:
-        new = recent_unpublished(batch, at_start.read())
+        new = recent_unpublished(pin(batch), at_start.read())
         publish_scored(workspace, score(workspace, classifier, new, run_time or utc_now()), load_id)
 
     arriving = _arriving_comments(workspace, pace).select(
         "route", "order_id", "cust_id", "nota_nps", "comments", "end_date"
     )
     for_each_batch(first_arrivals(arriving), publish, workspace, name, pace)
-    return published.read_loads(load for load in published.version().loads if load.startswith(name))
+    return published.read_loads(load for load in published.load_ids() if load.startswith(name))
 
 
 def join_affect(workspace: Workspace, pace: Pace = Pace()) -> DataFrame:
@@ -98,6 +108,12 @@ def join_affect(workspace: Workspace, pace: Pace = Pace()) -> DataFrame:
     return workspace.spark.read.schema(matches.schema).parquet(target)
 
 
+def _order_list(published: DataFrame) -> DataFrame:
+    """The distinct order ids, sorted so that a lookup skips the pages outside its range."""
+    orders = published.select("ord_order_id").dropna().distinct()
+    return orders.repartitionByRange("ord_order_id").sortWithinPartitions("ord_order_id")
+
+
 def _arriving_comments(workspace: Workspace, pace: Pace) -> DataFrame:
     inputs = workspace.inputs
     dated = inputs.stream("survey_responses", pace.files_per_batch).where("end_date IS NOT NULL")

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gripelens.operators.responses import COUNTS_FOR_NPS, on_routes
+from gripelens.operators.responses import COUNTS_FOR_NPS, leading_columns, on_routes
 from gripelens.sources import schemas
-from gripelens.sources.frames import union_all
 from gripelens.sources.schemas import BIGINT, DATE, DOUBLE, STRING
 from gripelens.sources.scratch import pin
 from gripelens.sources.workspace import Workspace
-from gripelens.streaming.keyed import KeyedTable
+from gripelens.streaming.corrections import changes_of_current_rows
 from gripelens.streaming.running import Pace, for_each_batch
 
 WINDOW_DAYS = 7
@@ -30,43 +29,36 @@ _REASON_WINDOWS = schemas.columns(
 def daily_nps(workspace: Workspace, pace: Pace = Pace()) -> DataFrame:
     """Keep each site's daily net promoter score, counting every survey by its current row.
 
-    A micro-batch looks up only its own surveys, takes back what they counted before, and adds
-    what they count now.
+    Spark's state holds the few columns that decide what a survey counts as. A micro-batch takes
+    back what its surveys counted before and adds what they count now, and reads nothing else.
     """
     site_routes = workspace.inputs.site_routes()
     result = workspace.table("daily_nps", _DAILY_NPS)
-    table = workspace.table("current_responses", schemas.RESPONSES)
-    surveys = KeyedTable(table, key="survey_id", by="loaded_at")
     counts = ("n_surveys", "n_detractors", "n_promoters")
 
-    def tally(rows: DataFrame, sign: int) -> DataFrame:
-        return on_routes(rows.where(COUNTS_FOR_NPS), site_routes).selectExpr(
+    def per_site_and_day(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("site", "response_day").agg(*(F.sum(it).alias(it) for it in counts))
+
+    def update(changes: DataFrame, load_id: str) -> None:
+        signed = on_routes(changes.where(COUNTS_FOR_NPS), site_routes).selectExpr(
             "site",
             "CAST(end_date AS date) AS response_day",
-            f"{sign} AS n_surveys",
-            f"IF(nps = -1, {sign}, 0) AS n_detractors",
-            f"IF(nps = 1, {sign}, 0) AS n_promoters",
+            "sign AS n_surveys",
+            "IF(nps = -1, sign, 0) AS n_detractors",
+            "IF(nps = 1, sign, 0) AS n_promoters",
         )
-
-    def update(batch: DataFrame, load_id: str) -> None:
-        arrived = pin(surveys.current(batch))
-        changes = [tally(arrived, 1)]
-        if table.exists():
-            before = pin(surveys.read_keys(arrived))
-            changes = [tally(before, -1), tally(surveys.current(before.unionByName(arrived)), 1)]
+        # Pinned, so that the state moves on exactly once, even if a replay finds the totals stored.
+        differences = pin(per_site_and_day(signed))
         totals = (
-            union_all([result.read().drop("nps_score"), *changes])
-            .groupBy("site", "response_day")
-            .agg(*(F.sum(count).alias(count) for count in counts))
+            per_site_and_day(result.read().drop("nps_score").unionByName(differences))
             .where("n_surveys > 0")
             .selectExpr("*", "100 * (n_promoters - n_detractors) / n_surveys AS nps_score")
         )
-        # The totals come first: a replay must still find the rows that it has to take back.
         result.replace(totals, load_id)
-        surveys.upsert(arrived, load_id)
 
     responses = workspace.inputs.stream("survey_responses", pace.files_per_batch)
-    for_each_batch(responses, update, workspace, "daily_nps", pace)
+    changes = changes_of_current_rows(leading_columns(responses, "nps"), "survey_id", "loaded_at")
+    for_each_batch(changes, update, workspace, "daily_nps", pace)
     return result.read()
 
 

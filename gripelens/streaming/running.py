@@ -1,10 +1,13 @@
 """Starting streams, and the steps that several of them share."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gripelens.session import shuffle_width
@@ -76,13 +79,19 @@ def for_each_batch(
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, when it first arrives.
 
-    On a stream, ``dropDuplicates`` sends all copies of a row to one task. They are thinned out
-    before the shuffle, so that a row with very many copies does not hold up the micro-batch.
+    The state holds only a SHA-256 digest per row. On a stream, ``dropDuplicates`` sends all copies
+    of a row to one task, so they are thinned out before the shuffle. Only the digests leave the
+    JVM.
     """
 
-    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(digests: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(digests, digests), np.arange(len(digests)))
+
+    spelled_out = F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    return (
+        stream.withColumn("digest", F.unhex(F.sha2(spelled_out, 256)))
+        .where(is_first_in_batch.asNondeterministic()("digest"))
+        .dropDuplicates(["digest"])
+        .drop("digest")
+    )

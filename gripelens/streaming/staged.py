@@ -2,27 +2,45 @@
 
 from pyspark.sql import DataFrame
 
-from gripelens.operators.publishing import convert_staged
+from gripelens.operators.publishing import convert_staged, latest_per_order
 from gripelens.session import side_by_side
 from gripelens.sources import schemas
+from gripelens.sources.tables import Table
 from gripelens.sources.workspace import Workspace
-from gripelens.streaming.keyed import KeyedTable
 from gripelens.streaming.running import Pace, for_each_batch
 
 
 def publish_staged(workspace: Workspace, pace: Pace = Pace()) -> DataFrame:
-    """Keep the most recently updated staged row of each order in the table current_scores."""
-    table = workspace.table("current_scores", schemas.PUBLISHED)
-    scores = KeyedTable(table, key="ord_order_id", by="aud_upd_dttm")
+    """Keep the most recently updated staged row of each order, and return ``current_scores``.
+
+    A micro-batch only appends its own newest row per order, so its cost never follows the table.
+    """
 
     def merge(batch: DataFrame, load_id: str) -> None:
         converted, rejected = convert_staged(batch)
         side_by_side(
             workspace.spark,
-            lambda: scores.upsert(scores.current(converted), load_id),
+            lambda: _scores(workspace).append(latest_per_order(converted), load_id),
             lambda: workspace.quarantine("staged_scores").append(rejected, load_id),
         )
 
     staged = workspace.inputs.stream("staged_scores", pace.files_per_batch)
     for_each_batch(staged, merge, workspace, "publish_staged", pace)
-    return scores.read()
+    return current_scores(workspace)
+
+
+def current_scores(workspace: Workspace) -> DataFrame:
+    """The newest row of each order. Loads since the last compaction are settled on reading."""
+    version = _scores(workspace).version()
+    rows = _scores(workspace).read(version)
+    return latest_per_order(rows) if len(version.folders) > 1 else rows
+
+
+def compact_scores(workspace: Workspace) -> DataFrame:
+    """Rewrite the table without its outdated rows, while the stream is stopped."""
+    before = _scores(workspace).version()
+    return _scores(workspace).replace(current_scores(workspace), after=before)
+
+
+def _scores(workspace: Workspace) -> Table:
+    return workspace.table("current_scores", schemas.PUBLISHED)

@@ -3,19 +3,19 @@
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from gripelens.sources.schemas import INPUTS
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for table in INPUTS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in sql:
+                connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return pa.table(connection.sql(sql))
 
 

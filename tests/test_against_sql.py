@@ -85,6 +85,7 @@ SQL_OF = {
     publishing.publish_staged_scores: publishing_sql.CONVERTED_STAGED,
     publishing.publish_new_orders_only: publishing_sql.NEW_ORDERS,
     publishing.upsert_staged_scores: publishing_sql.MERGED_TABLE,
+    publishing.publish_to_named_table: publishing_sql.APPENDED_AND_MERGED_TABLE,
     publishing.rescore_published: publishing_sql.RESCORED_TABLE,
     publishing.repair_double_publishing: publishing_sql.FIRST_PUBLICATIONS,
     publishing.export_pipe_delimited: publishing_sql.PUBLISHED_ROWS,

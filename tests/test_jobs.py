@@ -8,12 +8,13 @@ import pytest
 
 from gripelens import errors
 from gripelens.cli import main
-from gripelens.jobs import etl, intake, publishing, scoring
+from gripelens.jobs import etl, intake, named_tables, publishing, scoring
 from gripelens.operators import publishing as rules
 from gripelens.operators.affect import Answer, LazyScorer, with_answers
 from gripelens.plans import publishing_sql
 from gripelens.plans.inputs import RUN_DATE, RUN_TIME
 from gripelens.routes import PORTUGUESE, SPANISH
+from gripelens.sources import catalog
 from gripelens.sources.folders import Folder
 from gripelens.sources.workspace import Workspace
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -30,8 +31,14 @@ def orders(rows) -> list:
     return sorted((row.ord_order_id for row in rows.collect()), key=str)
 
 
-def staging_tables(spark) -> list[Path]:
-    return list(Path(spark.conf.get("spark.checkpoint.dir")).glob("staging-*"))
+def staging_tables(spark) -> list:
+    folders = Path(spark.conf.get("spark.checkpoint.dir")).glob("staging*")
+    return [*spark.sql("SHOW TABLES LIKE 'staging*'").collect(), *folders]
+
+
+def side_rows(workspace: Workspace) -> list[list]:
+    tables = workspace.outliers(), *map(workspace.quarantine, ("scored", "staged_scores"))
+    return [table.read().collect() if table.exists() else [] for table in tables]
 
 
 def test_a_failed_request_leaves_the_stored_batch_intact(workspace_with):
@@ -184,11 +191,79 @@ REPEATABLE_JOBS = {
 def test_a_second_run_changes_nothing(spark, odd_dir, tmp_path, job):
     workspace = Workspace(spark, odd_dir, tmp_path)
     REPEATABLE_JOBS[job](workspace)
-    once = workspace.published().read().collect()
+    once, set_aside = workspace.published().read().collect(), side_rows(workspace)
     with pytest.raises(AssertionError):
         assert_same_rows(once, workspace.inputs.read("reason_predictions"))
     REPEATABLE_JOBS[job](workspace)
     assert_same_rows(workspace.published().read(), once)
+    for now, before in zip(side_rows(workspace), set_aside):
+        assert_same_rows(now, before)
+
+
+def test_a_backfill_sets_aside_only_what_earlier_runs_have_not(workspace_with):
+    outliers = [response(1, comments="Sí")] * 2
+    outliers += [response(2, comments="Sí", end_date=YESTERDAY)] * 3
+    workspace = workspace_with(survey_responses=[*outliers, response(3, order_id=None)])
+    model = workspace.inputs.model()
+    scoring.run_days(workspace, model, RUN_DATE, RUN_DATE)
+    scoring.backfill(workspace, model, BATCH_DAY.date(), RUN_TIME + timedelta(days=1))
+    assert orders(workspace.outliers().read()) == [1, 1, 2, 2, 2]
+    assert orders(workspace.quarantine("scored").read()) == [None]
+
+
+def test_a_restart_after_a_kill_leaves_no_staging(spark, workspace_with, monkeypatch):
+    def stop(*arguments):
+        raise Stopped
+
+    def run(session) -> list:
+        own = Workspace(session, workspace.inputs.root.path, workspace.root.path)
+        return orders(scoring.run_days(own, own.inputs.model(), RUN_DATE, RUN_DATE))
+
+    workspace = workspace_with(survey_responses=[response(1)])
+    killed, restarted = spark.newSession(), spark.newSession()
+    monkeypatch.setattr(killed, "table", stop)
+    monkeypatch.setattr(killed.catalog, "dropTempView", stop)
+    with pytest.raises(Stopped):
+        run(killed)
+    assert staging_tables(killed)
+    assert run(restarted) == [1] and not staging_tables(restarted)
+
+
+def test_plain_sql_sees_a_whole_named_table_wherever_the_job_stops(
+    spark, workspace_with, tmp_path, monkeypatch
+):
+    files = workspace_with(
+        survey_responses=[response(1), response(2, comments="Sí"), response(3, buyer_id=None)],
+        reason_predictions=[published(8), published(8), published(None)],
+        staged_scores=[staged(8), staged(9), staged(10, nps=None)],
+    ).inputs
+    catalog.create_database("shop", Folder(spark, str(tmp_path / "the shop")))
+    sources = {table: f"shop.raw_{table}" for table in named_tables.SOURCES}
+    for table, name in sources.items():
+        catalog.register_parquet(name, files.location(table))
+    stopped_at, seen = set(), []
+
+    def stop_once_per_version(session, name, columns, folders) -> None:
+        if name == "shop.reasons" and tuple(folders) not in stopped_at and len(stopped_at) < 4:
+            stopped_at.add(tuple(folders))
+            raise Stopped
+        catalog.point_view_at(session, name, columns, folders)
+        seen.append(orders(spark.sql("SELECT * FROM shop.reasons")))
+
+    monkeypatch.setattr("gripelens.sources.tables.point_view_at", stop_once_per_version)
+    for _ in range(4):
+        with pytest.raises(Stopped):
+            named_tables.publish_day(spark, sources, "shop.reasons", RUN_DATE)
+    named_tables.publish_day(spark, sources, "shop.reasons", RUN_DATE)
+    states = [state for state, _ in itertools.groupby(seen)]
+    assert states == [[8, 8, None], [1, 8, 8, None], [1, 8, 8, 9, None]]
+    assert spark.table("shop.reasons").where("detraction_reason_1_prob = 0.75").count() == 3
+    set_aside = {"outliers": 2, "quarantine_scored": 3, "quarantine_staged_scores": 10}
+    for side, order in set_aside.items():
+        assert orders(spark.table(f"shop.reasons_{side}")) == [order]
+    with pytest.raises(errors.SchemaError):
+        mixed_up = {**sources, "staged_scores": sources["reason_predictions"]}
+        named_tables.publish_day(spark, mixed_up, "shop.reasons", RUN_DATE)
 
 
 def test_overlapping_loads_never_store_an_order_twice(workspace_with, monkeypatch):
@@ -253,6 +328,9 @@ def test_every_maintenance_command_runs(spark, workspace_with, tmp_path):
         "repair",
         "compact",
         "stream score",
+        "stream staged",
+        "compact --table current-scores",
+        "promote --site MLA",
         f"export --to {tmp_path / 'export'}",
     ):
         assert main(f"{shared} --run-time {RUN_TIME.isoformat()} {command}".split()) == 0
@@ -268,6 +346,7 @@ def test_the_command_line_hands_work_from_job_to_job(spark, tiny_dir, tmp_path,
     assert run("etl", "--site", "MLA", "--step", "unknown") == 1
     assert run("etl", "--site", "MLA", "--step", "ETL_DATA") == 0
     assert run("train", "--site", "MLA") == 0
+    assert run("train", "--site", "MLA", "--transliterate") == 0
     assert run("etl", "--site", "MLA", "--step", "BATCH_DATA") == 0
     assert run("score", "--site", "MLA") == 0
     workspace = Workspace(spark, tiny_dir, tmp_path)

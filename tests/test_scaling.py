@@ -10,12 +10,13 @@ from gripelens.operators import relational
 from gripelens.operators.classifier import Classifier
 from gripelens.operators.corpus import draw_order, split_dataset
 from gripelens.operators.relational import join_lookup, numbered
-from gripelens.operators.responses import detractor_comments, with_normal_text
+from gripelens.operators.responses import detractor_comments, unpublished, with_normal_text
 from gripelens.operators.tfidf import Vocabulary
 from gripelens.plans import (
     etl,
     etl_sql,
     features,
+    monitoring,
     publishing,
     publishing_sql,
     reports,
@@ -30,6 +31,7 @@ from gripelens.sources.scratch import pin
 from gripelens.sources.warehouse import Warehouse
 from gripelens.sources.workspace import Workspace
 from tests.compare import assert_matches_sql, assert_same_rows, settings
+from tests.tables import published, response
 
 # Thresholds so low that the test rows are planned like a large table.
 AS_IF_LARGE = {
@@ -74,6 +76,26 @@ def test_a_hot_join_key_is_split_over_tasks(spark, plan_of, how):
         assert "skew=true" in plan_of(joined)
 
 
+def test_an_order_that_is_hot_on_both_sides_is_paired_in_several_tasks(spark, workspace_with):
+    rows = [response(1)] * 2000 + [response(2), response(3, order_id=None)] + [response(4)] * 600
+    workspace = workspace_with(
+        survey_responses=rows, reason_predictions=[published(1)] * 1500 + [published(2)] * 700
+    )
+    pairs = monitoring.detractors_with_publish_state(spark, workspace.inputs.root.path)
+    counts = pairs.groupBy("order_dup", F.spark_partition_id()).count().toPandas()
+    by_order = counts.groupby("order_dup")["count"]
+    assert by_order.sum().to_dict() == {1: 3_000_000, 2: 700, -1: 601}
+    assert by_order.size()[1] >= 4 and by_order.max()[1] < 1_500_000
+
+
+def test_responses_without_an_order_are_not_shuffled_together(spark):
+    rows = spark.range(40_000, numPartitions=8).selectExpr("IF(id % 2 = 0, id, NULL) AS order_id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        left = unpublished(rows, spark.range(100).toDF("ord_order_id"))
+        per_task = left.groupBy(F.spark_partition_id()).agg(F.count_if(F.isnull("order_id")))
+        assert sorted(n for _, n in per_task.collect() if n) == [2500] * 8
+
+
 @pytest.mark.parametrize("feature", ["term", "term_index"])
 def test_a_vocabulary_too_large_to_broadcast_gives_the_same_vectors(spark, odd_dir, feature):
     split = prepared_split(Warehouse(spark, odd_dir), SPANISH)

@@ -1,6 +1,7 @@
 """Tables, model artifacts, the day store and delimited files. Damaged files are made up here."""
 
 import math
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,14 +12,15 @@ import pytest
 
 from gripelens import errors
 from gripelens.model import Classes, Model
-from gripelens.sources import schemas, tables
+from gripelens.operators import text_rules
+from gripelens.sources import schemas
 from gripelens.sources.day_store import DayStore
 from gripelens.sources.delimited import read_delimited, write_delimited
 from gripelens.sources.folders import Folder
 from gripelens.sources.frames import collect_small
 from gripelens.sources.model_store import ModelStore
-from gripelens.sources.scratch import scratch_folder
-from gripelens.sources.tables import Table, Versions
+from gripelens.sources.scratch import OUTPUT_DIR, output_folder, scratch_folder
+from gripelens.sources.tables import Table, Version, Versions
 from gripelens.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
 from tests.tables import response
@@ -57,13 +59,28 @@ def test_a_named_load_is_taken_once(spark, folder):
     assert ids(table.append(spark.range(5), "monday")) == ids(table.read()) == [0, 1]
 
 
-def test_commits_count_up_and_forget_only_old_absorbed_loads(folder, monkeypatch):
-    monkeypatch.setattr(tables, "REMEMBERED_LOADS", 2)
-    versions = Versions(folder)
-    for number in range(19):
-        assert versions.current().number == number
-        versions.commit(versions.current(), ["0", str(number)], {f"load-{number}": str(number)})
-    assert list(versions.current().loads) == ["load-0", "load-17", "load-18"]
+def test_a_load_is_remembered_after_a_compaction_and_over_a_thousand_more(spark, folder):
+    table, versions = Table(folder, IDS), Versions(folder)
+    table.append(spark.range(2), "daily-2024/01:06")
+    table.append(spark.range(2, 3))
+    table.replace(table.read())
+    latest = versions.current()
+    for number in range(1005):
+        loads = {f"stream-{number}": latest.folders[0]}
+        versions.commit(latest, latest.folders, loads)
+        latest = Version(latest.number + 1, latest.folders, loads)
+    assert versions.current() == latest and len(table.load_ids()) == 1006
+    assert ids(table.append(spark.range(9), "daily-2024/01:06")) == [0, 1]
+    assert ids(table.read()) == [0, 1, 2]
+    (unused,) = table.unused_folders()
+    assert ids(spark.read.parquet(unused)) == [2]
+
+
+def test_a_name_shows_the_current_rows_to_plain_sql(spark, folder):
+    table = Table(folder, IDS, "named_ids")
+    for write, expected in ((table.append, [0]), (table.append, [0, 0]), (table.replace, [0])):
+        write(spark.range(1))
+        assert ids(spark.newSession().sql("SELECT * FROM named_ids")) == expected
 
 
 def test_a_failed_write_changes_nothing(spark, folder):
@@ -117,6 +134,14 @@ def test_scratch_space_is_the_shared_checkpoint_folder(spark):
     assert scratch_folder(spark, "test").path.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_outputs_stay_out_of_the_checkpoint_folder(spark):
+    assert output_folder(spark, "test").path.startswith(spark.conf.get(OUTPUT_DIR))
+    cluster = SimpleNamespace(
+        sparkContext=SimpleNamespace(master="yarn"), conf={"spark.sql.warehouse.dir": "hdfs://w"}
+    )
+    assert output_folder(cluster, "test").path.startswith("hdfs://w/")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(errors.ConfigurationError):
@@ -157,6 +182,40 @@ def test_an_incomplete_artifact_is_not_loaded(spark, folder):
         store.load("es")
 
 
+def test_every_version_stays_loadable_and_only_one_is_in_service(spark, folder):
+    store = ModelStore(folder)
+    store.save(small_model(spark, (1.0, 0.0)))
+    assert store.add(small_model(spark, (2.0, 0.0))) == {"es": 2, "pt": 2}
+    for version in (1, 2, 1):
+        assert store.load_version("es", version).terms.first().weights[0] == version
+        if store.version_in_service("es") != version:
+            store.put_in_service("es", version)
+        assert store.load("es").terms.first().weights[0] == version
+    with pytest.raises(errors.InvalidModelError):
+        store.put_in_service("es", 3)
+
+
+def test_text_rules_are_stored_with_a_model_and_unknown_ones_refused(spark, folder, monkeypatch):
+    rules = {"pt": text_rules.TextRules("portuguese", True, ["não", "a"])}
+    ModelStore(folder).save(replace(small_model(spark), text_rules=rules))
+    assert ModelStore(folder).load("es", "pt").text_rules == rules
+    monkeypatch.setattr(text_rules, "NORMALISERS", ("shared",))
+    with pytest.raises(errors.InvalidModelError, match="unknown text rules"):
+        ModelStore(folder).load("pt")
+
+
+def test_the_day_store_takes_each_row_of_a_growing_input_once(spark, folder):
+    rows = [response(1), response(2, end_date=datetime(2023, 5, 1)), response(3, loaded_at=None)]
+    later = [response(1), response(4, end_date=None), response(3, loaded_at=None, nps=0)]
+    store = DayStore(folder)
+    loads = [("a", rows, 3), ("b", rows + later, 3), ("c", rows + later, 0)]
+    for load_id, delivered, n_new in loads:
+        responses = spark.createDataFrame(delivered, schemas.RESPONSES)
+        assert store.catch_up(responses, load_id).count() == n_new
+    store.catch_up(responses, "b")
+    assert_same_rows(store.read().select(*schemas.RESPONSES.names), responses)
+
+
 def test_the_day_store_touches_only_new_days_and_takes_a_load_once(spark, folder):
     def files() -> dict:
         return {own: own.stat().st_mtime_ns for own in Path(folder.path).rglob("*.parquet")}

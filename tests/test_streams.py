@@ -9,11 +9,9 @@ from pyspark.errors import StreamingQueryException
 from gripelens.plans import streams_sql
 from gripelens.plans.inputs import RUN_TIME
 from gripelens.sources import schemas
-from gripelens.sources.folders import Folder
-from gripelens.sources.tables import Table, Versions
+from gripelens.sources.tables import Versions
 from gripelens.sources.workspace import Workspace
 from gripelens.streaming import comments, dashboards, staged
-from gripelens.streaming.keyed import KeyedTable
 from gripelens.streaming.running import Pace
 from tests import tables
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -73,13 +71,16 @@ def test_shuffled_files_with_stops_and_replays(spark, odd_dir, tmp_path, monkeyp
     assert_matches_sql(stream(workspace, Pace()), sql, data_dir)
 
 
-def test_a_keyed_table_keeps_the_newest_row_through_compaction(spark, tmp_path):
-    schema = schemas.columns(id=schemas.BIGINT, at=schemas.BIGINT)
-    table = Table(Folder(spark, str(tmp_path)), schema)
-    keyed = KeyedTable(table, "id", "at", compact_after=2)
-    for number, rows in enumerate([[(1, 5), (2, 1)], [(1, 3)], [(2, 7), (3, None)], [(3, 0)]]):
-        keyed.upsert(spark.createDataFrame(rows, schema), f"load-{number}")
-    assert len(table.version().folders) == 2
-    assert_same_rows(keyed.read(), [(1, 5), (2, 7), (3, 0)])
-    assert_same_rows(keyed.read_keys(spark.range(3, 9)), [(3, 0)])
-    assert keyed.read_keys(spark.range(0)).isEmpty()
+def test_the_newest_staged_row_stays_through_compaction(workspace_with):
+    def scored(order: int, hour: int) -> dict:
+        return tables.staged(order, nps=float(hour), aud_upd_dttm=f"2024-01-06 0{hour}:00:00")
+
+    workspace = workspace_with()
+    folder = Path(workspace.inputs.location("staged_scores").path)
+    for number, rows in enumerate([[(1, 5), (2, 1)], [(1, 3)], [(2, 7), (3, 0)]]):
+        file = folder / f"{number}.parquet"
+        tables.write_file("staged_scores", [scored(*row) for row in rows], file)
+        staged.compact_scores(workspace)
+        result = staged.publish_staged(workspace)
+    for rows in (result, staged.compact_scores(workspace)):
+        assert_same_rows(rows.select("ord_order_id", "nps"), [(1, 5), (2, 7), (3, 0)])

@@ -160,13 +160,23 @@ def test_transliteration(spark):
         "envi\N{COMBINING ACUTE ACCENT}o": "envio",
         "20€ 5₿": "20EUR 5bitcoin",
         "mal😡hoy\N{NO-BREAK SPACE}ß": "mal hoy ss",
+        "ちょっと ～": "chiyotsuto ~",
         "plain\ttext": "plain\ttext",
+        "": "",
         None: None,
     }
     rows = spark.createDataFrame([(own,) for own in expected], "text string")
     assert dict(transliterate(rows, "text", "ascii").collect()) == expected
 
 
+def test_a_spelling_does_not_depend_on_the_other_rows(spark):
+    def spelled(*texts: str) -> str:
+        rows = spark.createDataFrame(zip(texts), "text string")
+        return dict(transliterate(rows, "text", "ascii").collect())[texts[0]]
+
+    assert spelled("؟،।") == spelled("؟،।", "سيء؟ جدا،", "खराब।", "κακό")
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
 def test_the_open_ended_text_queries_answer_every_comment(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

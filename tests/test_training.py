@@ -10,17 +10,21 @@ import pytest
 from gripelens.errors import EmptyDatasetError
 from gripelens.functions.reasons import EXCHANGES, LATE_DELIVERY
 from gripelens.jobs import etl, scoring
+from gripelens.jobs.promotion import retrain_and_promote
 from gripelens.jobs.training import train_on_split, train_reason_model
+from gripelens.model import Classes, Model
 from gripelens.operators.classifier import Classifier
 from gripelens.operators.corpus import held_out_places
-from gripelens.plans import features_sql, publishing, publishing_sql, shared_sql, training
+from gripelens.operators.text_rules import TextRules
+from gripelens.plans import features_sql, publishing, publishing_sql, shared_sql, text, training
 from gripelens.plans.inputs import RUN_TIME, prepared_split
-from gripelens.routes import SPANISH
+from gripelens.routes import PORTUGUESE, SPANISH
+from gripelens.sources import schemas
 from gripelens.sources.warehouse import Warehouse
 from gripelens.sources.workspace import Workspace
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.optimum import Examples
-from tests.tables import response
+from tests.tables import read_rows, response
 
 
 @pytest.fixture(scope="module")
@@ -228,3 +232,51 @@ def test_nothing_is_published_if_an_earlier_job_fails(workspace_with):
     with pytest.raises(EmptyDatasetError):
         scoring.retrain_and_score(workspace, "MLA", RUN_TIME)
     assert workspace.published().read().isEmpty()
+
+
+def test_models_that_carry_their_text_rules(spark, sample_dir):
+    scored = training.train_and_score_with_normaliser(spark, sample_dir).toPandas()
+    complaints = run_sql(shared_sql.DETRACTOR_COMMENTS, sample_dir).to_pandas()
+    assert Counter(zip(scored.survey_id, scored.route)) == Counter(
+        zip(complaints.survey_id, complaints.route)
+    )
+    latin = complaints.groupby("survey_id").comments.agg(lambda own: "".join(own).isascii())
+    by_rules = text.normalise_comments(spark, sample_dir).where("route = 'es'")
+    by_rules = set(by_rules.union(text.normalise_comments_pt_full(spark, sample_dir)).collect())
+    assert all(row[:3] in by_rules for row in scored.itertuples(False) if latin[row.survey_id])
+    for _, own in scored.groupby("route"):
+        ticked = own[own.ticked_reason.isin(set(own.detraction_reason_1) - {"Outlier"})]
+        assert (ticked.ticked_reason == ticked.detraction_reason_1).mean() >= 0.52
+        assert (own.groupby("normal_text").detraction_reason_1_prob.nunique() == 1).all()
+
+
+def test_the_daily_job_takes_rules_and_stop_words_from_the_model(spark, workspace_with):
+    workspace = workspace_with(survey_responses=[response(1, comments="no Плохо hoy")])
+    terms = spark.createDataFrame([("es", "no ploh", 1.0, [-2.0, 2.0])], schemas.MODEL_TERMS)
+    rules = {"es": TextRules(transliterates=True, stop_words=["hoy"])}
+    workspace.models().save(Model({"es": Classes(("usual", "own"), (1.0, -1.0))}, terms, rules))
+    appended = scoring.run_days(workspace, workspace.models().load("es"), *[RUN_TIME.date()] * 2)
+    assert appended.first().detraction_reason_1 == "own"
+
+
+def test_the_better_model_ends_up_in_service(spark, sample_dir, split):
+    rows = training.validate_and_promote_model(spark, sample_dir).collect()
+    decisions = {row.route: row for row in rows}
+    assert decisions.keys() == {"es", "pt"}
+    for row in decisions.values():
+        assert row.active_version == (2 if row.new_f1 > row.old_f1 else 1)
+        assert row.active_f1 == max(row.old_f1, row.new_f1) and row.new_f1 >= 0.75
+    inputs = Warehouse(spark, sample_dir)
+    held_out = prepared_split(inputs, SPANISH).test
+    old = Classifier(inputs.model()).first_reason(held_out, "predicted").toPandas()
+    assert decisions["es"].n_test == sizes_of(split, "test").total()
+    assert decisions["es"].old_correct == (old.label == old.predicted).sum()
+    assert decisions["es"].old_f1 == pytest.approx(weighted_f1(old))
+
+
+def test_a_poor_model_is_replaced_and_an_empty_route_skipped(spark, tiny_dir, workspace_with):
+    workspace = workspace_with(labelled_es=read_rows(tiny_dir, "labelled_es"), model_terms=[])
+    assert retrain_and_promote(workspace, PORTUGUESE) is None
+    assert retrain_and_promote(workspace, SPANISH).active_version == 2
+    assert workspace.models().load_version("es", 1).terms.isEmpty()
+    assert all(workspace.metrics(f"es_version_{n}").exists() for n in (1, 2))
