@@ -11,9 +11,9 @@ SLACK = 1e-8
 
 # Sparse distances are rounded to nine decimals, so that the order of a sum cannot decide a tie.
 _STEPS = 1e9
-_CELLS_AT_ONCE = 2**20
+_CELLS_AT_ONCE = 2**19
 # A term in more than one member in this many is not indexed, and only bounds what it can add.
-_COMMON_TERM = 24
+_COMMON_TERM = 10
 _MAX_DENSE_CELLS = 2**23
 _PAIRS_AT_ONCE = 2**9
 
