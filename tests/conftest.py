@@ -13,7 +13,7 @@ from tests import tables
 
 def _sample_folder(name: str) -> str:
     if not os.environ.get("TEST_DATA_DIR"):
-        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+        pytest.exit("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", returncode=4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
