@@ -5,6 +5,7 @@ with a hash of the text, so that rows which share an id but not their text each
 """
 
 from collections.abc import Iterator
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gripelens.operators.relational import join_lookup
 from gripelens.sources.folders import Folder
+from gripelens.sources.scratch import pin_measured
 
 KEY = ["doc_key", "text_hash"]
 KEY_SCHEMA = "doc_key bigint, text_hash int"
@@ -56,8 +58,8 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def comparable(rows: DataFrame) -> DataFrame:
-    """The ``KEY`` and text of the keyed ``rows`` that have an id and a text."""
-    return rows.where("doc_id IS NOT NULL AND text IS NOT NULL").select(*KEY, "text")
+    """The id, text and ``KEY`` of the keyed ``rows`` that have an id and a text."""
+    return rows.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", *KEY)
 
 
 def with_findings(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
@@ -65,11 +67,26 @@ def with_findings(rows: DataFrame, findings: DataFrame, how: str = "left") -> Da
     return join_lookup(rows, findings.hint("shuffle_hash"), KEY, how)
 
 
+def later_copies(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The ``KEY`` and ``first_id`` of the keyed rows whose whole text an earlier document has.
+
+    Also returns the bytes of all comparable texts, which the same pass counts.
+    """
+    digests = comparable(rows).select(
+        *KEY, F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").alias("size")
+    )
+    digests, total = pin_measured(digests, n_bytes="coalesce(sum(size), 0)")
+    groups = digests.groupBy("digest").agg(F.min("doc_key").alias("first_id"), F.count("*").alias("n"))
+    copies = join_lookup(digests, groups.where("n > 1"), ["digest"], "inner")
+    return copies.where("doc_key > first_id").select(*KEY, "first_id").distinct(), total["n_bytes"]
+
+
 def distinct_texts(batch: pa.RecordBatch, *also_by: str) -> Iterator[tuple[int, int, int, bytes]]:
-    """The row number, ``KEY`` and bytes of the texts in ``batch``, once per key and ``also_by``."""
+    """The row number, ``KEY`` and text of the rows with an id, once per key and ``also_by``."""
     keys = zip(*(batch[name].to_pylist() for name in (*KEY, *also_by)))
     texts = batch["text"].cast(pa.binary())
-    for (doc_key, text_hash, *_), row in {key: row for row, key in enumerate(keys)}.items():
+    named = compress(enumerate(keys), batch["doc_id"].is_valid().to_pylist())
+    for (doc_key, text_hash, *_), row in {key: row for row, key in named}.items():
         yield row, doc_key, text_hash, texts[row].as_py() or b""
 
 

@@ -2,11 +2,12 @@
 
 A distributed merge sort builds the part of the corpus's suffix array that can matter:
 
-1. Only suffixes at anchors are sorted (see ``anchors``), and of these only the ones whose first bytes
-   occur twice, which an exchange of fingerprints tells. Neither loses a match.
+1. Of whole copies only the first takes part. Only suffixes at anchors are sorted (see ``anchors``),
+   and only those whose first bytes occur twice, which an exchange of fingerprints tells. None of this
+   loses a match.
 2. Each task sorts its suffixes and sends them to their cells as front-coded runs.
 3. Each cell merges its runs with a loser tree that never compares a known prefix again, and reads
-   the repeated strings off the resulting LCP array. Verdicts rest on bytes, never on hashes.
+   the repeated strings off the resulting LCP array.
 """
 
 from collections import defaultdict
@@ -29,6 +30,7 @@ from gripelens.sources.scratch import pin_measured
 
 _MARK = np.dtype(exchange.MARK_FIELDS)
 _STRETCH_BYTES = 2**16
+_SHORT_CORES = 2**31
 
 # A parcel is either a run of suffixes or a pack of spans that were settled on the way.
 _PARCELS = pa.schema(
@@ -55,11 +57,14 @@ def remove_repeated_bytes(
     if not 16 <= min_bytes <= 255:
         raise ValueError("min_bytes must be from 16 to 255")
     rows = documents.keyed(docs)
-    anchors, n_suffixes = _repeated_anchors(documents.comparable(rows), min_bytes, sizing)
-    # Both joins read the same shuffle of the texts, as long as nothing is pinned between them.
-    anchored = documents.with_findings(rows, anchors, "inner")
-    spans = _repeated_spans(anchored, min_bytes, n_suffixes, sizing)
+    copies, n_bytes = documents.later_copies(rows)
+    n_anchors = 2 * n_bytes / (min_bytes - core_bytes(min_bytes) + 2)
+    # All three joins read the same shuffle of the texts, as long as nothing is pinned between them.
+    originals = documents.with_findings(rows, copies, "anti")
+    cores = _repeated_cores(originals, min_bytes, n_anchors, sizing)
+    spans = _repeated_spans(documents.with_findings(rows, cores, "inner"), min_bytes, n_anchors, sizing)
     found = spans.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end", "echoes")).alias("spans"))
+    found = found.unionByName(copies, allowMissingColumns=True)
 
     @F.arrow_udf("struct<kept: binary, spans: array<struct<start: bigint, end: bigint>>>")
     def outcomes(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
@@ -69,6 +74,11 @@ def remove_repeated_bytes(
 
     is_hit = F.expr("spans IS NOT NULL AND doc_id IS NOT NULL")
     outcome = outcomes(F.when(is_hit, documents.utf8()), "spans")
+    size = F.octet_length("text").cast("bigint")
+    whole = F.struct(F.lit(0).cast("bigint").alias("start"), size.alias("end"))
+    nothing_left = F.struct(F.lit(b"").alias("kept"), F.array(whole).alias("spans"))
+    is_copy = (F.col("doc_id") > F.col("first_id")) & (size >= min_bytes)
+    outcome = F.when(is_copy, nothing_left).otherwise(outcome)
     return documents.unbundled(
         documents.with_findings(rows, found).withColumn("outcome", outcome),
         docs.columns,
@@ -84,9 +94,11 @@ def _stretches(text: bytes, window: int) -> Iterator[tuple[int, bytes, Anchors]]
         yield start, stretch, find_anchors(stretch, window)
 
 
-def _repeated_anchors(texts: DataFrame, window: int, sizing: Sizing) -> tuple[DataFrame, float]:
-    """Each document's cores that occur twice in the corpus, and about how many suffixes they give."""
-    windows_per_anchor = (window - core_bytes(window) + 2) / 2
+def _repeated_cores(texts: DataFrame, window: int, n_anchors: float, sizing: Sizing) -> DataFrame:
+    """Each document's cores that occur twice in the corpus.
+
+    Within a document, 31 bits are enough to point out a plain core: a mix-up only sorts a suffix more.
+    """
 
     def marks_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for _, doc_key, text_hash, text in documents.distinct_texts(batch):
@@ -96,17 +108,12 @@ def _repeated_anchors(texts: DataFrame, window: int, sizing: Sizing) -> tuple[Da
                 marks["doc_key"], marks["text_hash"] = doc_key, text_hash
                 yield marks
 
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    marks = exchange.repeated_marks(texts, marks_of, _MARK, n_bytes / windows_per_anchor, sizing)
-    anchors, counts = pin_measured(
-        marks.groupBy(*KEY).agg(
-            F.collect_set(F.when(~F.col("crowded"), F.col("fingerprint"))).alias("plain_cores"),
-            F.collect_set(F.when(F.col("crowded"), F.col("fingerprint"))).alias("crowded_cores"),
-            F.sum(F.when(F.col("crowded"), windows_per_anchor).otherwise(1)).alias("n_suffixes"),
-        ),
-        suffixes="sum(n_suffixes)",
+    marks = exchange.repeated_marks(texts, marks_of, _MARK, n_anchors, sizing)
+    short = (F.col("fingerprint") % _SHORT_CORES).cast("int")
+    return marks.groupBy(*KEY).agg(
+        F.collect_set(F.when(~F.col("crowded"), short)).alias("plain_cores"),
+        F.collect_set(F.when(F.col("crowded"), F.col("fingerprint"))).alias("crowded_cores"),
     )
-    return anchors.drop("n_suffixes"), counts["suffixes"] or 0
 
 
 def _repeated_spans(anchored: DataFrame, window: int, n_suffixes: float, sizing: Sizing) -> DataFrame:
@@ -123,7 +130,7 @@ def _repeated_spans(anchored: DataFrame, window: int, n_suffixes: float, sizing:
             )
             for start, stretch, anchors in _stretches(text, window):
                 is_crowded = _is_among(anchors.fingerprint, crowded)
-                wanted = is_crowded | _is_among(anchors.fingerprint, plain)
+                wanted = is_crowded | _is_among(anchors.fingerprint % _SHORT_CORES, plain)
                 records = suffixes.cut(stretch, Anchors(*(field[wanted] for field in anchors)))
                 records["doc_key"], records["text_hash"] = doc_key, text_hash
                 records["crowded"] = is_crowded[wanted]
