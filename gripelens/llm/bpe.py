@@ -26,7 +26,7 @@ from gripelens.llm.documents import utf8
 
 _NONE = -1
 _SPLIT_BYTES = 2**18
-_DECODED_IDS = 2**21
+_DECODED_IDS = 2**19
 
 
 @dataclass(frozen=True)
@@ -94,11 +94,7 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            sizes = lists.value_lengths().fill_null(0).to_numpy()
-            for block in arrays.even_slices(sizes, _DECODED_IDS):
-                flat_ids, offsets = arrays.flat_lists(lists[block])
-                data, token_offsets = arrays.flat_bytes(tokens.take(flat_ids))
-                yield arrays.binary_array(data, token_offsets[offsets])
+            yield from decode_blocks(lists, tokens)
 
     return decoded(ids)
 
@@ -113,6 +109,15 @@ def encode_block(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     return fragments.encode_by_fragments(texts, encode_fragments)
 
 
+def decode_blocks(lists: pa.ListArray, tokens: pa.Array) -> Iterator[pa.Array]:
+    """The joined ``tokens`` of each list of ids, a few lists at a time."""
+    sizes = lists.value_lengths().fill_null(0).to_numpy()
+    for block in arrays.even_slices(sizes, _DECODED_IDS):
+        ids, offsets = arrays.flat_lists(lists[block])
+        data, token_offsets = arrays.flat_bytes(tokens.take(ids))
+        yield arrays.binary_array(data, token_offsets[offsets])
+
+
 def replay_merges(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The token ids of each of the non-empty ``words``."""
     token, word_gaps = _laid_out(words, vocabulary)

@@ -6,10 +6,15 @@ are looked for in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`
 """
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import chain
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from gripelens.errors import ConfigurationError
 from gripelens.llm import bpe, packing
@@ -30,6 +35,10 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 
+_ROUND_TRIP = pa.struct(
+    {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
+)
+
 
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> Path:
     """Where the tokenizer file ``name`` lies on the machine that starts the job."""
@@ -44,13 +53,21 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Per document: its number of tokens, and digests of the ids and of what they decode to."""
     vocabulary = bpe.Vocabulary.from_rank_file(tokenizer_path(RANK_FILE, tokenizer_dir))
-    encoded = _texts(spark, data_dir).select("doc_id", bpe.encode("text", vocabulary).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        _count("ids").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+    tokens = vocabulary.tokens
+    numerals = pa.array([b"%d " % rank for rank in range(len(tokens))])
+
+    def summary(ids: pa.ListScalar, spelled: pa.Scalar, decoded: pa.Scalar) -> tuple:
+        return len(ids), *(sha256(it).hexdigest() for it in (spelled.as_py()[:-1], decoded.as_py()))
+
+    # Spark runs this in the encoder's own worker, so the ids never have to travel through the JVM.
+    @F.arrow_udf(from_arrow_type(_ROUND_TRIP))
+    def summaries(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in batches:
+            texts = (chain.from_iterable(bpe.decode_blocks(ids, it)) for it in (numerals, tokens))
+            yield pa.array(map(summary, ids, *texts), _ROUND_TRIP)
+
+    round_trip = summaries(bpe.encode("text", vocabulary)).alias("round_trip")
+    return _texts(spark, data_dir).select("doc_id", round_trip).select("doc_id", "round_trip.*")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
