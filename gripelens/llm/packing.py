@@ -1,7 +1,8 @@
 """Packing tokenised documents into training sequences by best fit, without needless cuts.
 
 The plan is made from the histogram of piece lengths, so its size depends on the sequence length and
-not on the corpus. Each piece then takes the slot that its rank among the pieces of its length names.
+not on the corpus. Each piece then takes the slot that its rank among the pieces of its length
+names.
 """
 
 import json
@@ -13,15 +14,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gripelens.llm import arrays, fragments
 from gripelens.llm.documents import bundled, unbundled, utf8
-from gripelens.operators.relational import MAX_BROADCAST_KEYS, numbered
-from gripelens.sources.frames import small_frame
-from gripelens.sources.scratch import pin
+from gripelens.operators.relational import MAX_BROADCAST_KEYS
+from gripelens.sources.frames import collect_small, small_frame
+from gripelens.sources.scratch import pin, pin_measured
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_bytes binary"
 _SLOTS = (
@@ -33,7 +34,7 @@ _FRAGMENTS_PER_CALL = 256
 
 
 class Slots(NamedTuple):
-    """Room for ``count`` pieces of one length, ``per_sequence`` in each of consecutive sequences."""
+    """Room for ``count`` pieces of one length, ``per_sequence`` in consecutive sequences."""
 
     length: int
     first_rank: int
@@ -43,7 +44,9 @@ class Slots(NamedTuple):
     first_offset: int
 
 
-def cut_pieces(docs: DataFrame, tokenizer_file: str | Path, capacity: int, end_id: int) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer_file: str | Path, capacity: int, end_id: int
+) -> DataFrame:
     """Tokenise each row, append ``end_id``, and cut it only if it exceeds ``capacity``.
 
     The first piece of a cut document takes the remainder, and all others are full. Returns doc_id,
@@ -67,16 +70,15 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str | Path, capacity: int, end_i
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` (from 0) and ``offset`` (gapless from 0) to the rows of ``pieces``.
 
-    They need doc_id, piece and a length from 1 to ``capacity``; any other length is an error. Pieces
-    of equal length take their slots in the order of doc_id and piece, and repeated rows each get one.
+    They need a length from 1 to ``capacity``; any other is an error. Pieces of equal length take
+    their slots partition by partition, and repeated rows each get one. The pieces are stored once,
+    and are shuffled only if there are too many partitions to broadcast their counts.
     """
-    rows = bundled(pieces, "doc_id", "piece", "length")
-    rows = pin(rows.withColumn("row_no", F.monotonically_increasing_id()))
-    ranked, histogram = numbered(rows, ["doc_id", "piece", "row_no"], "length", "rank")
+    ranked, histogram = _ranked_within_length(bundled(pieces, "length"))
     plan = plan_best_fit(histogram, capacity)
     slots = small_frame(pieces.sparkSession, plan, _SLOTS)
     placed = ranked.join(
-        slots.hint("broadcast" if len(plan) <= MAX_BROADCAST_KEYS else "shuffle_hash"),
+        _broadcast_if_few(slots, len(plan)),
         F.expr("length = slot_length AND rank >= first_rank AND rank < first_rank + count"),
     )
     return unbundled(
@@ -126,6 +128,26 @@ def plan_best_fit(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     return plan
 
 
+def _ranked_within_length(pieces: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """Number the pieces of each length from 0 where they lie, and count them."""
+    # A partition's pieces of one length get consecutive numbers, which a shift turns into ranks.
+    places = {"partition": F.spark_partition_id(), "row_no": F.monotonically_increasing_id()}
+    rows = pin(pieces.sortWithinPartitions("length").withColumns(places))
+    runs = rows.groupBy("length", "partition").agg(
+        F.count("*").alias("n"), F.min("row_no").alias("first_row_no")
+    )
+    earlier = F.sum("n").over(Window.partitionBy("length").orderBy("partition")) - F.col("n")
+    runs = runs.withColumn("shift", earlier - F.col("first_row_no"))
+    runs, found = pin_measured(runs, runs="count(*)")
+    histogram = dict(collect_small(runs.groupBy("length").sum("n"), "lengths", MAX_BROADCAST_KEYS))
+    shifted = rows.join(_broadcast_if_few(runs, found["runs"]), ["length", "partition"])
+    return shifted.withColumn("rank", F.col("row_no") + F.col("shift")), histogram
+
+
+def _broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    return rows.hint("broadcast" if count <= MAX_BROADCAST_KEYS else "shuffle_hash")
+
+
 def _cut(doc_ids: pa.Array, encoded: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:
     ids, offsets = arrays.flat_lists(encoded)
     ids = np.insert(ids, offsets[1:], end_id).astype(_ID)
@@ -147,7 +169,7 @@ def _cut(doc_ids: pa.Array, encoded: pa.ListArray, capacity: int, end_id: int) -
 
 
 def _byte_level_sizes(definition: dict) -> np.ndarray | None:
-    """The bytes of each token, if the tokenizer encodes the words of ``WORD_PATTERN`` one by one."""
+    """The bytes of each token, if the tokenizer encodes each word of ``WORD_PATTERN`` alone."""
     split, model = definition["pre_tokenizer"] or {}, definition["model"]
     if (
         (split.get("type"), model.get("type", "BPE")) != ("ByteLevel", "BPE")
