@@ -96,7 +96,7 @@ def _compare(ours: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, ...]:
     similarity, (lead, trail) = np.ones(len(ours)), np.zeros((2, len(ours)), np.int64)
     # With its column in its lowest bits, a shingle of ours sorts just before an equal one of theirs.
     bits = (2 * width).bit_length()
-    both = np.hstack([ours[~is_exact], theirs[~is_exact]]).view(np.int64)
+    both = np.hstack([ours[~is_exact], theirs[~is_exact]]).astype(np.int64)
     both = np.sort(both << bits | np.arange(2 * width), axis=1)
     values, columns = both >> bits, both & (2**bits - 1)
     repeats = values[:, 1:] == values[:, :-1]

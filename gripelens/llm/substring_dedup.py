@@ -1,6 +1,7 @@
 """Removing passages that repeat, nearly or exactly, a passage of an earlier document.
 
 1. Compact windows give every run of words a min-hash signature per band (see ``compact_windows``).
+   Of whole copies only the first takes part, and the others are one passage each.
 2. Each interval of runs is joined with the earliest interval that has its signature, its leader. So a
    passage that a million documents share makes a million candidates, not a trillion pairs.
 3. The leaders' documents send just the excerpts that were asked for, and every candidate is verified.
@@ -33,6 +34,8 @@ _BYTES_PER_WORD = 6
 _BLOCK_SHINGLES = 2**16
 _FOLLOWERS_PER_ROW = 1000
 _SALTS = 1024
+# Enough to tell apart the hundred shingles of two runs that are compared.
+_SHORT_HASH = np.uint32
 
 # ``count`` runs from ``first`` on, which stand from ``source_first`` on in the source.
 _MATCH = pa.struct(dict.fromkeys(("band", "first", "count", "source_first"), pa.int32()))
@@ -75,21 +78,29 @@ def remove_repeated_passages(
     match, and the source_ids of the earlier documents that it was verified against.
     """
     rows = documents.keyed(docs)
-    # All three joins read the same shuffle of the texts, as long as nothing is pinned between them.
-    requests = _requests(_repeated_windows(documents.comparable(rows), rule, sizing))
+    copies, n_bytes = documents.later_copies(rows)
+    # All four joins read the same shuffle of the texts, as long as nothing is pinned between them.
+    originals = documents.with_findings(rows, copies, "anti")
+    requests = _requests(_repeated_windows(originals, n_bytes, rule, sizing))
     excerpts = _excerpts(documents.with_findings(rows, requests, "inner"), rule)
     verdicts = _verdicts(documents.with_findings(rows, excerpts, "inner"), rule)
     passage = F.struct(*_PASSAGE.names)
     found = _passages(verdicts, rule).groupBy(*KEY).agg(F.collect_set(passage).alias("passages"))
+    found = found.unionByName(copies, allowMissingColumns=True)
+
+    def outcome_of(text: pa.Scalar, passages: pa.ListScalar, first_id: pa.Scalar) -> tuple | None:
+        if not (text.is_valid and first_id.is_valid):
+            return _without(text.as_py(), passages) if text.is_valid else None
+        n_words = len(text.as_py().split())
+        whole = pa.scalar([(0, n_words, 1.0, first_id.as_py())], pa.list_(_PASSAGE))
+        return _without(text.as_py(), whole) if n_words >= rule.min_words else None
 
     @F.arrow_udf(from_arrow_type(_OUTCOME))
-    def outcomes(texts: pa.Array, passage_lists: pa.Array) -> pa.Array:
-        pairs = zip(texts, passage_lists)
-        cut = (_without(text.as_py(), found) if text.is_valid else None for text, found in pairs)
-        return pa.array(cut, _OUTCOME)
+    def outcomes(texts: pa.Array, passage_lists: pa.Array, first_ids: pa.Array) -> pa.Array:
+        return pa.array(map(outcome_of, texts, passage_lists, first_ids), _OUTCOME)
 
-    is_hit = F.expr("passages IS NOT NULL AND doc_id IS NOT NULL")
-    outcome = outcomes(F.when(is_hit, documents.utf8()), "passages")
+    is_hit = F.expr("(passages IS NOT NULL OR first_id IS NOT NULL) AND doc_id IS NOT NULL")
+    outcome = outcomes(F.when(is_hit, documents.utf8()), "passages", "first_id")
     return documents.unbundled(
         documents.with_findings(rows, found).withColumn("outcome", outcome),
         docs.columns,
@@ -98,7 +109,9 @@ def remove_repeated_passages(
     )
 
 
-def _repeated_windows(texts: DataFrame, rule: PassageRule, sizing: Sizing) -> DataFrame:
+def _repeated_windows(
+    texts: DataFrame, n_bytes: int, rule: PassageRule, sizing: Sizing
+) -> DataFrame:
     """The intervals whose signature occurs twice: ``count`` runs, from ``lead`` before ``centre``."""
 
     def marks_of_block(block: list[tuple]) -> Iterator[np.ndarray]:
@@ -127,8 +140,7 @@ def _repeated_windows(texts: DataFrame, rule: PassageRule, sizing: Sizing) -> Da
         if block:
             yield _by_document(list(marks_of_block(block)))
 
-    n_words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _BYTES_PER_WORD
-    n_marks = rule.bands * rule.band_hashes * 2 * n_words / (rule.width + 1)
+    n_marks = rule.bands * rule.band_hashes * 2 * n_bytes / _BYTES_PER_WORD / (rule.width + 1)
     return exchange.repeated_marks(texts, marks_of, _MARK, n_marks, sizing)
 
 
@@ -180,7 +192,7 @@ def _excerpts(sources: DataFrame, rule: PassageRule) -> DataFrame:
     def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for row, doc_key, _, text in documents.distinct_texts(batch, "part"):
-                shingles = rule.shingles(text)
+                shingles = rule.shingles(text).astype(_SHORT_HASH)
                 yield from (answer(doc_key, shingles, it) for it in batch["requests"][row].values)
 
     excerpts = sources.mapInArrow(
@@ -196,7 +208,7 @@ def _verdicts(followers: DataFrame, rule: PassageRule) -> DataFrame:
 
     def verdict(doc_key: int, shingles: np.ndarray, excerpts: list[dict]) -> tuple:
         passages, led_bands = [], np.zeros(len(shingles), np.int64)
-        is_exact = np.zeros(len(shingles), bool)
+        is_exact, short_hashes = np.zeros(len(shingles), bool), shingles.astype(_SHORT_HASH)
         for source_id, matches, excerpt in {tuple(it.values()) for it in excerpts}:
             first, count, source_first = np.frombuffer(matches, np.int32).reshape(3, -1)
             starts, source_starts = arrays.ranges(first, count), arrays.ranges(source_first, count)
@@ -204,8 +216,8 @@ def _verdicts(followers: DataFrame, rule: PassageRule) -> DataFrame:
             if source_id != doc_key:
                 pairs = np.sort(starts << 32 | source_starts)
                 starts, source_starts = np.divmod(pairs[arrays.changes(pairs)], 2**32)
-                source = np.frombuffer(excerpt, np.uint64)
-                found = rule.verify(shingles, starts, source, source_starts)
+                source = np.frombuffer(excerpt, _SHORT_HASH)
+                found = rule.verify(short_hashes, starts, source, source_starts)
                 passages += [(*passage, source_id) for passage in found.passages]
                 is_exact[found.exact_starts] = True
         open_starts = np.flatnonzero((led_bands >= rule.bands) & ~is_exact)

@@ -105,6 +105,7 @@ def test_odd_rows(spark):
         (None, passage),
         (None, None),
         (3, long),
+        *((doc_id, "copies of under fifty words") for doc_id in (8, 9)),
         (5, "la " * 30_000),
         *enumerate(corpus.ODD_TEXTS, 100),
     ]
@@ -112,6 +113,7 @@ def test_odd_rows(spark):
         (2, f"Before\n{passage.upper()}\tafter", "Before\nafter"),
         (2, f"Before\n{passage.upper()}\tafter", "Before\nafter"),
         (4, f"new {long}", "new "),
+        (7, f"new {long}", ""),
         (6, "la " * 20_000 + "end", "end"),
     ]
     docs = corpus.with_clashing_columns(corpus.frame(spark, unchanged + changed))
