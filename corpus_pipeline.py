@@ -3,8 +3,9 @@
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before kept. All but the
-last return the columns that they were given, further ones included, whatever those are called. An empty
-table passes through every stage. Null ids, ties and repeated rows are treated as each operator says.
+last return the columns that they were given, further ones included, whatever those are called. An
+empty table passes through every stage. Null ids, ties and repeated rows are treated as each
+operator says.
 """
 
 import argparse
@@ -28,7 +29,8 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null or have no letter, and those with no language more likely than not.
 
-    The model learns from the rows that have a ``lang``. If none has, every text with a letter stays.
+    The model learns from the rows that have a ``lang``. If none has, every text with a letter
+    stays.
     """
     model = train_language_model(docs)
     if not model.languages:

@@ -19,7 +19,7 @@ _FINGERPRINT_BITS = 48
 
 
 class Anchors(NamedTuple):
-    """Anchors, how far their windows reach ``before`` and ``after`` them, and their cores' hashes."""
+    """Anchors, their windows' reach ``before`` and ``after`` them, and their cores' hashes."""
 
     position: np.ndarray
     before: np.ndarray

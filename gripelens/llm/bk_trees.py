@@ -44,7 +44,8 @@ def within_radius(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each query with every fingerprint of its bucket that differs in at most ``radius`` bits.
 
-    By the triangle inequality, only edges within ``radius`` of the distance to a node can lead to one.
+    By the triangle inequality, only edges within ``radius`` of the distance to a node can lead to
+    one.
     """
     nodes = forest.roots[np.searchsorted(forest.buckets, buckets)]
     askers, answers = [], []

@@ -1,9 +1,9 @@
 """Byte-level BPE by replaying the merges over a corpus, instead of word by word.
 
 Each task takes the distinct words of a large block of the corpus and lays them out as one linked
-list of bytes. An inverted index tells for every mergeable pair of tokens where it stands. The merges
-are applied in rank order, each to all of its places at once, and only the pairs next to those places
-are indexed again. Nothing is shuffled.
+list of bytes. An inverted index tells for every mergeable pair of tokens where it stands. The
+merges are applied in rank order, each to all of its places at once, and only the pairs next to
+those places are indexed again. Nothing is shuffled.
 """
 
 import base64

@@ -1,8 +1,9 @@
 """Min-hash signatures of all subsequences of a text, without visiting the subsequences.
 
 In the Cartesian tree over the tokens' hashes, a node has the lowest hash of the range below it. All
-subsequences inside that range that hold the node share it as their min-hash. Such a group is a compact
-window (Peng, Wang and Deng, 2023), and ``n`` tokens have about ``2n / width`` that are wide enough.
+subsequences inside that range that hold the node share it as their min-hash. Such a group is a
+compact window (Peng, Wang and Deng, 2023), and ``n`` tokens have about ``2n / width`` that are wide
+enough.
 """
 
 from typing import NamedTuple
@@ -26,8 +27,9 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> Wind
     """The windows, in order, that hold each subsequence of ``width`` tokens exactly once.
 
     ``hashes`` have 31 bits, and ``offsets`` divide them into texts. The trees of all texts grow
-    together, one level per step, until the ranges get too narrow. Of equal hashes the leftmost is the
-    parent, and the whole chain is taken in one step, so that a monotonous text is no worst case.
+    together, one level per step, until the ranges get too narrow. Of equal hashes the leftmost is
+    the parent, and the whole chain is taken in one step, so that a monotonous text is no worst
+    case.
     """
     keys = np.append(hashes.astype(np.int64) << 32 | np.arange(len(hashes)), 0)
     in_order = np.sort(keys[:-1])
@@ -54,8 +56,8 @@ def signed_windows(
 ) -> tuple[Windows, np.ndarray]:
     """Join the windows of one hash function per seed on their intervals.
 
-    Returns the intervals in which all of the min-hashes stay the same, and a signature of those. The
-    centres are those of the first function.
+    Returns the intervals in which all of the min-hashes stay the same, and a signature of those.
+    The centres are those of the first function.
     """
     factors = scrambled(np.array(seeds, np.uint64) + 1) | 1
     each = [compact_windows(tokens * factor >> 33, offsets, width) for factor in factors]

@@ -22,7 +22,7 @@ _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """All rows of ``<table>.parquet``. A table too small to give every core a split is dealt out."""
+    """All rows of ``<table>.parquet``. One too small to give every core a split is dealt out."""
     location = Folder(spark, str(data_dir)) / f"{table}.parquet"
     rows, cores = spark.read.parquet(location.path), spark.sparkContext.defaultParallelism
     return rows.repartition(cores) if location.size() < cores * _SMALLEST_SPLIT_BYTES else rows
@@ -76,7 +76,9 @@ def later_copies(rows: DataFrame) -> tuple[DataFrame, int]:
         *KEY, F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").alias("size")
     )
     digests, total = pin_measured(digests, n_bytes="coalesce(sum(size), 0)")
-    groups = digests.groupBy("digest").agg(F.min("doc_key").alias("first_id"), F.count("*").alias("n"))
+    groups = digests.groupBy("digest").agg(
+        F.min("doc_key").alias("first_id"), F.count("*").alias("n")
+    )
     copies = join_lookup(digests, groups.where("n > 1"), ["digest"], "inner")
     return copies.where("doc_key > first_id").select(*KEY, "first_id").distinct(), total["n_bytes"]
 

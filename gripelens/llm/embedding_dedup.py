@@ -1,9 +1,10 @@
 """Near-duplicate embeddings: components of the vectors that share a label and almost a direction.
 
-Exact copies are searched once. The distinct vectors of a label are dealt into shards of bounded size,
-and each shard gets a small-world graph. Every vector queries every shard of its label, one pair of
-shards per task, with a beam that is widened until an audit against brute force passes. A task returns
-only counts and a spanning forest, so a group of copies never turns into rows for all its pairs.
+Exact copies are searched once. The distinct vectors of a label are dealt into shards of bounded
+size, and each shard gets a small-world graph. Every vector queries every shard of its label, one
+pair of shards per task, with a beam that is widened until an audit against brute force passes. A
+task returns only counts and a spanning forest, so a group of copies never turns into rows for all
+its pairs.
 """
 
 from dataclasses import dataclass
@@ -56,12 +57,12 @@ def near_duplicate_vectors(
     """For every row its vec_id, n_links, component_id and whether it is ``kept``.
 
     Two rows link if their ``label`` is equal and their cosine, verified in double precision, is at
-    least ``min_cosine``. n_links counts the other rows that were found to link directly, component_id
-    is the smallest id that links reach, and the row with that id is kept.
+    least ``min_cosine``. n_links counts the other rows that were found to link directly,
+    component_id is the smallest id that links reach, and the row with that id is kept.
 
     A null id or label links with nothing, nor does a vector that is null, zero or holds a null or
-    non-finite part; such rows are kept. Repeated rows link like any copies, and rows that share an id
-    are grouped each by its own vector. Short vectors are filled up with zeros.
+    non-finite part; such rows are kept. Repeated rows link like any copies, and rows that share an
+    id are grouped each by its own vector. Short vectors are filled up with zeros.
     """
     takes_part = F.isnotnull("vec_id") & F.isnotnull("label") & has_direction("embedding")
     rows = vectors.select(F.col("vec_id").cast("bigint"), "label", "embedding")
@@ -75,7 +76,8 @@ def near_duplicate_vectors(
     counts = linked.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     nodes = with_component(distinct, linked.where("parent != node").select("node", "parent"))
     leaders = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    nodes = join_lookup(join_lookup(nodes, counts, ["node"], "left"), leaders, ["component"], "left")
+    nodes = join_lookup(nodes, counts, ["node"], "left")
+    nodes = join_lookup(nodes, leaders, ["component"], "left")
 
     compared = join_lookup(usable, nodes, ["label", "embedding"], "left").selectExpr(
         "vec_id", "coalesce(n_links, 0) + copies - 1 AS n_links", "component_id"
@@ -159,12 +161,16 @@ def _links(a: _Shard, b: _Shard, min_cosine: float, settings: GraphSettings) ->
 
 
 def audited_beam(
-    graph: Graph, vectors: np.ndarray, queries: np.ndarray, min_cosine: float, settings: GraphSettings
+    graph: Graph,
+    vectors: np.ndarray,
+    queries: np.ndarray,
+    min_cosine: float,
+    settings: GraphSettings,
 ) -> int:
     """Double the beam until a sample finds enough of what brute force finds, or it spans the shard.
 
-    Most real queries have no link and would pass with any beam. So the sample also holds vectors of the
-    shard that were turned aside almost as far as a link allows.
+    Most real queries have no link and would pass with any beam. So the sample also holds vectors of
+    the shard that were turned aside almost as far as a link allows.
     """
     random = np.random.default_rng(len(vectors))
     originals = vectors[random.permutation(len(vectors))[: settings.audit_queries]]

@@ -1,8 +1,8 @@
 """Shuffling very many tiny records as compressed packs, and finding those that repeat.
 
 A Spark row for every few bytes of text would cost several times the corpus. Instead, a block of
-records is dealt into one pack per cell, a cell being what one task can hold. Where there are too many
-cells for the packs to stay large, the records reach their cell in several hops.
+records is dealt into one pack per cell, a cell being what one task can hold. Where there are too
+many cells for the packs to stay large, the records reach their cell in several hops.
 """
 
 import math
@@ -47,7 +47,7 @@ class Sizing:
 
 @dataclass(frozen=True)
 class Route:
-    """Cells numbered with ``hops`` digits in ``base``. Each hop takes one more digit from the key."""
+    """Cells numbered with ``hops`` digits in ``base``. Each hop takes one more from the key."""
 
     base: int
     hops: int
@@ -84,9 +84,9 @@ def repeated_marks(
 ) -> DataFrame:
     """Of all marks in ``texts``, those whose fingerprint occurs more than once, one row each.
 
-    A mark is ``crowded`` exactly if its fingerprint occurs at least ``sizing.crowd`` times. As soon as
-    that is known in a block, one mark travels on to tell the rest and the others scatter evenly, so
-    that no fingerprint can overfill a cell.
+    A mark is ``crowded`` exactly if its fingerprint occurs at least ``sizing.crowd`` times. As soon
+    as that is known in a block, one mark travels on to tell the rest and the others scatter evenly,
+    so that no fingerprint can overfill a cell.
     """
     route = sizing.route(texts, expected_marks, mark)
     schema = pa.schema([(name, pa.from_numpy_dtype(mark[name])) for name in mark.names])
@@ -111,7 +111,8 @@ def repeated_marks(
         marks = marks.compress((counts > 1) | marks["crowded"])
         return pa.table([np.ascontiguousarray(marks[name]) for name in mark.names], schema=schema)
 
-    packs = route.onwards(texts.mapInArrow(send, PACKS), lambda cell, hop: dealt(received(cell), hop))
+    packs = texts.mapInArrow(send, PACKS)
+    packs = route.onwards(packs, lambda cell, hop: dealt(received(cell), hop))
     return packs.groupBy("cell").applyInArrow(repeated, from_arrow_schema(schema))
 
 

@@ -1,7 +1,7 @@
 """Sparse multinomial logistic regression by follow-the-regularised-leader, and its calibration.
 
-The update is FTRL-Proximal (McMahan et al., 2013). Shards of the examples each run an epoch from the
-same state, and their changes are averaged (iterative parameter mixing, McDonald et al., 2010).
+The update is FTRL-Proximal (McMahan et al., 2013). Shards of the examples each run an epoch from
+the same state, and their changes are averaged (iterative parameter mixing, McDonald et al., 2010).
 """
 
 from dataclasses import dataclass

@@ -1,8 +1,8 @@
 """A hierarchical navigable small-world graph over one shard of unit vectors.
 
 The method is that of Malkov and Yashunin (2018), with many insertions or queries advancing together
-so that NumPy does the work. The vectors must come in random order: each layer then is a prefix of the
-one below, and node 0 is the entry point.
+so that NumPy does the work. The vectors must come in random order: each layer then is a prefix of
+the one below, and node 0 is the entry point.
 """
 
 from dataclasses import dataclass
@@ -17,7 +17,7 @@ _BATCH = 256
 _STEPS_PER_BEAM = 12
 _DESCENT_BEAM = 2
 
-# A beam entry holds its distance, then its node, then whether it was expanded, so it sorts by nearness.
+# A beam entry packs its distance, its node and whether it was expanded, and so sorts by nearness.
 _EMPTY = np.iinfo(np.int64).max
 
 
@@ -30,7 +30,7 @@ class Graph:
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> "Graph":
-        """Insert the vectors batch by batch. Each picks ``degree`` neighbours and has up to twice that."""
+        """Insert the vectors in batches. Each picks ``degree`` neighbours, and may get as many."""
         sizes = [len(vectors)]
         while sizes[-1] >= 2 * degree:
             sizes.append(sizes[-1] // degree)
@@ -43,7 +43,7 @@ class Graph:
         return graph
 
     def search(self, queries: np.ndarray, beam: int, hints: np.ndarray) -> np.ndarray:
-        """The ``beam`` nearest nodes found for each query. A hint is one more node to start from."""
+        """The ``beam`` nearest nodes found per query. A hint is one more node to start from."""
         queries = queries.astype(np.float32)
         entries = np.zeros((len(queries), 1), np.int32)
         for layer in self.layers[:0:-1]:
@@ -105,7 +105,7 @@ class Graph:
             width = beam if len(members) else _DESCENT_BEAM
             entries = self._search_layer(links, queries, entries, width)
             if len(members):
-                # The graph does not hold the rest of the batch yet, so its nearest are added by hand.
+                # The graph lacks the rest of the batch as yet, so its nearest are added by hand.
                 own = queries[: len(members)]
                 mates = members[np.argsort(-own @ own.T, axis=1)[:, :degree]]
                 candidates = np.hstack([entries[: len(members)], mates])
@@ -129,7 +129,7 @@ class Graph:
         links[targets] = together[:, : 2 * degree]
 
     def _diverse(self, nodes: np.ndarray, candidates: np.ndarray, degree: int) -> np.ndarray:
-        """Take the nearest candidates, except those that are nearer to one taken than to the node."""
+        """Take the nearest candidates, except those nearer to one taken than to the node."""
         vectors = self.vectors[candidates]
         nearness = (vectors @ self.vectors[nodes][..., None])[..., 0]
         nearness[(candidates == NO_NODE) | (candidates == nodes[:, None])] = -np.inf
@@ -137,7 +137,8 @@ class Graph:
         rows, taken = np.arange(len(nodes)), np.full((len(nodes), degree), NO_NODE, np.int32)
         for turn in range(degree):
             best = nearness.argmax(axis=1)
-            taken[:, turn] = np.where(nearness[rows, best] > -np.inf, candidates[rows, best], NO_NODE)
+            is_left = nearness[rows, best] > -np.inf
+            taken[:, turn] = np.where(is_left, candidates[rows, best], NO_NODE)
             is_spent = (between[rows, best] > nearness) | (candidates == taken[:, turn, None])
             nearness[is_spent] = -np.inf
         return taken

@@ -1,7 +1,8 @@
 """Language identification from the TF-IDF of hashed character n-grams.
 
-Document frequencies come from all labelled texts. A sparse multinomial logistic regression is fitted
-to a bounded sample of them, and a tenth of that sample is set aside to calibrate its probabilities.
+Document frequencies come from all labelled texts. A sparse multinomial logistic regression is
+fitted to a bounded sample of them, and a tenth of that sample is set aside to calibrate its
+probabilities.
 """
 
 import string
@@ -76,8 +77,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the rows that have both.
 
-    The regression sees at most ``max_examples`` whole texts, an equal share for each language, chosen
-    by hash. Repeated texts count once there. More than ``MAX_LANGUAGES`` labels are an error.
+    The regression sees at most ``max_examples`` whole texts, an equal share for each language,
+    chosen by hash. Repeated texts count once there. More than ``MAX_LANGUAGES`` labels are an
+    error.
     """
     labelled = docs.select("text", F.col("lang").cast("string")).dropna()
     sizes = dict(collect_small(labelled.groupBy("lang").count(), "languages", MAX_LANGUAGES))

@@ -33,10 +33,10 @@ def keep_bitmaps(
 ) -> DataFrame:
     """Decide which lines stay. Returns the ``KEY``, n_dropped and keep_bitmap of each document hit.
 
-    Lines end at a line feed and are compared without ASCII white space at their ends and without the
-    case of A-Z. A line of at least ``min_chars`` code points that stands in at least ``min_docs``
-    documents stays only in the one with the smallest or largest id, there as often as it occurs.
-    Rows that share an id count as one document, and rows without an id do not count.
+    Lines end at a line feed and are compared without ASCII white space at their ends and without
+    the case of A-Z. A line of at least ``min_chars`` code points that stands in at least
+    ``min_docs`` documents stays only in the one with the smallest or largest id, there as often as
+    it occurs. Rows that share an id count as one document, and rows without an id do not count.
 
     A bitmap is zlib-compressed and has one bit per line, lowest bit first, 1 to keep. Lines beyond
     its end stay, and so do all lines of a document without a bitmap.

@@ -16,7 +16,7 @@ _CHANCE_BUCKET_SIZE = 16
 
 
 class HashTables:
-    """``n_tables`` tables keyed by ``n_hashes`` hashes each. With no hash, a table is one bucket."""
+    """``n_tables`` tables keyed by ``n_hashes`` hashes each. With none, a table is one bucket."""
 
     def __init__(self, dimensions: int, n_tables: int, n_hashes: int, max_probes: int, seed: int):
         random = np.random.default_rng(seed)
@@ -33,7 +33,7 @@ class HashTables:
         return self._keys(np.floor(self._project(vectors)))
 
     def probes(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        """Up to ``count`` buckets for each unit vector, over all tables, the most promising first."""
+        """Up to ``count`` buckets per unit vector, over all tables, the most promising first."""
         slots, inside = np.divmod(self._project(vectors), 1)
         gaps = np.minimum(inside, 1 - inside)
         order = np.argsort(gaps, axis=2)
@@ -45,7 +45,8 @@ class HashTables:
         return np.take_along_axis(keys.reshape(len(vectors), -1), best, 1)
 
     def _project(self, vectors: np.ndarray) -> np.ndarray:
-        return (vectors @ self._directions).reshape(len(vectors), *self._shifts.shape) + self._shifts
+        products = vectors @ self._directions
+        return products.reshape(len(vectors), *self._shifts.shape) + self._shifts
 
     def _keys(self, slots: np.ndarray) -> np.ndarray:
         return (slots.astype(np.int64) * self._factors).sum(axis=2) + self._salts

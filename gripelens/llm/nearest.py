@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by cosine, with multiprobe p-stable hashing.
 
-Every vector is indexed in a few hash tables, whose buckets are dealt into cells. A query travels only
-to the cells of the buckets that it probes. There the candidates of all tables are merged and ranked by
-their exact cosine. The key length and the number of probes are not guessed: they are the cheapest that
-reach the wanted recall for a sample of the queries, measured against brute force over all rows.
+Every vector is indexed in a few hash tables, whose buckets are dealt into cells. A query travels
+only to the cells of the buckets that it probes. There the candidates of all tables are merged and
+ranked by their exact cosine. The key length and the number of probes are not guessed: they are the
+cheapest that reach the wanted recall for a sample of the queries, measured against brute force over
+all rows.
 """
 
 import logging
@@ -55,14 +56,15 @@ class Probing(NamedTuple):
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 5, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
-    """The ``k`` nearest ``vectors`` found for each of ``queries``: query_id, rank, vec_id and score.
+    """The ``k`` nearest ``vectors`` found for each query: query_id, rank, vec_id and score.
 
-    The score is the cosine in double precision, and ties go to the smaller id. A query never finds its
-    own id. It gets ``k`` rows whenever there are that many others: if its buckets hold too few, it is
-    asked again with shorter keys.
+    The score is the cosine in double precision, and ties go to the smaller id. A query never finds
+    its own id. It gets ``k`` rows whenever there are that many others: if its buckets hold too few,
+    it is asked again with shorter keys.
 
-    Rows without an id, and vectors that are null, zero or hold a null or non-finite part, take no part.
-    Rows that share an id count once, with their greatest vector. Short vectors are filled up with zeros.
+    Rows without an id, and vectors that are null, zero or hold a null or non-finite part, take no
+    part. Rows that share an id count once, with their greatest vector. Short vectors are filled up
+    with zeros.
     """
     size = {"n": "count(*)", "dimensions": "coalesce(max(size(vector)), 1)"}
     # Of exact copies, only the k + 1 smallest ids can be among anybody's k nearest.
@@ -119,7 +121,7 @@ def _tune(
     for n_hashes in range(most_useful_hashes(n_items) if wanted else 0, 0, -1):
         tables = _tables(dimensions, n_hashes, settings)
         probes = tables.probes(askers, settings.max_probes)[asker_of]
-        hits = np.any([probes == bucket[:, None] for bucket in tables.buckets(neighbours).T], axis=0)
+        hits = np.any([probes == own[:, None] for own in tables.buckets(neighbours).T], axis=0)
         turns = np.sort(hits.argmax(axis=1)[hits.any(axis=1)])
         if len(turns) >= wanted:
             n_probes = max(int(turns[wanted - 1]) + 1, tables.n_tables)

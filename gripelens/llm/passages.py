@@ -56,12 +56,16 @@ class PassageRule:
         return digests.view(np.int64)
 
     def verify(
-        self, shingles: np.ndarray, starts: np.ndarray, source: np.ndarray, source_starts: np.ndarray
+        self,
+        shingles: np.ndarray,
+        starts: np.ndarray,
+        source: np.ndarray,
+        source_starts: np.ndarray,
     ) -> Verdict:
         """Compare the runs at ``starts`` with their counterparts in ``source``.
 
-        Similar runs are trimmed to the shingles that they share and merged where they touch. What then
-        has ``min_words`` is a passage, with the similarity of its best run.
+        Similar runs are trimmed to the shingles that they share and merged where they touch. What
+        then has ``min_words`` is a passage, with the similarity of its best run.
         """
         steps = (slice(at, at + _PAIRS_PER_STEP) for at in range(0, len(starts), _PAIRS_PER_STEP))
         across = np.arange(self.width)
@@ -90,11 +94,11 @@ def without_words(text: bytes, starts: np.ndarray, ends: np.ndarray) -> bytes:
 
 
 def _compare(ours: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each pair of rows: Jaccard similarity, unshared shingles at our two ends, and equality."""
+    """Per pair of rows: Jaccard similarity, unshared shingles at our two ends, and equality."""
     width = ours.shape[1]
     is_exact = (ours == theirs).all(axis=1)
     similarity, (lead, trail) = np.ones(len(ours)), np.zeros((2, len(ours)), np.int64)
-    # With its column in its lowest bits, a shingle of ours sorts just before an equal one of theirs.
+    # With the column in its lowest bits, our shingle sorts just before an equal one of theirs.
     bits = (2 * width).bit_length()
     both = np.hstack([ours[~is_exact], theirs[~is_exact]]).astype(np.int64)
     both = np.sort(both << bits | np.arange(2 * width), axis=1)

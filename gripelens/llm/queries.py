@@ -1,8 +1,8 @@
 """The corpus operators as named queries over whole tables.
 
 Each takes the folder with ``documents.parquet`` or ``embeddings.parquet`` and reports on every row.
-Texts and token ids are given as digests, so that two runs can be compared cheaply. The tokenizer files
-are looked for in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names.
+Texts and token ids are given as digests, so that two runs can be compared cheaply. The tokenizer
+files are looked for in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names.
 """
 
 import os
@@ -85,7 +85,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
     def listed(secrets: Column) -> Column:
-        parts = F.transform(secrets, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
+        parts = F.transform(secrets, lambda it: F.concat_ws(":", it.kind, it.start, it.end))
         return F.array_join(parts, ",")
 
     return computed_once(docs, secrets=find_secrets("text", model)).select(
@@ -115,9 +115,9 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_fit_packing(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Per piece of a document: a checksum of its ids, and its place in a sequence of 1024 tokens."""
-    tokenizer = tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
-    pieces = packing.cut_pieces(_texts(spark, data_dir), tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    """Per piece of a document: a checksum of its ids, and its place in a 1024-token sequence."""
+    docs, tokenizer = _texts(spark, data_dir), tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
+    pieces = packing.cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     checked = pieces.withColumn("ids_crc32", F.crc32("token_bytes")).drop("token_bytes")
     return packing.pack(checked, SEQUENCE_TOKENS)
 
@@ -137,7 +137,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the bytes it loses in 50-byte strings that earlier ones have, and what is left."""
+    """Per document: what it loses in 50-byte strings that earlier ones have, and what is left."""
     return remove_repeated_bytes(_texts(spark, data_dir), min_bytes=50).select(
         "doc_id",
         F.octet_length(utf8()).cast("bigint").alias("n_bytes"),

@@ -36,7 +36,7 @@ class RandomnessModel:
     log_ratios: tuple[float, ...]
 
     def score(self, token: Column) -> Column:
-        """How many nats likelier the ASCII ``token`` is as a random string than as an identifier."""
+        """How many nats likelier the ASCII ``token`` is as a random string than as a name."""
         table = constant(self.log_ratios, "array<double>")
 
         def total(padded: Column) -> Column:
@@ -60,7 +60,7 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     """
     transitions = f"(?=((?:^{_START}|{TOKEN_CHARACTER}){TOKEN_CHARACTER}))"
     pairs = F.regexp_extract_all(F.concat(F.lit(_START), "token"), F.lit(transitions), 1)
-    seen = samples.where("is_random IS NOT NULL").select("is_random", F.explode(pairs).alias("pair"))
+    seen = samples.select("is_random", F.explode(pairs).alias("pair")).dropna()
     counts = {True: Counter(), False: Counter()}
     for is_random, pair, count in collect_small(seen.groupBy(*seen.columns).count(), "transitions"):
         counts[is_random][pair] = count

@@ -28,13 +28,14 @@ def find_secrets(
 ) -> Column:
     """The secrets in the whole ``text``, as structs of kind, start, end and secret_start.
 
-    Each kind is searched on its own, from the left and without overlaps, so spans of different kinds
-    may overlap. An assignment whose value is too short is dropped after it has been matched. The kind
-    ``random`` is any token of at least ``min_chars`` that ``model`` scores at ``min_score`` or more.
-
-    Spans are ordered by start, then as in ``KINDS``. Positions count code points from 0, and the end
-    is exclusive. An assignment's span includes its name, and secret_start is where its value begins.
-    A null or empty text has no secrets.
+    Each kind is searched on its own, from the left and without overlaps, so spans of different
+    kinds may overlap. An assignment whose value is too short is dropped after it has been matched.
+    The kind ``random`` is any token of at least ``min_chars`` that ``model`` scores at
+    ``min_score`` or more.
+
+    Spans are ordered by start, then as in ``KINDS``. Positions count code points from 0, and the
+    end is exclusive. An assignment's span includes its name, and secret_start is where its value
+    begins. A null or empty text has no secrets.
     """
     text = F.coalesce(text, F.lit(""))
 

@@ -1,9 +1,9 @@
 """Near-duplicate documents by SimHash: fingerprints that differ in only a few bits.
 
-Equal fingerprints are searched once. If the bits are dealt into ``max_distance + 1`` parts, two near
-fingerprints agree on a whole part, so each goes to one bucket per part, and a crowded bucket is split
-again in the same way. Buckets are gathered into shards of BK-trees, which are broadcast to the blocks
-of queries while they are small enough and joined to them otherwise. No link is lost.
+Equal fingerprints are searched once. If the bits are dealt into ``max_distance + 1`` parts, two
+near fingerprints agree on a whole part, so each goes to one bucket per part, and a crowded bucket
+is split again in the same way. Buckets are gathered into shards of BK-trees, which are broadcast to
+the blocks of queries while they are small enough and joined to them otherwise. No link is lost.
 """
 
 from collections.abc import Iterator
@@ -37,8 +37,9 @@ _QUERIES_PER_STEP = 256
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
     """The 64 bits that are set in over half of the XXH64 hashes of the text's word shingles.
 
-    Words are runs without ASCII white space, with A-Z lower-cased. Repeated shingles count each time.
-    A text with fewer words is one shingle, and a text without words, or null, has fingerprint zero.
+    Words are runs without ASCII white space, with A-Z lower-cased. Repeated shingles count each
+    time. A text with fewer words is one shingle, and a text without words, or null, has fingerprint
+    zero.
     """
 
     def of_text(text: pa.BinaryScalar) -> int:
@@ -61,8 +62,8 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """For every row its doc_id, fingerprint and component_id: the smallest id that links reach.
 
-    Texts without words link like any others. Rows that share an id are grouped each by its own text.
-    A row without an id links with nothing and has a null component_id.
+    Texts without words link like any others. Rows that share an id are grouped each by its own
+    text. A row without an id links with nothing and has a null component_id.
     """
     rows, leaders = _grouped(documents.keyed(docs), shingle_words, max_distance)
     return join_lookup(rows, leaders, ["component"], "left").select(
@@ -143,7 +144,7 @@ def _bucketed(fingerprints: DataFrame, parts: int, limit: int) -> tuple[DataFram
     crowded = fingerprints.withColumns({"bucket": F.lit(0), "masks": F.lit(masks)})
     settled, n_settled = [], 0
     while True:
-        dealt = crowded.select("fingerprint", "bucket", F.explode("masks").alias("mask")).selectExpr(
+        dealt = crowded.withColumn("mask", F.explode("masks")).selectExpr(
             "xxhash64(bucket, mask, fingerprint & mask) AS bucket", "fingerprint"
         )
         buckets = dealt.groupBy("bucket").agg(

@@ -2,14 +2,17 @@
 
 1. Compact windows give every run of words a min-hash signature per band (see ``compact_windows``).
    Of whole copies only the first takes part, and the others are one passage each.
-2. Each interval of runs is joined with the earliest interval that has its signature, its leader. So a
-   passage that a million documents share makes a million candidates, not a trillion pairs.
-3. The leaders' documents send just the excerpts that were asked for, and every candidate is verified.
-4. A leader may share a signature but not the passage, and so hide the true source. Runs that follow a
-   leader in every band and equal none of them are therefore compared with each other, by their words.
-
-So every exact repeat is found. A near repeat is found if it shares a signature with a similar leader,
-which for the shortest passage at similarity 0.8 has a chance of about 95 %, and more beyond.
+2. Each interval of runs is joined with the earliest interval that has its signature, its leader. So
+   a passage that a million documents share makes a million candidates, not a trillion pairs.
+3. The leaders' documents send just the excerpts that were asked for, and every candidate is
+   verified.
+4. A leader may share a signature but not the passage, and so hide the true source. Runs that follow
+   a leader in every band and equal none of them are therefore compared with each other, by their
+   words.
+
+So every exact repeat is found. A near repeat is found if it shares a signature with a similar
+leader, which for the shortest passage at similarity 0.8 has a chance of about 95 %, and more
+beyond.
 """
 
 from collections.abc import Iterator
@@ -70,12 +73,12 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Every row of ``docs`` without its repeated passages, and with their ``removed_spans``.
 
-    A passage goes if a document with a smaller id has a near-duplicate of it under ``rule``, judged on
-    the input. Repeats inside a document or among rows that share an id stay. Rows without an id, and
-    null, empty or short texts, come back as they are.
+    A passage goes if a document with a smaller id has a near-duplicate of it under ``rule``, judged
+    on the input. Repeats inside a document or among rows that share an id stay. Rows without an id,
+    and null, empty or short texts, come back as they are.
 
-    A span is a maximal removed run: its start and exclusive end in words, the similarity of its best
-    match, and the source_ids of the earlier documents that it was verified against.
+    A span is a maximal removed run: its start and exclusive end in words, the similarity of its
+    best match, and the source_ids of the earlier documents that it was verified against.
     """
     rows = documents.keyed(docs)
     copies, n_bytes = documents.later_copies(rows)
@@ -112,7 +115,7 @@ def remove_repeated_passages(
 def _repeated_windows(
     texts: DataFrame, n_bytes: int, rule: PassageRule, sizing: Sizing
 ) -> DataFrame:
-    """The intervals whose signature occurs twice: ``count`` runs, from ``lead`` before ``centre``."""
+    """The intervals whose signature repeats: ``count`` runs, from ``lead`` before ``centre``."""
 
     def marks_of_block(block: list[tuple]) -> Iterator[np.ndarray]:
         doc_keys, text_hashes, shingles = zip(*block)

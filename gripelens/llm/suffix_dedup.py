@@ -3,8 +3,8 @@
 A distributed merge sort builds the part of the corpus's suffix array that can matter:
 
 1. Of whole copies only the first takes part. Only suffixes at anchors are sorted (see ``anchors``),
-   and only those whose first bytes occur twice, which an exchange of fingerprints tells. None of this
-   loses a match.
+   and only those whose first bytes occur twice, which an exchange of fingerprints tells. None of
+   this loses a match.
 2. Each task sorts its suffixes and sends them to their cells as front-coded runs.
 3. Each cell merges its runs with a loser tree that never compares a known prefix again, and reads
    the repeated strings off the resulting LCP array.
@@ -26,7 +26,6 @@ from gripelens.llm.documents import KEY, KEY_SCHEMA
 from gripelens.llm.exchange import Sizing
 from gripelens.llm.suffixes import SPAN, Suffixes
 from gripelens.session import shuffle_width
-from gripelens.sources.scratch import pin_measured
 
 _MARK = np.dtype(exchange.MARK_FIELDS)
 _STRETCH_BYTES = 2**16
@@ -47,12 +46,13 @@ def remove_repeated_bytes(
 ) -> DataFrame:
     """Every row of ``docs`` with its ``kept_bytes`` and its ``removed_spans``.
 
-    A byte goes if it lies in a string of ``min_bytes`` (16 to 255) that also stands in a document with
-    a smaller id. Strings are judged on the input and never cross documents. Repeats inside a document
-    or among rows that share an id stay, and rows without an id are left whole. A null text is empty.
+    A byte goes if it lies in a string of ``min_bytes`` (16 to 255) that also stands in a document
+    with a smaller id. Strings are judged on the input and never cross documents. Repeats inside a
+    document or among rows that share an id stay, and rows without an id are left whole. A null text
+    is empty.
 
-    The spans are the maximal removed runs, as structs of start and exclusive end in UTF-8 bytes. They
-    may cut through a character, which is why the rest is binary.
+    The spans are the maximal removed runs, as structs of start and exclusive end in UTF-8 bytes.
+    They may cut through a character, which is why the rest is binary.
     """
     if not 16 <= min_bytes <= 255:
         raise ValueError("min_bytes must be from 16 to 255")
@@ -62,8 +62,9 @@ def remove_repeated_bytes(
     # All three joins read the same shuffle of the texts, as long as nothing is pinned between them.
     originals = documents.with_findings(rows, copies, "anti")
     cores = _repeated_cores(originals, min_bytes, n_anchors, sizing)
-    spans = _repeated_spans(documents.with_findings(rows, cores, "inner"), min_bytes, n_anchors, sizing)
-    found = spans.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end", "echoes")).alias("spans"))
+    anchored = documents.with_findings(rows, cores, "inner")
+    spans = _repeated_spans(anchored, min_bytes, n_anchors, sizing).groupBy(*KEY)
+    found = spans.agg(F.collect_list(F.struct("start", "end", "echoes")).alias("spans"))
     found = found.unionByName(copies, allowMissingColumns=True)
 
     @F.arrow_udf("struct<kept: binary, spans: array<struct<start: bigint, end: bigint>>>")
@@ -97,7 +98,8 @@ def _stretches(text: bytes, window: int) -> Iterator[tuple[int, bytes, Anchors]]
 def _repeated_cores(texts: DataFrame, window: int, n_anchors: float, sizing: Sizing) -> DataFrame:
     """Each document's cores that occur twice in the corpus.
 
-    Within a document, 31 bits are enough to point out a plain core: a mix-up only sorts a suffix more.
+    Within a document, 31 bits are enough to point out a plain core: a mix-up only sorts a suffix
+    more.
     """
 
     def marks_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -116,10 +118,12 @@ def _repeated_cores(texts: DataFrame, window: int, n_anchors: float, sizing: Siz
     )
 
 
-def _repeated_spans(anchored: DataFrame, window: int, n_suffixes: float, sizing: Sizing) -> DataFrame:
-    """Sort the suffixes at the listed cores, and return the spans that an earlier document holds."""
+def _repeated_spans(
+    anchored: DataFrame, window: int, n_anchors: float, sizing: Sizing
+) -> DataFrame:
+    """Sort the suffixes at the listed cores, and return the spans that earlier documents hold."""
     record = Suffixes.record_type(window)
-    route, block_size = sizing.route(anchored, n_suffixes, record), sizing.cell_records(record)
+    route, block_size = sizing.route(anchored, n_anchors, record), sizing.cell_records(record)
     suffixes = Suffixes(window, route)
 
     def records_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:

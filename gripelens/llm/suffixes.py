@@ -1,9 +1,9 @@
 """The records of the sparse suffix array, and what a task does with a block of them.
 
 A record is the suffix at an anchor, cut off where the anchor's last window ends, together with the
-bytes to its ``left`` back to where the first window starts, nearest first. Both are padded with zeros.
-Two windows that start ``d`` bytes before their anchors are equal exactly if the records share ``d``
-bytes to the left and the rest of a window to the right.
+bytes to its ``left`` back to where the first window starts, nearest first. Both are padded with
+zeros. Two windows that start ``d`` bytes before their anchors are equal exactly if the records
+share ``d`` bytes to the left and the rest of a window to the right.
 """
 
 from collections.abc import Iterator

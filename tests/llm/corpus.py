@@ -33,7 +33,8 @@ CLASHING = (
 def prose(words: int, seed: object) -> str:
     """Words that no other seed gives in the same order."""
     draw = random.Random(str(seed))
-    return " ".join("".join(draw.choices("etaoinshrdlué", k=draw.randint(2, 7))) for _ in range(words))
+    spelled = (draw.choices("etaoinshrdlué", k=draw.randint(2, 7)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:

@@ -53,7 +53,8 @@ def test_any_mix_of_spaces_and_contractions_splits_as_in_the_library(vocabulary,
 
 
 def test_a_vocabulary_for_many_languages():
-    vocabulary = bpe.Vocabulary.from_rank_file(queries.tokenizer_path("byte_bpe_multi_50k.tiktoken"))
+    path = queries.tokenizer_path("byte_bpe_multi_50k.tiktoken")
+    vocabulary = bpe.Vocabulary.from_rank_file(path)
     tokens = b"".join(vocabulary.tokens.to_pylist()[::3]).decode(errors="ignore")
     found = bpe.encode_block(pa.array([tokens.encode()]), vocabulary)
     assert found.to_pylist() == [reference(vocabulary).encode_ordinary(tokens)]

@@ -55,7 +55,8 @@ def test_odd_rows(spark):
 
 def test_a_model_without_labels_determines_nothing(spark):
     model = train_language_model(corpus.frame(spark, []).withColumn("lang", F.lit("en")))
-    assert corpus.frame(spark, [(1, "words")]).select(model.predict("text")).first()[0] == ("und", 0)
+    guess = corpus.frame(spark, [(1, "words")]).select(model.predict("text")).first()[0]
+    assert guess == ("und", 0)
 
 
 def test_the_temperature_undoes_overconfidence():

@@ -65,7 +65,8 @@ def test_earlier_probes_hit_more_often():
     points = random.standard_normal((4000, 16)) / 4
     tables = HashTables(16, n_tables=1, n_hashes=8, max_probes=64, seed=0)
     probes = tables.probes(points, 64)
-    hits = (probes == tables.buckets(points + random.standard_normal(points.shape) / 8)).mean(axis=0)
+    neighbours = points + random.standard_normal(points.shape) / 8
+    hits = (probes == tables.buckets(neighbours)).mean(axis=0)
     assert (probes[:, :1] == tables.buckets(points)).all()
     assert hits[0] > hits[1:4].mean() > hits[4:16].mean() > hits[16:].mean()
 

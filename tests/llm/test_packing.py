@@ -84,7 +84,8 @@ def test_odd_rows_are_cut_packed_and_assembled(spark, file):
 
 def test_an_empty_table(spark):
     tokenizer = queries.tokenizer_path(queries.TOKENIZER_FILE)
-    assert not packing.pack(packing.cut_pieces(corpus.frame(spark, []), tokenizer, 8, 2), 8).collect()
+    pieces = packing.cut_pieces(corpus.frame(spark, []), tokenizer, 8, 2)
+    assert packing.pack(pieces, 8).collect() == []
 
 
 def test_the_query_on_the_sample(spark, tiny_dir):

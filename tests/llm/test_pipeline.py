@@ -54,5 +54,6 @@ def test_a_stage_on_odd_and_empty_tables(spark, stage):
 
 
 def test_without_labels_only_texts_without_letters_go(spark):
-    docs = corpus.frame(spark, [(1, "words"), (2, "123"), (3, None)]).withColumn("lang", F.lit(None))
-    assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+    docs = corpus.frame(spark, [(1, "words"), (2, "123"), (3, None)])
+    kept = corpus_pipeline.keep_known_languages(spark, docs.withColumn("lang", F.lit(None)), "")
+    assert [row.doc_id for row in kept.collect()] == [1]

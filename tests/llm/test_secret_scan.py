@@ -5,8 +5,8 @@ All credentials here are made up for the tests.
 
 import random
 import re
-import string
 from hashlib import sha256
+from string import ascii_letters, ascii_uppercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,11 +19,8 @@ from tests.llm import corpus
 
 HEX = "0123456789abcdef" * 2
 ACCESS = "AKIA" + "MADEUP000000"
-RULES = [
-    (r"""(?ia)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8),
-    ("(AKIA[A-Z0-9]+)", 16),
-    ("([0-9a-f]+)", 32),
-]
+ASSIGN = r"""(?ia)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+RULES = [(ASSIGN, 8), ("(AKIA[A-Z0-9]+)", 16), ("([0-9a-f]+)", 32)]
 
 
 def brute_force(text: str | None) -> list[tuple]:
@@ -43,7 +40,8 @@ def model(spark, tiny_dir):
 
 def test_rules_on_odd_rows(spark, model):
     draw = random.Random(4)
-    parts = [*"::== \"'\n👩é", "token", "API_KEY", "Secret", "ſecret", "abcdefg", HEX, HEX[1:], ACCESS]
+    parts = [*"::== \"'\n👩é", "token", "API_KEY", "Secret", "ſecret", "abcdefg"]
+    parts += [HEX, HEX[1:], ACCESS]
     texts = ["".join(draw.choices(parts, k=30)) for _ in range(300)]
     texts += ["token: secret : abcdefghij", ACCESS[:-1], f"👩 {HEX} " * 20_000, "f" * 300_000]
     rows = corpus.with_odd_rows(list(enumerate(texts)))
@@ -56,7 +54,7 @@ def test_rules_on_odd_rows(spark, model):
 
 def test_unseen_keys_are_found_and_unseen_identifiers_are_not(spark, model):
     draw = random.Random(5)
-    alphabets = [string.ascii_letters + string.digits + "+/", string.ascii_uppercase + string.digits]
+    alphabets = [ascii_letters + digits + "+/", ascii_uppercase + digits]
     keys = ["".join(draw.choices(alphabet, k=32)) for alphabet in alphabets * 100]
     ordinary = [
         "getUserAccountSettings",
@@ -84,7 +82,8 @@ def test_redaction_masks_each_run_once_and_keeps_names(spark, model):
         None: None,
     }
     docs = corpus.frame(spark, enumerate(expected))
-    assert dict(docs.select("text", redact("text", find_secrets("text", model))).collect()) == expected
+    redacted = docs.select("text", redact("text", find_secrets("text", model)))
+    assert dict(redacted.collect()) == expected
 
 
 def test_without_samples_only_the_rules_find_anything(spark):

@@ -44,7 +44,8 @@ def rows():
 def test_groups_equal_those_of_all_pairs(spark, rows):
     docs = corpus.with_clashing_columns(corpus.frame(spark, rows))
     found = simhash.near_duplicate_groups(docs).collect()
-    assert corpus.bag((n, value % 2**64, c) for n, value, c in found) == corpus.bag(brute_force(rows))
+    unsigned = ((doc_id, value % 2**64, group) for doc_id, value, group in found)
+    assert corpus.bag(unsigned) == corpus.bag(brute_force(rows))
     assert len({row.fingerprint for row in found if row.component_id == 1}) > 2
 
 
@@ -78,5 +79,6 @@ def test_an_empty_table(spark):
 
 
 def test_the_query_on_the_sample(spark, tiny_dir):
-    expected = ((n, f"{value:016x}", c) for n, value, c in brute_force(corpus.sample_rows(tiny_dir)))
+    groups = brute_force(corpus.sample_rows(tiny_dir))
+    expected = ((doc_id, f"{value:016x}", group) for doc_id, value, group in groups)
     assert corpus.bag(queries.simhash_groups(spark, tiny_dir).collect()) == corpus.bag(expected)

@@ -70,9 +70,9 @@ def test_very_long_texts_and_the_exact_length(spark):
         (4, "z" * 150_000),
         (5, "z" * 70_000),
     ]
-    found = remove_repeated_bytes(corpus.frame(spark, rows)).select("doc_id", "kept_bytes").collect()
+    found = remove_repeated_bytes(corpus.frame(spark, rows)).collect()
     expected = {1: long, 2: f"##{long[1000:1049]}#", 3: "#", 4: "z" * 150_000, 5: ""}
-    assert {doc_id: kept.decode() for doc_id, kept in found} == expected
+    assert {row.doc_id: row.kept_bytes.decode() for row in found} == expected
 
 
 def test_an_empty_table(spark):
@@ -104,10 +104,10 @@ def test_marks_are_repeated_and_crowded_by_their_count_in_the_whole_corpus(spark
         return np.array_split(marks, 10)
 
     rows = spark.createDataFrame(zip(values), "value bigint")
-    found = exchange.repeated_marks(rows, marks_of, mark, len(values), Sizing(8000, 3, 10)).collect()
+    found = exchange.repeated_marks(rows, marks_of, mark, len(values), Sizing(8000, 3, 10))
     counts = Counter(values)
     expected = ((value, counts[value] >= 10) for value in values if counts[value] > 1)
-    assert corpus.bag(row[:2] for row in found) == corpus.bag(expected)
+    assert corpus.bag(row[:2] for row in found.collect()) == corpus.bag(expected)
 
 
 def test_the_query_on_the_sample(spark, tiny_dir):
