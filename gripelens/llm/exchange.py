@@ -3,6 +3,9 @@
 A Spark row for every few bytes of text would cost several times the corpus. Instead, a block of
 records is dealt into one pack per cell, a cell being what one task can hold. Where there are too
 many cells for the packs to stay large, the records reach their cell in several hops.
+
+Where a record goes can depend on the block it is in. A task that is run again after the loss of an
+executor must therefore form the same blocks, so every task puts its input in a fixed order first.
 """
 
 import math
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gripelens.llm import arrays
+from gripelens.llm.documents import KEY
 
 PACKS = "cell bigint, pack binary"
 
@@ -66,7 +70,7 @@ class Route:
 
         def step(hop: int) -> Callable[[pa.Table], pa.Table]:
             def forwarded(cell: pa.Table) -> pa.Table:
-                return forward(cell, hop)
+                return forward(cell.sort_by([(it, "ascending") for it in cell.column_names]), hop)
 
             return forwarded
 
@@ -82,7 +86,7 @@ def repeated_marks(
     expected_marks: float,
     sizing: Sizing,
 ) -> DataFrame:
-    """Of all marks in ``texts``, those whose fingerprint occurs more than once, one row each.
+    """Of all marks in the keyed ``texts``, those whose fingerprint occurs more than once.
 
     A mark is ``crowded`` exactly if its fingerprint occurs at least ``sizing.crowd`` times. As soon
     as that is known in a block, one mark travels on to tell the rest and the others scatter evenly,
@@ -111,7 +115,7 @@ def repeated_marks(
         marks = marks.compress((counts > 1) | marks["crowded"])
         return pa.table([np.ascontiguousarray(marks[name]) for name in mark.names], schema=schema)
 
-    packs = texts.mapInArrow(send, PACKS)
+    packs = texts.sortWithinPartitions(*KEY).mapInArrow(send, PACKS)
     packs = route.onwards(packs, lambda cell, hop: dealt(received(cell), hop))
     return packs.groupBy("cell").applyInArrow(repeated, from_arrow_schema(schema))
 

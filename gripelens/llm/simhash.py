@@ -120,7 +120,8 @@ def near_links(
         members.withColumn("block", F.pmod(F.xxhash64("fingerprint"), F.lit(_QUERY_BLOCKS)))
         .repartition(shuffle_width(members.sparkSession), "shard", "block")
         .groupBy("shard", "block")
-        .agg(F.collect_list(F.struct("bucket", "fingerprint")).alias("queries"))
+        # In a fixed order, so that a task that is run again gives the very same links.
+        .agg(F.sort_array(F.collect_list(F.struct("bucket", "fingerprint"))).alias("queries"))
     )
     strategy = "broadcast" if n_members <= max_broadcast_nodes else "merge"
     return blocks.join(trees.hint(strategy), "shard").mapInArrow(search, LINK_SCHEMA)

@@ -171,7 +171,8 @@ def _repeated_spans(
         spans = arrays.joined(spans)
         return pa.table({name: np.ascontiguousarray(spans[name]) for name in SPAN.names})
 
-    arrived = route.onwards(anchored.mapInArrow(send, from_arrow_schema(_PARCELS)), forward)
+    sent = anchored.sortWithinPartitions(*KEY).mapInArrow(send, from_arrow_schema(_PARCELS))
+    arrived = route.onwards(sent, forward)
     by_cell = arrived.repartition(shuffle_width(anchored.sparkSession), "cell").groupBy("cell")
     return by_cell.applyInArrow(settle, _SPANS)
 

@@ -103,7 +103,8 @@ def test_marks_are_repeated_and_crowded_by_their_count_in_the_whole_corpus(spark
         marks["fingerprint"] = batch["value"].to_numpy()
         return np.array_split(marks, 10)
 
-    rows = spark.createDataFrame(zip(values), "value bigint")
+    rows = spark.createDataFrame(enumerate(values), "doc_key bigint, value bigint")
+    rows = rows.selectExpr("*", "0 AS text_hash")
     found = exchange.repeated_marks(rows, marks_of, mark, len(values), Sizing(8000, 3, 10))
     counts = Counter(values)
     expected = ((value, counts[value] >= 10) for value in values if counts[value] > 1)
