@@ -10,15 +10,15 @@ import base64
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from gripelens.errors import InvalidModelError
 from gripelens.llm import arrays, fragments
@@ -196,13 +196,17 @@ def _without_overlaps(places: np.ndarray, following: np.ndarray) -> np.ndarray:
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all ``texts``, and the offsets of each text in them."""
-    find_words = regex.compile(fragments.WORD_PATTERN).findall
+    # The tokenizer libraries agree on which characters are letters. A newer Unicode would not.
+    split = pre_tokenizers.Split(Regex(fragments.WORD_PATTERN), "isolated").pre_tokenize_str
 
     def words_of(text: bytes) -> list[bytes]:
-        if text.removeprefix(b" ").isalpha():
+        characters = text.decode(errors="surrogateescape")
+        if characters.removeprefix(" ").isalpha():
             return [text]
-        words = find_words(text.decode(errors="surrogateescape"))
-        return [word.encode(errors="surrogateescape") for word in words]
+        # A byte that is not UTF-8 is split like the question mark that stands in for it.
+        words = split(characters.encode(errors="replace").decode())
+        bounds = accumulate((len(word.encode()) for word, _ in words), initial=0)
+        return [text[start:end] for start, end in pairwise(bounds)]
 
     blocks = (texts[block].to_pylist() for block in fragments.blocks_of(texts, _SPLIT_BYTES))
     words = pa.concat_arrays(

@@ -52,6 +52,13 @@ def test_any_mix_of_spaces_and_contractions_splits_as_in_the_library(vocabulary,
     assert found.to_pylist() == [library.encode_ordinary(text) for text in texts]
 
 
+def test_all_planes_of_unicode_split_as_in_the_library(vocabulary, library):
+    codes = [*range(0x3400), *range(0xE000, 0x110000, 97)]
+    texts = [f"a{chr(code)}'s {chr(code)}1 " for code in codes]
+    found = bpe.encode_block(pa.array([text.encode() for text in texts]), vocabulary)
+    assert found.to_pylist() == [library.encode_ordinary(text) for text in texts]
+
+
 def test_a_vocabulary_for_many_languages():
     path = queries.tokenizer_path("byte_bpe_multi_50k.tiktoken")
     vocabulary = bpe.Vocabulary.from_rank_file(path)
