@@ -73,6 +73,11 @@ def joined(parts: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
 
 
+def as_table(records: np.ndarray) -> pa.Table:
+    """A record array as Arrow columns."""
+    return pa.table({name: np.ascontiguousarray(records[name]) for name in records.dtype.names})
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of ``texts``, which hold no null, and the offsets of each text in them."""
     texts = texts.cast(pa.large_binary())

@@ -1,4 +1,4 @@
-"""Connected components of a graph that fits neither one task nor the driver."""
+"""Connected components of a graph that is too large for any one machine."""
 
 from collections.abc import Iterator
 

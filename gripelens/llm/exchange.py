@@ -31,7 +31,7 @@ MARK_FIELDS = [("fingerprint", "i8"), ("crowded", "?"), ("doc_key", "i8"), ("tex
 
 @dataclass(frozen=True)
 class Sizing:
-    """How an exchange is cut up. None of it changes a result."""
+    """How an exchange is cut up."""
 
     cell_bytes: int = 20 * 2**20
     fan_out: int = 512
@@ -85,19 +85,24 @@ def repeated_marks(
     mark: np.dtype,
     expected_marks: float,
     sizing: Sizing,
+    report: Callable[[np.ndarray], pa.Table] = arrays.as_table,
 ) -> DataFrame:
-    """Of all marks in the keyed ``texts``, those whose fingerprint occurs more than once.
+    """What ``report`` makes of each cell's marks whose fingerprint occurs twice in ``texts``.
 
-    A mark is ``crowded`` exactly if its fingerprint occurs at least ``sizing.crowd`` times. As soon
-    as that is known in a block, one mark travels on to tell the rest and the others scatter evenly,
-    so that no fingerprint can overfill a cell.
+    A mark is ``crowded`` exactly if its fingerprint occurs at least ``sizing.crowd`` times. Once a
+    block has that many, they go to some other cell together, so that no fingerprint can overfill
+    its own. Only a copy of their earliest travels on to meet the rest.
     """
     route = sizing.route(texts, expected_marks, mark)
-    schema = pa.schema([(name, pa.from_numpy_dtype(mark[name])) for name in mark.names])
 
     def dealt(marks: np.ndarray, hop: int) -> pa.Table:
-        _, is_first = _count(marks, sizing.crowd)
-        keys = np.where(marks["crowded"] & ~is_first, _scattered(marks), marks["fingerprint"])
+        _count(marks, sizing.crowd)
+        crowds, earliest = by_fingerprint(marks.compress(marks["crowded"]))
+        envoys = crowds.take(np.unique(earliest))
+        onward = arrays.joined([marks.compress(~marks["crowded"]), envoys])
+        elsewhere = (crowds["fingerprint"] + crowds["doc_key"][earliest] + len(marks)).view("u8")
+        keys = np.append(onward["fingerprint"], arrays.scrambled(elsewhere).view(np.int64))
+        marks = arrays.joined([onward, crowds])
         cells, packs = zip(*((cell, pack(marks.take(own))) for cell, own in route.deal(keys, hop)))
         return pa.table({"cell": cells, "pack": packs})
 
@@ -111,13 +116,20 @@ def repeated_marks(
 
     def repeated(cell: pa.Table) -> pa.Table:
         marks = received(cell)
-        counts, _ = _count(marks, sizing.crowd)
-        marks = marks.compress((counts > 1) | marks["crowded"])
-        return pa.table([np.ascontiguousarray(marks[name]) for name in mark.names], schema=schema)
+        counts = _count(marks, sizing.crowd)
+        return report(marks.compress((counts > 1) | marks["crowded"]))
 
     packs = texts.sortWithinPartitions(*KEY).mapInArrow(send, PACKS)
     packs = route.onwards(packs, lambda cell, hop: dealt(received(cell), hop))
-    return packs.groupBy("cell").applyInArrow(repeated, from_arrow_schema(schema))
+    schema = from_arrow_schema(report(np.empty(0, mark)).schema)
+    return packs.groupBy("cell").applyInArrow(repeated, schema)
+
+
+def by_fingerprint(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``marks`` sorted by their fields, and for each the place of its earliest equal."""
+    marks = marks.take(np.lexsort([marks[name] for name in reversed(marks.dtype.names)]))
+    bounds = arrays.run_offsets(marks["fingerprint"])
+    return marks, np.repeat(bounds[:-1], np.diff(bounds))
 
 
 def pack(records: np.ndarray) -> bytes:
@@ -132,21 +144,10 @@ def unpack(packed: bytes, record: np.dtype) -> np.ndarray:
     return columns.T.flatten().view(record)
 
 
-def _count(marks: np.ndarray, crowd: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bring ``crowded`` up to date. Returns each mark's count, and whether it leads its equals."""
-    order = np.argsort(marks["fingerprint"])
-    bounds = arrays.run_offsets(marks["fingerprint"][order])
-    sizes = np.diff(bounds)
-    crowded = (sizes >= crowd) | np.logical_or.reduceat(marks["crowded"][order], bounds[:-1])
-    group = np.empty(len(marks), np.int32)
-    group[order] = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-    marks["crowded"] = crowded[group]
-    is_first = np.zeros(len(marks), bool)
-    is_first[order[bounds[:-1]]] = True
-    return sizes[group], is_first
-
-
-def _scattered(marks: np.ndarray) -> np.ndarray:
-    """Keys that have nothing to do with the fingerprints."""
-    places = np.arange(len(marks), dtype=np.uint64) + marks["doc_key"].astype(np.uint64)
-    return arrays.scrambled(places).view(np.int64)
+def _count(marks: np.ndarray, crowd: int) -> np.ndarray:
+    """Bring ``crowded`` up to date, and return how often each mark's fingerprint occurs."""
+    _, group, counts = np.unique(marks["fingerprint"], return_inverse=True, return_counts=True)
+    is_crowded = counts >= crowd
+    is_crowded[group[marks["crowded"]]] = True
+    marks["crowded"] = is_crowded[group]
+    return counts[group]

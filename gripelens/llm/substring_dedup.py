@@ -2,8 +2,9 @@
 
 1. Compact windows give every run of words a min-hash signature per band (see ``compact_windows``).
    Of whole copies only the first takes part, and the others are one passage each.
-2. Each interval of runs is joined with the earliest interval that has its signature, its leader. So
-   a passage that a million documents share makes a million candidates, not a trillion pairs.
+2. Each interval of runs is joined with the earliest interval that has its signature, its leader.
+   So a passage that a million documents share makes a million candidates, not a trillion pairs.
+   Where thousands in one block of the corpus share a signature, the block's earliest leads them.
 3. The leaders' documents send just the excerpts that were asked for, and every candidate is
    verified.
 4. A leader may share a signature but not the passage, and so hide the true source. Runs that follow
@@ -15,7 +16,9 @@ leader, which for the shortest passage at similarity 0.8 has a chance of about 9
 beyond.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +31,8 @@ from gripelens.llm.compact_windows import signed_windows
 from gripelens.llm.documents import KEY
 from gripelens.llm.exchange import Sizing
 from gripelens.llm.passages import PassageRule, without_words
-from gripelens.operators.relational import join_lookup
 
+# An interval of ``count`` runs, which begins ``lead`` shingles before its min-hash at ``centre``.
 _MARK = np.dtype(
     [*exchange.MARK_FIELDS, ("band", "i1"), ("centre", "i4"), ("lead", "i2"), ("count", "i2")]
 )
@@ -41,7 +44,8 @@ _SALTS = 1024
 _SHORT_HASH = np.uint32
 
 # ``count`` runs from ``first`` on, which stand from ``source_first`` on in the source.
-_MATCH = pa.struct(dict.fromkeys(("band", "first", "count", "source_first"), pa.int32()))
+_MATCH = np.dtype([("band", "i1"), ("first", "i4"), ("count", "i2"), ("source_first", "i4")])
+_REQUEST = np.dtype([("doc_key", "i8"), ("text_hash", "i4"), ("match", _MATCH)])
 _KEY_FIELDS = {"doc_key": pa.int64(), "text_hash": pa.int32()}
 _EXCERPTS = pa.schema(
     {**_KEY_FIELDS, "source_id": pa.int64(), "matches": pa.binary(), "excerpt": pa.binary()}
@@ -84,7 +88,7 @@ def remove_repeated_passages(
     copies, n_bytes = documents.later_copies(rows)
     # All four joins read the same shuffle of the texts, as long as nothing is pinned between them.
     originals = documents.with_findings(rows, copies, "anti")
-    requests = _requests(_repeated_windows(originals, n_bytes, rule, sizing))
+    requests = _join_windows(originals, n_bytes, rule, sizing)
     excerpts = _excerpts(documents.with_findings(rows, requests, "inner"), rule)
     verdicts = _verdicts(documents.with_findings(rows, excerpts, "inner"), rule)
     passage = F.struct(*_PASSAGE.names)
@@ -112,10 +116,8 @@ def remove_repeated_passages(
     )
 
 
-def _repeated_windows(
-    texts: DataFrame, n_bytes: int, rule: PassageRule, sizing: Sizing
-) -> DataFrame:
-    """The intervals whose signature repeats: ``count`` runs, from ``lead`` before ``centre``."""
+def _join_windows(texts: DataFrame, n_bytes: int, rule: PassageRule, sizing: Sizing) -> DataFrame:
+    """The requests to each leading document, from the intervals whose signature repeats."""
 
     def marks_of_block(block: list[tuple]) -> Iterator[np.ndarray]:
         doc_keys, text_hashes, shingles = zip(*block)
@@ -144,7 +146,8 @@ def _repeated_windows(
             yield _by_document(list(marks_of_block(block)))
 
     n_marks = rule.bands * rule.band_hashes * 2 * n_bytes / _BYTES_PER_WORD / (rule.width + 1)
-    return exchange.repeated_marks(texts, marks_of, _MARK, n_marks, sizing)
+    requests = exchange.repeated_marks(texts, marks_of, _MARK, n_marks, sizing, _requests)
+    return requests.groupBy(*KEY, "part").agg(F.collect_list("requests").alias("requests"))
 
 
 def _by_document(bands: list[np.ndarray]) -> np.ndarray:
@@ -153,50 +156,55 @@ def _by_document(bands: list[np.ndarray]) -> np.ndarray:
     return marks.take(np.argsort(marks["doc_key"], kind="stable"))
 
 
-def _requests(windows: DataFrame) -> DataFrame:
-    """What the followers ask of each leading document, by its ``KEY``.
+def _requests(marks: np.ndarray) -> pa.Table:
+    """What the followers among one cell's ``marks`` ask of each leading document, by its ``KEY``.
 
-    A document with many followers gets several rows, so that none grows with the corpus.
+    A document with many followers gets several parts, so that no row grows with the corpus. The
+    leader of a crowd also follows itself, because some of the crowd never meet it.
     """
-    place = F.struct(*KEY, "centre")
-    leaders = windows.groupBy("fingerprint").agg(
-        F.min(place).alias("leader"), F.count("*").alias("holders")
-    )
-    led = join_lookup(windows, leaders, ["fingerprint"], "inner").where(place != F.col("leader"))
-    match = F.struct(
-        "band", F.col("centre") - F.col("lead"), "count", F.col("leader.centre") - F.col("lead")
-    )
-    source = [F.col(f"leader.{name}").alias(f"source_{name}") for name in KEY]
-    pairs = led.groupBy(*KEY, *source).agg(
-        F.collect_set(match.cast(from_arrow_type(_MATCH))).alias("matches"),
-        F.ceil(F.max("holders") / _FOLLOWERS_PER_ROW).alias("n_parts"),
-    )
-    addressed = pairs.select(
-        *(F.col(f"source_{name}").alias(name) for name in KEY),
-        F.pmod(F.xxhash64(*KEY), "n_parts").alias("part"),
-        F.struct(*KEY, "matches").alias("request"),
-    )
-    return addressed.groupBy(*KEY, "part").agg(F.collect_list("request").alias("requests"))
+    marks, earliest = exchange.by_fingerprint(marks)
+    follows = (earliest != np.arange(len(marks))) | marks["crowded"]
+    n_parts = np.bincount(earliest)[earliest[follows]] // _FOLLOWERS_PER_ROW + 1
+    followers, leaders = marks.compress(follows), marks.take(earliest[follows])
+    requests = np.empty(len(followers), _REQUEST)
+    requests[KEY] = followers[KEY]
+    match = requests["match"]
+    match["band"], match["count"] = followers["band"], followers["count"]
+    match["first"] = followers["centre"] - followers["lead"]
+    match["source_first"] = leaders["centre"] - followers["lead"]
+
+    address = [*(leaders[name] for name in KEY), followers["text_hash"] % n_parts]
+    order = np.lexsort(address)
+    bounds = arrays.run_offsets(*(column[order] for column in address))
+    packed = arrays.binary_array(requests.take(order).view(np.uint8), bounds * _REQUEST.itemsize)
+    rows = [column[order[bounds[:-1]]] for column in address]
+    return pa.table([*rows, packed], names=[*KEY, "part", "requests"])
 
 
 def _excerpts(sources: DataFrame, rule: PassageRule) -> DataFrame:
     """For each follower, by its ``KEY``: the shingles it asked for, and its matches within them."""
 
-    def answer(source_id: int, shingles: np.ndarray, request: pa.StructScalar) -> tuple:
-        _, first, count, source_first = arrays.fields_of(request["matches"])
-        starts, ends = arrays.merged_intervals(source_first, source_first + count + rule.width - 1)
+    def answer(source_id: int, shingles: np.ndarray, requests: np.ndarray) -> tuple:
+        matches = requests["match"].copy()
+        firsts = matches["source_first"]
+        starts, ends = arrays.merged_intervals(firsts, firsts + matches["count"] + rule.width - 1)
         places = arrays.ranges(starts, ends - starts)
         # The follower's interval may reach beyond the ends of this text, where nothing matches.
         excerpt = shingles.take(places, mode="clip") * ((places >= 0) & (places < len(shingles)))
-        matches = np.stack([first, count, places.searchsorted(source_first)], dtype=np.int32)
-        follower = (request[name].as_py() for name in KEY)
-        return *follower, source_id, matches.tobytes(), excerpt.tobytes()
+        matches["source_first"] = places.searchsorted(firsts)
+        return *requests[KEY][0].item(), source_id, matches.tobytes(), excerpt.tobytes()
+
+    def by_follower(packed: list[bytes]) -> list[np.ndarray]:
+        as_bytes = np.frombuffer(b"".join(packed), f"V{_REQUEST.itemsize}")
+        requests = np.unique(as_bytes).view(_REQUEST)
+        return np.split(requests, arrays.run_offsets(*(requests[name] for name in KEY))[1:-1])
 
     def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for row, doc_key, _, text in documents.distinct_texts(batch, "part"):
                 shingles = rule.shingles(text).astype(_SHORT_HASH)
-                yield from (answer(doc_key, shingles, it) for it in batch["requests"][row].values)
+                for requests in by_follower(batch["requests"][row].as_py()):
+                    yield answer(doc_key, shingles, requests)
 
     excerpts = sources.mapInArrow(
         lambda batches: arrays.record_batches(answers(batches), _EXCERPTS),
@@ -209,27 +217,28 @@ def _excerpts(sources: DataFrame, rule: PassageRule) -> DataFrame:
 def _verdicts(followers: DataFrame, rule: PassageRule) -> DataFrame:
     """Each follower's verified passages, and its runs that may still have a hidden source."""
 
-    def verdict(doc_key: int, shingles: np.ndarray, excerpts: list[dict]) -> tuple:
-        passages, led_bands = [], np.zeros(len(shingles), np.int64)
-        is_exact, short_hashes = np.zeros(len(shingles), bool), shingles.astype(_SHORT_HASH)
-        for source_id, matches, excerpt in {tuple(it.values()) for it in excerpts}:
-            first, count, source_first = np.frombuffer(matches, np.int32).reshape(3, -1)
-            starts, source_starts = arrays.ranges(first, count), arrays.ranges(source_first, count)
-            np.add.at(led_bands, starts, 1)
+    def verdict(doc_key: int, shingles: np.ndarray, excerpts: list[tuple]) -> tuple:
+        passages, short_hashes = [], shingles.astype(_SHORT_HASH)
+        is_led = np.zeros((rule.bands, len(shingles)), bool)
+        is_exact = np.zeros(len(shingles), bool)
+        for source_id, parts in groupby(sorted(set(excerpts)), itemgetter(0)):
+            matches, source = _joined_parts(parts)
+            counts = matches["count"]
+            starts = arrays.ranges(matches["first"], counts)
+            is_led[np.repeat(matches["band"], counts), starts] = True
             if source_id != doc_key:
-                pairs = np.sort(starts << 32 | source_starts)
+                pairs = np.sort(starts << 32 | arrays.ranges(matches["source_first"], counts))
                 starts, source_starts = np.divmod(pairs[arrays.changes(pairs)], 2**32)
-                source = np.frombuffer(excerpt, _SHORT_HASH)
                 found = rule.verify(short_hashes, starts, source, source_starts)
                 passages += [(*passage, source_id) for passage in found.passages]
                 is_exact[found.exact_starts] = True
-        open_starts = np.flatnonzero((led_bands >= rule.bands) & ~is_exact)
+        open_starts = np.flatnonzero(is_led.all(axis=0) & ~is_exact)
         return passages, open_starts, rule.digests(shingles, open_starts)
 
     def verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for row, doc_key, text_hash, text in documents.distinct_texts(batch):
-                excerpts = batch["excerpts"][row].as_py()
+                excerpts = [tuple(it.values()) for it in batch["excerpts"][row].as_py()]
                 yield doc_key, text_hash, *verdict(doc_key, rule.shingles(text), excerpts)
 
     return followers.mapInArrow(
@@ -238,6 +247,16 @@ def _verdicts(followers: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
+def _joined_parts(parts: Iterable[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """The matches and the excerpt that all parts of one source's answer make together."""
+    all_matches, source = [], np.empty(0, _SHORT_HASH)
+    for _, matches, excerpt in parts:
+        all_matches.append(np.frombuffer(matches, _MATCH).copy())
+        all_matches[-1]["source_first"] += len(source)
+        source = np.append(source, np.frombuffer(excerpt, _SHORT_HASH))
+    return arrays.joined(all_matches), source
+
+
 def _passages(verdicts: DataFrame, rule: PassageRule) -> DataFrame:
     """The verified passages, and the open runs that equal an open run of an earlier document.
 

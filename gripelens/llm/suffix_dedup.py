@@ -168,8 +168,7 @@ def _repeated_spans(
         runs, spans = opened(cell)
         if len(runs):
             spans.append(suffixes.repeated_spans(*suffixes.merge(runs, decode=False)))
-        spans = arrays.joined(spans)
-        return pa.table({name: np.ascontiguousarray(spans[name]) for name in SPAN.names})
+        return arrays.as_table(arrays.joined(spans))
 
     sent = anchored.sortWithinPartitions(*KEY).mapInArrow(send, from_arrow_schema(_PARCELS))
     arrived = route.onwards(sent, forward)

@@ -16,7 +16,7 @@ from tests.llm import corpus
 PIECES = [*"aab  \n\t'stlrev1.-é漢  \x85\x1c", "'ll", "the", "  ", "👩"]
 
 
-def reference(vocabulary: bpe.Vocabulary) -> tiktoken.Encoding:
+def library_for(vocabulary: bpe.Vocabulary) -> tiktoken.Encoding:
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}
     return tiktoken.Encoding(
         "test", pat_str=fragments.WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}
@@ -30,7 +30,7 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def library(vocabulary):
-    return reference(vocabulary)
+    return library_for(vocabulary)
 
 
 def test_odd_rows_encode_as_in_the_library_and_decode_again(spark, vocabulary, library):
@@ -64,7 +64,7 @@ def test_a_vocabulary_for_many_languages():
     vocabulary = bpe.Vocabulary.from_rank_file(path)
     tokens = b"".join(vocabulary.tokens.to_pylist()[::3]).decode(errors="ignore")
     found = bpe.encode_block(pa.array([tokens.encode()]), vocabulary)
-    assert found.to_pylist() == [reference(vocabulary).encode_ordinary(tokens)]
+    assert found.to_pylist() == [library_for(vocabulary).encode_ordinary(tokens)]
 
 
 def test_bytes_that_are_not_utf8_survive_the_round_trip(spark, vocabulary):

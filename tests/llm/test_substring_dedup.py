@@ -97,6 +97,15 @@ def test_edited_passages_are_found_and_loosely_similar_ones_are_not(spark):
     assert all(removed_words(row) <= set(range(30, 100)) for row in hit)
 
 
+def test_a_crowd_of_near_copies_leaves_only_its_first_whole(spark, monkeypatch):
+    monkeypatch.setattr("gripelens.llm.substring_dedup._FOLLOWERS_PER_ROW", 7)
+    words = corpus.prose(96, "crowd").split()
+    rows = [(n, " ".join([*words[:48], f"edit{n}", *words[49:]])) for n in range(300)]
+    sizing = Sizing(cell_bytes=20_000, fan_out=4, crowd=16)
+    found = remove_repeated_passages(corpus.frame(spark, rows), sizing=sizing).collect()
+    assert [row.doc_id for row in found if not row.removed_spans] == [0]
+
+
 def test_odd_rows(spark):
     passage, long = corpus.prose(50, "passage").replace("é", "e"), corpus.prose(80_000, "long")
     unchanged = [

@@ -100,15 +100,15 @@ def test_marks_are_repeated_and_crowded_by_their_count_in_the_whole_corpus(spark
 
     def marks_of(batch):
         marks = np.zeros(len(batch), mark)
-        marks["fingerprint"] = batch["value"].to_numpy()
+        marks["fingerprint"], marks["doc_key"] = batch["value"], batch["doc_key"]
         return np.array_split(marks, 10)
 
     rows = spark.createDataFrame(enumerate(values), "doc_key bigint, value bigint")
     rows = rows.selectExpr("*", "0 AS text_hash")
     found = exchange.repeated_marks(rows, marks_of, mark, len(values), Sizing(8000, 3, 10))
     counts = Counter(values)
-    expected = ((value, counts[value] >= 10) for value in values if counts[value] > 1)
-    assert corpus.bag(row[:2] for row in found.collect()) == corpus.bag(expected)
+    expected = {(it, counts[it] >= 10, key) for key, it in enumerate(values) if counts[it] > 1}
+    assert {row[:3] for row in found.collect()} == expected
 
 
 def test_the_query_on_the_sample(spark, tiny_dir):
