@@ -4,6 +4,7 @@ The update is FTRL-Proximal (McMahan et al., 2013). Shards of the examples each
 the same state, and their changes are averaged (iterative parameter mixing, McDonald et al., 2010).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -33,17 +34,16 @@ class Ftrl:
         shrunk = np.clip(z, -self.l1, self.l1) - z
         return shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def fit(self, examples: DataFrame, n_examples: int, shape: tuple[int, int]) -> np.ndarray:
-        """The weights, features by classes, for rows of label, features, values and draw.
+    def fit(self, examples: DataFrame, n_shards: int, shape: tuple[int, int]) -> np.ndarray:
+        """The weights, features by classes, for pinned rows of label, features, values and draw.
 
-        ``draw`` is a hash of the example, which decides its shard and its turn.
+        Each of their ``n_shards`` partitions is a shard of about ``shard_examples``. ``draw`` is a
+        hash of the example, which decides its turn.
         """
-        n_shards = n_examples // self.shard_examples + 1
         state = np.zeros((2, *shape), np.float32)
-        for epoch in range(self.epochs if n_examples else 0):
-            dealt = examples.withColumn("draw", F.xxhash64("draw", F.lit(epoch)))
-            dealt = dealt.withColumn("shard", F.pmod("draw", F.lit(n_shards)))
-            changes = self._epoch(dealt.repartition(2 * n_shards, "shard"), state)
+        for epoch in range(self.epochs if state.size else 0):
+            shuffled = examples.withColumn("draw", F.xxhash64("draw", F.lit(epoch)))
+            changes = self._epoch(shuffled, state)
             summed = changes.groupBy("cell").agg(F.sum("z").alias("z"), F.sum("n").alias("n"))
             cells, z, n = (column.to_numpy() for column in summed.toArrow().columns)
             state.reshape(2, -1)[:, cells] += np.stack([z, n]) / n_shards
@@ -66,7 +66,11 @@ class Ftrl:
             cells = np.flatnonzero(state.any(axis=0))
             return pa.table({"cell": cells, "z": z.ravel()[cells], "n": n.ravel()[cells]})
 
-        return examples.groupBy("shard").applyInArrow(one_pass, "cell bigint, z float, n float")
+        def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if shard := list(batches):
+                yield from one_pass(pa.Table.from_batches(shard)).to_batches()
+
+        return examples.mapInArrow(over_partition, "cell bigint, z float, n float")
 
     def _update(
         self, z: np.ndarray, n: np.ndarray, features: np.ndarray, values: np.ndarray, label: int

@@ -19,7 +19,7 @@ from gripelens.llm.documents import utf8
 from gripelens.llm.ftrl import Ftrl, fit_temperature, softmax
 from gripelens.operators.relational import top_per_group
 from gripelens.sources.frames import collect_small
-from gripelens.sources.scratch import pin_measured
+from gripelens.sources.scratch import pin
 
 UNDETERMINED = "und"
 
@@ -90,17 +90,18 @@ def train_language_model(
     def vectors(texts: pa.Array) -> pa.Array:
         return pa.array((_tfidf(text.as_py(), idf) for text in texts), _VECTOR)
 
-    sample = _sample(labelled, sizes, max_examples).select(
+    quota = max(1, max_examples // max(1, len(sizes)))
+    n_shards = sum(min(size, quota) for size in sizes.values()) // optimiser.shard_examples + 1
+    shard = (F.col("draw") % n_shards).cast("int")
+    dealt = _sample(labelled, sizes, quota).repartitionById(n_shards, shard)
+    sample = dealt.select(
         lookup({lang: code for code, lang in enumerate(languages)}, "lang", "int").alias("label"),
         (F.col("position") % _CALIBRATION_STRIDE == 0).alias("calibrates"),
         "draw",
         vectors(utf8()).alias("vector"),
     )
-    examples, counts = pin_measured(
-        sample.select("*", "vector.*").drop("vector"), fitted="count_if(NOT calibrates)"
-    )
-    shape = (len(idf), len(languages))
-    weights = optimiser.fit(examples.where("NOT calibrates"), counts["fitted"], shape)
+    examples = pin(sample.select("*", "vector.*").drop("vector"))
+    weights = optimiser.fit(examples.where("NOT calibrates"), n_shards, (len(idf), len(languages)))
     temperature = fit_temperature(*_logits(examples.where("calibrates"), weights))
     features = np.flatnonzero(weights.any(axis=1))
     return LanguageModel(languages, idf, features, weights[features], temperature)
@@ -140,12 +141,11 @@ def _inverse_document_frequencies(labelled: DataFrame, n_docs: int) -> np.ndarra
     return (np.log((1 + n_docs) / (1 + frequencies)) + 1).astype(np.float32)
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], max_examples: int) -> DataFrame:
+def _sample(labelled: DataFrame, sizes: dict[str, int], quota: int) -> DataFrame:
     """The distinct texts with the lowest draws in each language, with their ``position`` there.
 
     Draws that are too high to matter are filtered out at the scan, so the corpus is not shuffled.
     """
-    quota = max(1, max_examples // max(1, len(sizes)))
     shares = {lang: quota / size for lang, size in sizes.items()}
     drawn = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text", "lang"), 1))
     likely = drawn.where(F.col("draw") / 2.0**63 <= lookup(shares, "lang", "double"))
