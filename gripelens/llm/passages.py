@@ -48,12 +48,18 @@ class PassageRule:
             hashes = hashes * _FACTOR + words[shift : shift + count]
         return hashes ^ (hashes >> 32)
 
-    def digests(self, shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """A hash of all the words of the run at each of ``starts``."""
+    def digested(self, shingles: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The start, the end and a hash of all the words of the runs at ascending ``starts``.
+
+        Equal runs that touch become one, so that a monotonous text gives few.
+        """
         digests = np.zeros(len(starts), np.uint64)
         for shift in (*range(0, self.width - 1, self.shingle_words), self.width - 1):
             digests = digests * _FACTOR + shingles[starts + shift]
-        return digests.view(np.int64)
+        order = np.argsort(digests, kind="stable")
+        starts, digests = starts[order], digests[order].view(np.int64)
+        opens = arrays.changes(digests) | (np.diff(starts, prepend=0) > self.min_words)
+        return starts[opens], starts[np.roll(opens, -1)] + self.min_words, digests[opens]
 
     def verify(
         self,

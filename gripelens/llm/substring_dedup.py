@@ -53,14 +53,8 @@ _EXCERPTS = pa.schema(
 _PASSAGE = pa.struct(
     {"start": pa.int32(), "end": pa.int32(), "similarity": pa.float64(), "source_id": pa.int64()}
 )
-_VERDICTS = pa.schema(
-    {
-        **_KEY_FIELDS,
-        "passages": pa.list_(_PASSAGE),
-        "open_starts": pa.list_(pa.int64()),
-        "open_digests": pa.list_(pa.int64()),
-    }
-)
+_OPEN_RUNS = dict.fromkeys(("starts", "ends", "digests"), pa.list_(pa.int64()))
+_VERDICTS = pa.schema({**_KEY_FIELDS, "passages": pa.list_(_PASSAGE), **_OPEN_RUNS})
 _SPAN = pa.struct(
     {
         "start": pa.int64(),
@@ -233,7 +227,7 @@ def _verdicts(followers: DataFrame, rule: PassageRule) -> DataFrame:
                 passages += [(*passage, source_id) for passage in found.passages]
                 is_exact[found.exact_starts] = True
         open_starts = np.flatnonzero(is_led.all(axis=0) & ~is_exact)
-        return passages, open_starts, rule.digests(shingles, open_starts)
+        return passages, *rule.digested(shingles, open_starts)
 
     def verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -265,9 +259,9 @@ def _passages(verdicts: DataFrame, rule: PassageRule) -> DataFrame:
     verified = """transform(passages, p -> struct(
         p.start AS start, p.end AS end, p.similarity AS similarity, p.source_id AS source_id,
         xxhash64(doc_key, p) AS digest))"""
-    still_open = f"""zip_with(open_starts, open_digests, (start, digest) -> struct(
-        int(start) AS start, int(start + {rule.min_words}) AS end, 1D AS similarity,
-        bigint(NULL) AS source_id, digest AS digest))"""
+    still_open = """transform(arrays_zip(starts, ends, digests), run -> struct(
+        int(run.starts) AS start, int(run.ends) AS end, 1D AS similarity,
+        bigint(NULL) AS source_id, run.digests AS digest))"""
     runs = verdicts.selectExpr(*KEY, f"inline(concat({verified}, {still_open}))")
     salt = F.pmod(F.xxhash64("doc_key"), F.lit(_SALTS))
     for group in (salt, F.when(F.isnotnull("source_id"), salt)):

@@ -77,6 +77,9 @@ def test_no_exact_repeat_hides_behind_documents_that_share_only_parts(spark, siz
         start = draw.randrange(140)
         passage = " ".join(source[start : start + draw.randint(45, 60)])
         rows.append((n, f"{corpus.prose(n % 3 * 20, n)} {passage} {corpus.prose(n % 2 * 20, -n)}"))
+    # The first refrain has all the shingles of the later ones, but none of their runs.
+    refrains = ["a b c d e f g " * 4 + "a b c d e f " * 5, *["a b c d e f g " * 30] * 2]
+    rows += [(n, f"{refrain} {n}") for n, refrain in enumerate(refrains, 300)]
     found = remove_repeated_passages(corpus.frame(spark, rows), sizing=sizing).collect()
     assert_between_exact_and_shared(rows, found)
     assert sum(bool(row.removed_spans) for row in found) >= 10
