@@ -1,6 +1,6 @@
 """Reports on the survey scores themselves."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gripelens.functions import periods
@@ -38,7 +38,8 @@ def repeat_detractors(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One account can hold much of the table, so its surveys are never sorted together. Time is cut
     into periods as long as a quick return. Within a period every return is quick, and only the
-    step from one of the buyer's periods to the next has to be looked at.
+    step from one of the buyer's periods to the next has to be looked at. A year has about twelve,
+    so a buyer's list of them stays short however many surveys there are.
     """
     surveys = (
         _current_surveys(Warehouse(spark, data_dir), up_to="detraction_reason_nps")
@@ -48,28 +49,34 @@ def repeat_detractors(spark: SparkSession, data_dir: str) -> DataFrame:
     period = f"(end_date - TIMESTAMP_NTZ '0001-01-01') div {QUICK_RETURN}"
     ticked = "struct(end_date, survey_id, detraction_reason_nps AS reason)"
     # Each survey counts once under its period and once under its order, so one pass serves both.
-    either = f"stack(2, {period}, NULL, NULL, order_id) AS (period, `order`)"
-    twice = surveys.selectExpr("*", either)
-    groups = twice.groupBy("buyer_id", "period", "order").agg(
+    twice = surveys.selectExpr(
+        "buyer_id",
+        f"""stack(2,
+            NULL, {period}, end_date, nvl2(detraction_reason_nps, {ticked}, NULL),
+            order_id, NULL, NULL, NULL
+        ) AS (order_id, period, end_date, ticked)""",
+    )
+    groups = twice.groupBy("buyer_id", "order_id", "period").agg(
         F.expr("count(period) AS n"),
         F.expr("min(end_date) AS first_at"),
         F.expr("max(end_date) AS last_at"),
-        F.expr(f"max({ticked}) FILTER (WHERE detraction_reason_nps IS NOT NULL) AS ticked"),
+        F.expr("max(ticked) AS ticked"),
     )
-    previous = F.lag("last_at").over(Window.partitionBy("buyer_id", "order").orderBy("period"))
-    return (
-        groups.dropna("all", subset=["period", "order"])
-        .withColumn("is_quick", F.col("first_at") - previous <= F.expr(QUICK_RETURN))
-        .groupBy("buyer_id")
-        .agg(
-            F.expr("sum(n) AS n_surveys"),
-            F.expr("count(`order`) AS n_orders"),
-            F.expr("min(first_at) AS first_at"),
-            F.expr("max(last_at) AS last_at"),
-            F.expr("sum(n) - count(period) + count_if(is_quick) AS n_quick_returns"),
-            F.expr("max(ticked).reason AS last_ticked_reason"),
-        )
-        .where("n_surveys >= 2")
+    buyers = groups.groupBy("buyer_id").agg(
+        F.expr("sum(n) AS n_surveys"),
+        F.expr("count(order_id) AS n_orders"),
+        F.expr("sort_array(collect_list(nvl2(period, struct(first_at, last_at), NULL))) AS spells"),
+        F.expr("max(ticked).reason AS last_ticked_reason"),
+    )
+    is_slow = f"(spell, turn) -> spell.first_at - get(spells, turn - 1).last_at > {QUICK_RETURN}"
+    return buyers.where("n_surveys >= 2").selectExpr(
+        "buyer_id",
+        "n_surveys",
+        "n_orders",
+        "element_at(spells, 1).first_at AS first_at",
+        "element_at(spells, -1).last_at AS last_at",
+        f"n_surveys - 1 - size(filter(spells, {is_slow})) AS n_quick_returns",
+        "last_ticked_reason",
     )
 
 
