@@ -1,6 +1,8 @@
 """Shared folders: ``spark.checkpoint.dir`` for intermediate results, and another for outputs."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 
@@ -56,11 +58,18 @@ def _shared_root(spark: SparkSession) -> str:
     if root is None:
         if not _is_local(spark):
             raise ConfigurationError("set spark.checkpoint.dir to a folder that executors share")
-        root = tempfile.mkdtemp(prefix="gripelens-")
+        root = _folder_of_this_process()
     if in_use is None:
         context.setCheckpointDir(root)
     return root
 
 
+def _folder_of_this_process() -> str:
+    """A new temporary folder, which is removed again when the process ends."""
+    made = tempfile.mkdtemp(prefix="gripelens-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made
+
+
 def _is_local(spark: SparkSession) -> bool:
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
