@@ -7,4 +7,5 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # The few NumPy helpers travel inside their tasks, so executors need no copy of this package.
+# That rules out functools.cache here: its wrappers are pickled by name alone.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

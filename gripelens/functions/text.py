@@ -4,7 +4,6 @@ import re
 import string
 import unicodedata
 from collections.abc import Iterable, Mapping
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,7 +44,7 @@ _LAST_LATIN_LETTER = 0x212B
 
 def fold(text: Column) -> Column:
     """Lower-case Latin letters, drop their accents and spell out ligatures."""
-    folded = F.translate(text, *_fold_table())
+    folded = F.translate(text, *_FOLD_TABLE)
     for letter, spelling in SPELLINGS.items():
         if len(spelling) > 1:
             folded = F.replace(folded, F.lit(letter), F.lit(spelling))
@@ -129,7 +128,6 @@ def _without_accents(text: str) -> str:
     return re.sub(f"[{_COMBINING_MARKS}]", "", unicodedata.normalize("NFD", text))
 
 
-@cache
 def _fold_table() -> tuple[str, str]:
     """Arguments of ``translate``. The marks come last and have no partner, which deletes them."""
     table = {}
@@ -140,3 +138,6 @@ def _fold_table() -> tuple[str, str]:
         if plain != letter and (re.fullmatch("[a-z]", plain) or plain in SPELLINGS):
             table[letter] = plain
     return "".join(table) + _COMBINING_MARKS, "".join(table.values())
+
+
+_FOLD_TABLE = _fold_table()

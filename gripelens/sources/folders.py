@@ -2,9 +2,7 @@
 
 import uuid
 from dataclasses import dataclass
-from functools import lru_cache
 
-from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -69,12 +67,7 @@ class Folder:
         system.delete(path, True)
 
     def _resolve(self):
-        as_path, configuration = _hadoop(self.spark.sparkContext)
-        path = as_path(self.path)
-        return path.getFileSystem(configuration), path
-
-
-@lru_cache(maxsize=1)
-def _hadoop(context: SparkContext):
-    """Hadoop's Path class and configuration. PySpark has no public file system API."""
-    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
+        """Hadoop's file system and path. PySpark has no public file system API."""
+        context = self.spark.sparkContext
+        path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(context._jsc.hadoopConfiguration()), path
