@@ -1,8 +1,9 @@
 """Shuffling very many tiny records as compressed packs, and finding those that repeat.
 
 A Spark row for every few bytes of text would cost several times the corpus. Instead, a block of
-records is dealt into one pack per cell, a cell being what one task can hold. Where there are too
-many cells for the packs to stay large, the records reach their cell in several hops.
+records is dealt into one pack per cell, a cell being what a task can work on at once. Where there
+are too many cells for the packs to stay large, several share a bin, which the receiving task
+splits. Only where even the bins are too many do the records reach theirs in several hops.
 
 Where a record goes can depend on the block it is in. A task that is run again after the loss of an
 executor must therefore form the same blocks, so every task puts its input in a fixed order first.
@@ -12,18 +13,24 @@ import math
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from gripelens.llm import arrays
 from gripelens.llm.documents import KEY
+from gripelens.session import shuffle_width
 
-PACKS = "cell bigint, pack binary"
+Batches = Iterator[pa.RecordBatch]
+
+PACKS = "address bigint, size bigint, pack binary"
 
 # The fields that every mark starts with.
 MARK_FIELDS = [("fingerprint", "i8"), ("crowded", "?"), ("doc_key", "i8"), ("text_hash", "i4")]
@@ -31,11 +38,15 @@ MARK_FIELDS = [("fingerprint", "i8"), ("crowded", "?"), ("doc_key", "i8"), ("tex
 
 @dataclass(frozen=True)
 class Sizing:
-    """How an exchange is cut up."""
+    """How an exchange is cut up.
+
+    A task opens one cell at a time, and holds up to ``cells_per_task`` more in compressed form.
+    """
 
     cell_bytes: int = 20 * 2**20
     fan_out: int = 512
     crowd: int = 4096
+    cells_per_task: int = 24
 
     def cell_records(self, record: np.dtype) -> int:
         """How many records make a cell, and a block that is dealt at once."""
@@ -43,40 +54,107 @@ class Sizing:
 
     def route(self, rows: DataFrame, n_records: float, record: np.dtype) -> "Route":
         """The way to enough cells for ``n_records``, and for the cores that work on ``rows``."""
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        cells = max(2, cores, n_records / self.cell_records(record))
-        hops = math.ceil(math.log(cells, self.fan_out))
-        return Route(math.ceil(cells ** (1 / hops)), hops)
+        spark, block = rows.sparkSession, self.cell_records(record)
+        cells = max(2, spark.sparkContext.defaultParallelism, n_records / block)
+        hops = max(1, math.ceil(math.log(cells / self.cells_per_task, self.fan_out)))
+        base = min(self.fan_out, math.ceil(cells ** (1 / hops)))
+        bins = base**hops
+        cells_per_bin = math.ceil(cells / bins)
+        bins_per_task = max(1, self.cells_per_task // cells_per_bin)
+        tasks = min(bins, max(shuffle_width(spark), math.ceil(bins / bins_per_task)))
+        return Route(base, hops, cells_per_bin, block, tasks)
 
 
 @dataclass(frozen=True)
 class Route:
-    """Cells numbered with ``hops`` digits in ``base``. Each hop takes one more from the key."""
+    """Bins numbered with ``hops`` digits in ``base``. Each hop takes one more from the key.
+
+    What is left of the key then picks one of the bin's cells, which needs no further shuffle.
+    """
 
     base: int
     hops: int
+    cells_per_bin: int
+    block_records: int
+    tasks: int
 
-    def deal(self, keys: np.ndarray, hop: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Each cell that a block's ``keys`` go to in this hop, with their places, in order."""
-        settled = self.base ** (hop + 1)
-        lane = zlib.crc32(keys.tobytes()) % (self.base**self.hops // settled)
-        entries = np.sort((keys % settled + settled * lane) << 32 | np.arange(len(keys)))
-        cells, places = entries >> 32, entries.astype(np.uint32)
-        for start, end in pairwise(arrays.run_offsets(cells).tolist()):
-            yield int(cells[start]), places[start:end]
+    @property
+    def n_cells(self) -> int:
+        """The cells of all bins. Keys that are equal modulo this number meet."""
+        return self.base**self.hops * self.cells_per_bin
 
-    def onwards(self, packs: DataFrame, forward: Callable[[pa.Table, int], pa.Table]) -> DataFrame:
-        """Take ``packs`` that were dealt for the first hop through all further hops."""
-
-        def step(hop: int) -> Callable[[pa.Table], pa.Table]:
-            def forwarded(cell: pa.Table) -> pa.Table:
-                return forward(cell.sort_by([(it, "ascending") for it in cell.column_names]), hop)
+    def deal(self, keys: np.ndarray, hop: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each address that a block's ``keys`` go to in this hop, with their places, in order."""
+        bins = self.base**self.hops
+        if hop < self.hops:
+            settled = self.base ** (hop + 1)
+            addresses = keys % settled + settled * (zlib.crc32(keys.tobytes()) % (bins // settled))
+        else:
+            addresses = keys // bins % self.cells_per_bin
+        entries = np.sort(addresses << 32 | np.arange(len(keys)))
+        addresses, places = entries >> 32, entries.astype(np.uint32)
+        for start, end in pairwise(arrays.run_offsets(addresses).tolist()):
+            yield int(addresses[start]), places[start:end]
+
+    def deliver(
+        self,
+        packs: DataFrame,
+        forward: Callable[[pa.Table, int], pa.Table],
+        settle: Callable[[pa.Table], pa.Table],
+        schema: StructType | str,
+    ) -> DataFrame:
+        """What ``settle`` makes of each cell, given ``packs`` that were dealt for the first hop.
+
+        A pack has an ``address`` and a ``size`` in records. ``forward`` deals some packs anew.
+        """
+
+        def step(hop: int) -> Callable[[Batches], Batches]:
+            def forwarded(batches: Batches) -> Batches:
+                for arrivals in _by_address(batches):
+                    for block in self._blocks(arrivals):
+                        yield from forward(block, hop).to_batches()
 
             return forwarded
 
+        def settled(batches: Batches) -> Batches:
+            for arrivals in _by_address(batches):
+                for cell in self._cells(arrivals, forward):
+                    yield from settle(cell).to_batches()
+
         for hop in range(1, self.hops):
-            packs = packs.groupBy("cell").applyInArrow(step(hop), packs.schema)
-        return packs
+            packs = self._shuffled(packs).mapInArrow(step(hop), packs.schema)
+        return self._shuffled(packs).mapInArrow(settled, schema)
+
+    def _shuffled(self, packs: DataFrame) -> DataFrame:
+        """Give the tasks their bins in turn. A hash would give some twice as many as others."""
+        task = (F.col("address") % self.tasks).cast("int")
+        return packs.repartitionById(self.tasks, task).sortWithinPartitions(*packs.columns)
+
+    def _cells(
+        self, arrivals: Batches, forward: Callable[[pa.Table, int], pa.Table]
+    ) -> Iterator[pa.Table]:
+        """The packs of one bin, dealt block by block into its cells."""
+        if self.cells_per_bin == 1:
+            yield pa.Table.from_batches(arrivals)
+            return
+        dealt = pa.concat_tables(forward(block, self.hops) for block in self._blocks(arrivals))
+        for cell in dealt["address"].unique():
+            yield dealt.filter(pc.equal(dealt["address"], cell))
+
+    def _blocks(self, packs: Batches) -> Iterator[pa.Table]:
+        """Consecutive packs that make a block, wherever their batches happen to end."""
+        waiting, room = [], self.block_records
+        for batch in packs:
+            while len(batch):
+                totals = np.cumsum(batch["size"].to_numpy())
+                taken = min(totals.searchsorted(room) + 1, len(batch))
+                waiting.append(batch[:taken])
+                batch, room = batch[taken:], room - totals[taken - 1]
+                if room <= 0:
+                    yield pa.Table.from_batches(waiting)
+                    waiting, room = [], self.block_records
+        if waiting:
+            yield pa.Table.from_batches(waiting)
 
 
 def repeated_marks(
@@ -103,15 +181,15 @@ def repeated_marks(
         elsewhere = (crowds["fingerprint"] + crowds["doc_key"][earliest] + len(marks)).view("u8")
         keys = np.append(onward["fingerprint"], arrays.scrambled(elsewhere).view(np.int64))
         marks = arrays.joined([onward, crowds])
-        cells, packs = zip(*((cell, pack(marks.take(own))) for cell, own in route.deal(keys, hop)))
-        return pa.table({"cell": cells, "pack": packs})
+        rows = ((to, len(own), pack(marks.take(own))) for to, own in route.deal(keys, hop))
+        return pa.table(list(zip(*rows)), names=["address", "size", "pack"])
 
     def received(cell: pa.Table) -> np.ndarray:
         return arrays.joined([unpack(packed.as_py(), mark) for packed in cell["pack"]])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in marks_of(batch))
-        for block in arrays.gathered(parts, sizing.cell_records(mark)):
+        for block in arrays.gathered(parts, route.block_records):
             yield from dealt(block, 0).to_batches()
 
     def repeated(cell: pa.Table) -> pa.Table:
@@ -120,9 +198,8 @@ def repeated_marks(
         return report(marks.compress((counts > 1) | marks["crowded"]))
 
     packs = texts.sortWithinPartitions(*KEY).mapInArrow(send, PACKS)
-    packs = route.onwards(packs, lambda cell, hop: dealt(received(cell), hop))
     schema = from_arrow_schema(report(np.empty(0, mark)).schema)
-    return packs.groupBy("cell").applyInArrow(repeated, schema)
+    return route.deliver(packs, lambda block, hop: dealt(received(block), hop), repeated, schema)
 
 
 def by_fingerprint(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,6 +221,16 @@ def unpack(packed: bytes, record: np.dtype) -> np.ndarray:
     return columns.T.flatten().view(record)
 
 
+def _by_address(batches: Batches) -> Iterator[Batches]:
+    """Split packs that are sorted by address into one stream for each."""
+    runs = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise(arrays.run_offsets(batch["address"].to_numpy()).tolist())
+    )
+    return (own for _, own in groupby(runs, lambda run: run["address"][0].as_py()))
+
+
 def _count(marks: np.ndarray, crowd: int) -> np.ndarray:
     """Bring ``crowded`` up to date, and return how often each mark's fingerprint occurs."""
     _, group, counts = np.unique(marks["fingerprint"], return_inverse=True, return_counts=True)

@@ -25,7 +25,6 @@ from gripelens.llm.anchors import Anchors, core_bytes, find_anchors
 from gripelens.llm.documents import KEY, KEY_SCHEMA
 from gripelens.llm.exchange import Sizing
 from gripelens.llm.suffixes import SPAN, Suffixes
-from gripelens.session import shuffle_width
 
 _MARK = np.dtype(exchange.MARK_FIELDS)
 _STRETCH_BYTES = 2**16
@@ -33,7 +32,8 @@ _SHORT_CORES = 2**31
 
 # A parcel is either a run of suffixes or a pack of spans that were settled on the way.
 _PARCELS = pa.schema(
-    {"cell": pa.int64(), "places": pa.binary(), "letters": pa.binary(), "spans": pa.binary()}
+    dict.fromkeys(("address", "size"), pa.int64())
+    | dict.fromkeys(("places", "letters", "spans"), pa.binary())
 )
 _SPANS = f"{KEY_SCHEMA}, start int, end int, echoes boolean"
 _OUTCOME = pa.struct(
@@ -123,7 +123,7 @@ def _repeated_spans(
 ) -> DataFrame:
     """Sort the suffixes at the listed cores, and return the spans that earlier documents hold."""
     record = Suffixes.record_type(window)
-    route, block_size = sizing.route(anchored, n_anchors, record), sizing.cell_records(record)
+    route = sizing.route(anchored, n_anchors, record)
     suffixes = Suffixes(window, route)
 
     def records_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -143,8 +143,8 @@ def _repeated_spans(
 
     def parcels(records: np.ndarray, spans: np.ndarray, hop: int) -> pa.Table:
         settled = (
-            {"cell": cell, "spans": exchange.pack(spans.take(own))}
-            for cell, own in route.deal(spans["doc_key"] ^ spans["text_hash"], hop)
+            {"address": address, "size": len(own), "spans": exchange.pack(spans.take(own))}
+            for address, own in route.deal(spans["doc_key"] ^ spans["text_hash"], hop)
         )
         return pa.Table.from_pylist([*suffixes.runs(records, hop), *settled], _PARCELS)
 
@@ -154,12 +154,12 @@ def _repeated_spans(
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in records_of(batch))
-        for block in arrays.gathered(parts, block_size):
-            for records, spans in suffixes.presort(block, block_size):
+        for block in arrays.gathered(parts, route.block_records):
+            for records, spans in suffixes.presort(block, route.block_records):
                 yield from parcels(records, spans, 0).to_batches()
 
-    def forward(cell: pa.Table, hop: int) -> pa.Table:
-        runs, spans = opened(cell)
+    def forward(block: pa.Table, hop: int) -> pa.Table:
+        runs, spans = opened(block)
         merged = suffixes.merge(runs, decode=True)[0] if len(runs) else np.empty(0, record)
         records, more_spans = suffixes.collapse(merged)
         return parcels(records, arrays.joined([*spans, more_spans]), hop)
@@ -171,9 +171,7 @@ def _repeated_spans(
         return arrays.as_table(arrays.joined(spans))
 
     sent = anchored.sortWithinPartitions(*KEY).mapInArrow(send, from_arrow_schema(_PARCELS))
-    arrived = route.onwards(sent, forward)
-    by_cell = arrived.repartition(shuffle_width(anchored.sparkSession), "cell").groupBy("cell")
-    return by_cell.applyInArrow(settle, _SPANS)
+    return route.deliver(sent, forward, settle, _SPANS)
 
 
 def _is_among(values: np.ndarray, in_order: np.ndarray) -> np.ndarray:

@@ -41,7 +41,7 @@ class Suffixes:
         self.window, self.route = window, route
         self.reach = window - core_bytes(window)
         self.record = self.record_type(window)
-        self.n_cells = route.base**route.hops
+        self.n_cells = route.n_cells
 
     @staticmethod
     def record_type(window: int) -> np.dtype:
@@ -88,8 +88,8 @@ class Suffixes:
         return firsts.compress(~is_later[bounds[:-1]]), spans
 
     def runs(self, records: np.ndarray, hop: int) -> Iterator[dict]:
-        """Deal sorted ``records`` into one front-coded run per cell."""
-        for cell, own in self.route.deal(records["cell"].astype(np.int64), hop):
+        """Deal sorted ``records`` into one front-coded run per address."""
+        for address, own in self.route.deal(records["cell"].astype(np.int64), hop):
             run = records.take(own)
             coded = np.empty(len(run), _CODED)
             coded["shared"], tails = sorted_runs.front_code(run["suffix"])
@@ -97,7 +97,8 @@ class Suffixes:
                 coded[name] = run[name]
             left = run["left"][np.arange(self.reach) < run["before"][:, None]]
             letters = zstandard.compress(left.tobytes() + tails, 1)
-            yield {"cell": cell, "places": exchange.pack(coded), "letters": letters}
+            places = exchange.pack(coded)
+            yield {"address": address, "size": len(run), "places": places, "letters": letters}
 
     def merge(self, runs: pa.Table, decode: bool) -> tuple[np.ndarray, np.ndarray]:
         """The records of all ``runs`` in order, and their LCP array.

@@ -68,7 +68,10 @@ def test_verification_takes_the_jaccard_similarity_of_the_sets(ours, theirs):
     assert found.passages == ([(0, 8, similarity)] if is_passage else [])
 
 
-@pytest.mark.parametrize("sizing", [Sizing(), Sizing(cell_bytes=4000, fan_out=4, crowd=4)])
+@pytest.mark.parametrize(
+    "sizing",
+    [Sizing(), *(Sizing(cell_bytes=4000, fan_out=4, crowd=4, cells_per_task=n) for n in (1, 24))],
+)
 def test_no_exact_repeat_hides_behind_documents_that_share_only_parts(spark, sizing):
     draw = random.Random(9)
     source = corpus.prose(200, "source").split()
@@ -100,11 +103,12 @@ def test_edited_passages_are_found_and_loosely_similar_ones_are_not(spark):
     assert all(removed_words(row) <= set(range(30, 100)) for row in hit)
 
 
-def test_a_crowd_of_near_copies_leaves_only_its_first_whole(spark, monkeypatch):
+@pytest.mark.parametrize("cells_per_task", [1, 24])
+def test_a_crowd_of_near_copies_leaves_only_its_first_whole(spark, monkeypatch, cells_per_task):
     monkeypatch.setattr("gripelens.llm.substring_dedup._FOLLOWERS_PER_ROW", 7)
     words = corpus.prose(96, "crowd").split()
     rows = [(n, " ".join([*words[:48], f"edit{n}", *words[49:]])) for n in range(300)]
-    sizing = Sizing(cell_bytes=20_000, fan_out=4, crowd=16)
+    sizing = Sizing(cell_bytes=20_000, fan_out=4, crowd=16, cells_per_task=cells_per_task)
     found = remove_repeated_passages(corpus.frame(spark, rows), sizing=sizing).collect()
     assert [row.doc_id for row in found if not row.removed_spans] == [0]
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from hashlib import sha256
 from itertools import groupby
 
@@ -16,7 +17,10 @@ from gripelens.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm import corpus
 
 # Many blocks, several hops, and cores that count as crowded early.
-CRAMPED = Sizing(cell_bytes=40_000, fan_out=8, crowd=6)
+CRAMPED = Sizing(cell_bytes=40_000, fan_out=8, crowd=6, cells_per_task=1)
+# The same with bins that their tasks split, after one hop and after several.
+BINNED = replace(CRAMPED, cells_per_task=24)
+BINNED_AFTER_HOPS = replace(CRAMPED, fan_out=2, cells_per_task=4)
 
 
 def brute_force(rows: list[tuple], window: int) -> list[tuple]:
@@ -51,7 +55,10 @@ def patchwork() -> list[tuple]:
     return [(draw.randrange(10**6), "".join(patch() for _ in range(6))) for _ in range(60)]
 
 
-@pytest.mark.parametrize("window, sizing", [(50, Sizing()), (50, CRAMPED), (17, CRAMPED)])
+@pytest.mark.parametrize(
+    "window, sizing",
+    [(50, Sizing()), (50, CRAMPED), (17, CRAMPED), (17, BINNED), (50, BINNED_AFTER_HOPS)],
+)
 def test_patchwork_and_odd_rows_equal_brute_force(spark, window, sizing):
     rows = corpus.with_odd_rows(patchwork())
     docs = corpus.with_clashing_columns(corpus.frame(spark, rows))
@@ -93,7 +100,16 @@ def test_the_loser_tree_sorts_and_knows_the_common_prefixes(runs):
     assert prefixes.tolist() == sorted_runs.common_prefixes(merged).tolist()
 
 
-def test_marks_are_repeated_and_crowded_by_their_count_in_the_whole_corpus(spark):
+@pytest.mark.parametrize("cells, hops", [(1, 1), (512, 1), (12_000, 1), (13_000, 2), (10**8, 3)])
+def test_a_route_has_enough_cells_and_gives_no_task_too_many(spark, cells, hops):
+    sizing, mark = Sizing(), np.dtype(exchange.MARK_FIELDS)
+    route = sizing.route(spark.range(0), cells * sizing.cell_records(mark), mark)
+    assert route.hops == hops and route.base <= sizing.fan_out
+    assert cells <= route.n_cells <= route.tasks * sizing.cells_per_task
+
+
+@pytest.mark.parametrize("cells_per_task", [1, 4, 24])
+def test_marks_are_repeated_and_crowded_by_their_count_in_the_whole_corpus(spark, cells_per_task):
     draw = random.Random(8)
     values = [0] * 3000 + [int(draw.paretovariate(0.25)) % 2**40 for _ in range(6000)]
     mark = np.dtype(exchange.MARK_FIELDS)
@@ -105,7 +121,8 @@ def test_marks_are_repeated_and_crowded_by_their_count_in_the_whole_corpus(spark
 
     rows = spark.createDataFrame(enumerate(values), "doc_key bigint, value bigint")
     rows = rows.selectExpr("*", "0 AS text_hash")
-    found = exchange.repeated_marks(rows, marks_of, mark, len(values), Sizing(8000, 3, 10))
+    sizing = Sizing(8000, 3, 10, cells_per_task)
+    found = exchange.repeated_marks(rows, marks_of, mark, len(values), sizing)
     counts = Counter(values)
     expected = {(it, counts[it] >= 10, key) for key, it in enumerate(values) if counts[it] > 1}
     assert {row[:3] for row in found.collect()} == expected
