@@ -7,6 +7,7 @@ import numpy as np
 import xxhash
 
 from gripelens.llm import arrays
+from gripelens.llm.stretches import Stretches, shared_stretches
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _PAIRS_PER_STEP = 2**14
@@ -14,10 +15,9 @@ _IS_SPACE = np.array([bytes([value]).isspace() for value in range(256)])
 
 
 class Verdict(NamedTuple):
-    """Passages as (start, end, similarity) in words, and the starts that were matched exactly."""
+    """Passages as (start, end, similarity) in words."""
 
     passages: list[tuple[int, int, float]]
-    exact_starts: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -48,18 +48,54 @@ class PassageRule:
             hashes = hashes * _FACTOR + words[shift : shift + count]
         return hashes ^ (hashes >> 32)
 
-    def digested(self, shingles: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The start, the end and a hash of all the words of the runs at ascending ``starts``.
+    def passages(self, shingles: np.ndarray, source: np.ndarray) -> list[tuple[int, int, float]]:
+        """The start, end and similarity of the passages that have a near-duplicate in ``source``.
 
-        Equal runs that touch become one, so that a monotonous text gives few.
+        They may overlap.
         """
-        digests = np.zeros(len(starts), np.uint64)
+        if min(len(shingles), len(source)) < self.width:
+            return []
+        stretches = shared_stretches(shingles, source)
+        return self._similar_runs(shingles, source, stretches)
+
+    def _similar_runs(self, shingles: np.ndarray, source: np.ndarray, stretches: Stretches) -> list:
+        """Verify each run against its equal, or else wherever one of its stretches stands."""
+        width, ours, theirs = self.width, self.digests(shingles), self.digests(source)
+        order = np.argsort(theirs)
+        equals = order.take(theirs[order].searchsorted(ours), mode="clip")
+        is_exact = theirs[equals] == ours
+        is_foreign = _previous(shingles) < 0
+        is_foreign[arrays.ranges(stretches.starts, stretches.ends - stretches.starts)] = False
+        foreign = arrays.offsets_of(is_foreign)
+        at_most = (width - foreign[width:] + foreign[:-width]) / width
+        near = np.flatnonzero(~is_exact & (at_most >= self.min_similarity))
+
+        # Equal runs are compared once, so that a monotonous text gives few pairs.
+        kinds, first_of_kind = np.unique(ours[near], return_index=True)
+        distinct = np.sort(near[first_of_kind])
+        owners, shifts = stretches.shifts()
+        low = distinct.searchsorted(stretches.starts - width + 1)[owners]
+        counts = distinct.searchsorted(stretches.ends)[owners] - low
+        starts = distinct[arrays.ranges(low, counts)]
+        # A counterpart may reach beyond the ends of the source, where nothing matches.
+        source, places = np.pad(source, width), starts + np.repeat(shifts, counts) + width
+        if len(kinds) < len(near):
+            pairs = ours[starts] * _FACTOR + arrays.scrambled(self.digests(source)[places])
+            kept = np.unique(pairs, return_index=True)[1]
+            near = near[np.argsort(ours[near])]
+            low, high = (ours[near].searchsorted(ours[starts[kept]], s) for s in ("left", "right"))
+            starts, places = near[arrays.ranges(low, high - low)], places[kept].repeat(high - low)
+        starts = np.append(starts, np.flatnonzero(is_exact))
+        places = np.append(places, equals[is_exact] + width)
+        return self.verify(shingles, starts, source, places).passages if len(starts) else []
+
+    def digests(self, shingles: np.ndarray) -> np.ndarray:
+        """A hash of all the words of each run along the last axis."""
+        count = shingles.shape[-1] - self.width + 1
+        digests = np.zeros(count, np.uint64)
         for shift in (*range(0, self.width - 1, self.shingle_words), self.width - 1):
-            digests = digests * _FACTOR + shingles[starts + shift]
-        order = np.argsort(digests, kind="stable")
-        starts, digests = starts[order], digests[order].view(np.int64)
-        opens = arrays.changes(digests) | (np.diff(starts, prepend=0) > self.min_words)
-        return starts[opens], starts[np.roll(opens, -1)] + self.min_words, digests[opens]
+            digests = digests * _FACTOR + shingles[..., shift : shift + count]
+        return digests
 
     def verify(
         self,
@@ -79,16 +115,16 @@ class PassageRule:
             _compare(shingles[starts[s, None] + across], source[source_starts[s, None] + across])
             for s in steps
         ]
-        similarity, lead, trail, is_exact = map(np.concatenate, zip(*compared))
+        similarity, lead, trail = map(np.concatenate, zip(*compared))
         similar = np.flatnonzero(similarity >= self.min_similarity)
         if not len(similar):
-            return Verdict([], starts[:0])
+            return Verdict([])
         opens, closes = (starts + lead)[similar], (starts + self.min_words - trail)[similar]
         firsts, ends = arrays.merged_intervals(opens, closes)
         best = np.zeros(len(firsts))
         np.maximum.at(best, firsts.searchsorted(opens, "right") - 1, similarity[similar])
         passages = zip(firsts.tolist(), ends.tolist(), best.tolist())
-        return Verdict([p for p in passages if p[1] - p[0] >= self.min_words], starts[is_exact])
+        return Verdict([p for p in passages if p[1] - p[0] >= self.min_words])
 
 
 def without_words(text: bytes, starts: np.ndarray, ends: np.ndarray) -> bytes:
@@ -99,8 +135,16 @@ def without_words(text: bytes, starts: np.ndarray, ends: np.ndarray) -> bytes:
     return b"".join(text[start:end] for start, end in kept)
 
 
+def _previous(shingles: np.ndarray) -> np.ndarray:
+    """Where each shingle last stood before, or -1."""
+    order = np.argsort(shingles, kind="stable")
+    previous = np.empty_like(order)
+    previous[order] = np.where(arrays.changes(shingles[order]), -1, np.roll(order, 1))
+    return previous
+
+
 def _compare(ours: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Per pair of rows: Jaccard similarity, unshared shingles at our two ends, and equality."""
+    """Per pair of rows: Jaccard similarity, and the unshared shingles at our two ends."""
     width = ours.shape[1]
     is_exact = (ours == theirs).all(axis=1)
     similarity, (lead, trail) = np.ones(len(ours)), np.zeros((2, len(ours)), np.int64)
@@ -116,4 +160,4 @@ def _compare(ours: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, ...]:
         is_shared[:, column] |= repeats[:, column] & is_shared[:, column + 1]
     lead[~is_exact] = np.where(is_shared, columns[:, :-1], width).min(axis=1)
     trail[~is_exact] = width - 1 - np.where(is_shared, columns[:, :-1], 0).max(axis=1)
-    return similarity, lead, trail, is_exact
+    return similarity, lead, trail

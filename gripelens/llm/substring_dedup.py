@@ -2,27 +2,22 @@
 
 1. Compact windows give every run of words a min-hash signature per band (see ``compact_windows``).
    Of whole copies only the first takes part, and the others are one passage each.
-2. Each interval of runs is joined with the earliest interval that has its signature, its leader.
-   So a passage that a million documents share makes a million candidates, not a trillion pairs.
-   Where thousands in one block of the corpus share a signature, the block's earliest leads them.
-3. The leaders' documents send just the excerpts that were asked for, and every candidate is
-   verified.
-4. A leader may share a signature but not the passage, and so hide the true source. Runs that follow
-   a leader in every band and equal none of them are therefore compared with each other, by their
-   words.
-
-So every exact repeat is found. A near repeat is found if it shares a signature with a similar
-leader, which for the shortest passage at similarity 0.8 has a chance of about 95 %, and more
-beyond.
+2. Where a signature has few holders, each is paired with all earlier ones.
+3. Where it has many, they send the shingles around its min-hash to one task, which searches all
+   earlier holders for the source of each run (see ``holders``). So a passage that a million
+   documents share makes a million pairs, not a trillion, and a shared line hides no source.
+4. Each pair of documents is verified on its whole texts.
+
+So every exact repeat is found. A near repeat has to share a signature with its source, which for
+the shortest passage at similarity 0.8 has a chance of about 95 %, and more beyond.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
@@ -30,31 +25,28 @@ from gripelens.llm import arrays, documents, exchange
 from gripelens.llm.compact_windows import signed_windows
 from gripelens.llm.documents import KEY
 from gripelens.llm.exchange import Sizing
+from gripelens.llm.holders import sources_among
 from gripelens.llm.passages import PassageRule, without_words
 
-# An interval of ``count`` runs, which begins ``lead`` shingles before its min-hash at ``centre``.
-_MARK = np.dtype(
-    [*exchange.MARK_FIELDS, ("band", "i1"), ("centre", "i4"), ("lead", "i2"), ("count", "i2")]
-)
+# An interval of runs that have their first min-hash at ``centre``.
+_MARK = np.dtype([*exchange.MARK_FIELDS, ("centre", "i4")])
 _BYTES_PER_WORD = 6
 _BLOCK_SHINGLES = 2**16
-_FOLLOWERS_PER_ROW = 1000
+# Up to so many holders of a signature, verifying all their pairs is cheaper than searching them.
+_FEW_HOLDERS = 4
 _SALTS = 1024
-# Enough to tell apart the hundred shingles of two runs that are compared.
+# Enough to tell apart the shingles of two texts that are compared.
 _SHORT_HASH = np.uint32
 
-# ``count`` runs from ``first`` on, which stand from ``source_first`` on in the source.
-_MATCH = np.dtype([("band", "i1"), ("first", "i4"), ("count", "i2"), ("source_first", "i4")])
-_REQUEST = np.dtype([("doc_key", "i8"), ("text_hash", "i4"), ("match", _MATCH)])
 _KEY_FIELDS = {"doc_key": pa.int64(), "text_hash": pa.int32()}
-_EXCERPTS = pa.schema(
-    {**_KEY_FIELDS, "source_id": pa.int64(), "matches": pa.binary(), "excerpt": pa.binary()}
-)
+# A possible source by its ``KEY``, and the later document that follows it.
+_PAIRS = pa.schema({**_KEY_FIELDS, "follower_key": pa.int64(), "follower_hash": pa.int32()})
+_CONTEXTS = pa.schema([*_PAIRS, ("min_hash", pa.int64()), ("context", pa.binary())])
+_SOURCES = pa.schema({**_KEY_FIELDS, "source_id": pa.int64(), "source": pa.binary()})
 _PASSAGE = pa.struct(
     {"start": pa.int32(), "end": pa.int32(), "similarity": pa.float64(), "source_id": pa.int64()}
 )
-_OPEN_RUNS = dict.fromkeys(("starts", "ends", "digests"), pa.list_(pa.int64()))
-_VERDICTS = pa.schema({**_KEY_FIELDS, "passages": pa.list_(_PASSAGE), **_OPEN_RUNS})
+_PASSAGES = pa.schema([*_KEY_FIELDS.items(), *_PASSAGE])
 _SPAN = pa.struct(
     {
         "start": pa.int64(),
@@ -80,13 +72,13 @@ def remove_repeated_passages(
     """
     rows = documents.keyed(docs)
     copies, n_bytes = documents.later_copies(rows)
-    # All four joins read the same shuffle of the texts, as long as nothing is pinned between them.
+    # All five joins read the same shuffle of the texts, as long as nothing is pinned between them.
     originals = documents.with_findings(rows, copies, "anti")
-    requests = _join_windows(originals, n_bytes, rule, sizing)
-    excerpts = _excerpts(documents.with_findings(rows, requests, "inner"), rule)
-    verdicts = _verdicts(documents.with_findings(rows, excerpts, "inner"), rule)
-    passage = F.struct(*_PASSAGE.names)
-    found = _passages(verdicts, rule).groupBy(*KEY).agg(F.collect_set(passage).alias("passages"))
+    holders = _join_windows(originals, n_bytes, rule, sizing)
+    pairs = _pairs(documents.with_findings(rows, holders, "inner"), rule)
+    sources = _sources(documents.with_findings(rows, pairs, "inner"), rule)
+    verified = _passages(documents.with_findings(rows, sources, "inner"), rule)
+    found = verified.groupBy(*KEY).agg(F.collect_set(F.struct(*_PASSAGE.names)).alias("passages"))
     found = found.unionByName(copies, allowMissingColumns=True)
 
     def outcome_of(text: pa.Scalar, passages: pa.ListScalar, first_id: pa.Scalar) -> tuple | None:
@@ -111,7 +103,7 @@ def remove_repeated_passages(
 
 
 def _join_windows(texts: DataFrame, n_bytes: int, rule: PassageRule, sizing: Sizing) -> DataFrame:
-    """The requests to each leading document, from the intervals whose signature repeats."""
+    """Per document: who follows it in rare signatures, and the centres of its frequent ones."""
 
     def marks_of_block(block: list[tuple]) -> Iterator[np.ndarray]:
         doc_keys, text_hashes, shingles = zip(*block)
@@ -121,11 +113,9 @@ def _join_windows(texts: DataFrame, n_bytes: int, rule: PassageRule, sizing: Siz
             windows, signatures = signed_windows(tokens, offsets, rule.width, seeds)
             row = offsets.searchsorted(windows.first, "right") - 1
             marks = np.zeros(len(row), _MARK)
-            marks["fingerprint"], marks["band"] = signatures, band
+            marks["fingerprint"] = signatures
             marks["doc_key"], marks["text_hash"] = np.take(doc_keys, row), np.take(text_hashes, row)
             marks["centre"] = windows.centre - offsets[row]
-            marks["lead"] = windows.centre - windows.first
-            marks["count"] = windows.last - windows.first + 1
             yield marks
 
     def marks_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -140,8 +130,11 @@ def _join_windows(texts: DataFrame, n_bytes: int, rule: PassageRule, sizing: Siz
             yield _by_document(list(marks_of_block(block)))
 
     n_marks = rule.bands * rule.band_hashes * 2 * n_bytes / _BYTES_PER_WORD / (rule.width + 1)
-    requests = exchange.repeated_marks(texts, marks_of, _MARK, n_marks, sizing, _requests)
-    return requests.groupBy(*KEY, "part").agg(F.collect_list("requests").alias("requests"))
+    holders = exchange.repeated_marks(texts, marks_of, _MARK, n_marks, sizing, _holders)
+    follower = F.when(F.isnull("centre"), F.struct(*_PAIRS.names[2:]))
+    return holders.groupBy(*KEY).agg(
+        F.collect_set(follower).alias("followers"), F.collect_set("centre").alias("centres")
+    )
 
 
 def _by_document(bands: list[np.ndarray]) -> np.ndarray:
@@ -150,126 +143,94 @@ def _by_document(bands: list[np.ndarray]) -> np.ndarray:
     return marks.take(np.argsort(marks["doc_key"], kind="stable"))
 
 
-def _requests(marks: np.ndarray) -> pa.Table:
-    """What the followers among one cell's ``marks`` ask of each leading document, by its ``KEY``.
-
-    A document with many followers gets several parts, so that no row grows with the corpus. The
-    leader of a crowd also follows itself, because some of the crowd never meet it.
-    """
+def _holders(marks: np.ndarray) -> pa.Table:
+    """Of one cell's ``marks``: all pairs of a rare signature, and each centre of a frequent one."""
     marks, earliest = exchange.by_fingerprint(marks)
-    follows = (earliest != np.arange(len(marks))) | marks["crowded"]
-    n_parts = np.bincount(earliest)[earliest[follows]] // _FOLLOWERS_PER_ROW + 1
-    followers, leaders = marks.compress(follows), marks.take(earliest[follows])
-    requests = np.empty(len(followers), _REQUEST)
-    requests[KEY] = followers[KEY]
-    match = requests["match"]
-    match["band"], match["count"] = followers["band"], followers["count"]
-    match["first"] = followers["centre"] - followers["lead"]
-    match["source_first"] = leaders["centre"] - followers["lead"]
-
-    address = [*(leaders[name] for name in KEY), followers["text_hash"] % n_parts]
-    order = np.lexsort(address)
-    bounds = arrays.run_offsets(*(column[order] for column in address))
-    packed = arrays.binary_array(requests.take(order).view(np.uint8), bounds * _REQUEST.itemsize)
-    rows = [column[order[bounds[:-1]]] for column in address]
-    return pa.table([*rows, packed], names=[*KEY, "part", "requests"])
-
-
-def _excerpts(sources: DataFrame, rule: PassageRule) -> DataFrame:
-    """For each follower, by its ``KEY``: the shingles it asked for, and its matches within them."""
-
-    def answer(source_id: int, shingles: np.ndarray, requests: np.ndarray) -> tuple:
-        matches = requests["match"].copy()
-        firsts = matches["source_first"]
-        starts, ends = arrays.merged_intervals(firsts, firsts + matches["count"] + rule.width - 1)
-        places = arrays.ranges(starts, ends - starts)
-        # The follower's interval may reach beyond the ends of this text, where nothing matches.
-        excerpt = shingles.take(places, mode="clip") * ((places >= 0) & (places < len(shingles)))
-        matches["source_first"] = places.searchsorted(firsts)
-        return *requests[KEY][0].item(), source_id, matches.tobytes(), excerpt.tobytes()
-
-    def by_follower(packed: list[bytes]) -> list[np.ndarray]:
-        as_bytes = np.frombuffer(b"".join(packed), f"V{_REQUEST.itemsize}")
-        requests = np.unique(as_bytes).view(_REQUEST)
-        return np.split(requests, arrays.run_offsets(*(requests[name] for name in KEY))[1:-1])
-
-    def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for row, doc_key, _, text in documents.distinct_texts(batch, "part"):
-                shingles = rule.shingles(text).astype(_SHORT_HASH)
-                for requests in by_follower(batch["requests"][row].as_py()):
-                    yield answer(doc_key, shingles, requests)
-
-    excerpts = sources.mapInArrow(
-        lambda batches: arrays.record_batches(answers(batches), _EXCERPTS),
-        from_arrow_schema(_EXCERPTS),
-    )
-    excerpt = F.struct("source_id", "matches", "excerpt")
-    return excerpts.groupBy(*KEY).agg(F.collect_list(excerpt).alias("excerpts"))
-
-
-def _verdicts(followers: DataFrame, rule: PassageRule) -> DataFrame:
-    """Each follower's verified passages, and its runs that may still have a hidden source."""
-
-    def verdict(doc_key: int, shingles: np.ndarray, excerpts: list[tuple]) -> tuple:
-        passages, short_hashes = [], shingles.astype(_SHORT_HASH)
-        is_led = np.zeros((rule.bands, len(shingles)), bool)
-        is_exact = np.zeros(len(shingles), bool)
-        for source_id, parts in groupby(sorted(set(excerpts)), itemgetter(0)):
-            matches, source = _joined_parts(parts)
-            counts = matches["count"]
-            starts = arrays.ranges(matches["first"], counts)
-            is_led[np.repeat(matches["band"], counts), starts] = True
-            if source_id != doc_key:
-                pairs = np.sort(starts << 32 | arrays.ranges(matches["source_first"], counts))
-                starts, source_starts = np.divmod(pairs[arrays.changes(pairs)], 2**32)
-                found = rule.verify(short_hashes, starts, source, source_starts)
-                passages += [(*passage, source_id) for passage in found.passages]
-                is_exact[found.exact_starts] = True
-        open_starts = np.flatnonzero(is_led.all(axis=0) & ~is_exact)
-        return passages, *rule.digested(shingles, open_starts)
-
-    def verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    opens_document = arrays.changes(earliest, *(marks[name] for name in KEY))
+    n_documents = np.bincount(earliest[opens_document])[earliest]
+    is_frequent = marks["crowded"] | (n_documents > _FEW_HOLDERS)
+    rare, earliest = exchange.by_fingerprint(marks.compress(opens_document & ~is_frequent))
+    n_before = np.arange(len(rare)) - earliest
+    sources, followers = rare.take(arrays.ranges(earliest, n_before)), rare.repeat(n_before)
+    is_later = followers["doc_key"] > sources["doc_key"]
+    keys = [side[name][is_later] for side in (sources, followers) for name in KEY]
+    centres = arrays.as_table(marks.compress(is_frequent)).select([*KEY, "centre"])
+    return pa.concat_tables([pa.table(keys, schema=_PAIRS), centres], promote_options="default")
+
+
+def _pairs(holders: DataFrame, rule: PassageRule) -> DataFrame:
+    """The pairs to verify: those of rare signatures, and those found by searching frequent ones.
+
+    The former pass through in salted groups, since a second reader would compute the windows again.
+    """
+    reach = rule.width + rule.width // 2
+
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for row, doc_key, text_hash, text in documents.distinct_texts(batch):
-                excerpts = [tuple(it.values()) for it in batch["excerpts"][row].as_py()]
-                yield doc_key, text_hash, *verdict(doc_key, rule.shingles(text), excerpts)
+                for follower in batch["followers"][row].as_py():
+                    yield doc_key, text_hash, *follower.values(), text_hash % _SALTS, None
+                if not (centres := batch["centres"][row].as_py()):
+                    continue
+                shingles = rule.shingles(text)
+                padded = np.pad(shingles.astype(_SHORT_HASH), reach)
+                around = (padded[at : at + 2 * reach + 1].tobytes() for at in centres)
+                for min_hash, context in set(zip(shingles[centres].view("i8").tolist(), around)):
+                    yield doc_key, text_hash, None, None, min_hash, context
+
+    def pairs(group: pa.Table) -> pa.Table:
+        known = group.filter(group["context"].is_null()).select(_PAIRS.names)
+        if len(group) - len(known) < 2:
+            return known
+        group = group.filter(group["context"].is_valid())
+        group = group.sort_by([(name, "ascending") for name in (*KEY, "context")])
+        keys = [group[name].to_numpy() for name in KEY]
+        data, _ = arrays.flat_bytes(group["context"].combine_chunks())
+        found = sources_among(keys[0], data.view(_SHORT_HASH).reshape(len(group), -1), rule)
+        followers, sources = np.fromiter(found, (np.int64, 2)).T
+        columns = [key[side] for side in (sources, followers) for key in keys]
+        return pa.concat_tables([known, pa.table(columns, schema=known.schema)])
+
+    sent = holders.mapInArrow(
+        lambda batches: arrays.record_batches(contexts(batches), _CONTEXTS),
+        from_arrow_schema(_CONTEXTS),
+    )
+    return sent.groupBy("min_hash").applyInArrow(pairs, from_arrow_schema(_PAIRS)).distinct()
 
-    return followers.mapInArrow(
-        lambda batches: arrays.record_batches(verdicts(batches), _VERDICTS),
-        from_arrow_schema(_VERDICTS),
+
+def _sources(pairs: DataFrame, rule: PassageRule) -> DataFrame:
+    """For each follower, by its ``KEY``: the shingles of each of its possible sources."""
+
+    def sources(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for doc_key, _, shingles, *follower in _shingled(batches, rule, *_PAIRS.names[2:]):
+            yield *follower, doc_key, shingles.tobytes()
+
+    return pairs.mapInArrow(
+        lambda batches: arrays.record_batches(sources(batches), _SOURCES),
+        from_arrow_schema(_SOURCES),
     )
 
 
-def _joined_parts(parts: Iterable[tuple]) -> tuple[np.ndarray, np.ndarray]:
-    """The matches and the excerpt that all parts of one source's answer make together."""
-    all_matches, source = [], np.empty(0, _SHORT_HASH)
-    for _, matches, excerpt in parts:
-        all_matches.append(np.frombuffer(matches, _MATCH).copy())
-        all_matches[-1]["source_first"] += len(source)
-        source = np.append(source, np.frombuffer(excerpt, _SHORT_HASH))
-    return arrays.joined(all_matches), source
+def _passages(followers: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each follower's verified passages."""
 
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for *key, shingles, source_id, source in _shingled(batches, rule, "source_id", "source"):
+            for passage in rule.passages(shingles, np.frombuffer(source, _SHORT_HASH)):
+                yield *key, *passage, source_id
 
-def _passages(verdicts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The verified passages, and the open runs that equal an open run of an earlier document.
+    return followers.mapInArrow(
+        lambda batches: arrays.record_batches(passages(batches), _PASSAGES),
+        from_arrow_schema(_PASSAGES),
+    )
 
-    Equal runs meet in salted groups first, and then only the earliest of each group.
-    """
-    verified = """transform(passages, p -> struct(
-        p.start AS start, p.end AS end, p.similarity AS similarity, p.source_id AS source_id,
-        xxhash64(doc_key, p) AS digest))"""
-    still_open = """transform(arrays_zip(starts, ends, digests), run -> struct(
-        int(run.starts) AS start, int(run.ends) AS end, 1D AS similarity,
-        bigint(NULL) AS source_id, run.digests AS digest))"""
-    runs = verdicts.selectExpr(*KEY, f"inline(concat({verified}, {still_open}))")
-    salt = F.pmod(F.xxhash64("doc_key"), F.lit(_SALTS))
-    for group in (salt, F.when(F.isnotnull("source_id"), salt)):
-        earliest = F.min("doc_key").over(Window.partitionBy("digest", group))
-        runs = runs.withColumn("earliest", earliest).withColumn(
-            "source_id", F.coalesce("source_id", F.nullif("earliest", "doc_key"))
-        )
-    return runs.where("source_id IS NOT NULL")
+
+def _shingled(batches: Iterator[pa.RecordBatch], rule: PassageRule, *names: str) -> Iterator[tuple]:
+    """The ``KEY``, short shingle hashes and named columns of rows that often repeat their text."""
+    shingles = lru_cache(1)(lambda text: rule.shingles(text).astype(_SHORT_HASH))
+    for batch in batches:
+        for row, doc_key, text_hash, text in documents.distinct_texts(batch, *names):
+            yield doc_key, text_hash, shingles(text), *(batch[name][row].as_py() for name in names)
 
 
 def _without(text: bytes, passages: pa.ListScalar) -> tuple[bytes, list[tuple]]:

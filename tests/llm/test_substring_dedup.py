@@ -104,8 +104,7 @@ def test_edited_passages_are_found_and_loosely_similar_ones_are_not(spark):
 
 
 @pytest.mark.parametrize("cells_per_task", [1, 24])
-def test_a_crowd_of_near_copies_leaves_only_its_first_whole(spark, monkeypatch, cells_per_task):
-    monkeypatch.setattr("gripelens.llm.substring_dedup._FOLLOWERS_PER_ROW", 7)
+def test_a_crowd_of_near_copies_leaves_only_its_first_whole(spark, cells_per_task):
     words = corpus.prose(96, "crowd").split()
     rows = [(n, " ".join([*words[:48], f"edit{n}", *words[49:]])) for n in range(300)]
     sizing = Sizing(cell_bytes=20_000, fan_out=4, crowd=16, cells_per_task=cells_per_task)
@@ -113,6 +112,29 @@ def test_a_crowd_of_near_copies_leaves_only_its_first_whole(spark, monkeypatch,
     assert [row.doc_id for row in found if not row.removed_spans] == [0]
 
 
+@pytest.mark.parametrize(
+    "n_lines, sizing",
+    [(2, Sizing()), (20, Sizing()), (20, Sizing(cell_bytes=40_000, fan_out=4, crowd=4))],
+)
+def test_no_near_copy_hides_behind_documents_that_share_only_a_line(spark, n_lines, sizing):
+    copies, lines = [], []
+    for n in range(60):
+        # Made-up passages, copied with one word changed or put in.
+        words = corpus.prose(50, ("hidden", n)).split()
+        edited = [*words[:40], "edited", *words[40 + n % 2 :]]
+        copies += [(10_000 + n, " ".join(words)), (20_000 + n, " ".join(edited))]
+        for doc_id in range(n * n_lines, (n + 1) * n_lines):
+            lines.append((doc_id, " ".join([*words[:35], corpus.prose(15, ("rest", doc_id))])))
+
+    def removed(rows: list[tuple]) -> dict:
+        found = remove_repeated_passages(corpus.frame(spark, rows), sizing=sizing).collect()
+        return {row.doc_id: row.text for row in found if row.removed_spans}
+
+    alone, behind = removed(copies), removed(lines + copies)
+    assert len(alone) >= 50 and alone.items() <= behind.items()
+    assert min(behind) >= 20_000 and set(behind.values()) == {""}
+
+
 def test_odd_rows(spark):
     passage, long = corpus.prose(50, "passage").replace("é", "e"), corpus.prose(80_000, "long")
     unchanged = [
