@@ -1,5 +1,6 @@
 """What makes two passages near-duplicates, and the check of candidates against it."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,7 +23,7 @@ class Verdict(NamedTuple):
 
 @dataclass(frozen=True)
 class PassageRule:
-    """Runs of ``min_words`` words are near-duplicates if their shingle sets are this similar.
+    """Passages of ``min_words`` or more are near-duplicates if their shingle sets are this similar.
 
     Words are runs without ASCII white space, with A-Z lower-cased, and similarity is Jaccard's. Two
     runs become candidates if they agree on all ``band_hashes`` min-hashes in any of the ``bands``.
@@ -51,12 +52,61 @@ class PassageRule:
     def passages(self, shingles: np.ndarray, source: np.ndarray) -> list[tuple[int, int, float]]:
         """The start, end and similarity of the passages that have a near-duplicate in ``source``.
 
-        They may overlap.
+        A passage is made of similar runs of ``min_words``, or is similar as a whole, even if the
+        runs across an edit are not. Passages may overlap.
         """
         if min(len(shingles), len(source)) < self.width:
             return []
         stretches = shared_stretches(shingles, source)
-        return self._similar_runs(shingles, source, stretches)
+        chains = list(self._similar_chains(shingles, source, stretches))
+        words = np.column_stack([stretches.starts, stretches.ends + self.shingle_words - 1])
+        exact = [(at, end, 1.0) for at, end in words.tolist() if end - at >= self.min_words]
+        # No run can add to a chain of all stretches, or be more similar than an exact one.
+        if exact and chains and chains[0][:2] == (words[0, 0], words[-1, 1]):
+            return [*exact, *chains]
+        return [*self._similar_runs(shingles, source, stretches), *chains]
+
+    def _similar_chains(
+        self, shingles: np.ndarray, source: np.ndarray, stretches: Stretches
+    ) -> Iterator[tuple[int, int, float]]:
+        """From each stretch, the longest similar passage that ends with a stretch, if it adds any.
+
+        Only the similarity limits the gaps. Counts of shingles rule out most chains, and the sets
+        of the others are compared.
+        """
+        starts, ends = stretches.starts, stretches.ends
+        is_shared = np.zeros(len(shingles), bool)
+        is_shared[arrays.ranges(starts, ends - starts)] = True
+        previous, new_in_source = _previous(shingles), arrays.offsets_of(_previous(source) < 0)
+        sums, reached = arrays.offsets_of(source), 0
+        for first, start in enumerate(starts.tolist()):
+            lasts = np.arange(ends.searchsorted(max(start + self.width, reached + 1)), len(ends))
+            if not len(lasts):
+                return
+            is_new = previous[start : ends[-1]] < start
+            sizes = arrays.offsets_of(is_new)[ends[lasts] - start]
+            shared = arrays.offsets_of(is_new & is_shared[start : ends[-1]])[ends[lasts] - start]
+            hopeful = np.flatnonzero(shared / sizes >= self.min_similarity)[::-1]
+            if not len(hopeful):
+                continue
+            chains, lows, highs = stretches.counterparts(first, lasts[hopeful])
+            chains = hopeful[chains]
+            # The counterpart is a passage too, and so takes in its neighbours if it is too short.
+            lows = np.minimum(lows, len(source) - self.width)
+            highs = np.maximum(highs, lows + self.width)
+            common = np.minimum(shared[chains], highs - lows)
+            theirs = np.maximum(new_in_source[highs] - new_in_source[lows], common)
+            at_most = common / (sizes[chains] + theirs - common)
+            # Counterparts with the same shingles are compared once.
+            contents = arrays.scrambled((sums[highs] - sums[lows]).view("u8")).view("i8") + chains
+            distinct = np.sort(np.unique(contents, return_index=True)[1])
+            for n in distinct[at_most[distinct] >= self.min_similarity]:
+                end = int(ends[lasts[chains[n]]])
+                similarity = _jaccard(shingles[start:end], source[lows[n] : highs[n]])
+                if similarity >= self.min_similarity:
+                    yield start, end + self.shingle_words - 1, similarity
+                    reached = end
+                    break
 
     def _similar_runs(self, shingles: np.ndarray, source: np.ndarray, stretches: Stretches) -> list:
         """Verify each run against its equal, or else wherever one of its stretches stands."""
@@ -143,6 +193,12 @@ def _previous(shingles: np.ndarray) -> np.ndarray:
     return previous
 
 
+def _jaccard(ours: np.ndarray, theirs: np.ndarray) -> float:
+    parts = ours, theirs, np.append(ours, theirs)
+    n_ours, n_theirs, union = (int(arrays.changes(np.sort(part)).sum()) for part in parts)
+    return (n_ours + n_theirs - union) / union
+
+
 def _compare(ours: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, ...]:
     """Per pair of rows: Jaccard similarity, and the unshared shingles at our two ends."""
     width = ours.shape[1]

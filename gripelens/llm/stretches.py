@@ -20,6 +20,28 @@ class Stretches(NamedTuple):
         owners = np.repeat(np.arange(len(self.starts)), np.diff(self.offsets))
         return owners, self.places - self.starts[owners]
 
+    def counterparts(self, first: int, lasts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Where the chains from stretch ``first`` to each of ``lasts`` may stand in the source.
+
+        For every place of the first stretch, the others take their place that is most in line with
+        it. A counterpart lies between the chain's two ends, or, as the source may have another
+        order, around all of its stretches. Returns its index in ``lasts``, its start and its end.
+        """
+        chain = slice(first, lasts.max() + 1)
+        starts, lengths = self.starts[chain], self.ends[chain] - self.starts[chain]
+        offsets = self.offsets[first : chain.stop + 1] - self.offsets[first]
+        places = self.places[self.offsets[first] : self.offsets[chain.stop]]
+        in_line = places[: offsets[1], None] + starts - starts[0]
+        lanes = np.arange(len(starts)) << 32
+        after = (lanes.repeat(np.diff(offsets)) + places).searchsorted(lanes + in_line)
+        left, right = (places[at.clip(offsets[:-1], offsets[1:] - 1)] for at in (after - 1, after))
+        lows = np.where(in_line - left <= right - in_line, left, right)
+        highs = lows + lengths
+        lows = np.vstack([np.broadcast_to(lows[:, :1], lows.shape), np.minimum.accumulate(lows, 1)])
+        highs = np.vstack([highs, np.maximum.accumulate(highs, 1)])
+        bounds = (bound[:, lasts - first].T.ravel() for bound in (lows, highs))
+        return np.arange(len(lasts)).repeat(len(lows)), *bounds
+
 
 def shared_stretches(shingles: np.ndarray, source: np.ndarray) -> Stretches:
     """All shared ``shingles`` from left to right, in stretches that are as long as they can be."""

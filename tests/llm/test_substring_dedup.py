@@ -135,6 +135,40 @@ def test_no_near_copy_hides_behind_documents_that_share_only_a_line(spark, n_lin
     assert min(behind) >= 20_000 and set(behind.values()) == {""}
 
 
+def test_a_passage_goes_if_it_is_similar_as_a_whole(spark):
+    # Made-up edits: the words of the passage, the places, and the words taken out and put in there.
+    similar = [
+        (60, [29], 2, 2),
+        (80, [39], 2, 2),
+        (100, [49], 2, 2),
+        (202, [49, 100, 151], 2, 2),
+        (70, [33], 3, 3),
+        (200, [48, 99, 150], 3, 3),
+        (90, [45], 0, 3),
+        (90, [45], 3, 0),
+        (58, [28], 2, 2),
+    ]
+    too_loose = [(57, [28], 2, 2), (60, [29], 3, 3), (100, [32, 65], 3, 3)]
+    rows, expected = [], {}
+    for n, (length, places, n_out, n_in) in enumerate(similar + too_loose):
+        passage = corpus.prose(length, ("whole", n)).split()
+        edited = list(passage)
+        for place in reversed(places):
+            edited[place : place + n_out] = [f"edit{place + k}" for k in range(n_in)]
+        for doc_id, words in ((n, passage), (100 + n, edited)):
+            around = corpus.prose(30, ("before", doc_id)), corpus.prose(30, ("after", doc_id))
+            rows.append((doc_id, f" {' '.join(words)} ".join(around)))
+        ours, theirs = set(runs_of(edited, 5)), set(runs_of(passage, 5))
+        if (similarity := len(ours & theirs) / len(ours | theirs)) >= 0.8:
+            expected[100 + n] = (30, 30 + len(edited), [n]), similarity
+    found = remove_repeated_passages(corpus.frame(spark, rows)).collect()
+    spans = {row.doc_id: row.removed_spans for row in found if row.removed_spans}
+    assert len(expected) == len(similar) and spans.keys() == expected.keys()
+    for doc_id, (whole, similarity) in expected.items():
+        assert [(span.start, span.end, span.source_ids) for span in spans[doc_id]] == [whole]
+        assert spans[doc_id][0].similarity >= similarity
+
+
 def test_odd_rows(spark):
     passage, long = corpus.prose(50, "passage").replace("é", "e"), corpus.prose(80_000, "long")
     unchanged = [
