@@ -180,3 +180,11 @@ def test_reports_on_scores_do_not_read_the_comments(spark, tiny_dir, plan_of, qu
 @pytest.mark.parametrize("query", [reports.newest_comments_by_reason, features.top_terms_by_reason])
 def test_top_rows_are_cut_before_the_shuffle(spark, tiny_dir, plan_of, query):
     assert re.search("WindowGroupLimit.*Partial", plan_of(query(spark, tiny_dir)))
+
+
+def test_a_large_vocabulary_is_not_brought_to_one_process(spark, monkeypatch):
+    terms = spark.range(30_000).selectExpr("IF(id = 0, 'mal', lpad(id, 999, '0')) AS term")
+    monkeypatch.setattr(type(terms), "toArrow", lambda rows: pytest.fail("collected"))
+    vocabulary = Vocabulary(terms.withColumn("idf", F.lit(2.0)))
+    texts = spark.createDataFrame([(1, "muy mal"), (2, None)], "example_id int, normal_text string")
+    assert_same_rows(vocabulary.vectors(texts), [(1, "muy mal", {29_999: 1.0}), (2, None, {})])
