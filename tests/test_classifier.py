@@ -120,3 +120,15 @@ def test_a_model_too_large_to_broadcast_gives_the_same_answers(spark, odd_dir):
             .selectExpr("survey_id", "route", "first_reason", "pos + 1 AS position", "col.*")
         )
         assert_matches_sql(evidence, scoring_sql.STRONGEST_TERMS, odd_dir)
+
+
+def test_joined_weights_give_the_same_margins_to_the_last_bit(spark, monkeypatch):
+    monkeypatch.setattr("gripelens.operators.tfidf.TEXTS_PER_BUNDLE", 3)
+    words = [first + second for first in "abcde" for second in "abcdef"]
+    weights = {word: [math.sin(n + y) for y in range(4)] for n, word in enumerate(words)}
+    texts = texts_of(spark, [None, *(" ".join(words[n:]) for n in range(31))] * 2)
+    broadcast, joined = (
+        sorted(map(repr, classifier_of(spark, weights, limit).margins(texts).collect()))
+        for limit in (MAX_BROADCAST_BYTES, -1)
+    )
+    assert joined == broadcast
