@@ -206,3 +206,16 @@ def test_balanced_classes_need_no_synthetic_rows(spark):
     rows = [(1, 0, [0.0]), (2, 1, [1.0])]
     vectors = spark.createDataFrame(rows, "example_id bigint, label int, vector array<double>")
     assert synthetic_dense_rows(vectors).collect() == []
+
+
+def alike_rows(n_rows: int) -> list[tuple]:
+    """Unit vectors of one class that all hold the same six terms."""
+    vectors = np.random.default_rng(6).random((n_rows, 6))
+    return [(n, "a", vector / np.linalg.norm(vector)) for n, vector in enumerate(vectors)]
+
+
+def test_common_terms_do_not_make_every_pair_a_candidate(spark):
+    rows, n_distances = alike_rows(300), spark.sparkContext.accumulator(0)
+    found = ExactSearch(distance_count=n_distances).find(as_maps(spark, rows), {"a": 300})
+    assert_same_rows(found.drop("label"), brute_force(rows, 9).items())
+    assert n_distances.value < 15 * len(rows)
