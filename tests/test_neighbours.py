@@ -219,3 +219,9 @@ def test_common_terms_do_not_make_every_pair_a_candidate(spark):
     found = ExactSearch(distance_count=n_distances).find(as_maps(spark, rows), {"a": 300})
     assert_same_rows(found.drop("label"), brute_force(rows, 9).items())
     assert n_distances.value < 15 * len(rows)
+
+
+def test_the_approximate_search_moves_vectors_in_proportion_to_the_class(spark, seat_counts):
+    for n_rows in (400, 1600):
+        ApproximateSearch(page_size=8).find(as_maps(spark, alike_rows(n_rows)), {"a": n_rows})
+    assert seat_counts == [8 * 400, 8 * 1600]
