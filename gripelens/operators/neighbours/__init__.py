@@ -1,10 +1,10 @@
 """Nearest neighbours within a class, without ever producing the pairs of a class as rows.
 
-Copies of a vector are searched once. The distinct vectors of a class are divided into pages, and
-each is first compared with its own page. That finds near neighbours, and with them a radius. An
-exact search goes on to visit only the pages that can still hold something within that radius.
-Inside a page, bounds rule out most members before their distance is computed. Classes of all sizes
-take these steps.
+Copies of a vector are searched once. The distinct vectors of a class are divided into pages. An
+approximate search compares each with its own pages, and the exact sparse search with all. The dense
+search takes a radius from the own page, and visits only the pages that can hold something within
+it. Inside a page, bounds rule out most members before their distance is computed. Classes of all
+sizes take these steps.
 
 ``search`` has the steps, ``sparse`` and ``dense`` say how to page and what to skip, ``tiles`` cuts
 the work into tasks, and ``distances`` does the work of one.

@@ -221,6 +221,27 @@ def test_common_terms_do_not_make_every_pair_a_candidate(spark):
     assert n_distances.value < 15 * len(rows)
 
 
+@pytest.fixture
+def seat_counts(monkeypatch) -> list[int]:
+    """The number of vectors that each step of a search sends to its tiles."""
+    counts, compare = [], ExactSearch._compare
+
+    def counted(search, seats):
+        counts.append(seats.count())
+        return compare(search, seats)
+
+    monkeypatch.setattr("gripelens.operators.neighbours.search.NeighbourSearch._compare", counted)
+    return counts
+
+
+def test_oversampling_a_class_of_many_pages_takes_one_round_of_tiles(spark, seat_counts):
+    rows = [(n, "few" if n < 40 else "many", vector) for n, _, vector in alike_rows(100)]
+    vectors, sizes = as_maps(spark, rows), {"few": 40, "many": 60}
+    paged = oversample_sparse(vectors, sizes, ExactSearch(**AS_IF_LARGE))
+    assert len(seat_counts) == 1
+    assert_same_rows(paged, oversample_sparse(vectors, sizes))
+
+
 def test_the_approximate_search_moves_vectors_in_proportion_to_the_class(spark, seat_counts):
     for n_rows in (400, 1600):
         ApproximateSearch(page_size=8).find(as_maps(spark, alike_rows(n_rows)), {"a": n_rows})
