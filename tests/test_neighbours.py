@@ -246,3 +246,12 @@ def test_the_approximate_search_moves_vectors_in_proportion_to_the_class(spark,
     for n_rows in (400, 1600):
         ApproximateSearch(page_size=8).find(as_maps(spark, alike_rows(n_rows)), {"a": n_rows})
     assert seat_counts == [8 * 400, 8 * 1600]
+
+
+def test_candidate_lists_are_merged_without_a_row_per_candidate(spark, capsys):
+    lists = [(b"q", [(0.5, 2), (1.0, 4)]), (b"q", [(0.5, 1), (0.5, 2), (1.0, 3)])]
+    schema = "content binary, nearest array<struct<sq_distance: double, neighbour_id: bigint>>"
+    merged = ApproximateSearch(k=2)._closest(spark.createDataFrame(lists, schema))
+    merged.explain()
+    assert "Generate" not in capsys.readouterr().out
+    assert merged.first().nearest == [(0.5, 1), (0.5, 2), (1.0, 3)]
