@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,30 +22,40 @@ def term_occurrences(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per occurrence of a term in normal_text: the columns ``keep``, term and n_words."""
     # Ahead of a plain posexplode, Spark would build the n-grams once more just to filter on them.
     return (
-        _with_ngrams(rows, keep)
+        _with_ngrams(rows, tokens("normal_text"), keep)
         .selectExpr(*keep, "posexplode_outer(ngrams) AS (extra_words, terms)")
         .selectExpr(*keep, "explode(terms) AS term", "extra_words + 1 AS n_words")
     )
 
 
 def count_terms(rows: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per text and distinct term in it: ``key``, ``keep``, term, n_words and tf.
+    """One row per ``key`` and distinct term of its texts: ``key``, ``keep``, term, n_words and tf.
 
-    The texts are shuffled by their unique ``key`` rather than their far more numerous terms.
-    Counting, and any later step per text, then needs no other shuffle.
+    The texts are grouped rather than their far more numerous terms. Those are sorted and counted
+    within their row, so a task never holds the terms of more than one key.
     """
-    by_text = rows.repartition(shuffle_width(rows.sparkSession), key)
+    own = [key, *keep]
+    by_key = rows.repartition(shuffle_width(rows.sparkSession), key).groupBy(*own)
+    texts = by_key.agg(F.collect_list("normal_text").alias("texts"))
+    # A null after each text makes the terms null that would reach into the next.
+    words = F.flatten(F.transform("texts", lambda text: F.concat(tokens(text), F.lit([None]))))
+    in_order = F.expr("sort_array(array_compact(flatten(ngrams)))")
+    terms = computed_once(_with_ngrams(texts, words, own), terms=in_order)
+    cuts = "filter(sequence(0, size(terms)), n -> NOT get(terms, n - 1) <=> get(terms, n))"
+    runs = """transform(
+        slice(cuts, 2, size(cuts)),
+        (cut, n) -> struct(terms[cut - 1] AS term, bigint(cut - cuts[n]) AS tf))"""
     return (
-        term_occurrences(by_text, [key, *keep])
-        .groupBy(key, *keep, "term", "n_words")
-        .agg(F.count("*").alias("tf"))
+        computed_once(terms, cuts=F.expr(cuts))
+        .selectExpr(*own, f"inline({runs})")
+        .selectExpr(*own, "term", "length(term) - length(replace(term, ' ')) + 1 AS n_words", "tf")
     )
 
 
 def fit_idf(rows: DataFrame, n_rows: int) -> DataFrame:
     """Per term, df, the number of the ``n_rows`` texts that hold it, and its smoothed inverse."""
     return (
-        _with_ngrams(rows)
+        _with_ngrams(rows, tokens("normal_text"))
         .selectExpr("explode(array_distinct(flatten(ngrams))) AS term")
         .groupBy("term")
         .agg(F.count("*").alias("df"))
@@ -156,8 +166,8 @@ class Vocabulary:
         return computed_once(examples, vector=vector("normal_text"))
 
 
-def _with_ngrams(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The columns ``keep`` and ngrams: the arrays of the 1-, 2- and 3-word terms of normal_text."""
+def _with_ngrams(rows: DataFrame, words: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns ``keep`` and ngrams: the arrays of the 1-, 2- and 3-word terms of ``words``."""
 
     def longer(terms: str, n_words: int) -> str:
         last_words = f"slice(words, {n_words}, size(words))"
@@ -165,7 +175,7 @@ def _with_ngrams(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         return f"zip_with({starts}, {last_words}, (start, word) -> start || ' ' || word)"
 
     return (
-        rows.select(*keep, tokens("normal_text").alias("words"))
+        rows.select(*keep, words.alias("words"))
         .selectExpr("*", f"{longer('words', 2)} AS pairs")
         .selectExpr(*keep, f"array(words, pairs, {longer('pairs', 3)}) AS ngrams")
     )

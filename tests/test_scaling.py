@@ -11,7 +11,7 @@ from gripelens.operators.classifier import Classifier
 from gripelens.operators.corpus import draw_order, split_dataset
 from gripelens.operators.relational import join_lookup, numbered
 from gripelens.operators.responses import detractor_comments, unpublished, with_normal_text
-from gripelens.operators.tfidf import Vocabulary
+from gripelens.operators.tfidf import Vocabulary, count_terms
 from gripelens.plans import (
     etl,
     etl_sql,
@@ -188,3 +188,13 @@ def test_a_large_vocabulary_is_not_brought_to_one_process(spark, monkeypatch):
     vocabulary = Vocabulary(terms.withColumn("idf", F.lit(2.0)))
     texts = spark.createDataFrame([(1, "muy mal"), (2, None)], "example_id int, normal_text string")
     assert_same_rows(vocabulary.vectors(texts), [(1, "muy mal", {29_999: 1.0}), (2, None, {})])
+
+
+def test_terms_are_counted_within_their_row(spark, plan_of):
+    rows = [(1, "mal mal mal"), (1, "mal"), (None, "no x va"), (None, "no"), (2, None), (3, "x")]
+    counts = count_terms(spark.createDataFrame(rows, "id int, normal_text string"), "id")
+    assert not re.search(r"keys=\[[^]]*term", plan_of(counts))
+    without_id = [(None, "no", 1, 2), (None, "va", 1, 1), (None, "no va", 2, 1)]
+    assert_same_rows(
+        counts, [(1, "mal", 1, 4), (1, "mal mal", 2, 2), (1, "mal mal mal", 3, 1), *without_id]
+    )
