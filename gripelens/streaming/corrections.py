@@ -16,22 +16,25 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
 KEYS_PER_ENTRY = 4096
+# Spark sizes the batches of a stateful function by rows, and here a row is a whole entry.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "128"}
 
 _PACKED = "rows binary"
+_DELIVERIES_AT_ONCE = 2**15
 
 
 def changes_of_current_rows(stream: DataFrame, key: str, by: str) -> DataFrame:
     """Rows that become current, with a ``sign`` of 1, and those that they replace, with -1.
 
     The current row of an integer ``key``, which is never null, has the greatest ``by`` and then the
-    greatest columns in order, null being lowest. A task sends each key once per Arrow batch,
-    however many deliveries it has. Pass narrow rows: all columns are kept in the state.
+    greatest columns in order, null being lowest. A task sends each key once per run of rows,
+    however many deliveries it has. Pass narrow rows: all columns are kept in the state. Run the
+    stream with ``SMALL_BATCHES``, or a task holds thousands of entries at once.
     """
     order = [key, by, *(name for name in stream.columns if name not in (key, by))]
 
     def by_entry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            rows = pa.table(batch)
+        for rows in _gathered(batches):
             rows = rows.take(_current_places(rows, order))
             entries, starts = np.unique(rows[key].to_numpy() // KEYS_PER_ENTRY, return_index=True)
             packs = [_pack(rows[start:end]) for start, end in pairwise([*starts, len(rows)])]
@@ -62,6 +65,19 @@ def changes_of_current_rows(stream: DataFrame, key: str, by: str) -> DataFrame:
     )
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Runs of about ``_DELIVERIES_AT_ONCE`` rows, whatever the size of a batch. None is empty."""
+    waiting, n_rows = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        n_rows += len(batch)
+        if n_rows >= _DELIVERIES_AT_ONCE:
+            yield pa.Table.from_batches(waiting).combine_chunks()
+            waiting, n_rows = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting).combine_chunks()
+
+
 def _current_places(rows: pa.Table, order: Sequence[str]) -> np.ndarray:
     """Where each key's greatest row is. Of equal rows the first wins, so a copy changes nothing."""
     places = pc.sort_indices(rows, [(name, "descending") for name in order]).to_numpy()

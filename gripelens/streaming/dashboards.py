@@ -8,8 +8,8 @@ from gripelens.sources import schemas
 from gripelens.sources.schemas import BIGINT, DATE, DOUBLE, STRING
 from gripelens.sources.scratch import pin
 from gripelens.sources.workspace import Workspace
-from gripelens.streaming.corrections import changes_of_current_rows
-from gripelens.streaming.running import Pace, for_each_batch
+from gripelens.streaming.corrections import SMALL_BATCHES, changes_of_current_rows
+from gripelens.streaming.running import Pace, for_each_batch, run_stream
 
 WINDOW_DAYS = 7
 
@@ -39,7 +39,7 @@ def daily_nps(workspace: Workspace, pace: Pace = Pace()) -> DataFrame:
     def per_site_and_day(rows: DataFrame) -> DataFrame:
         return rows.groupBy("site", "response_day").agg(*(F.sum(it).alias(it) for it in counts))
 
-    def update(changes: DataFrame, load_id: str) -> None:
+    def update(changes: DataFrame, batch_id: int) -> None:
         signed = on_routes(changes.where(COUNTS_FOR_NPS), site_routes).selectExpr(
             "site",
             "CAST(end_date AS date) AS response_day",
@@ -54,11 +54,13 @@ def daily_nps(workspace: Workspace, pace: Pace = Pace()) -> DataFrame:
             .where("n_surveys > 0")
             .selectExpr("*", "100 * (n_promoters - n_detractors) / n_surveys AS nps_score")
         )
-        result.replace(totals, load_id)
+        result.replace(totals, f"daily_nps-{batch_id}")
 
     responses = workspace.inputs.stream("survey_responses", pace.files_per_batch)
     changes = changes_of_current_rows(leading_columns(responses, "nps"), "survey_id", "loaded_at")
-    for_each_batch(changes, update, workspace, "daily_nps", pace)
+    # The changes are computed in the stream's own session, since only that has its settings.
+    writer = changes.writeStream.foreachBatch(update)
+    run_stream(writer, workspace, "daily_nps", pace, SMALL_BATCHES)
     return result.read()
 
 

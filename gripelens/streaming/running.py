@@ -1,6 +1,6 @@
 """Starting streams, and the steps that several of them share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,7 +31,13 @@ class Pace:
     interval: str | None = None
 
 
-def run_stream(writer: DataStreamWriter, workspace: Workspace, name: str, pace: Pace) -> None:
+def run_stream(
+    writer: DataStreamWriter,
+    workspace: Workspace,
+    name: str,
+    pace: Pace,
+    own_settings: Mapping[str, str] | None = None,
+) -> None:
     """Run the stream ``name`` from where it last stopped.
 
     State grows with the data. Unless the session says otherwise, it is kept on disk, in one
@@ -42,6 +48,7 @@ def run_stream(writer: DataStreamWriter, workspace: Workspace, name: str, pace:
     writer = writer.option("checkpointLocation", progress.path).trigger(**trigger)
     settings = workspace.spark.conf
     defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": shuffle_width(workspace.spark)}
+    defaults.update(own_settings or {})
     unset = [key for key in defaults if settings.get(key, None) is None]
     try:
         for key in unset:

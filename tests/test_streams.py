@@ -84,3 +84,17 @@ def test_the_newest_staged_row_stays_through_compaction(workspace_with):
         result = staged.publish_staged(workspace)
     for rows in (result, staged.compact_scores(workspace)):
         assert_same_rows(rows.select("ord_order_id", "nps"), [(1, 5), (2, 7), (3, 0)])
+
+
+def test_state_entries_reach_python_in_small_batches(spark, workspace_with, monkeypatch):
+    setting, limits, pin = "spark.sql.execution.arrow.maxRecordsPerBatch", [], dashboards.pin
+
+    def noted(rows):
+        limits.append(int(rows.sparkSession.conf.get(setting)))
+        return pin(rows)
+
+    monkeypatch.setattr(dashboards, "pin", noted)
+    workspace = workspace_with(survey_responses=[tables.response(n * 5000) for n in range(1500)])
+    result = dashboards.daily_nps(workspace)
+    assert_matches_sql(result, streams_sql.DAILY_NPS, workspace.inputs.root.path)
+    assert limits == [128] and spark.conf.get(setting, None) is None
