@@ -5,7 +5,7 @@ ends can be told from two or three bytes. Cutting there gives fragments that can
 own, and a block of prose holds each fragment about eight times.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from gripelens.llm.arrays import binary_array, even_slices, flat_bytes, flat_lis
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 BLOCK_BYTES = 18 * 2**20
+PORTION_BYTES = 2**19
 
 Encoder = Callable[[pa.Array], pa.ListArray]
 
@@ -32,13 +33,27 @@ def blocks_of(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
 
 def encode_by_fragments(texts: pa.Array, encode: Encoder) -> pa.ListArray:
     """What ``encode(texts)`` gives, computed from one call on the distinct fragments."""
-    data, offsets = flat_bytes(texts)
-    opens = opens_spaced_word(data)
-    is_letter = (data | 0x20) - ord("a") < 26
-    opens[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
-    opens[offsets] = True
-    cuts = np.flatnonzero(opens)
-    return encode_distinct(binary_array(data, cuts), np.searchsorted(cuts, offsets), encode)
+    return encode_distinct(*_fragments(texts), encode)
+
+
+def encode_in_portions(portions: Sequence[pa.Array], encode: Encoder) -> Iterator[pa.ListArray]:
+    """``encode_by_fragments`` for each portion of texts, encoding a fragment once for all of them.
+
+    Only the distinct fragments and the ids of a single portion are held at a time.
+    """
+    parts, offsets = zip(*map(_fragments, portions))
+    coded = pa.chunked_array(parts).dictionary_encode()
+    del parts
+    if not len(coded):
+        yield from (list_array(np.empty(0, np.int32), own) for own in offsets)
+        return
+    distinct, start = coded.chunks[-1].dictionary, 0
+    known = pa.concat_arrays([encode(distinct[it]) for it in blocks_of(distinct, PORTION_BYTES)])
+    codes = pa.chunked_array([chunk.indices for chunk in coded.chunks])
+    for own in offsets:
+        ids, part_offsets = flat_lists(known.take(codes.slice(start, own[-1])))
+        start += own[-1]
+        yield list_array(ids, part_offsets[own])
 
 
 def encode_distinct(parts: pa.Array, offsets: np.ndarray, encode: Encoder) -> pa.ListArray:
@@ -56,3 +71,14 @@ def opens_spaced_word(data: np.ndarray) -> np.ndarray:
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     opens[spaces] = _IS_SOLID[data[spaces + 1]]
     return opens
+
+
+def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The fragments of all ``texts``, and the offsets of each text among them."""
+    data, offsets = flat_bytes(texts)
+    opens = opens_spaced_word(data)
+    is_letter = (data | 0x20) - ord("a") < 26
+    opens[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    opens[offsets] = True
+    cuts = np.flatnonzero(opens)
+    return binary_array(data, cuts), np.searchsorted(cuts, offsets)

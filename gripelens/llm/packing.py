@@ -8,7 +8,7 @@ names.
 import json
 import os
 from bisect import bisect_left, insort
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from pathlib import Path
 from typing import NamedTuple
 
@@ -61,7 +61,12 @@ def cut_pieces(
         encode = _encoder(definition, token_sizes)
         for batch in batches:
             for block in fragments.blocks_of(batch["text"], fragments.BLOCK_BYTES):
-                yield _cut(batch["doc_id"][block], encode(batch["text"][block]), capacity, end_id)
+                doc_ids, texts = batch["doc_id"][block], batch["text"][block]
+                portions = list(fragments.blocks_of(texts, fragments.PORTION_BYTES))
+                for portion, ids in zip(portions, encode([texts[it] for it in portions])):
+                    yield _cut(doc_ids[portion], ids, capacity, end_id)
+                # Workers are reused, and Arrow would keep the freed memory through later stages.
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8().alias("text"))
     return texts.mapInArrow(pieces, _PIECES)
@@ -184,7 +189,9 @@ def _byte_level_sizes(definition: dict) -> np.ndarray | None:
     return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int32)
 
 
-def _encoder(definition: str, token_sizes: np.ndarray | None) -> fragments.Encoder:
+def _encoder(
+    definition: str, token_sizes: np.ndarray | None
+) -> Callable[[Sequence[pa.Array]], Iterator[pa.ListArray]]:
     """A tokenizer for one task. A byte-level one sees each distinct fragment of a block once."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
@@ -213,5 +220,5 @@ def _encoder(definition: str, token_sizes: np.ndarray | None) -> fragments.Encod
         return arrays.list_array(ids, np.searchsorted(covered, offsets))
 
     if token_sizes is None:
-        return one_by_one
-    return lambda texts: fragments.encode_by_fragments(texts, chained)
+        return lambda portions: map(one_by_one, portions)
+    return lambda portions: fragments.encode_in_portions(portions, chained)

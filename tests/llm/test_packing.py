@@ -94,3 +94,11 @@ def test_the_query_on_the_sample(spark, tiny_dir):
     expected = corpus.bag((*piece[:4], zlib.crc32(piece[4])) for piece in pieces)
     assert corpus.bag(row[:5] for row in found) == expected
     assert_best_fit([(row.sequence_id, row.offset, row.length) for row in found], 1024)
+
+
+def test_a_block_is_tokenised_in_small_portions(spark, monkeypatch):
+    monkeypatch.setattr("gripelens.llm.fragments.PORTION_BYTES", 40)
+    rows = list(enumerate([None, "", *(f"año {n}, same words " * n for n in range(30)), None, ""]))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    pieces = packing.cut_pieces(docs, queries.tokenizer_path(queries.TOKENIZER_FILE), 64, 2)
+    assert sorted(map(tuple, pieces.collect())) == expected_pieces(rows, 64)
