@@ -103,7 +103,8 @@ def with_known_terms(
     texts = bundled.select("bundle_no", *by, "normal_text")
     term_rows = texts.withColumnRenamed("normal_text", "term").schema
     wanted = texts.groupBy("bundle_no").applyInArrow(distinct_terms, term_rows)
-    known = wanted.join(terms, key).groupBy("bundle_no")
+    # Terms compress so well that Spark would take a side for small, and build it on the driver.
+    known = wanted.join(terms.hint("merge"), key).groupBy("bundle_no")
     schema = StructType([*rows.schema, field])
     return bundled.groupBy("bundle_no").cogroup(known).applyInArrow(completed, schema)
 

@@ -7,6 +7,7 @@ from gripelens.model import Classes
 from gripelens.operators import weights
 from gripelens.operators.linear import losses, passes
 from gripelens.operators.linear.table_passes import TablePasses
+from gripelens.operators.tfidf import Vocabulary
 
 
 def test_the_weights_of_a_bundle_are_copied_once():
@@ -28,3 +29,11 @@ def test_the_weights_of_a_bundle_are_copied_once():
 def test_after_the_common_terms_a_worker_holds_few_examples(spark):
     problem = passes.Problem(20_000_000, 10**7, 12, ["a"], losses.modified_huber)
     assert problem.n_examples / TablePasses(spark.range(0), None, problem)._n_groups <= 2**16
+
+
+def test_joined_terms_do_not_pass_through_the_driver(spark):
+    terms = spark.createDataFrame([("mal", 1.0), ("tarde", 2.0)], "term string, idf double")
+    texts = spark.range(3).selectExpr("id AS example_id", "'muy tarde' AS normal_text")
+    vectors = Vocabulary(terms, max_broadcast_bytes=0).vectors(texts)
+    assert [row.vector for row in vectors.collect()] == [{1: 1.0}] * 3
+    assert "Broadcast" not in vectors._jdf.queryExecution().executedPlan().toString()
