@@ -6,8 +6,11 @@ import pyarrow as pa
 from gripelens.model import Classes
 from gripelens.operators import weights
 from gripelens.operators.linear import losses, passes
+from gripelens.operators.linear.blocks import as_blocks
+from gripelens.operators.linear.fit import Solver, Target
 from gripelens.operators.linear.table_passes import TablePasses
 from gripelens.operators.tfidf import Vocabulary
+from gripelens.session import side_by_side
 
 
 def test_the_weights_of_a_bundle_are_copied_once():
@@ -37,3 +40,27 @@ def test_joined_terms_do_not_pass_through_the_driver(spark):
     vectors = Vocabulary(terms, max_broadcast_bytes=0).vectors(texts)
     assert [row.vector for row in vectors.collect()] == [{1: 1.0}] * 3
     assert "Broadcast" not in vectors._jdf.queryExecution().executedPlan().toString()
+
+
+def test_fits_side_by_side_share_the_limit_on_broadcast_weights(spark, monkeypatch):
+    begin, close, changes = passes.BroadcastPasses.__init__, passes.BroadcastPasses.close, []
+
+    def begun(own, *given, **options):
+        changes.append(1)
+        begin(own, *given, **options)
+
+    def closed(own):
+        close(own)
+        changes.append(-1)
+
+    monkeypatch.setattr(passes.BroadcastPasses, "__init__", begun)
+    monkeypatch.setattr(passes.BroadcastPasses, "close", closed)
+    examples = spark.range(0, 20, 1, 1).selectExpr("'a' AS label", "map(id, 1D) AS vector")
+    vocabulary = Vocabulary(spark.range(60).selectExpr("string(id) AS term", "1D AS idf"))
+
+    def intercepts() -> tuple:
+        solver = Solver(max_broadcast_weights=100)
+        return solver.fit(as_blocks(examples), 20, vocabulary, [Target("b")]).intercepts
+
+    assert side_by_side(spark, intercepts, intercepts, intercepts) == [(-1.0,)] * 3
+    assert changes == [1, -1] * 3
