@@ -11,6 +11,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from gripelens.llm import arrays
 from gripelens.llm.passages import PassageRule
 
+_ROWS_PER_STEP = 256
+_ENTRIES_PER_STEP = 2**17
+
 
 def sources_among(
     doc_keys: np.ndarray, contexts: np.ndarray, rule: PassageRule
@@ -48,40 +51,114 @@ def _searched(
     A holder that was not read yet can share only shingles whose list has not ended. So a run is
     settled once it has a near-duplicate, or once those shingles are too few to improve on its best.
     """
-    width, runs = rule.width, sliding_window_view(codes, rule.width, axis=1)
-    keys = codes.astype(np.int64) << 32
-    index = np.sort(np.append(keys | np.arange(len(codes))[:, None], np.iinfo(np.int64).max))
-    index = index[arrays.changes(index)]
-    n_earlier = doc_keys.searchsorted(doc_keys)
+    width, n_earlier = rule.width, doc_keys.searchsorted(doc_keys)
     equal_pairs, is_unsettled = _equal_runs(n_earlier, codes, rule)
     yield from equal_pairs
-    for row in np.flatnonzero(is_unsettled.any(axis=1)).tolist():
-        at, ends = index.searchsorted(keys[row]), index.searchsorted(keys[row] | n_earlier[row])
-        is_open = is_unsettled[row] & _at_both_ends(at < ends, width)
-        if not is_open.any():
-            continue
-        sizes, portion = _n_distinct(runs[row]), 1
-        best, sources = np.full(len(sizes), -1.0), np.full(len(sizes), -1)
-        while is_open.any():
-            starts, taken = np.flatnonzero(is_open), np.minimum(ends - at, portion)
-            others = np.unique(index[arrays.ranges(at, taken)] % 2**32)
-            wanted = keys[row] | others[:, None]
-            has = index[index.searchsorted(wanted)] == wanted
-            other, run = np.nonzero(_at_both_ends(has, width)[:, starts])
-            ours, theirs = runs[row, starts[run]], runs[others[other], starts[run]]
+    index, unsettled = _Index(codes, width), (is_unsettled.any(axis=1) * n_earlier).nonzero()[0]
+    for top in range(0, len(unsettled), _ROWS_PER_STEP):
+        rows = unsettled[top : top + _ROWS_PER_STEP]
+        at, ends = index.lists(rows, n_earlier[rows])
+        is_open = is_unsettled[rows] & _at_both_ends(at < ends, width)
+        sizes, portion = index.sizes(rows, is_open), 1
+        best, sources = np.full(is_open.shape, -1.0), np.full(is_open.shape, -1)
+        while len(active := is_open.any(axis=1).nonzero()[0]):
+            taken = np.minimum(ends[active] - at[active], portion)
+            for own, others in index.holders(active, at[active], taken):
+                similarity = index.similarities(rows[own], others, is_open[own], sizes[own])
+                _keep_best(best, sources, own, others, similarity)
+
+            at[active] += taken
+            is_unread, portion = at[active] < ends[active], 2 * portion
+            unread = is_unread.cumsum(axis=1)
+            unread = unread[:, width - 1 :] - (unread - is_unread)[:, : is_open.shape[1]]
+            most = np.minimum(unread, sizes[active])
+            enough = np.minimum(most / (2 * sizes[active] - most), rule.min_similarity)
+            is_open[active] &= _at_both_ends(is_unread, width) & (best[active] < enough)
+        is_new = sources >= 0
+        is_new[:, 1:] &= sources[:, 1:] != sources[:, :-1]
+        yield from set(zip(rows[is_new.nonzero()[0]].tolist(), sources[is_new].tolist()))
+
+
+class _Index:
+    """The holders of each shingle in order, as the first cell of ``codes`` where they have it."""
+
+    def __init__(self, codes: np.ndarray, width: int):
+        self._codes, self._width, self._length = codes, width, codes.shape[1]
+        self._keys = codes.astype(np.int64) << 32
+        entries = np.sort(self._keys.ravel() | np.arange(codes.size))
+        rows = entries.astype(np.uint32) // self._length
+        is_first = arrays.changes(entries >> 32, rows)
+        self._entries = np.append(entries[is_first], 2**63 - 1)
+        self._has_repeats = np.zeros(len(codes), bool)
+        self._has_repeats[rows[~is_first]] = True
+
+    def lists(self, rows: np.ndarray, n_earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the earlier holders of each shingle of ``rows`` begin and end."""
+        keys, limits = self._keys[rows], n_earlier[:, None] * self._length
+        return self._entries.searchsorted(keys), self._entries.searchsorted(keys | limits)
+
+    def sizes(self, rows: np.ndarray, is_open: np.ndarray) -> np.ndarray:
+        """The distinct shingles in the open runs of ``rows``."""
+        sizes = np.full(is_open.shape, self._width)
+        row, run = np.nonzero(is_open & self._has_repeats[rows, None])
+        if len(row):
+            sizes[row, run] = _n_distinct(self._runs(rows[row], run))
+        return sizes
+
+    def holders(
+        self, askers: np.ndarray, at: np.ndarray, taken: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each asker paired with the holders ``taken`` from its lists, in order, some at a time."""
+        counts = taken.sum(axis=1)
+        step = _ENTRIES_PER_STEP // int(counts.max()) + 1
+        for some in (slice(top, top + step) for top in range(0, len(askers), step)):
+            entries = self._entries[arrays.ranges(at[some].ravel(), taken[some].ravel())]
+            others = entries.astype(np.uint32) // self._length
+            pairs = np.sort(askers[some].repeat(counts[some]) << 32 | others)
+            pairs = pairs[arrays.changes(pairs)]
+            for top in range(0, len(pairs), _ROWS_PER_STEP):
+                yield np.divmod(pairs[top : top + _ROWS_PER_STEP], 2**32)
+
+    def similarities(
+        self, rows: np.ndarray, others: np.ndarray, is_open: np.ndarray, sizes: np.ndarray
+    ) -> np.ndarray:
+        """By pair and run: the similarity if it is open and the other has both its ends, or -1."""
+        width, n_runs = self._width, is_open.shape[1]
+        wanted = self._keys[rows] | others[:, None] * self._length
+        places = self._entries[self._entries.searchsorted(wanted)] - wanted
+        has = places < self._length
+        is_asked = is_open & _at_both_ends(has, width)
+        # Without repeats, a shingle is common to just the runs that reach both of its places.
+        is_near = has & (abs(places - np.arange(self._length)) < width)
+        pair, ours = np.nonzero(is_near & is_asked.any(axis=1)[:, None])
+        theirs, lanes, n_cells = places[pair, ours], pair * n_runs, is_open.size + 1
+        opens = lanes + np.maximum(np.maximum(ours, theirs) - width + 1, 0)
+        closes = lanes + np.minimum(np.minimum(ours, theirs) + 1, n_runs)
+        steps = np.bincount(opens, minlength=n_cells) - np.bincount(closes, minlength=n_cells)
+        common = steps[:-1].cumsum().reshape(is_open.shape)
+        similarity = np.where(is_asked, common / (2 * width - common), -1.0)
+        has_repeats = self._has_repeats[rows] | self._has_repeats[others]
+        if has_repeats.any():
+            pair, run = np.nonzero(is_asked & has_repeats[:, None])
+            ours, theirs = self._runs(rows[pair], run), self._runs(others[pair], run)
             union = _n_distinct(np.hstack([ours, theirs]))
-            similarity = np.full((len(others), len(starts)), -1.0)
-            similarity[other, run] = (sizes[starts[run]] + _n_distinct(theirs) - union) / union
-            is_better = similarity.max(axis=0) > best[starts]
-            best[starts[is_better]] = similarity.max(axis=0)[is_better]
-            sources[starts[is_better]] = others[similarity.argmax(axis=0)[is_better]]
+            similarity[pair, run] = (sizes[pair, run] + _n_distinct(theirs) - union) / union
+        return similarity
+
+    def _runs(self, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return sliding_window_view(self._codes, self._width, axis=1)[rows, starts]
+
 
-            at, portion = at + taken, 2 * portion
-            unread = arrays.offsets_of(at < ends)
-            most = np.minimum(unread[width:] - unread[:-width], sizes)
-            enough = np.minimum(most / (2 * sizes - most), rule.min_similarity)
-            is_open &= _at_both_ends(at < ends, width) & (best < enough)
-        yield from ((row, source) for source in set(sources.tolist()) - {-1})
+def _keep_best(
+    best: np.ndarray, sources: np.ndarray, rows: np.ndarray, others: np.ndarray, found: np.ndarray
+) -> None:
+    """Where similarities ``found`` beat a run's ``best``, the first greatest takes its place."""
+    pair, run = np.nonzero(found > best[rows])
+    cells, found = rows[pair] * best.shape[1] + run, found[pair, run]
+    np.maximum.at(best.ravel(), cells, found)
+    wins = found == best.ravel()[cells]
+    sources.ravel()[cells] = np.iinfo(sources.dtype).max
+    np.minimum.at(sources.ravel(), cells[wins], others[pair[wins]])
 
 
 def _equal_runs(
@@ -93,7 +170,8 @@ def _equal_runs(
     document's equal runs are searched for once. So a monotonous text gives few.
     """
     centre = codes.shape[1] // 2
-    seen = np.pad(np.cumsum(codes == codes[:, centre, None], axis=1), ((0, 0), (1, 0)))
+    seen = np.zeros((len(codes), codes.shape[1] + 1), np.int32)
+    np.cumsum(codes == codes[:, centre, None], axis=1, out=seen[:, 1:])
     starts = np.arange(codes.shape[1] - rule.width + 1)
     stops = np.where(starts <= centre, centre, starts + rule.width)
     rows, runs = np.nonzero(seen[:, starts] == seen[:, stops])

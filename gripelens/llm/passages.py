@@ -2,16 +2,19 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import xxhash
 
 from gripelens.llm import arrays
-from gripelens.llm.stretches import Stretches, shared_stretches
+from gripelens.llm.stretches import Overlap, overlap_of
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _PAIRS_PER_STEP = 2**14
+# Up to so many chains, comparing their sets is cheaper than ruling some out first.
+_FEW_CHAINS = 8
 _IS_SPACE = np.array([bytes([value]).isspace() for value in range(256)])
 
 
@@ -53,91 +56,189 @@ class PassageRule:
         """The start, end and similarity of the passages that have a near-duplicate in ``source``.
 
         A passage is made of similar runs of ``min_words``, or is similar as a whole, even if the
-        runs across an edit are not. Passages may overlap.
+        runs across an edit are not. Passages may overlap. Both texts come as 32-bit shingles.
         """
         if min(len(shingles), len(source)) < self.width:
             return []
-        stretches = shared_stretches(shingles, source)
-        chains = list(self._similar_chains(shingles, source, stretches))
-        words = np.column_stack([stretches.starts, stretches.ends + self.shingle_words - 1])
-        exact = [(at, end, 1.0) for at, end in words.tolist() if end - at >= self.min_words]
+        overlap = overlap_of(shingles, source)
+        starts, ends = overlap.stretches.starts, overlap.stretches.ends + self.shingle_words - 1
+        if not len(starts):
+            return []
+        chains = list(self._similar_chains(overlap))
+        words = zip(starts.tolist(), ends.tolist())
+        exact = [(at, end, 1.0) for at, end in words if end - at >= self.min_words]
         # No run can add to a chain of all stretches, or be more similar than an exact one.
-        if exact and chains and chains[0][:2] == (words[0, 0], words[-1, 1]):
+        if exact and chains and chains[0][:2] == (starts[0], ends[-1]):
             return [*exact, *chains]
-        return [*self._similar_runs(shingles, source, stretches), *chains]
+        return [*self._similar_runs(overlap), *chains]
 
-    def _similar_chains(
-        self, shingles: np.ndarray, source: np.ndarray, stretches: Stretches
-    ) -> Iterator[tuple[int, int, float]]:
+    def _similar_chains(self, overlap: Overlap) -> Iterator[tuple[int, int, float]]:
         """From each stretch, the longest similar passage that ends with a stretch, if it adds any.
 
         Only the similarity limits the gaps. Counts of shingles rule out most chains, and the sets
         of the others are compared.
         """
-        starts, ends = stretches.starts, stretches.ends
-        is_shared = np.zeros(len(shingles), bool)
-        is_shared[arrays.ranges(starts, ends - starts)] = True
-        previous, new_in_source = _previous(shingles), arrays.offsets_of(_previous(source) < 0)
-        sums, reached = arrays.offsets_of(source), 0
-        for first, start in enumerate(starts.tolist()):
-            lasts = np.arange(ends.searchsorted(max(start + self.width, reached + 1)), len(ends))
+        starts, ends, places, offsets = (column.tolist() for column in overlap.stretches)
+        lows = [places[at] for at in offsets[:-1]]
+        highs = [low + end - start for low, start, end in zip(lows, starts, ends)]
+
+        def counterparts(first: int, lasts: np.ndarray, *counts: np.ndarray) -> Iterator[tuple]:
+            # Stretches with one place each leave no choice.
+            if offsets[lasts[0] + 1] - offsets[first] == lasts[0] + 1 - first:
+                for last in lasts[:_FEW_CHAINS].tolist():
+                    yield last, lows[first], highs[last]
+                    around = min(lows[first : last + 1]), max(highs[first : last + 1])
+                    if around != (lows[first], highs[last]):
+                        yield last, *around
+                lasts = lasts[_FEW_CHAINS:]
+            if len(lasts):
+                yield from self._hopeful_counterparts(overlap, first, lasts, *counts)
+
+        n_reached = 0
+        for first, is_hopeful, sizes, shared in self._hopeful_chains(overlap):
+            lasts = is_hopeful[n_reached:].nonzero()[0]
             if not len(lasts):
-                return
-            is_new = previous[start : ends[-1]] < start
-            sizes = arrays.offsets_of(is_new)[ends[lasts] - start]
-            shared = arrays.offsets_of(is_new & is_shared[start : ends[-1]])[ends[lasts] - start]
-            hopeful = np.flatnonzero(shared / sizes >= self.min_similarity)[::-1]
-            if not len(hopeful):
                 continue
-            chains, lows, highs = stretches.counterparts(first, lasts[hopeful])
-            chains = hopeful[chains]
-            # The counterpart is a passage too, and so takes in its neighbours if it is too short.
-            lows = np.minimum(lows, len(source) - self.width)
-            highs = np.maximum(highs, lows + self.width)
-            common = np.minimum(shared[chains], highs - lows)
-            theirs = np.maximum(new_in_source[highs] - new_in_source[lows], common)
-            at_most = common / (sizes[chains] + theirs - common)
-            # Counterparts with the same shingles are compared once.
-            contents = arrays.scrambled((sums[highs] - sums[lows]).view("u8")).view("i8") + chains
-            distinct = np.sort(np.unique(contents, return_index=True)[1])
-            for n in distinct[at_most[distinct] >= self.min_similarity]:
-                end = int(ends[lasts[chains[n]]])
-                similarity = _jaccard(shingles[start:end], source[lows[n] : highs[n]])
+            for last, low, high in counterparts(first, lasts[::-1] + n_reached, sizes, shared):
+                # The counterpart is a passage too, and so takes in its neighbours if too short.
+                low = min(low, len(overlap.source) - self.width)
+                theirs = slice(low, max(high, low + self.width))
+                similarity = _jaccard(overlap, slice(starts[first], ends[last]), theirs)
                 if similarity >= self.min_similarity:
-                    yield start, end + self.shingle_words - 1, similarity
-                    reached = end
+                    yield starts[first], ends[last] + self.shingle_words - 1, similarity
+                    n_reached = last + 1
                     break
+            if n_reached == len(ends):
+                return
+
+    def _hopeful_chains(self, overlap: Overlap) -> Iterator[tuple]:
+        """Each stretch from which a chain shares enough of its shingles, with three arrays.
+
+        By last stretch, they tell whether it does, and count its distinct and its shared shingles.
+        """
+        starts, ends = overlap.stretches.starts, overlap.stretches.ends
+        if ends[-1] - starts[0] < self.width:
+            return
+        covered = arrays.offsets_of(ends - starts)
+        repeats = (overlap.previous[: ends[-1]] >= starts[0]).nonzero()[0]
+        step = _PAIRS_PER_STEP // len(ends) + 1
+        for top in range(0, len(ends), step):
+            firsts = slice(top, top + step)
+            sizes, shared = ends - starts[firsts, None], covered[1:] - covered[:-1][firsts, None]
+            is_long = sizes >= self.width
+            if len(repeats):
+                n_firsts = starts[firsts].searchsorted(overlap.previous[repeats], "right")
+                cells = n_firsts * len(ends) + ends.searchsorted(repeats, "right")
+                sizes -= _repeats_in_chains(cells, *sizes.shape)
+                shared -= _repeats_in_chains(cells[overlap.n_places[repeats] > 0], *sizes.shape)
+            is_hopeful = is_long & (shared / np.maximum(sizes, 1) >= self.min_similarity)
+            if np.count_nonzero(is_hopeful) > _FEW_CHAINS:
+                is_hopeful[is_hopeful] = self._may_fit(overlap, top, is_hopeful, sizes, shared)
+            for row in is_hopeful.any(axis=1).nonzero()[0].tolist():
+                yield top + row, is_hopeful[row], sizes[row], shared[row]
 
-    def _similar_runs(self, shingles: np.ndarray, source: np.ndarray, stretches: Stretches) -> list:
+    def _may_fit(
+        self, overlap: Overlap, top: int, chains: np.ndarray, sizes: np.ndarray, shared: np.ndarray
+    ) -> np.ndarray:
+        """Whether each flagged chain has a choice of places, or else a counterpart of fitting size.
+
+        The rows of the three matrices are the first stretches from ``top`` on.
+        """
+        starts, ends, places, offsets = overlap.stretches
+        lows, (rows, lasts) = places[offsets[:-1]], chains.nonzero()
+        highs, firsts = lows + ends - starts, top + rows
+        is_later = np.arange(len(ends)) >= np.arange(top, top + len(chains))[:, None]
+        least = np.minimum.accumulate(np.where(is_later, lows, len(overlap.source)), axis=1)
+        most = np.maximum.accumulate(is_later * highs, axis=1)
+        both = np.array([[lows[firsts], least[chains]], [highs[lasts], most[chains]]])
+        lows, highs, n_new = self._widened(overlap, *both)
+        at_most = _at_most(sizes[chains], np.minimum(shared[chains], highs - lows), n_new)
+        has_choice = offsets[lasts + 1] - offsets[firsts] > lasts + 1 - firsts
+        return has_choice | (at_most >= self.min_similarity).any(axis=0)
+
+    def _hopeful_counterparts(
+        self, overlap: Overlap, first: int, lasts: np.ndarray, sizes: np.ndarray, shared: np.ndarray
+    ) -> Iterator[tuple[int, int, int]]:
+        """The last stretch, start and end of the counterparts that counts do not rule out."""
+        chains, lows, highs = overlap.stretches.counterparts(first, lasts)
+        lasts, sums = lasts[chains], arrays.offsets_of(overlap.source)
+        lows, highs, n_new = self._widened(overlap, lows, highs)
+        at_most = _at_most(sizes[lasts], np.minimum(shared[lasts], highs - lows), n_new)
+        found = np.array([lasts, lows, highs])[:, at_most >= self.min_similarity]
+        # Counterparts with the same shingles are compared once.
+        found = found[:, _first_of_each(sums[found[2]] - sums[found[1]], found[0])]
+        yield from found[:, :_FEW_CHAINS].T.tolist()
+        lasts, lows, highs = found = found[:, _FEW_CHAINS:]
+        if len(lasts):
+            # Sets that start at one place are equal if their sizes are, as in a monotonous text.
+            theirs = _n_distinct(overlap.source_previous, lows, highs)
+            at_most = _at_most(sizes[lasts], np.minimum(shared[lasts], theirs), theirs)
+            distinct = _first_of_each(lows << 32 | theirs, sizes[lasts])
+            yield from found[:, distinct[at_most[distinct] >= self.min_similarity]].T.tolist()
+
+    def _widened(
+        self, overlap: Overlap, lows: np.ndarray, highs: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Counterparts made long enough, and how many shingles the source has first in each."""
+        lows = np.minimum(lows, len(overlap.source) - self.width)
+        highs = np.maximum(highs, lows + self.width)
+        new_in_source = arrays.offsets_of(overlap.source_previous < 0)
+        return lows, highs, new_in_source[highs] - new_in_source[lows]
+
+    def _similar_runs(self, overlap: Overlap) -> list[tuple[int, int, float]]:
         """Verify each run against its equal, or else wherever one of its stretches stands."""
-        width, ours, theirs = self.width, self.digests(shingles), self.digests(source)
-        order = np.argsort(theirs)
-        equals = order.take(theirs[order].searchsorted(ours), mode="clip")
-        is_exact = theirs[equals] == ours
-        is_foreign = _previous(shingles) < 0
-        is_foreign[arrays.ranges(stretches.starts, stretches.ends - stretches.starts)] = False
-        foreign = arrays.offsets_of(is_foreign)
-        at_most = (width - foreign[width:] + foreign[:-width]) / width
-        near = np.flatnonzero(~is_exact & (at_most >= self.min_similarity))
+        width, stretches, is_shared = self.width, overlap.stretches, overlap.n_places > 0
+        if stretches.ends[-1] - stretches.starts[0] < width:
+            return []
+        runs, n_shared = np.arange(len(is_shared) - width + 1), _sums_of_runs(is_shared, width)
+        sizes = width - _repeats_in_runs(overlap.previous, runs, width)
+        shared = n_shared - _repeats_in_runs(np.where(is_shared, overlap.previous, -1), runs, width)
+        runs = runs[shared / sizes >= self.min_similarity]
+        if not len(runs):
+            return []
+        is_whole = n_shared[runs] == width
+        ends = stretches.ends[stretches.starts.searchsorted(runs, "right") - 1]
+        is_exact = is_whole & (runs + width <= ends)
+        # A run across stretches has an equal only if its first shingle has another place.
+        if (is_unsure := is_whole & ~is_exact & (overlap.n_places[runs] > 1)).any():
+            ours = self.digests(overlap.shingles)[runs[is_unsure]]
+            theirs = np.sort(self.digests(overlap.source))
+            is_exact[is_unsure] = theirs.take(theirs.searchsorted(ours), mode="clip") == ours
+        exact = runs[is_exact]
+        found = [(exact, np.ones(len(exact)), *np.zeros((2, len(exact)), np.int64))]
+
+        starts, places = self._run_counterparts(overlap, runs[~is_exact])
+        # Without a repeated shingle, the places in the source tell what a run shares.
+        is_plain = ((sizes == width) & (_sums_of_runs(overlap.n_places > 1, width) == 0))[starts]
+        for some in _steps(is_plain.nonzero()[0]):
+            found.append(_compare_places(overlap, starts[some], places[some], width))
+        if not is_plain.all():
+            # A counterpart may reach beyond the ends of the source, where nothing matches.
+            source, places = np.pad(overlap.source, width), places[~is_plain] + width
+            found += self._compare_sets(overlap.shingles, starts[~is_plain], source, places)
+        return self._merged(found).passages
 
+    def _run_counterparts(self, overlap: Overlap, near: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The starts of the runs ``near`` and of their counterparts, in line with each stretch."""
+        width, stretches, distinct = self.width, overlap.stretches, near
         # Equal runs are compared once, so that a monotonous text gives few pairs.
-        kinds, first_of_kind = np.unique(ours[near], return_index=True)
-        distinct = np.sort(near[first_of_kind])
+        if (np.minimum(overlap.previous[near], overlap.previous[near + width - 1]) >= 0).any():
+            ours = self.digests(overlap.shingles)
+            distinct = np.sort(near[np.unique(ours[near], return_index=True)[1]])
         owners, shifts = stretches.shifts()
         low = distinct.searchsorted(stretches.starts - width + 1)[owners]
-        counts = distinct.searchsorted(stretches.ends)[owners] - low
-        starts = distinct[arrays.ranges(low, counts)]
-        # A counterpart may reach beyond the ends of the source, where nothing matches.
-        source, places = np.pad(source, width), starts + np.repeat(shifts, counts) + width
-        if len(kinds) < len(near):
-            pairs = ours[starts] * _FACTOR + arrays.scrambled(self.digests(source)[places])
-            kept = np.unique(pairs, return_index=True)[1]
-            near = near[np.argsort(ours[near])]
-            low, high = (ours[near].searchsorted(ours[starts[kept]], s) for s in ("left", "right"))
-            starts, places = near[arrays.ranges(low, high - low)], places[kept].repeat(high - low)
-        starts = np.append(starts, np.flatnonzero(is_exact))
-        places = np.append(places, equals[is_exact] + width)
-        return self.verify(shingles, starts, source, places).passages if len(starts) else []
+        high = distinct.searchsorted(stretches.ends)[owners]
+        # Neighbouring stretches that are in line give a run the same counterpart.
+        low[1:] = np.maximum(low[1:], high[:-1] * (shifts[1:] == shifts[:-1]))
+        starts = distinct[arrays.ranges(low, high - low)]
+        places = starts + shifts.repeat(high - low)
+        if len(distinct) == len(near):
+            return starts, places
+        theirs = self.digests(np.pad(overlap.source, width))[places + width]
+        kept = np.unique(ours[starts] * _FACTOR + arrays.scrambled(theirs), return_index=True)[1]
+        near = near[np.argsort(ours[near])]
+        low, high = (ours[near].searchsorted(ours[starts[kept]], s) for s in ("left", "right"))
+        return near[arrays.ranges(low, high - low)], places[kept].repeat(high - low)
 
     def digests(self, shingles: np.ndarray) -> np.ndarray:
         """A hash of all the words of each run along the last axis."""
@@ -159,13 +260,20 @@ class PassageRule:
         Similar runs are trimmed to the shingles that they share and merged where they touch. What
         then has ``min_words`` is a passage, with the similarity of its best run.
         """
-        steps = (slice(at, at + _PAIRS_PER_STEP) for at in range(0, len(starts), _PAIRS_PER_STEP))
+        return self._merged(self._compare_sets(shingles, starts, source, source_starts))
+
+    def _compare_sets(
+        self, shingles: np.ndarray, starts: np.ndarray, source: np.ndarray, places: np.ndarray
+    ) -> list[tuple[np.ndarray, ...]]:
+        """Some runs at a time: their starts, and what ``_compare`` finds."""
         across = np.arange(self.width)
-        compared = [
-            _compare(shingles[starts[s, None] + across], source[source_starts[s, None] + across])
-            for s in steps
+        return [
+            (ours, *_compare(shingles[ours[:, None] + across], source[theirs[:, None] + across]))
+            for ours, theirs in zip(_steps(starts), _steps(places))
         ]
-        similarity, lead, trail = map(np.concatenate, zip(*compared))
+
+    def _merged(self, compared: list[tuple[np.ndarray, ...]]) -> Verdict:
+        starts, similarity, lead, trail = map(np.concatenate, zip(*compared))
         similar = np.flatnonzero(similarity >= self.min_similarity)
         if not len(similar):
             return Verdict([])
@@ -185,18 +293,74 @@ def without_words(text: bytes, starts: np.ndarray, ends: np.ndarray) -> bytes:
     return b"".join(text[start:end] for start, end in kept)
 
 
-def _previous(shingles: np.ndarray) -> np.ndarray:
-    """Where each shingle last stood before, or -1."""
-    order = np.argsort(shingles, kind="stable")
-    previous = np.empty_like(order)
-    previous[order] = np.where(arrays.changes(shingles[order]), -1, np.roll(order, 1))
-    return previous
+def _steps(pairs: np.ndarray) -> Iterator[np.ndarray]:
+    return (pairs[at : at + _PAIRS_PER_STEP] for at in range(0, len(pairs), _PAIRS_PER_STEP))
+
+
+def _sums_of_runs(flags: np.ndarray, width: int) -> np.ndarray:
+    before = arrays.offsets_of(flags)
+    return before[width:] - before[:-width]
+
+
+def _repeats_in_runs(previous: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray | int:
+    """How many shingles of the runs at ``starts`` have their ``previous`` place in the same run."""
+    repeats = (previous >= 0).nonzero()[0]
+    repeats = repeats[repeats - previous[repeats] < width]
+    if not len(repeats):
+        return 0
+    return repeats.searchsorted(starts + width) - np.sort(previous[repeats]).searchsorted(starts)
+
+
+def _repeats_in_chains(cells: np.ndarray, n_firsts: int, n_lasts: int) -> np.ndarray:
+    """By first and last stretch, the repeats whose cell is in a later row and no later column."""
+    counts = np.bincount(cells, minlength=(n_firsts + 1) * n_lasts).reshape(-1, n_lasts)
+    return counts[:0:-1].cumsum(axis=0)[::-1].cumsum(axis=1)
+
+
+def _at_most(n_ours: np.ndarray, most_common: np.ndarray, least_theirs: np.ndarray) -> np.ndarray:
+    """The greatest similarity that sets of such sizes can have."""
+    return most_common / (n_ours + np.maximum(least_theirs - most_common, 0))
+
+
+def _first_of_each(keys: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """In order, the first index of each distinct pair of a key and a small number."""
+    names = arrays.scrambled(keys.view("u8")).view("i8") + numbers
+    return np.sort(np.unique(names, return_index=True)[1])
+
+
+def _n_distinct(previous: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """The number of distinct shingles from each of ``lows`` to its ``highs``."""
+    counts, order = np.empty_like(lows), np.argsort(lows)
+    for at, stop in pairwise(arrays.run_offsets(lows[order]).tolist()):
+        low, ends = lows[order[at]], highs[order[at:stop]]
+        news = (previous[low : ends.max()] < low).nonzero()[0]
+        counts[order[at:stop]] = news.searchsorted(ends - low)
+    return counts
+
+
+def _jaccard(overlap: Overlap, ours: slice, theirs: slice) -> float:
+    both = np.concatenate([overlap.shingles[ours], overlap.source[theirs]])
+    both.sort()
+    union = 1 + np.count_nonzero(both[1:] != both[:-1])
+    n_ours = np.count_nonzero(overlap.previous[ours] < ours.start)
+    n_theirs = np.count_nonzero(overlap.source_previous[theirs] < theirs.start)
+    return float((n_ours + n_theirs - union) / union)
 
 
-def _jaccard(ours: np.ndarray, theirs: np.ndarray) -> float:
-    parts = ours, theirs, np.append(ours, theirs)
-    n_ours, n_theirs, union = (int(arrays.changes(np.sort(part)).sum()) for part in parts)
-    return (n_ours + n_theirs - union) / union
+def _compare_places(
+    overlap: Overlap, starts: np.ndarray, places: np.ndarray, width: int
+) -> tuple[np.ndarray, ...]:
+    """``starts`` and what ``_compare`` finds, for runs whose shingles have at most one place."""
+    inside = overlap.first_places.take(np.arange(width)[:, None] + starts)
+    inside -= places.astype(np.int32)
+    is_shared = inside.view(np.uint32) < width
+    ranks = np.arange(1, width + 1, dtype=np.min_scalar_type(width))[:, None]
+    common = is_shared.sum(axis=0, dtype=ranks.dtype)
+    lead, trail = (width - (is_shared * rank).max(axis=0) for rank in (ranks[::-1], ranks))
+    # All that lies beyond the ends of the source counts as one shingle.
+    length = np.minimum(places + width, len(overlap.source)) - np.maximum(places, 0)
+    n_theirs = length + (length < width) - _repeats_in_runs(overlap.source_previous, places, width)
+    return starts, common / (width + n_theirs - common), lead, trail
 
 
 def _compare(ours: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, ...]:

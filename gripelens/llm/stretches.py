@@ -6,6 +6,9 @@ import numpy as np
 
 from gripelens.llm import arrays
 
+_PLACE_BITS = 31
+_NOWHERE = -(2**30)
+
 
 class Stretches(NamedTuple):
     """Stretch ``n`` stands in the source at each of ``places[offsets[n] : offsets[n + 1]]``."""
@@ -43,32 +46,75 @@ class Stretches(NamedTuple):
         return np.arange(len(lasts)).repeat(len(lows)), *bounds
 
 
-def shared_stretches(shingles: np.ndarray, source: np.ndarray) -> Stretches:
+class Overlap(NamedTuple):
+    """The 32-bit shingles of a text and of its source, and how they correspond.
+
+    ``previous`` and ``source_previous`` tell where each shingle last stood before in its own text,
+    or -1. Each of the text's stands ``n_places`` times in the source, first at ``first_places``.
+    """
+
+    shingles: np.ndarray
+    source: np.ndarray
+    previous: np.ndarray
+    source_previous: np.ndarray
+    n_places: np.ndarray
+    first_places: np.ndarray
+    stretches: Stretches
+
+
+def overlap_of(shingles: np.ndarray, source: np.ndarray) -> Overlap:
     """All shared ``shingles`` from left to right, in stretches that are as long as they can be."""
-    order = np.argsort(source, kind="stable")
-    low, high = (source[order].searchsorted(shingles, side) for side in ("left", "right"))
-    ours, theirs = arrays.offsets_of(shingles), arrays.offsets_of(source)
-    shared = np.flatnonzero(low < high)
-    starts, ends, places, at = [], [], [], 0
-    while at < len(shared):
-        start = int(shared[at])
-        found, length = order[low[start] : high[start]], 1
-        room = min(len(shingles) - start, len(source) - int(found[0]))
-        # Sums of hashes compare a whole step at once, so that a monotonous text is no worst case.
-        step = 1 << room.bit_length()
-        while len(found) > 1 and (step := step // 2):
-            if (longer := length + step) <= room:
-                fitting = found[found + longer <= len(source)]
-                is_equal = theirs[fitting + longer] - theirs[fitting] == (
-                    ours[start + longer] - ours[start]
-                )
-                if is_equal.any():
-                    found, length = fitting[is_equal], longer
-        room = min(room, len(source) - int(found[0]))
-        differs = shingles[start : start + room] != source[found[0] : found[0] + room]
-        starts.append(start)
-        ends.append(start + (int(differs.argmax()) or room))
-        places.append(found)
-        at += ends[-1] - start
+    ours, our_order, previous = _in_order(shingles)
+    theirs, order, source_previous = _in_order(source)
+    low, high = np.empty((2, len(shingles)), np.int64)
+    low[our_order], high[our_order] = theirs.searchsorted(ours), theirs.searchsorted(ours, "right")
+    n_places, is_shared = high - low, low < high
+    first_places = np.where(is_shared, order.take(low, mode="clip"), _NOWHERE).astype(np.int32)
+    # Where first places follow each other is a stretch, unless its ends have other places too.
+    breaks = np.ones(len(shingles) + 1, bool)
+    breaks[1:-1] = first_places[1:] != first_places[:-1] + 1
+    opens, closes = (breaks[:-1] & is_shared).nonzero()[0], (breaks[1:] & is_shared).nonzero()[0]
+    starts, ends, places, reached, sums = [], [], [], 0, None
+    for start, end in zip(opens.tolist(), (closes + 1).tolist()):
+        while (start := max(start, reached)) < end:
+            found, reached = order[low[start] : high[start]], end
+            if len(found) > 1 or (end < len(shingles) and n_places[end] > 1):
+                sums = sums or (arrays.offsets_of(shingles), arrays.offsets_of(source))
+                found = _longest_matches(start, found, *sums)
+                room = min(len(shingles) - start, len(source) - int(found[0]))
+                differs = shingles[start : start + room] != source[found[0] : found[0] + room]
+                reached = start + (int(differs.argmax()) or room)
+            starts.append(start)
+            ends.append(reached)
+            places.append(found)
     offsets = arrays.offsets_of(list(map(len, places)))
-    return Stretches(*np.array([starts, ends], int), np.concatenate([order[:0], *places]), offsets)
+    places = np.concatenate([order[:0], *places])
+    stretches = Stretches(*np.array([starts, ends], int), places, offsets)
+    return Overlap(shingles, source, previous, source_previous, n_places, first_places, stretches)
+
+
+def _in_order(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted shingles with their places, and where each shingle last stood before, or -1."""
+    keys = shingles.astype(np.int64) << _PLACE_BITS | np.arange(len(shingles))
+    keys.sort()
+    values, order = keys >> _PLACE_BITS, keys & (2**_PLACE_BITS - 1)
+    previous, again = np.full(len(keys), -1), (values[1:] == values[:-1]).nonzero()[0]
+    previous[order[again + 1]] = order[again]
+    return values, order, previous
+
+
+def _longest_matches(
+    start: int, found: np.ndarray, ours: np.ndarray, theirs: np.ndarray
+) -> np.ndarray:
+    """Of the places ``found`` for ``start``, those that match longest, given the running sums."""
+    room, length = min(len(ours) - start, len(theirs) - int(found[0])) - 1, 1
+    # Sums of hashes compare a whole step at once, so that a monotonous text is no worst case.
+    step = 1 << room.bit_length()
+    while len(found) > 1 and (step := step // 2):
+        if (longer := length + step) <= room:
+            fitting = found[found + longer < len(theirs)]
+            wanted = ours[start + longer] - ours[start]
+            is_equal = theirs[fitting + longer] - theirs[fitting] == wanted
+            if is_equal.any():
+                found, length = fitting[is_equal], longer
+    return found

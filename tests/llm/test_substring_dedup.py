@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from gripelens.llm import queries
+from gripelens.llm import holders, passages, queries
 from gripelens.llm.arrays import offsets_of
 from gripelens.llm.compact_windows import compact_windows
 from gripelens.llm.exchange import Sizing
@@ -169,6 +169,46 @@ def test_a_passage_goes_if_it_is_similar_as_a_whole(spark):
         assert spans[doc_id][0].similarity >= similarity
 
 
+def calls_of(monkeypatch, module, name: str) -> list[tuple]:
+    calls, function = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *given: calls.append(given) or function(*given))
+    return calls
+
+
+def shingles_of(words: list[str]) -> np.ndarray:
+    return PassageRule().shingles(" ".join(words).encode()).astype(np.uint32)
+
+
+def test_runs_without_repeats_are_verified_without_sorting_them(monkeypatch):
+    sorted_runs = calls_of(monkeypatch, passages, "_compare")
+    # A made-up text, and a copy with every 45th word changed.
+    words = [f"w{n}" for n in range(400)]
+    edited = [f"edit{n}" if n % 45 == 44 else word for n, word in enumerate(words)]
+    found = PassageRule().passages(shingles_of(edited), shingles_of(words))
+    assert found == [(0, 400, 41 / 51), (0, 400, 356 / 436)]
+    assert not sorted_runs
+
+
+def test_a_refrain_is_not_compared_once_per_chain_and_place(monkeypatch):
+    compared = calls_of(monkeypatch, passages, "_jaccard")
+    # Made-up refrains, which share 25 of their 30 shingles. Few counterparts are similar enough.
+    line = [f"w{n}" for n in range(29)]
+    ours, theirs = (shingles_of([*line, last] * 40) for last in ("one", "other"))
+    assert PassageRule().passages(ours, theirs) == [(9, 1199, 25 / 31)]
+    assert len(compared) < 1000
+
+
+def test_holders_without_repeats_are_searched_without_sorting_their_runs(monkeypatch):
+    sorted_runs = calls_of(monkeypatch, holders, "_n_distinct")
+    # Each even holder has new shingles, and the next has the same ones with two exchanged.
+    contexts = np.arange(2, 2 + 300 * 139, dtype=np.uint32).reshape(300, 139).repeat(2, axis=0)
+    contexts[1::2, [50, 51]] = contexts[1::2, [51, 50]]
+    contexts[:, 69] = 1
+    found = holders.sources_among(np.arange(600), contexts, PassageRule())
+    assert set(found) == {(row, row - 1) for row in range(1, 600, 2)}
+    assert not sorted_runs
+
+
 def test_odd_rows(spark):
     passage, long = corpus.prose(50, "passage").replace("é", "e"), corpus.prose(80_000, "long")
     unchanged = [
