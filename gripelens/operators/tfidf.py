tfidf_transform: shuffle less to look up a large vocabulary

Symptom: Once the vocabulary was too large to broadcast, 10 MB of comments caused 171 MB of shuffle.
Evidence: About 125 MB of it was the vocabulary lookup: texts moved twice, every bundle fetched the same common terms, and the vocabulary was sorted for an index that vectors keyed by term never show.
Fix: The lookup moves only what a bundle lacks: its terms are listed in place and in order, common terms (bounded by the bundle size, 20 MiB at most) are broadcast, and the index and unused columns stay out unless asked for.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 535 -> 532 s, shuffle 1.29 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 243 -> 143 MB; at 6 GB of input CPU 1960 -> 1814 s, shuffle 7.33 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 352 -> 285 MB; with hot keys, at 1 GB of input CPU 518 -> 496 s, shuffle 1.30 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 243 -> 143 MB.

@@ -1,9 +1,13 @@
 """TF-IDF of word 1- to 3-grams, as joins and aggregations over a vocabulary of any size."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,6 +21,10 @@ from gripelens.sources.scratch import pin, pin_measured
 MAX_BROADCAST_BYTES = 20 * 2**20
 TEXTS_PER_BUNDLE = 2**15
 
+# A common term is in one text per bundle or more. However large the corpus, there are no more of
+# them than the texts of an average bundle hold together.
+_IS_COMMON = f"idf <= ln({TEXTS_PER_BUNDLE}) + 1"
+
 
 def term_occurrences(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per occurrence of a term in normal_text: the columns ``keep``, term and n_words."""
@@ -80,11 +88,13 @@ def with_known_terms(
     added: str,
     compute: Callable[[pa.RecordBatch, pa.Table], pa.Array],
     by: Sequence[str] = (),
+    at_hand: Broadcast | None = None,
 ) -> DataFrame:
     """Add a column, given by name and type, that needs a table of ``terms`` too large to broadcast.
 
     ``compute`` gets a bundle of rows, and the ``terms`` that match their normal_text and ``by``.
     A term is joined once per bundle, however many of its texts hold it, so no key is hot.
+    The terms of the table ``at_hand``, which ``compute`` has already, are not joined at all.
     """
     (field,) = StructType.fromDDL(added)
     columns, key = rows.columns, [*by, "term"]
@@ -92,7 +102,21 @@ def with_known_terms(
     def distinct_terms(bundle: pa.Table) -> pa.Table:
         text, term = batch_terms(bundle["normal_text"].combine_chunks())
         found = bundle.select(["bundle_no", *by]).take(text).append_column("term", term)
-        return found.group_by(found.column_names, use_threads=False).aggregate([])
+        found = found.group_by(found.column_names, use_threads=False).aggregate([])
+        if at_hand is not None:
+            found = found.filter(pc.invert(pc.is_in(found["term"], at_hand.value["term"])))
+        # In order, neighbours share their first words, and the shuffle compresses better.
+        return found.sort_by("term")
+
+    def wanted_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A bundle is a run of rows in one partition, so it takes no shuffle to gather it.
+        pieces = (
+            batch.filter(pc.equal(batch["bundle_no"], number))
+            for batch in batches
+            for number in batch["bundle_no"].unique()
+        )
+        for _, bundle in groupby(pieces, lambda piece: piece["bundle_no"][0]):
+            yield from distinct_terms(pa.Table.from_batches(bundle)).to_batches()
 
     def completed(bundle: pa.Table, known: pa.Table) -> pa.Table:
         (batch,) = bundle.select(columns).combine_chunks().to_batches()
@@ -102,7 +126,7 @@ def with_known_terms(
     bundled = pin(rows.withColumn("bundle_no", bundle_no))
     texts = bundled.select("bundle_no", *by, "normal_text")
     term_rows = texts.withColumnRenamed("normal_text", "term").schema
-    wanted = texts.groupBy("bundle_no").applyInArrow(distinct_terms, term_rows)
+    wanted = texts.mapInArrow(wanted_terms, term_rows)
     # Terms compress so well that Spark would take a side for small, and build it on the driver.
     known = wanted.join(terms.hint("merge"), key).groupBy("bundle_no")
     schema = StructType([*rows.schema, field])
@@ -113,19 +137,24 @@ class Vocabulary:
     """Terms with their idf and term_index, which turn texts into whole vectors.
 
     If their measured size allows it they are broadcast, and no text is shuffled or exploded.
-    Otherwise they stay a table, and each bundle of texts is joined with those that it holds.
+    Otherwise they stay a table. Only the common ones are then broadcast, under the same limit,
+    and each bundle of texts is joined with the others that it holds.
     """
 
     def __init__(self, terms: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+        term_bytes = "octet_length(term) + 28"
         terms, measured = pin_measured(
             terms.withColumn("term_index", F.monotonically_increasing_id()),
             n_terms="count(*)",
-            n_bytes="nvl(sum(octet_length(term) + 28), 0)",
+            n_bytes=f"nvl(sum({term_bytes}), 0)",
+            common_bytes=f"nvl(sum(IF({_IS_COMMON}, {term_bytes}, 0)), 0)",
         )
         self.size = measured["n_terms"]
         self._shared = None
+        self._shares_common = 0 < measured["common_bytes"] <= max_broadcast_bytes
+        self._numbering = Lock()
         if measured["n_bytes"] > max_broadcast_bytes:
-            self.terms = index_terms(terms)
+            self._terms = terms.drop("term_index")
             return
         broadcast = terms.sparkSession.sparkContext.broadcast
         table = terms.select("term", "idf", "term_index").toArrow().sort_by("term")
@@ -139,7 +168,20 @@ class Vocabulary:
             known_ids, indices = renumbering.value
             return pa.array(indices[np.searchsorted(known_ids, row_ids.to_numpy())])
 
-        self.terms = terms.withColumn("term_index", in_term_order("term_index"))
+        self._terms = terms.withColumn("term_index", in_term_order("term_index"))
+
+    @property
+    def terms(self) -> DataFrame:
+        """The terms with term_index. A large table is sorted for it once, when first asked."""
+        with self._numbering:
+            if "term_index" not in self._terms.columns:
+                self._terms = index_terms(self._terms)
+        return self._terms
+
+    @property
+    def unnumbered_terms(self) -> DataFrame:
+        """The terms without term_index, which takes no sort."""
+        return self._terms.drop("term_index")
 
     def vectors(self, examples: DataFrame, feature: str = "term_index") -> DataFrame:
         """Add vector, a map from ``feature`` to value, to rows with example_id and normal_text.
@@ -150,14 +192,8 @@ class Vocabulary:
         shared, by_term = self._shared, feature == "term"
         data_type = f"map<{'string' if by_term else 'bigint'}, double>"
 
-        def joined(bundle: pa.RecordBatch, known: pa.Table) -> pa.Array:
-            known = known.sort_by("term_index")
-            terms, keys = known["term"].combine_chunks(), known[feature].combine_chunks()
-            return _as_maps(bundle["normal_text"], terms, known["idf"].to_numpy(), keys)
-
         if shared is None:
-            terms = self.terms.select("term", "idf", "term_index")
-            return with_known_terms(examples, terms, f"vector {data_type}", joined)
+            return self._joined_vectors(examples, feature, data_type)
 
         @F.arrow_udf(data_type)
         def vector(texts: pa.Array) -> pa.Array:
@@ -166,6 +202,26 @@ class Vocabulary:
 
         return computed_once(examples, vector=vector("normal_text"))
 
+    def _joined_vectors(self, examples: DataFrame, feature: str, data_type: str) -> DataFrame:
+        if feature == "term":
+            terms = self.unnumbered_terms.select("term", "idf")
+        else:
+            terms = self.terms.select("term", "idf", "term_index")
+        common = None
+        if self._shares_common:
+            common = terms.sparkSession.sparkContext.broadcast(terms.where(_IS_COMMON).toArrow())
+            terms = terms.where(f"({_IS_COMMON}) IS NOT TRUE")
+
+        def joined(bundle: pa.RecordBatch, known: pa.Table) -> pa.Array:
+            if common is not None:
+                schema = common.value.schema
+                known = pa.concat_tables([known.select(schema.names).cast(schema), common.value])
+            known = known.sort_by(feature)
+            found, keys = known["term"].combine_chunks(), known[feature].combine_chunks()
+            return _as_maps(bundle["normal_text"], found, known["idf"].to_numpy(), keys)
+
+        return with_known_terms(examples, terms, f"vector {data_type}", joined, at_hand=common)
+
 
 def _with_ngrams(rows: DataFrame, words: Column, keep: Sequence[str] = ()) -> DataFrame:
     """The columns ``keep`` and ngrams: the arrays of the 1-, 2- and 3-word terms of ``words``."""
