top_terms_by_reason: do not shuffle terms that cannot rank

Symptom: Picking twenty terms per reason from 10 MB of comments caused 191 MB of shuffle.
Evidence: 90 MB of it carried a million pairs of reason and term through two shuffles, although a term cannot score above the share of rows that hold it and most are held by one row.
Fix: The vocabulary fit also adds up that bound, and only terms that can reach 0.001 are summed and ranked (their list does not grow with the corpus and is broadcast only up to 8 MiB). If a reason's last place does not beat the bound, all terms are ranked in a second, dearer pass, so the result is always exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 541 -> 467 s, shuffle 1.67 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 277 -> 213 MB; at 6 GB of input CPU 1917 -> 1487 s, shuffle 8.70 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 487 -> 358 MB; with hot keys, at 1 GB of input CPU 588 -> 445 s, shuffle 1.67 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 277 -> 213 MB.

@@ -19,6 +19,7 @@ from gripelens.sources.scratch import pin, pin_measured
 
 # Building a broadcast takes several copies of it, and every Python worker then keeps its own.
 MAX_BROADCAST_BYTES = 20 * 2**20
+TERM_BYTES = "octet_length(term) + 28"
 TEXTS_PER_BUNDLE = 2**15
 
 # A common term is in one text per bundle or more. However large the corpus, there are no more of
@@ -60,13 +61,16 @@ def count_terms(rows: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFram
     )
 
 
-def fit_idf(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Per term, df, the number of the ``n_rows`` texts that hold it, and its smoothed inverse."""
+def fit_idf(rows: DataFrame, n_rows: int, **totals: Column) -> DataFrame:
+    """Per term, df, the number of the ``n_rows`` texts that hold it, and its smoothed inverse.
+
+    Each of ``totals`` is a number per text, which is added up over the same texts.
+    """
     return (
-        _with_ngrams(rows, tokens("normal_text"))
-        .selectExpr("explode(array_distinct(flatten(ngrams))) AS term")
+        _with_ngrams(rows.withColumns(totals), tokens("normal_text"), list(totals))
+        .selectExpr("explode(array_distinct(flatten(ngrams))) AS term", *totals)
         .groupBy("term")
-        .agg(F.count("*").alias("df"))
+        .agg(F.count("*").alias("df"), *(F.sum(name).alias(name) for name in totals))
         .withColumn("idf", F.expr(f"ln({1 + n_rows:d}D / (1 + df)) + 1"))
     )
 
@@ -142,12 +146,11 @@ class Vocabulary:
     """
 
     def __init__(self, terms: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
-        term_bytes = "octet_length(term) + 28"
         terms, measured = pin_measured(
             terms.withColumn("term_index", F.monotonically_increasing_id()),
             n_terms="count(*)",
-            n_bytes=f"nvl(sum({term_bytes}), 0)",
-            common_bytes=f"nvl(sum(IF({_IS_COMMON}, {term_bytes}, 0)), 0)",
+            n_bytes=f"nvl(sum({TERM_BYTES}), 0)",
+            common_bytes=f"nvl(sum(IF({_IS_COMMON}, {TERM_BYTES}, 0)), 0)",
         )
         self.size = measured["n_terms"]
         self._shared = None
@@ -184,7 +187,7 @@ class Vocabulary:
         return self._terms.drop("term_index")
 
     def vectors(self, examples: DataFrame, feature: str = "term_index") -> DataFrame:
-        """Add vector, a map from ``feature`` to value, to rows with example_id and normal_text.
+        """Add vector, a map from ``feature`` to value, to rows with normal_text.
 
         ``feature`` is term_index or term. An example without a known term gets an empty map.
         Entries are summed in sorted order, so equal texts get vectors equal to the last bit.

@@ -7,13 +7,18 @@ import pytest
 from pyspark.sql import DataFrame
 
 from gripelens.operators import tfidf
+from gripelens.plans import features, features_sql
+from gripelens.routes import SPANISH
 from gripelens.session import side_by_side
-from tests.compare import settings
+from tests.compare import assert_matches_sql, assert_same_rows, settings
 
 COMMON_TERMS = [("mal", 1.5), ("muy", 2.0), ("muy mal", 2.5), ("tarde", 3.0)]
 RARE_TERMS = [("caja", 14.0), ("caja rota", 15.0), ("rota", 14.5), ("zumo", 15.0)]
 ROOM_FOR_COMMON_TERMS = 150
 
+DELAY = "entrega lenta paquete perdido camion ruta semana espera"
+DAMAGE = "caja rota vidrio golpe pantalla rayada tapa suelta"
+
 
 def shuffled_rows(result: DataFrame) -> list[tuple[str, int]]:
     """Compute ``result``, and list the first key and the number of rows of each shuffle."""
@@ -31,6 +36,30 @@ def shuffled_rows(result: DataFrame) -> list[tuple[str, int]]:
     return sorted(exchanges(result._jdf.queryExecution().executedPlan().executedPlan()))
 
 
+def labelled(example_id: int, label: str | None, comment: str | None) -> dict:
+    return {"example_id": example_id, SPANISH.label_column: label, "comments": comment}
+
+
+def large_reason(label: str, phrase: str, first_id: int) -> list[dict]:
+    """1,500 comments, each with ``phrase`` and a word that no other comment has."""
+    as_letters = str.maketrans("0123456789", "bcfgjklpqt")
+    ids = range(first_id, first_id + 1500)
+    return [labelled(n, label, f"{phrase} z{n}".translate(as_letters)) for n in ids]
+
+
+@pytest.fixture
+def rankings(monkeypatch) -> list[DataFrame]:
+    """Collects the rankings of terms as they are planned."""
+    top_per_group, planned = features.top_per_group, []
+
+    def noting(*given) -> DataFrame:
+        planned.append(top_per_group(*given))
+        return planned[-1]
+
+    monkeypatch.setattr(features, "top_per_group", noting)
+    return planned
+
+
 @pytest.fixture
 def terms(spark):
     return spark.createDataFrame(COMMON_TERMS + RARE_TERMS, "term string, idf double")
@@ -77,3 +106,38 @@ def test_odd_texts_get_equal_vectors_however_they_are_bundled(
         joined = tfidf.Vocabulary(terms, room)
         assert entries(joined, texts) == entries(tfidf.Vocabulary(terms), texts)
         assert entries(joined, texts.limit(0)) == []
+
+
+def test_terms_too_rare_to_be_among_the_best_are_not_shuffled(spark, workspace_with, rankings):
+    rows = large_reason("delay", DELAY, 0) + large_reason("damage", DAMAGE, 2000)
+    data_dir = workspace_with(labelled_es=rows).inputs.root.path
+    best = features.top_terms_by_reason(spark, data_dir)
+    assert_matches_sql(best, features_sql.TOP_TERMS, data_dir)
+    (ranking,) = rankings
+    # Eight words make 21 terms.
+    assert ("term", 2 * 21) in shuffled_rows(ranking)
+    plan = ranking._jdf.queryExecution().executedPlan().toString()
+    assert re.search("WindowGroupLimit.*Partial", plan)
+
+
+@pytest.mark.parametrize("phrase", ["caja rota", DELAY], ids=["few terms", "none that stand out"])
+def test_rare_terms_are_ranked_where_a_reason_has_no_better(spark, workspace_with, phrase):
+    rows = large_reason("delay", DELAY, 0) + large_reason("other", phrase, 2000)
+    data_dir = workspace_with(labelled_es=rows).inputs.root.path
+    best = features.top_terms_by_reason(spark, data_dir)
+    assert_matches_sql(best, features_sql.TOP_TERMS, data_dir)
+    assert best.where("label = 'other' AND position = 20").first().n_examples == 1
+
+
+def test_odd_examples_are_ranked_alike_with_and_without_rare_terms(
+    spark, workspace_with, monkeypatch, rankings
+):
+    odd = [("delay", None), ("delay", ""), ("delay", "x"), (None, DELAY), ("tiny", "caja zb")]
+    rows = large_reason("delay", DELAY, 0) + large_reason("damage", DAMAGE, 2000)
+    rows += rows[:3] + [labelled(9000 + n, *row) for n, row in enumerate(odd)]
+    data_dir = workspace_with(labelled_es=rows).inputs.root.path
+    without = features.top_terms_by_reason(spark, data_dir)
+    assert len(rankings) == 1 and without.count() == 20 + 20 + 3
+    monkeypatch.setattr(features, "MAX_NOTABLE_BYTES", 100)
+    monkeypatch.setattr(features.F, "broadcast", lambda rows: pytest.fail("above the limit"))
+    assert_same_rows(without, features.top_terms_by_reason(spark, data_dir))
