@@ -74,9 +74,13 @@ def greatest_row(
 ) -> DataFrame:
     """One row per ``key``: that with the greatest ``by``, then the greatest in column order.
 
-    Null is lowest and NaN highest. As an aggregate, this is reduced before the shuffle.
+    Null is lowest and NaN highest. A task sends one row per key into the shuffle.
     """
     others = [name for name in rows.columns if name not in key]
+    if isinstance(by, str) and not count_as:
+        # Plain rows are narrower than those of the aggregate, which nests them and repeats ``by``.
+        order = [F.desc(name) for name in (by, *others)]
+        return top_per_group(rows, key, order, 1, "place_in_key").drop("place_in_key")
     rank = F.col(by) if isinstance(by, str) else by
     chosen = rows.groupBy(*key).agg(
         F.max(F.struct(rank.alias("rank"), *others)).alias("row"), F.count("*").alias("n_rows")

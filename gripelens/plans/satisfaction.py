@@ -56,17 +56,20 @@ def repeat_detractors(spark: SparkSession, data_dir: str) -> DataFrame:
             order_id, NULL, NULL, NULL
         ) AS (order_id, period, end_date, ticked)""",
     )
-    groups = twice.groupBy("buyer_id", "order_id", "period").agg(
+    # Groups leave a task in key order. With period first, like rows adjoin and compress better.
+    groups = twice.groupBy("period", "order_id", "buyer_id").agg(
         F.expr("count(period) AS n"),
         F.expr("min(end_date) AS first_at"),
         F.expr("max(end_date) AS last_at"),
         F.expr("max(ticked) AS ticked"),
     )
+    # Periods do not overlap, so from here on the period alone tells which reason came last.
+    ticked_in_period = "nvl2(ticked, struct(period, ticked.reason AS reason), NULL)"
     buyers = groups.groupBy("buyer_id").agg(
         F.expr("sum(n) AS n_surveys"),
         F.expr("count(order_id) AS n_orders"),
         F.expr("sort_array(collect_list(nvl2(period, struct(first_at, last_at), NULL))) AS spells"),
-        F.expr("max(ticked).reason AS last_ticked_reason"),
+        F.expr(f"max({ticked_in_period}).reason AS last_ticked_reason"),
     )
     is_slow = f"(spell, turn) -> spell.first_at - get(spells, turn - 1).last_at > {QUICK_RETURN}"
     return buyers.where("n_surveys >= 2").selectExpr(

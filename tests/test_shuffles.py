@@ -1,16 +1,21 @@
 """Queries shuffle only what they need. All comments and ids here are made up for the tests."""
 
+import math
 import re
 from collections.abc import Iterator
+from datetime import datetime, timedelta
+from itertools import combinations_with_replacement, product
 
 import pytest
 from pyspark.sql import DataFrame
 
 from gripelens.operators import tfidf
-from gripelens.plans import features, features_sql
+from gripelens.operators.relational import greatest_row
+from gripelens.plans import features, features_sql, satisfaction, satisfaction_sql
 from gripelens.routes import SPANISH
 from gripelens.session import side_by_side
 from tests.compare import assert_matches_sql, assert_same_rows, settings
+from tests.tables import response
 
 COMMON_TERMS = [("mal", 1.5), ("muy", 2.0), ("muy mal", 2.5), ("tarde", 3.0)]
 RARE_TERMS = [("caja", 14.0), ("caja rota", 15.0), ("rota", 14.5), ("zumo", 15.0)]
@@ -20,20 +25,30 @@ DELAY = "entrega lenta paquete perdido camion ruta semana espera"
 DAMAGE = "caja rota vidrio golpe pantalla rayada tapa suelta"
 
 
-def shuffled_rows(result: DataFrame) -> list[tuple[str, int]]:
-    """Compute ``result``, and list the first key and the number of rows of each shuffle."""
+def shuffles(result: DataFrame) -> list:
+    """Compute ``result``, and list the exchanges of its plan, the last one first."""
 
-    def exchanges(node) -> Iterator[tuple[str, int]]:
+    def exchanges(node) -> Iterator:
         if node.nodeName() == "Exchange":
-            key = re.search(r"(\w+)#", node.outputPartitioning().toString()).group(1)
-            yield key, node.metrics().apply("shuffleRecordsWritten").value()
+            yield node
         if node.nodeName().endswith("QueryStage"):
             yield from exchanges(node.plan())
         for n in range(node.children().size()):
             yield from exchanges(node.children().apply(n))
 
     result.collect()
-    return sorted(exchanges(result._jdf.queryExecution().executedPlan().executedPlan()))
+    return list(exchanges(result._jdf.queryExecution().executedPlan().executedPlan()))
+
+
+def shuffled_rows(result: DataFrame) -> list[tuple[str, int]]:
+    """The first key and the number of rows of each shuffle."""
+    return sorted(
+        (
+            re.search(r"(\w+)#", exchange.outputPartitioning().toString()).group(1),
+            exchange.metrics().apply("shuffleRecordsWritten").value(),
+        )
+        for exchange in shuffles(result)
+    )
 
 
 def labelled(example_id: int, label: str | None, comment: str | None) -> dict:
@@ -141,3 +156,45 @@ def test_odd_examples_are_ranked_alike_with_and_without_rare_terms(
     monkeypatch.setattr(features, "MAX_NOTABLE_BYTES", 100)
     monkeypatch.setattr(features.F, "broadcast", lambda rows: pytest.fail("above the limit"))
     assert_same_rows(without, features.top_terms_by_reason(spark, data_dir))
+
+
+def test_repeat_detractors_shuffles_no_column_twice_or_longer_than_needed(spark, tiny_dir):
+    exchanges = shuffles(satisfaction.repeat_detractors(spark, tiny_dir))
+    by_buyer, _, by_survey = (exchange.schema().catalogString() for exchange in exchanges)
+    assert by_survey.count("timestamp_ntz") == len(["end_date", "loaded_at"])
+    assert "survey_id" not in by_buyer
+
+
+def test_copies_of_a_hot_key_are_reduced_before_the_shuffle(spark):
+    rows = spark.range(0, 4000, 1, 4).selectExpr("id div 4000 AS key", "id % 2 AS version")
+    latest = greatest_row(rows, ["key"], "version").where("version > 0")
+    assert shuffled_rows(latest) == [("key", 4)]
+
+
+def test_the_same_row_is_greatest_with_and_without_a_count(spark):
+    values = product([None, "a", "b"], [None, 1], [None, 1.0, math.nan])
+    pairs = enumerate(combinations_with_replacement(values, 2))
+    rows = [(key or None, *row) for key, pair in pairs for row in pair]
+    rows = spark.createDataFrame(rows, "key int, text string, version int, score double")
+    counted = greatest_row(rows, ["key"], "version", count_as="n").drop("n")
+    assert_same_rows(greatest_row(rows, ["key"], "version"), counted)
+
+
+def test_corrections_ties_and_nulls_among_repeat_detractors(spark, workspace_with):
+    first, later = datetime(2023, 3, 1), datetime(2024, 2, 1)
+    second, last = first + timedelta(days=90), first + timedelta(days=200)
+    rows = [
+        *[response(9, buyer_id=7, end_date=first, detraction_reason_nps="Z")] * 2,
+        response(2, buyer_id=7, end_date=second, order_id=9, detraction_reason_nps="Y"),
+        response(3, buyer_id=7, end_date=second, order_id=None, detraction_reason_nps=""),
+        response(4, buyer_id=7, end_date=last, detraction_reason_nps=None, loaded_at=None),
+        *(response(5, buyer_id=7, **change) for change in ({}, {"nps": 1, "loaded_at": later})),
+        *(response(6, buyer_id=7, **change) for change in ({}, {"nps": 0})),
+        *(response(7, buyer_id=buyer) for buyer in (7, 8)),
+        response(8, buyer_id=7, end_date=None),
+        *(response(n, buyer_id=None) for n in (10, 11)),
+    ]
+    data_dir = workspace_with(survey_responses=rows).inputs.root.path
+    buyers = satisfaction.repeat_detractors(spark, data_dir)
+    assert_same_rows(buyers, [(7, 4, 2, first, last, 1, "")])
+    assert_matches_sql(buyers, satisfaction_sql.REPEAT_DETRACTORS, data_dir)
